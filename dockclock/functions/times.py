@@ -49,7 +49,7 @@ def plus_seconds(time: str, seconds: str) -> str:
     return f"timestamp_micros(unix_micros({time}) + 1000000L * ({seconds}))"
 
 
-def floor_time(time: str, seconds: int) -> str:
+def floor_time(time: str, seconds: int | str) -> str:
     """The start of the bucket of that length in which ``time`` lies."""
     return f"timestamp_seconds(unix_seconds({time}) - pmod(unix_seconds({time}), {seconds}))"
 

@@ -11,6 +11,7 @@ from dockclock.functions.rules import CREATED, MILESTONES
 from dockclock.functions.times import event_time, seconds_between
 from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.keyed import aggregate
+from dockclock.operators.ordered import number_rows
 
 MILESTONE_COLUMNS = [milestone.column for milestone in MILESTONES]
 LOG_ORDER_KEY = ["olbran AS branch_id", "olord AS order_id"]
@@ -52,6 +53,17 @@ def lifecycle(orders: DataFrame, log: DataFrame) -> DataFrame:
     return orders.join(milestone_times(first_events(log)), ORDER_KEY, "left")
 
 
+def timelines(log: DataFrame) -> DataFrame:
+    """Each order's distinct timed events, numbered in time order, with their ``deliveries``."""
+    events = aggregate(
+        with_event_time(log.where(NAMES_AN_ORDER)),
+        [*LOG_ORDER_KEY, "event_ts", "oltran AS event_code"],
+        "count(event_ts) AS deliveries",
+    ).where("deliveries > 0")
+    numbered = number_rows(events, ORDER_KEY, ["event_ts", "event_code"], "event_no")
+    return numbered.selectExpr(*ORDER_KEY, "event_no", "event_ts", "event_code", "deliveries")
+
+
 def backward_milestones(log: DataFrame) -> DataFrame:
     """The milestones that lie before the nearest earlier step which their order has."""
     steps = []

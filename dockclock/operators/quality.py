@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dockclock.functions.numbers import PERCENTILE_ACCURACY
+from dockclock.functions.numbers import PERCENTILE_ACCURACY, rounded_ratio
 from dockclock.functions.text import quoted_name
 from dockclock.functions.times import FIVE_MINUTES
 from dockclock.operators.keyed import aggregate
@@ -49,3 +49,17 @@ def arrival_lag(log: DataFrame, late_after_seconds: int = FIVE_MINUTES) -> DataF
     return branches.where("event_count > 0").selectExpr(
         "* EXCEPT (p)", "p[0] AS p50_lag_ms", "p[1] AS p95_lag_ms", "p[2] AS p99_lag_ms"
     )
+
+
+def partition_status(messages: DataFrame) -> DataFrame:
+    """Per topic and partition: messages, offset range, latest arrival and share of the topic."""
+    partitions = aggregate(
+        messages,
+        ["kafka_topic", "kafka_partition"],
+        "count(*) AS message_count",
+        "min(kafka_offset) AS first_offset",
+        "max(kafka_offset) AS last_offset",
+        "max(received_at) AS latest_received_at",
+    ).selectExpr("*", "sum(message_count) OVER (PARTITION BY kafka_topic) AS topic_count")
+    share = rounded_ratio("100 * message_count", "topic_count", 5, 2)
+    return partitions.selectExpr("* EXCEPT (topic_count)", f"{share} AS topic_share_pct")

@@ -57,6 +57,12 @@ def top_customers(snapshots: DataFrame, count: int) -> DataFrame:
     return leaders.selectExpr("row_no", "* EXCEPT (row_no)")
 
 
+def newest_snapshots(snapshots: DataFrame, count: int) -> DataFrame:
+    """The latest snapshots of any customers."""
+    newest = top_rows(snapshots, [F.desc("snapshot_ts"), "customer_id"], count)
+    return newest.select("row_no", *SNAPSHOT_COLUMNS)
+
+
 def time_series(snapshots: DataFrame) -> DataFrame:
     """Summed snapshots, orders and completed revenue, per instant and per day."""
     periods = snapshots.selectExpr(

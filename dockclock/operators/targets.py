@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockclock.functions import json_values as js
+from dockclock.functions.filters import equals
 from dockclock.functions.rules import STANDARD_HOUR_RULES, STANDARD_TARGETS, Targets
 from dockclock.functions.text import quoted_text
-from dockclock.functions.times import MINUTE, instant, plus_seconds, seconds_between, utc_hour
+from dockclock.functions.times import HOUR, MINUTE, instant, plus_seconds, seconds_between, utc_hour
 from dockclock.operators.classification import ORDER_KEY
 
 TARGET_COLUMNS = [f"{step}_sla_minutes" for step in Targets._fields]
@@ -100,12 +101,17 @@ def evaluate(lifecycles: DataFrame, config: DataFrame) -> DataFrame:
     return with_targets(evaluable, config)
 
 
+def targets_by_hour(config: DataFrame) -> DataFrame:
+    """The five targets of every order type for each ``order_hour`` of the day."""
+    hours = config.selectExpr("order_type", "explode(sequence(0, 23)) AS order_hour")
+    orders = hours.selectExpr("*", f"timestamp_seconds(order_hour * {HOUR}) AS order_created_ts")
+    return with_targets(orders, config).drop("order_created_ts")
+
+
 def targets_for(config: DataFrame, order_type: str, order_time: datetime) -> DataFrame:
     """The five targets of one order type at one time; no row if the type is not configured."""
-    order = config.sparkSession.range(1).select(
-        F.lit(order_type).alias("order_type"), F.expr(f"{instant(order_time)} AS order_created_ts")
-    )
-    return with_targets(order, config).select(*TARGET_COLUMNS)
+    of_type = targets_by_hour(config.where(equals("order_type", order_type)))
+    return of_type.where(f"order_hour = {utc_hour(instant(order_time))}").select(*TARGET_COLUMNS)
 
 
 def deadlines(evaluation: DataFrame) -> DataFrame:

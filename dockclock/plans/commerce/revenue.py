@@ -52,3 +52,8 @@ def revenue_over_time(
 ) -> DataFrame:
     """Revenue snapshots, orders and completed revenue as time series, per instant and per day."""
     return revenue.time_series(_snapshots(spark, data_dir, period))
+
+
+def recent_revenue_snapshots(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """The newest rows of the revenue history, to see at a glance that it is alive."""
+    return revenue.newest_snapshots(_snapshots(spark, data_dir, ALL_TIME), count)

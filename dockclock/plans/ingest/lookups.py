@@ -9,7 +9,7 @@ from dockclock.operators import setup_files
 from dockclock.operators.classification import live_sales
 from dockclock.operators.keyed import aggregate
 from dockclock.session import side_by_side
-from dockclock.sources.registry import SchemaRegistry
+from dockclock.sources.registry import SchemaRegistry, declared_schemas
 from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Tables
 
@@ -21,14 +21,15 @@ REJECTED_ROUTE_LINES = Table("rejected_route_lines")
 
 def register_schemas(tables: Tables, store: Store) -> SchemaRegistry:
     """Bring an output folder's schemas up to date with the field lists of a data folder."""
-    return SchemaRegistry(store.folder).register(setup_files.declared_fields(tables["setup_files"]))
+    declared = setup_files.declared_fields(tables["setup_files"])
+    return SchemaRegistry(store.folder).register(declared_schemas(declared))
 
 
 def field_spec_schemas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each ERP feed's declared key and value schema for the sinks, and list the fields."""
-    declared = setup_files.declared_fields(Tables(spark, data_dir)["setup_files"])
-    SchemaRegistry(Store(spark, out_dir).folder).register(declared)
-    return declared
+    tables = Tables(spark, data_dir)
+    register_schemas(tables, Store(spark, out_dir))
+    return setup_files.declared_fields(tables["setup_files"])
 
 
 def _report_route_load(lines: DataFrame, routes: DataFrame) -> None:
@@ -84,3 +85,18 @@ def carrier_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ["brnch", "carrier", "service"],
         "sum(orders) AS order_count",
     )
+
+
+def route_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes per route type, null included, and how much use the live orders make of them."""
+    tables = Tables(spark, data_dir)
+    use = aggregate(
+        live_sales(tables["raw_oeordh"]), ["brnch AS branch", "dlvrcd"], "count(*) AS orders"
+    )
+    return aggregate(
+        tables["ship_meth"].join(use, list(ROUTES.keys), "left"),
+        ["route_type"],
+        "count(*) AS route_count",
+        "count_if(orders IS NULL) AS unused_routes",
+        "coalesce(sum(orders), 0) AS live_orders",
+    )

@@ -63,3 +63,8 @@ def erp_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ERP feeds send against what they declare, to spot unused, wrong and new fields."""
     tables = Tables(spark, data_dir)
     return field_conformance(tables.messages(*ERP_TOPICS), declared_fields(tables["setup_files"]))
+
+
+def bus_topic_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each partition of the bus has come, to spot stalled and overloaded ones."""
+    return quality.partition_status(Tables(spark, data_dir)["bus_messages"])

@@ -73,3 +73,10 @@ def stage_drilldown(
 def stage_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each stage usually and at worst takes per type, for setting realistic targets."""
     return history.duration_percentiles(evaluated_orders(Tables(spark, data_dir)))
+
+
+def stage_status_summary(
+    spark: SparkSession, data_dir: str, type_pattern: str | None = None
+) -> DataFrame:
+    """Finished stages per stage, type and status, for the workflow dashboard's summary tiles."""
+    return history.status_summary(_history(spark, data_dir, type_pattern))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.defaults import LAST_SIX_HOURS, SNAPSHOT_CLOCK
-from dockclock.functions.filters import TimeRange
+from dockclock.functions.filters import TimeRange, equals
 from dockclock.operators import classification, milestones, records, targets
 from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.milestones import MILESTONE_COLUMNS
@@ -81,6 +81,21 @@ def order_lifecycle_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sla_targets_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier rules' lifecycles with their four targets, backorders and undated orders too."""
+    lifecycles = order_lifecycle_legacy(spark, data_dir)
+    rows = targets.with_targets(lifecycles, Tables(spark, data_dir)["sla_config"])
+    return rows.selectExpr(*EVALUATION_COLUMNS).drop("stage_complete_sla_minutes")
+
+
+def order_event_timeline(
+    spark: SparkSession, data_dir: str, branch: int | None = None, order_id: int | None = None
+) -> DataFrame:
+    """The events of one order or of all in time order, to explain a surprising lifecycle."""
+    log = Tables(spark, data_dir)["raw_otslog"]
+    return milestones.timelines(log.where(equals("olbran", branch) & equals("olord", order_id)))
+
+
 def sla_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that can be judged, with its milestones and the five targets in force for it."""
     return evaluated_orders(Tables(spark, data_dir)).selectExpr(*EVALUATION_COLUMNS)

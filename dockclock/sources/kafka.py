@@ -2,35 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockclock.sources.tables import Tables
-
-
-def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka's record columns under the names and types of the message archive."""
-    return records.selectExpr(
-        "topic AS kafka_topic",
-        "CAST(partition AS BIGINT) AS kafka_partition",
-        "offset AS kafka_offset",
-        "timestamp AS received_at",
-        "CAST(key AS STRING) AS msg_key",
-        "CAST(value AS STRING) AS payload",
-    )
+from dockclock.operators.keyed import stack
+from dockclock.sources.registry import SchemaRegistry
+from dockclock.sources.tables import DELIVERY_COLUMNS, Tables
+from dockclock.sources.wire import as_json_messages, decode_frames
 
 
 class KafkaTables(Tables):
     """Stored tables from a data folder, and message streams from a Kafka cluster.
 
     ``first_start`` is 'latest' or 'earliest'. It matters only to a job that has no progress yet.
+    Topics that ``wire_schemas`` knows carry binary frames; all others carry JSON.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, servers: str, first_start: str = "latest"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        servers: str,
+        first_start: str = "latest",
+        wire_schemas: SchemaRegistry | None = None,
+    ):
         super().__init__(spark, folder)
+        self.wire_schemas = wire_schemas
         self.options = {
             "kafka.bootstrap.servers": servers,
             "startingOffsets": first_start,
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
 
+    def records(self, topic: str) -> DataFrame:
+        """One topic as the connector delivers it."""
+        return self.spark.readStream.format("kafka").options(**self.options, subscribe=topic).load()
+
     def message_stream(self, *topics: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options)
-        return as_messages(reader.option("subscribe", ",".join(topics)).load())
+        return stack(*map(self._topic_stream, topics))
+
+    def _topic_stream(self, topic: str) -> DataFrame:
+        # The topic is a constant, so a job's filter on it drops the other subscriptions unread.
+        messages = self.records(topic).selectExpr(
+            f"'{topic}' AS kafka_topic",
+            "bigint(partition) AS kafka_partition",
+            "offset AS kafka_offset",
+            "timestamp AS received_at",
+            "key AS msg_key",
+            "value AS payload",
+        )
+        if self.wire_schemas and self.wire_schemas.history(topic, "value"):
+            return as_json_messages(decode_frames(messages, self.wire_schemas, topic))
+        return messages.selectExpr(*DELIVERY_COLUMNS, "string(msg_key)", "string(payload)")

@@ -1,7 +1,7 @@
 """The versions of the ERP feeds' schemas, kept as JSON documents in an output folder."""
 
 from collections import defaultdict
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,9 @@ from dockclock.sources.folders import Folder
 
 SERIES = "_schemas"
 
+# Field names and types, per topic and side.
+Schemas = dict[tuple[str, str], dict[str, str]]
+
 # Schemas shape query plans, so they must be collected. This many fields is surely a wrong input.
 MAX_DECLARED_FIELDS = 100_000
 
@@ -23,6 +26,17 @@ class SchemaVersion(NamedTuple):
     fields: dict[str, str]
 
 
+def declared_schemas(declared: DataFrame) -> Schemas:
+    """Gather rows of declared fields into schemas. A name declared twice keeps its first type."""
+    rows = declared.orderBy("kafka_topic", "side", "field_no").take(MAX_DECLARED_FIELDS + 1)
+    if len(rows) > MAX_DECLARED_FIELDS:
+        raise ValueError(f"more than {MAX_DECLARED_FIELDS} fields are declared")
+    schemas = defaultdict(dict)
+    for row in rows:
+        schemas[row.kafka_topic, row.side].setdefault(row.field_name, row.field_type)
+    return dict(schemas)
+
+
 class SchemaRegistry:
     """Every schema that a feed has had. An id, once given, never changes its meaning."""
 
@@ -31,18 +45,8 @@ class SchemaRegistry:
         self.revision, content = folder.latest_document(SERIES)
         self.versions = [SchemaVersion(**version) for version in content.get("versions", [])]
 
-    def register(self, declared: DataFrame) -> "SchemaRegistry":
-        """Store a new version of each schema that differs from its latest one.
-
-        ``declared`` has one row per field. A name that is declared twice keeps its first type.
-        """
-        rows = declared.orderBy("kafka_topic", "side", "field_no").take(MAX_DECLARED_FIELDS + 1)
-        if len(rows) > MAX_DECLARED_FIELDS:
-            raise ValueError(f"more than {MAX_DECLARED_FIELDS} fields are declared")
-        schemas = defaultdict(dict)
-        for row in rows:
-            schemas[row.kafka_topic, row.side].setdefault(row.field_name, row.field_type)
-
+    def register(self, schemas: Schemas) -> Self:
+        """Store a new version of each schema that differs from its latest one."""
         known = len(self.versions)
         for (topic, side), fields in schemas.items():
             if list(fields.items()) != list(self.latest(topic, side).items()):

@@ -12,7 +12,7 @@ gathered many such changes is rewritten in one piece.
 import itertools
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockclock.functions.filters import TimeRange
+from dockclock.functions.text import quoted_name
 from dockclock.operators.keyed import BROADCAST_BYTES, key_bytes, matching, not_matching
 from dockclock.session import cached, new_work_folder
 from dockclock.sources.folders import Folder
@@ -58,6 +59,7 @@ class Snapshot:
         self.number, state = folder.latest_document(COMMITS)
         self.marks: dict[str, int] = state.get("marks", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
+        self._keys: dict[str, Sequence[str]] = state.get("keys", {})
         self._pieces = {
             name: [Piece(*piece) for piece in pieces]
             for name, pieces in state.get("pieces", {}).items()
@@ -66,6 +68,10 @@ class Snapshot:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._schemas
 
+    def tables(self) -> list[Table]:
+        """What is there, described well enough to be read."""
+        return [Table(name, tuple(keys)) for name, keys in self._keys.items()]
+
     def schema(self, table: Table) -> StructType:
         """The table's columns and types."""
         if table not in self:
@@ -109,7 +115,6 @@ class Snapshot:
 
     def _scan(self, table: Table, pieces: list[Piece]) -> DataFrame:
         schema = self.schema(table).add("_removed", "boolean").add("write_id", "string")
-        schema.add(table.partitioning.name, "string")
         if not pieces:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/{table.name}")
@@ -128,7 +133,7 @@ class Snapshot:
             changed = narrow(self._scan(table, changes)).groupBy(*table.keys)
             last_change = changed.agg(F.expr("max(write_id) AS _last_change"))
             rows = not_matching(rows, last_change, table.keys, "write_id < _last_change")
-        return rows.drop("_removed", "write_id", table.partitioning.name)
+        return rows.selectExpr(*map(quoted_name, self.schema(table).names))
 
 
 class Commit(Snapshot):
@@ -175,11 +180,12 @@ class Commit(Snapshot):
 
     def publish(self) -> None:
         """Make all writes visible at once."""
-        state = {"marks": self.marks, "schemas": self._schemas, "pieces": self._pieces}
-        self.folder.publish_document(COMMITS, self.number + 1, state)
+        tables = {"schemas": self._schemas, "keys": self._keys, "pieces": self._pieces}
+        self.folder.publish_document(COMMITS, self.number + 1, {"marks": self.marks, **tables})
 
     def _write(self, table: Table, rows: DataFrame, is_change: bool) -> list[Piece]:
         self._widen(table, rows.schema)
+        self._keys[table.name] = table.keys
         write_id = f"{self.number + 1:012d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"
         path = f"{table.name}/write_id={write_id}"
         writer = table.partitioning.arrange(rows).write.partitionBy(table.partitioning.name)
