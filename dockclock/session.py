@@ -1,5 +1,6 @@
 """Session settings, shared work folders, and running independent Spark actions side by side."""
 
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ def build_session(app_name: str = "dockclock") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
     apply_defaults(spark)
@@ -52,12 +55,18 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach: ``spark.checkpoint.dir``, else one in the warehouse."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
-    )
+    """The folder that all executors can reach, which a cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may do without, and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockclock-"))
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession) -> str:
