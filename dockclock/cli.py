@@ -147,6 +147,7 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _follow(options: argparse.Namespace) -> None:
     spark = build_session(options.stream)
+    spark.streams.resetTerminated()
     with _stop_request() as stop:
         STREAMS[options.stream](_inputs(spark, options), options.out).start(options.every)
         try:

@@ -1,77 +1,135 @@
-"""Strict reading of JSON messages, inside the JVM.
+"""Strict reading of JSON messages by a declared schema, inside the JVM.
 
-``from_json`` turns a number into text where text was declared, and it cannot tell a missing field
-from a mistyped one. Consumers must tell, so messages are parsed once into variants, and each
-reader below gives a value only if the JSON holds that very type, and null otherwise.
+``from_json`` is fast but lenient: it ignores whatever follows the first value, it turns any value
+into text where text is declared, and it reports a wrong type like broken syntax. Consumers must
+tell these apart. So every message is read with an end marker behind it, and only one that leaves
+a doubt is parsed a second time, as a variant, which knows the true type of each value.
 """
 
-from pyspark.sql import DataFrame
-
-from dockclock.functions.text import quoted_text
-
-OBJECT = "map<string, variant>"
+from collections.abc import Iterable
 
-
-def with_json_object(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the members of the JSON object in ``text`` as a map; null if it holds anything else."""
-    # The parser stops after the first value, so text after it would go unnoticed. Followed by an
-    # empty object inside an array, only a single complete value makes exactly two elements.
-    pair = f"try_cast(try_parse_json(concat('[', {text}, ',{{}}]')) AS array<{OBJECT}>)"
-    # A generator keeps later filters from being pushed below it, each with its own parse.
-    return frame.selectExpr("*", f"explode(array({pair})) AS _pair").selectExpr(
-        "* EXCEPT (_pair)", f"CASE WHEN size(_pair) = 2 THEN _pair[0] END AS {name}"
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+from dockclock.functions.text import quoted_name, quoted_text
+
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unfit')"""
+
+# The text that the lenient reader makes of a number, a truth value, an array or an object.
+_OTHER_JSON = r"""r'\A(?:[\[{]|(?:-?\d[\d.E-]*|true|false|"-?Infinity")\z)'"""
+
+# From here on a double no longer holds every integer.
+_EXACT_DOUBLES = 2**53
+
+
+class AnyAsText(StringType):
+    """A field that may hold any JSON value. What is not a string is read as its JSON text."""
+
+
+def fields(**types: DataType) -> StructType:
+    """The schema of a JSON object."""
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """A flat OR, because a schema may have hundreds of fields."""
+    return f"true IN ({', '.join([*conditions, 'false'])})"
+
+
+def parsed_pair(text: str) -> str:
+    """A variant array of the JSON in ``text`` and an end marker; null if that is not valid."""
+    return f"""try_parse_json(concat('[', {text}, ',{{"ended":true}}]'))"""
+
+
+def is_one_object(text: str, pair: str) -> str:
+    """Whether ``text``, given with its :func:`parsed_pair`, is a JSON object and nothing more."""
+    return rf"({text} RLIKE r'\A\s*\{{' AND try_variant_get({pair}, '$[1].ended') IS NOT NULL)"
+
+
+def _step(name: str) -> str:
+    return f"['{name}']" if '"' in name else f'["{name}"]'
+
+
+def _has_doubtful_text(value: str, data_type: DataType) -> str:
+    """Whether some text in ``value`` may have been another type in the JSON."""
+    match data_type:
+        case StringType() if not isinstance(data_type, AnyAsText):
+            return f"({value} RLIKE {_OTHER_JSON})"
+        case StructType():
+            return any_of(
+                _has_doubtful_text(f"{value}.{quoted_name(f.name)}", f.dataType) for f in data_type
+            )
+        case ArrayType():
+            return f"exists({value}, item -> {_has_doubtful_text('item', data_type.elementType)})"
+    return "false"
+
+
+def _only_real_text(value: str, data_type: DataType, variant: str, path: str) -> str:
+    """``value`` with null for each text in it that is no string at its place in ``variant``."""
+    match data_type:
+        case StringType() if not isinstance(data_type, AnyAsText):
+            kind = f"schema_of_variant(try_variant_get({variant}, {quoted_text(path)}))"
+            return f"if({value} RLIKE {_OTHER_JSON} AND {kind} != 'STRING', NULL, {value})"
+        case StructType():
+            members = []
+            for field in data_type:
+                member, place = f"{value}.{quoted_name(field.name)}", path + _step(field.name)
+                members.append(quoted_text(field.name))
+                members.append(_only_real_text(member, field.dataType, variant, place))
+            return f"if({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+        case ArrayType():
+            originals = f"try_variant_get({variant}, {quoted_text(path)}, 'array<variant>')"
+            item = _only_real_text("item", data_type.elementType, "original", "$")
+            return f"zip_with({value}, {originals}, (item, original) -> {item})"
+    return value
+
+
+def with_json_object(frame: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """Add the JSON object in ``text`` as the struct ``name``; null if it holds anything else.
+
+    A field is null unless the JSON holds its very type: a string for text, an integer literal that
+    fits for an integer type, any number for a double. ``name_mistyped`` is true if one held another.
+    """
+    envelope = fields(sent=ArrayType(schema), ended=BooleanType(), unfit=StringType())
+    enclosed = f"""concat('{{"sent":[', {text}, '],"ended":true}}')"""
+    read = f"from_json({enclosed}, {quoted_text(envelope.json())}, {_OPTIONS})"
+    in_doubt = f"_unfit OR {_has_doubtful_text('_lenient', schema)}"
+    settled = _only_real_text("_lenient", schema, "_pair", "$[0]")
+    return (
+        # A generator keeps later filters from being pushed below it, each with its own parse.
+        frame.selectExpr("*", f"explode(array({read})) AS _read")
+        .selectExpr(
+            "* EXCEPT (_read)",
+            "if(_read.ended AND size(_read.sent) = 1, _read.sent[0], NULL) AS _lenient",
+            "_read.unfit IS NOT NULL AS _unfit",
+        )
+        .selectExpr("*", f"if({in_doubt}, {parsed_pair(text)}, NULL) AS _pair")
+        .selectExpr(
+            "*",
+            f"""CASE WHEN _pair IS NULL AND NOT _unfit THEN _lenient
+                WHEN {is_one_object(text, '_pair')} THEN {settled} END AS {name}""",
+        )
+        .selectExpr(
+            "* EXCEPT (_lenient, _unfit, _pair)",
+            f"_unfit OR _pair IS NOT NULL AND {name} != _lenient AS {name}_mistyped",
+        )
     )
 
 
-def member(members: str, name: str) -> str:
-    """The value of that exact name in a parsed object."""
-    return f"{members}[{quoted_text(name)}]"
-
-
-def is_filled(value: str) -> str:
-    """Whether a value is there and is not JSON's null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
-
-
-def as_object(value: str) -> str:
-    """The members of a nested object."""
-    return f"try_cast({value} AS {OBJECT})"
-
-
-def as_objects(value: str) -> str:
-    """The elements of an array, with null for each that is not an object."""
-    return f"try_cast({value} AS array<{OBJECT}>)"
-
-
-def as_text(value: str) -> str:
-    """A JSON string."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS STRING) END"
-
-
-def as_boolean(value: str) -> str:
-    """``true`` or ``false``."""
-    return f"CASE WHEN schema_of_variant({value}) = 'BOOLEAN' THEN try_cast({value} AS BOOLEAN) END"
-
-
-def as_integer(value: str, sql_type: str) -> str:
-    """An integer literal that fits ``sql_type``. ``3.0`` is none."""
-    return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS {sql_type}) END"
-
-
-def as_number(value: str, sql_type: str) -> str:
-    """Any number that fits ``sql_type``. A decimal type rounds half away from zero."""
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"""CASE WHEN {kind} IN ('DECIMAL', 'BIGINT', 'DOUBLE')
-        THEN try_cast({value} AS {sql_type}) END"""
-
+def whole_number(text: str, name: str, field: str, sql_type: str) -> str:
+    """A double field of the object ``name``, if it has no fraction and fits an integer type.
 
-def as_whole_number(value: str, sql_type: str) -> str:
-    """A number without a fraction that fits ``sql_type``, however written: 3, 3.0 or 0.3E1."""
-    return f"CASE WHEN {as_number(value, 'DOUBLE')} % 1 = 0 THEN try_cast({value} AS {sql_type}) END"
+    A number too long for a double is read again from the JSON in ``text``.
+    """
+    number = f"{name}.{quoted_name(field)}"
+    path = quoted_text(f"${_step(field)}")
+    return f"""CASE WHEN abs({number}) >= {_EXACT_DOUBLES}D
+        THEN try_variant_get(try_parse_json({text}), {path}, '{sql_type}')
+        WHEN rint({number}) = {number} THEN try_cast({number} AS {sql_type}) END"""
 
 
-def as_spelled_number(value: str, sql_type: str) -> str:
-    """A number, or a string that spells a decimal number."""
-    text = f"CAST({value} AS STRING)"
+def spelled_number(text: str, sql_type: str) -> str:
+    """The decimal number that a text spells, with nothing around it."""
     return rf"""CASE WHEN {text} RLIKE r'\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z'
-        THEN try_cast({text} AS {sql_type}) ELSE {as_number(value, sql_type)} END"""
+        THEN try_cast({text} AS {sql_type}) END"""

@@ -81,8 +81,9 @@ def event_time(date: str, time: str) -> str:
     """The instant of a YYYYMMDD number and a time written as HH:MM:SS or as unpadded HHMMSS."""
     year = f"if({date} >= 10000000, {date} DIV 10000, NULL)"
     day = _real_date(year, f"{date} DIV 100 % 100", f"{date} % 100")
-    digits = rf"""CASE WHEN {time} RLIKE r'\A(?:\d{{1,6}}|\d\d:\d\d:\d\d)\z'
-        THEN CAST(replace({time}, ':', '') AS INT) END"""
+    well_formed = rf"if({time} RLIKE r'\A(?:\d{{1,6}}|\d\d:\d\d:\d\d)\z', {time}, NULL)"
+    # With the condition innermost, Spark sees one common subexpression and parses the text once.
+    digits = f"CAST(replace({well_formed}, ':', '') AS INT)"
     hours, minutes, seconds = f"{digits} DIV 10000", f"{digits} DIV 100 % 100", f"{digits} % 100"
     return f"""CASE WHEN {hours} < 24 AND {minutes} < 60 AND {seconds} < 60 THEN timestamp_seconds(
         unix_date({day}) * {DAY}L + {hours} * {HOUR} + {minutes} * {MINUTE} + {seconds}) END"""

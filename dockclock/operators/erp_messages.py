@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from dockclock.functions import json_values as js
 from dockclock.functions.text import quoted_name, text_list
@@ -28,7 +29,15 @@ EVENT_FIELDS = {
     "olttim": "event_time",
 }
 
+# A carrier's code comes in both key and payload, and the table keeps both.
+_RENAMED_FIELDS = {"order_no": "ORDER", "carrier_key": "SHIP_METH"}
+
+_JSON_TEXT = {"_key": "msg_key", "_value": "payload"}
 _NUMBER_TYPES = ("INT", "BIGINT", "DOUBLE")
+_SPARK_TYPES = {
+    spark_type.simpleString().upper(): spark_type
+    for spark_type in (IntegerType(), LongType(), DoubleType(), StringType(), BooleanType())
+}
 
 
 class FeedSchema(NamedTuple):
@@ -46,72 +55,53 @@ def column_name(field: str) -> str:
 
 def field_name(column: str) -> str:
     """The field that feeds a column of a stored table."""
-    return "ORDER" if column == "order_no" else column.upper()
-
-
-def _as_declared(value: str, field_type: str) -> str:
-    """The value if it has the declared type, otherwise null."""
-    if field_type in ("int", "long"):
-        return js.as_integer(value, FIELD_TYPES[field_type])
-    return _as_column(value, FIELD_TYPES[field_type])
-
-
-def _as_column(value: str, sql_type: str) -> str:
-    """The value if a column of that type can hold it. The feeds send most integers as 3.0."""
-    match sql_type.upper():
-        case "STRING":
-            return js.as_text(value)
-        case "BOOLEAN":
-            return js.as_boolean(value)
-        case "INT" | "BIGINT":
-            return js.as_whole_number(value, sql_type)
-        case _:
-            return js.as_number(value, sql_type)
+    return _RENAMED_FIELDS.get(column, column.upper())
 
 
-def _as_key(value: str, field_type: str) -> str:
-    if field_type == "double":
-        return js.as_whole_number(value, "BIGINT")
-    return _as_declared(value, field_type)
+def _struct(declared: Mapping[str, str]) -> StructType:
+    return js.fields(**{name: _SPARK_TYPES[FIELD_TYPES[t]] for name, t in declared.items()})
 
 
-def _is_mistyped(value: str, field_type: str) -> str:
-    return f"({js.is_filled(value)} AND {_as_declared(value, field_type)} IS NULL)"
+def _as_column(side: str, declared: Mapping[str, str], field: str, sql_type: str) -> str:
+    """A field of ``_key`` or ``_value`` if a column of that type can hold it, otherwise null.
 
-
-def _any(conditions: Iterable[str]) -> str:
-    """A flat OR, because a feed may declare hundreds of fields."""
-    return f"true IN ({', '.join([*conditions, 'false'])})"
+    The feeds send most integers as doubles, such as 3.0.
+    """
+    sent, wanted = FIELD_TYPES.get(declared.get(field)), sql_type.upper()
+    if sent == "DOUBLE" and wanted in ("INT", "BIGINT"):
+        return js.whole_number(_JSON_TEXT[side], side, field, wanted)
+    if sent == wanted or {sent, wanted} <= set(_NUMBER_TYPES):
+        return f"try_cast({side}.{quoted_name(field)} AS {wanted})"
+    return f"CAST(NULL AS {wanted})"
 
 
-def screen(messages: DataFrame, schema: FeedSchema, needs_key: bool = True) -> DataFrame:
-    """Parse one topic's messages into ``_key`` and ``_value``, and add the ``reason`` to reject.
+def _screen(
+    messages: DataFrame, schema: FeedSchema, columns: Mapping[str, str], needs_key: bool = True
+) -> DataFrame:
+    """Add the ``reason`` to reject each message, and columns that read ``_key`` and ``_value``.
 
     Missing and undeclared value fields are no fault. Events are only appended, so their key never
     matters.
     """
-    mistyped = _any(_is_mistyped(js.member("_value", n), t) for n, t in schema.value.items())
-    bad_key = "false"
-    parsed = js.with_json_object(messages, "payload", "_value")
+    key_gaps = []
+    parsed = js.with_json_object(messages, "payload", _struct(schema.value), "_value")
     if needs_key and schema.topic != EVENT_TOPIC:
-        parsed = js.with_json_object(parsed, "msg_key", "_key")
-        missing = (f"{_as_key(js.member('_key', n), t)} IS NULL" for n, t in schema.key.items())
-        bad_key = f"_key IS NULL OR {_any(missing)}"
+        parsed = js.with_json_object(parsed, "msg_key", _struct(schema.key), "_key")
+        key_gaps.append("_key IS NULL")
+        for name, field_type in schema.key.items():
+            sql_type = FIELD_TYPES["long" if field_type == "double" else field_type]
+            key_gaps.append(f"{_as_column('_key', schema.key, name, sql_type)} IS NULL")
     return parsed.selectExpr(
-        "*",
+        *map(quoted_name, messages.columns),
         f"""CASE WHEN payload IS NULL THEN 'empty' WHEN _value IS NULL THEN 'malformed'
-            WHEN {mistyped} THEN 'type' WHEN {bad_key} THEN 'key' END AS reason""",
+            WHEN _value_mistyped THEN 'type' WHEN {js.any_of(key_gaps)} THEN 'key' END AS reason""",
+        *(f"{value} AS {quoted_name(name)}" for name, value in columns.items()),
     )
 
 
-def _with_columns(screened: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    added = (f"{value} AS {quoted_name(name)}" for name, value in columns.items())
-    return screened.selectExpr("*", *added).drop("_key", "_value")
-
-
 def validate(messages: DataFrame, schema: FeedSchema) -> DataFrame:
     """The messages unchanged, with their ``reason``."""
-    return _with_columns(screen(messages, schema), {})
+    return _screen(messages, schema, {})
 
 
 def decode_records(
@@ -123,28 +113,31 @@ def decode_records(
     """
     declared = {column_name(name): (name, FIELD_TYPES[t]) for name, t in schema.value.items()}
     existing = {name: (field_name(name), sql_type) for name, sql_type in column_types.items()}
-    columns = {
-        name: _as_column(js.member("_key" if name in keys else "_value", field), sql_type)
-        for name, (field, sql_type) in (declared | existing).items()
-    }
-    return _with_columns(screen(messages, schema), columns)
+    columns = {}
+    for name, (field, sql_type) in (declared | existing).items():
+        side = ("_key", schema.key) if name in keys else ("_value", schema.value)
+        columns[name] = _as_column(*side, field, sql_type)
+    return _screen(messages, schema, columns)
 
 
 def decode_events(messages: DataFrame, schema: FeedSchema) -> DataFrame:
     """Add a row of the event log, with its ``event_ts``, to each message of the event feed."""
-    field = {column: js.member("_value", name) for column, name in EVENT_FIELDS.items()}
+
+    def field(column: str, sql_type: str = "STRING") -> str:
+        return _as_column("_value", schema.value, EVENT_FIELDS[column], sql_type)
+
     columns = {
-        "olbran": js.as_whole_number(field["olbran"], "BIGINT"),
-        "olord": js.as_whole_number(field["olord"], "BIGINT"),
-        "olodat": date_number(js.as_text(field["olodat"])),
-        "oltran": js.as_text(field["oltran"]),
-        "oltdat": date_number(js.as_text(field["oltdat"])),
-        "olttim": js.as_text(field["olttim"]),
+        "olbran": field("olbran", "BIGINT"),
+        "olord": field("olord", "BIGINT"),
+        "olodat": date_number(field("olodat")),
+        "oltran": field("oltran"),
+        "oltdat": date_number(field("oltdat")),
+        "olttim": field("olttim"),
     }
-    for name, field_type in schema.value.items():
+    for name in schema.value:
         if name not in EVENT_FIELDS.values():
-            columns.setdefault(column_name(name), _as_declared(js.member("_value", name), field_type))
-    return with_event_time(_with_columns(screen(messages, schema), columns))
+            columns.setdefault(column_name(name), f"_value.{quoted_name(name)}")
+    return with_event_time(_screen(messages, schema, columns))
 
 
 def shared_column_types(schemas: Iterable[FeedSchema]) -> dict[str, str]:
@@ -167,29 +160,37 @@ def decode_values(
 ) -> DataFrame:
     """Add each declared value field as a column, whatever the message's key holds."""
     columns = {
-        column_name(n): f"try_cast({js.member('_value', n)} AS {column_types[column_name(n)]})"
-        for n in schema.value
+        column_name(name): f"CAST(_value.{quoted_name(name)} AS {column_types[column_name(name)]})"
+        for name in schema.value
     }
-    return _with_columns(screen(messages, schema, needs_key=False), columns)
+    return _screen(messages, schema, columns, needs_key=False)
+
+
+def _sent_fields(messages: DataFrame) -> DataFrame:
+    """How many ``times`` each field held each ``kind`` of value; a nameless one counts messages.
+
+    The kind is the narrowest declared type that takes the value, and null for JSON's null.
+    """
+    pairs = messages.selectExpr("*", f"explode(array({js.parsed_pair('payload')})) AS pair")
+    members = "map_entries(try_variant_get(pair, '$[0]', 'map<string, variant>'))"
+    values = (
+        pairs.where(js.is_one_object("payload", "pair"))
+        .selectExpr("kafka_topic", f"inline(array_append({members}, NULL)) AS (field_name, value)")
+        .selectExpr("*", "schema_of_variant(value) AS held")
+    )
+    kind = """CASE WHEN held IS NULL OR held = 'VOID' THEN NULL
+        WHEN held = 'STRING' THEN 'string'
+        WHEN held = 'DOUBLE' OR startswith(held, 'DECIMAL') THEN 'double'
+        WHEN held = 'BIGINT' THEN if(shiftright(bigint(value), 31) IN (0, -1), 'int', 'long')
+        WHEN held = 'BOOLEAN' THEN 'boolean' ELSE 'nested' END AS kind"""
+    return aggregate(values, ["kafka_topic", "field_name", kind], "count(*) AS times")
 
 
 def field_conformance(messages: DataFrame, declared: DataFrame) -> DataFrame:
     """How often each declared or sent field of a topic is filled, empty and of the wrong type.
 
-    Payloads are read once. Every field is counted by the kind of value it holds, and only those
-    counts meet the declarations. An extra nameless field in each payload counts the messages.
+    Payloads are read once into counts per field, and only those counts meet the declarations.
     """
-    objects = js.with_json_object(messages, "payload", "members").where("members IS NOT NULL")
-    fields = objects.selectExpr(
-        "kafka_topic", "inline(array_append(map_entries(members), NULL)) AS (field_name, value)"
-    )
-    # The narrowest declared type that takes the value; arrays and objects fit none.
-    narrowest = " ".join(
-        f"WHEN {_as_declared('value', name)} IS NOT NULL THEN '{name}'"
-        for name in ("string", "int", "long", "double", "boolean")
-    )
-    kind = f"CASE WHEN NOT {js.is_filled('value')} THEN NULL {narrowest} ELSE 'nested' END AS kind"
-    sent = aggregate(fields, ["kafka_topic", "field_name", kind], "count(*) AS times")
     types = aggregate(
         declared.where("side = 'value'").where(F.col("kafka_topic").isin(*ERP_TOPICS)),
         ["kafka_topic", "field_name"],
@@ -204,7 +205,7 @@ def field_conformance(messages: DataFrame, declared: DataFrame) -> DataFrame:
         for name, kinds in kinds_taken.items()
     )
     totals = aggregate(
-        stack(sent, types),
+        stack(_sent_fields(messages), types),
         ["kafka_topic", "field_name"],
         "max(declared_type) AS declared_type",
         "sum(times) AS times",

@@ -1,11 +1,15 @@
 """Operational metrics: decoding samples, and rolling them up per minute."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
-from dockclock.functions import json_values as js
+from dockclock.functions.json_values import AnyAsText, fields, spelled_number, with_json_object
 from dockclock.functions.times import MINUTE, floor_time, iso_time, nearest_millisecond, unix_time
 from dockclock.operators.keyed import aggregate
 
+SAMPLE_MESSAGE = fields(
+    timestamp=AnyAsText(), metric=StringType(), value=AnyAsText(), region=StringType()
+)
 SAMPLE_COLUMNS = ("metric_ts", "metric", "region", "metric_value")
 
 _IS_COUNTER = "endswith(metric, '_total')"
@@ -19,23 +23,22 @@ def decode_samples(messages: DataFrame) -> DataFrame:
     The time may be ISO-8601, UNIX seconds or UNIX milliseconds. A sample without a readable time
     is dated by its arrival.
     """
-    time, value = js.member("_body", "timestamp"), js.member("_body", "value")
-    stated_time = f"coalesce({unix_time('_count')}, {nearest_millisecond(iso_time('_text'))})"
+    calendar_time = nearest_millisecond(iso_time("body.timestamp"))
     return (
-        js.with_json_object(messages, "payload", "_body")
+        with_json_object(messages, "payload", SAMPLE_MESSAGE, "body")
         .selectExpr(
             "*",
-            f"{js.as_spelled_number(time, 'DECIMAL(30, 12)')} AS _count",
-            f"{js.as_text(time)} AS _text",
-            f"{js.as_text(js.member('_body', 'metric'))} AS metric",
-            f"{js.as_text(js.member('_body', 'region'))} AS region",
-            f"{js.as_spelled_number(value, 'DOUBLE')} AS metric_value",
+            f"{spelled_number('body.timestamp', 'DECIMAL(30, 12)')} AS _count",
+            "body.metric",
+            "body.region",
+            f"{spelled_number('body.value', 'DOUBLE')} AS metric_value",
         )
         .selectExpr(
-            "* EXCEPT (_body, _count, _text)",
-            f"coalesce({stated_time}, received_at) AS metric_ts",
-            f"""CASE WHEN payload IS NULL THEN 'empty' WHEN _body IS NULL THEN 'malformed'
-                WHEN metric_value IS NULL AND {js.is_filled(value)} THEN 'bad value' END AS reason""",
+            "* EXCEPT (_count, body, body_mistyped)",
+            f"coalesce({unix_time('_count')}, {calendar_time}, received_at) AS metric_ts",
+            """CASE WHEN payload IS NULL THEN 'empty' WHEN body IS NULL THEN 'malformed'
+                WHEN metric_value IS NULL AND body.value IS NOT NULL THEN 'bad value'
+                END AS reason""",
         )
     )
 

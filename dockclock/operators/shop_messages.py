@@ -4,85 +4,109 @@ Each decoder keeps every message, adds typed columns, and adds a ``reason`` that
 message is usable and otherwise names its first fault.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from dockclock.functions import json_values as js
+from dockclock.functions.json_values import fields, with_json_object
 from dockclock.functions.numbers import AMOUNT
 from dockclock.functions.times import iso_time
 
-
-def _text(name: str, members: str = "_body") -> str:
-    return js.as_text(js.member(members, name))
-
-
-def _amount(name: str, members: str = "_body") -> str:
-    return js.as_number(js.member(members, name), AMOUNT)
+_TEXT, _NUMBER = StringType(), DoubleType()
+
+CUSTOMER_MESSAGE = fields(
+    customerId=_TEXT,
+    name=_TEXT,
+    email=_TEXT,
+    phone=_TEXT,
+    address=fields(street=_TEXT, city=_TEXT, state=_TEXT, zipCode=_TEXT, country=_TEXT),
+    createdAt=_TEXT,
+)
+ORDER_MESSAGE = fields(
+    orderId=_TEXT,
+    customerId=_TEXT,
+    items=ArrayType(fields(productId=_TEXT, productName=_TEXT, price=_NUMBER, quantity=_NUMBER)),
+    totalAmount=_NUMBER,
+    status=_TEXT,
+    orderDate=_TEXT,
+)
+PAYMENT_MESSAGE = fields(
+    paymentId=_TEXT,
+    orderId=_TEXT,
+    customerId=_TEXT,
+    amount=_NUMBER,
+    paymentMethod=_TEXT,
+    status=_TEXT,
+    transactionDate=_TEXT,
+    cardDetails=fields(last4Digits=_TEXT, cardType=_TEXT),
+)
+
+
+def _amount(number: str) -> str:
+    """A number rounded half away from zero to cents; null if it is too large for an amount."""
+    return f"try_cast({number} AS {AMOUNT})"
 
 
 def _decode(
-    messages: DataFrame, columns: Mapping[str, str], optional: Collection[str] = ()
+    messages: DataFrame,
+    schema: StructType,
+    required: Mapping[str, str],
+    optional: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    unusable = " ".join(
-        f"WHEN {name} IS NULL THEN 'bad {name}'" for name in columns if name not in optional
-    )
+    """Add columns, given as SQL over the message's ``body``. A null in a required one rejects."""
+    columns = {**required, **(optional or {})}
+    unusable = " ".join(f"WHEN {name} IS NULL THEN 'bad {name}'" for name in required)
     return (
-        js.with_json_object(messages, "payload", "_body")
+        with_json_object(messages, "payload", schema, "body")
         .selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
         .selectExpr(
-            "* EXCEPT (_body)",
+            "* EXCEPT (body, body_mistyped)",
             f"""CASE WHEN payload IS NULL THEN 'empty'
-                WHEN _body IS NULL THEN 'malformed' {unusable} END AS reason""",
+                WHEN body IS NULL THEN 'malformed' {unusable} END AS reason""",
         )
     )
 
 
-def _flatten(decoded: DataFrame, nested: str, members: Mapping[str, str]) -> DataFrame:
-    texts = (f"{_text(member, nested)} AS {column}" for member, column in members.items())
-    return decoded.selectExpr(f"* EXCEPT ({nested})", *texts)
-
-
 def decode_customers(messages: DataFrame) -> DataFrame:
     """Customer messages, with the address flattened."""
-    columns = {
-        "customer_id": _text("customerId"),
-        "name": _text("name"),
-        "email": _text("email"),
-        "phone": _text("phone"),
-        "address": js.as_object(js.member("_body", "address")),
-        "created_at": iso_time(_text("createdAt")),
+    required = {
+        "customer_id": "body.customerId",
+        "name": "body.name",
+        "email": "body.email",
+        "address": "body.address",
+        "created_at": iso_time("body.createdAt"),
     }
-    address = {
-        "street": "street",
-        "city": "city",
-        "state": "state",
-        "zipCode": "zip_code",
-        "country": "country",
+    optional = {
+        "phone": "body.phone",
+        "street": "body.address.street",
+        "city": "body.address.city",
+        "state": "body.address.state",
+        "zip_code": "body.address.zipCode",
+        "country": "body.address.country",
     }
-    return _flatten(_decode(messages, columns, optional={"phone"}), "address", address)
+    return _decode(messages, CUSTOMER_MESSAGE, required, optional).drop("address")
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Order messages with their ``items`` as an array. One bad item spoils the whole message."""
     item = {
-        "product_id": _text("productId", "element"),
-        "product_name": _text("productName", "element"),
-        "price": _amount("price", "element"),
-        "quantity": js.as_whole_number(js.member("element", "quantity"), "INT"),
+        "product_id": "item.productId",
+        "product_name": "item.productName",
+        "price": _amount("item.price"),
+        "quantity": "if(rint(item.quantity) = item.quantity, try_cast(item.quantity AS INT), NULL)",
     }
-    fields = ", ".join(f"{value} AS {name}" for name, value in item.items())
-    elements = js.as_objects(js.member("_body", "items"))
-    columns = {
-        "order_id": _text("orderId"),
-        "customer_id": _text("customerId"),
-        "total_amount": _amount("totalAmount"),
-        "status": _text("status"),
-        "order_date": iso_time(_text("orderDate")),
-        "items": f"transform({elements}, element -> struct({fields}))",
+    item_columns = ", ".join(f"{value} AS {name}" for name, value in item.items())
+    required = {
+        "order_id": "body.orderId",
+        "customer_id": "body.customerId",
+        "items": f"transform(body.items, item -> struct({item_columns}))",
+        "total_amount": _amount("body.totalAmount"),
+        "status": "body.status",
+        "order_date": iso_time("body.orderDate"),
     }
     incomplete = " OR ".join(f"item.{name} IS NULL" for name in item)
-    return _decode(messages, columns).selectExpr(
+    return _decode(messages, ORDER_MESSAGE, required).selectExpr(
         "* EXCEPT (reason)",
         f"coalesce(reason, if(exists(items, item -> {incomplete}), 'bad item', NULL)) AS reason",
     )
@@ -90,23 +114,27 @@ def decode_orders(messages: DataFrame) -> DataFrame:
 
 def decode_payments(messages: DataFrame) -> DataFrame:
     """Payment messages, with the card details flattened."""
-    columns = {
-        "payment_id": _text("paymentId"),
-        "order_id": _text("orderId"),
-        "customer_id": _text("customerId"),
-        "amount": _amount("amount"),
-        "payment_method": _text("paymentMethod"),
-        "status": _text("status"),
-        "transaction_date": iso_time(_text("transactionDate")),
-        "card_details": js.as_object(js.member("_body", "cardDetails")),
+    required = {
+        "payment_id": "body.paymentId",
+        "order_id": "body.orderId",
+        "customer_id": "body.customerId",
+        "amount": _amount("body.amount"),
+        "payment_method": "body.paymentMethod",
+        "status": "body.status",
+        "transaction_date": iso_time("body.transactionDate"),
+        "card_details": "body.cardDetails",
+    }
+    optional = {
+        "card_type": "body.cardDetails.cardType",
+        "last_4_digits": "body.cardDetails.last4Digits",
     }
-    card = {"cardType": "card_type", "last4Digits": "last_4_digits"}
-    return _flatten(_decode(messages, columns), "card_details", card)
+    return _decode(messages, PAYMENT_MESSAGE, required, optional).drop("card_details")
 
 
 def decode_order_amounts(messages: DataFrame) -> DataFrame:
     """Order messages as revenue sees them: nothing matters but the customer and the amount."""
-    return _decode(messages, {"customer_id": _text("customerId"), "amount": _amount("totalAmount")})
+    required = {"customer_id": "body.customerId", "amount": _amount("body.totalAmount")}
+    return _decode(messages, fields(customerId=_TEXT, totalAmount=_NUMBER), required)
 
 
 DECODERS = {"customers": decode_customers, "orders": decode_orders, "payments": decode_payments}

@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
-from dockclock.functions import json_values as js
 from dockclock.functions.filters import equals
+from dockclock.functions.json_values import fields, with_json_object
 from dockclock.functions.rules import STANDARD_HOUR_RULES, STANDARD_TARGETS, Targets
 from dockclock.functions.text import quoted_text
 from dockclock.functions.times import HOUR, MINUTE, instant, plus_seconds, seconds_between, utc_hour
@@ -18,7 +19,10 @@ from dockclock.operators.classification import ORDER_KEY
 TARGET_COLUMNS = [f"{step}_sla_minutes" for step in Targets._fields]
 
 # The steps whose target may depend on the hour at which the order was placed.
-_HOURLY_STEPS = ("pick", "stage")
+_HOURLY_STEPS = fields(pick=IntegerType(), stage=IntegerType())
+HOUR_RULE = (
+    fields(order_time_before_hour=LongType()).add("then", _HOURLY_STEPS).add("else", _HOURLY_STEPS)
+)
 
 
 class Stage(NamedTuple):
@@ -63,18 +67,11 @@ def by_stage(evaluation: DataFrame, stages: Sequence[Stage]) -> DataFrame:
 
 def _with_hour_rules(config: DataFrame) -> DataFrame:
     """Unpack the JSON rules once per order type, so that no order has to parse them."""
-
-    def overrides(branch: str) -> str:
-        members = js.as_object(js.member("rule", branch))
-        minutes = (f"{js.as_integer(js.member(members, s), 'INT')} AS {s}" for s in _HOURLY_STEPS)
-        return f"struct({', '.join(minutes)})"
-
-    cutoff = js.as_integer(js.member("rule", "order_time_before_hour"), "BIGINT")
-    return js.with_json_object(config, "rules", "rule").selectExpr(
-        "* EXCEPT (rules, rule)",
-        f"{cutoff} AS _cutoff",
-        f"{overrides('then')} AS _before",
-        f"{overrides('else')} AS _after",
+    return with_json_object(config, "rules", HOUR_RULE, "rule").selectExpr(
+        "* EXCEPT (rules, rule, rule_mistyped)",
+        "rule.order_time_before_hour AS _cutoff",
+        "rule.`then` AS _before",
+        "rule.`else` AS _after",
     )
 
 
@@ -89,7 +86,7 @@ def with_targets(orders: DataFrame, config: DataFrame) -> DataFrame:
             f"""coalesce(CASE WHEN {hour} < _cutoff THEN _before.{step}
                 WHEN {hour} >= _cutoff THEN _after.{step} END, {step}_sla_minutes)"""
         )
-        for step in _HOURLY_STEPS
+        for step in _HOURLY_STEPS.names
     }
     joined = orders.join(_with_hour_rules(config), "order_type")
     return joined.withColumns(in_force).drop("_cutoff", "_before", "_after")

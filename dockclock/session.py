@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot key's join partition even when that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a wide feed is better off without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let adaptive execution size the partitions of cached micro-batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
@@ -25,8 +27,8 @@ _configured: WeakSet[SparkSession] = WeakSet()
 
 
 def build_session(app_name: str = "dockclock") -> SparkSession:
-    """A session for the command line. Master and resources are left to ``spark-submit``."""
-    spark = (
+    """The running session, or a new one. Master and resources are left to ``spark-submit``."""
+    spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -9,7 +9,7 @@ PICKS = Table("raw_wmopckh", ("obr", "ono", "oco", "owhse", "picker"), by_order_
 # The log has many rows per key; its key is the unit in which histories are reloaded.
 EVENT_LOG = Table("raw_otslog", ("olbran", "olord"), by_order_block("olord"))
 FEED_ROUTES = Table("raw_dl_rte", ("rteid",))
-FEED_CARRIERS = Table("raw_ship_code", ("ship_meth",))
+FEED_CARRIERS = Table("raw_ship_code", ("carrier_key",))
 
 TOPIC_TABLES = {
     "oeordh": HEADERS,
@@ -29,5 +29,5 @@ LOOKUP_COLUMNS = {
         "rte_type": "string",
         "descr": "string",
     },
-    FEED_CARRIERS: {"ship_meth": "string", "service": "string", "carrier": "string"},
+    FEED_CARRIERS: dict.fromkeys(("carrier_key", "ship_meth", "service", "carrier"), "string"),
 }

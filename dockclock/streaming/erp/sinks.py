@@ -172,7 +172,7 @@ class LookupSinks(TableSinks):
         snapshot = self.store.snapshot()
         rows = stack(
             snapshot.read(FEED_ROUTES).selectExpr("*", "string(rteid) AS lookup_key"),
-            snapshot.read(FEED_CARRIERS).selectExpr("*", "ship_meth AS lookup_key"),
+            snapshot.read(FEED_CARRIERS).selectExpr("*", "carrier_key AS lookup_key"),
         )
         values = ("branch", "ship_meth", "rte_type", "descr", "service", "carrier")
         return rows.selectExpr("kafka_topic", "lookup_key", *values, "kafka_offset")
