@@ -3,6 +3,8 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.sources.tables import SCHEMAS
 
+# Thousands of tiny jobs finish before the optimising compiler would pay off.
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session(scratch: Path) -> SparkSession:
     """A small session. Its time zone is deliberately far from UTC, which no job may notice."""
@@ -20,9 +25,12 @@ def local_session(scratch: Path) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -31,6 +39,19 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Other session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def sample_folder(scale: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -63,6 +84,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=exact_values_first)
 
 
+def column(result: DataFrame, name: str, by: str) -> dict:
+    """One column of a result, keyed by another."""
+    rows = rows_of(result.select(by, name))
+    assert len(rows) == len(dict(rows)), f"{by} is not unique"
+    return dict(rows)
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)
