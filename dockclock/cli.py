@@ -48,6 +48,7 @@ STREAMS = {
     "erp-lookups": sinks.LookupSinks,
     "erp-raw": sinks.RawFanIn,
     "fulfilment": fulfilment.FulfilmentRecompute,
+    "fulfilment-metrics": fulfilment.MetricsRefreshOnChange,
     "breach-tables": breach_tables.BreachTableFeed,
     "clean-events": dedup.EventDeduplication,
     "milestones": milestones.MilestoneTracker,
@@ -167,8 +168,8 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _unused(options: argparse.Namespace) -> None:
-    for folder in Store(build_session("unused"), options.out).snapshot().unused_folders():
-        print(folder)
+    for path in Store(build_session("unused"), options.out).snapshot().unused_paths():
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -204,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--out", action="append", default=[], help="add an output folder's tables")
     sql.set_defaults(action=_sql)
 
-    unused = commands.add_parser("unused", help="list folders that no table needs any more")
+    unused = commands.add_parser("unused", help="list paths that no table needs any more")
     unused.add_argument("--out", required=True, help="a job's output folder")
     unused.set_defaults(action=_unused)
     return parser

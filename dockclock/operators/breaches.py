@@ -33,7 +33,6 @@ BREACH_STAGES = (PICK, STAGE_WAIT, STAGING, SHIPPING)
 STATE_COLUMNS = [f"{stage.name}_breach_state" for stage in BREACH_STAGES]
 COUNT_KEY = ["stage", "bucket", "order_type", "breach_scope", "sla_status"]
 
-HAS_OPEN_STAGE = " OR ".join(f"{s.start} IS NOT NULL AND {s.end} IS NULL" for s in BREACH_STAGES)
 CREATION_BUCKET = f"{floor_time('order_created_ts', FIVE_MINUTES)} AS bucket"
 
 _STAGE_ROW = Stage("stage", "start_ts", "end_ts", "target")
@@ -56,6 +55,15 @@ def _finished_states() -> list[str]:
     return [f"{_finished_state(s)} AS {s.name}_breach_state" for s in BREACH_STAGES]
 
 
+def can_worsen(clock: datetime) -> str:
+    """The condition that an order has an open stage which is not delayed yet at the clock."""
+    undecided = (
+        f"{s.start} IS NOT NULL AND {s.end} IS NULL AND NOT {_open_state(s, clock)} <=> '{DELAYED}'"
+        for s in BREACH_STAGES
+    )
+    return f"({' OR '.join(undecided)})"
+
+
 def realtime_states(evaluation: DataFrame, clock: datetime) -> DataFrame:
     """Every order with the state of each stage that has started and not ended."""
     return evaluation.selectExpr("*", *_open_states(clock))

@@ -1,7 +1,7 @@
 """Rankings and lookups that bring the shop's customers together with their orders.
 
 One customer may hold a large share of all orders. Totals are therefore taken per customer before
-the join, and lists that need every order leave the hot key to Spark's skew-splitting joins.
+the join. Lists that need every order salt the key, or leave it to Spark's skew-splitting joins.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.numbers import total_money
 from dockclock.operators.commerce import COMPLETED
-from dockclock.operators.keyed import aggregate, join_totals, stack
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import number_rows, top_rows, top_rows_per_group
 
+ORDERS_PER_PAGE = 20_000
+
 
 def spend_per_customer(customers: DataFrame, orders: DataFrame, top: int) -> DataFrame:
     """Every customer's order count and spend, with ``top_place`` set for the biggest spenders."""
@@ -114,13 +116,18 @@ def item_details(customers: DataFrame, orders: DataFrame, items: DataFrame) -> D
 
 
 def order_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each customer's orders, numbered newest first. One without orders has a row numbered 0."""
+    """Each customer's orders, numbered newest first. One without orders has a row numbered 0.
+
+    Orders meet their customer page by page, so a hot customer's pages spread over many tasks.
+    """
     placed = aggregate(orders, ["customer_id"], "count(*) AS placed")
-    contacts = customers.select("customer_id", "name", "email").join(placed, "customer_id", "left")
+    last_page = f"coalesce(placed, 0) DIV {ORDERS_PER_PAGE}"
+    pages = customers.join(placed, "customer_id", "left").selectExpr(
+        "customer_id", "name", "email", "placed", f"explode(sequence(0, {last_page})) AS page"
+    )
     numbered = number_rows(orders, ["customer_id"], [F.desc("order_date"), "order_id"])
-    # An outer join could not split a hot customer's orders, so idle customers are added apart.
-    with_orders = join_totals(numbered, contacts, ["customer_id"])
-    return stack(with_orders, contacts.where("placed IS NULL")).selectExpr(
+    paged = numbered.selectExpr("*", f"row_no DIV {ORDERS_PER_PAGE} AS page")
+    return pages.join(paged, ["customer_id", "page"], "left").selectExpr(
         "customer_id",
         "coalesce(row_no, 0) AS order_seq",
         "name",

@@ -31,6 +31,11 @@ def fulfilment_report(spark: SparkSession, data_dir: str, branch: int | None = N
     return fulfilment.report_rows(_warehouse_orders(tables, branch), tables["raw_otslog"])
 
 
+def fulfilment_metrics(tables: Tables, branch: int | None = None) -> DataFrame:
+    """The rows of the fulfilment metrics table."""
+    return fulfilment.metric_rows(_warehouse_orders(tables, branch), tables["raw_otslog"])
+
+
 def fulfilment_metrics_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, branch: int | None = None
 ) -> DataFrame:
@@ -38,8 +43,7 @@ def fulfilment_metrics_refresh(
 
     Readers keep the previous table until the new one is complete.
     """
-    tables = Tables(spark, data_dir)
-    rows = fulfilment.metric_rows(_warehouse_orders(tables, branch), tables["raw_otslog"])
+    rows = fulfilment_metrics(Tables(spark, data_dir), branch)
     return Store(spark, out_dir).replace(FULFILMENT_METRICS, rows)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot key's join partition even when that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams run in copies of the session. Isolated, each would compile all its code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method, so a wide feed is better off without fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let adaptive execution size the partitions of cached micro-batches too.

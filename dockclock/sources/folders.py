@@ -6,6 +6,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _document_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Folder:
     """A folder on shared storage. It offers no way to delete or overwrite anything."""
 
@@ -26,6 +30,14 @@ class Folder:
         found = self._files.globStatus(self._child(pattern))
         return [entry.getPath().getName() for entry in found or ()]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def documents_before(self, series: str, number: int) -> list[str]:
+        """The names of a series' documents with a lower number."""
+        return [name for name in self.names(f"{series}/*.json") if name < _document_name(number)]
+
     def latest_document(self, series: str) -> tuple[int, dict]:
         """The number and content of a series' newest document; ``(0, {})`` if it has none."""
         found = self._files.globStatus(self._child(f"{series}/*.json"))
@@ -41,7 +53,7 @@ class Folder:
     def publish_document(self, series: str, number: int, content: dict) -> None:
         """Add a numbered document. It appears whole or not at all."""
         draft = self._child(f"{series}/{uuid.uuid4().hex}.draft")
-        final = self._child(f"{series}/{number:012d}.json")
+        final = self._child(f"{series}/{_document_name(number)}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())

@@ -25,8 +25,8 @@ class KafkaTables(Tables):
     ):
         super().__init__(spark, folder)
         self.wire_schemas = wire_schemas
-        self.options = {
-            "kafka.bootstrap.servers": servers,
+        self.connection = {"kafka.bootstrap.servers": servers}
+        self.options = self.connection | {
             "startingOffsets": first_start,
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
@@ -38,6 +38,10 @@ class KafkaTables(Tables):
     def message_stream(self, *topics: str) -> DataFrame:
         return stack(*map(self._topic_stream, topics))
 
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        writer = messages.select("key", "value").write.format("kafka")
+        writer.options(**self.connection, topic=topic).save()
+
     def _topic_stream(self, topic: str) -> DataFrame:
         # The topic is a constant, so a job's filter on it drops the other subscriptions unread.
         messages = self.records(topic).selectExpr(

@@ -5,13 +5,13 @@ Readers therefore see the old tables or the new ones, a failed run changes nothi
 ever overwritten or deleted.
 
 An upsert writes only the changed rows; they hide the older rows of their keys when the table is
-read. So a micro-batch costs what it brings, not what the table holds. A partition that has
-gathered many such changes is rewritten in one piece.
+read. So a micro-batch writes what it brings, not what the table holds. When a partition has
+gathered many small writes, they are merged into one.
 """
 
 import itertools
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -24,13 +24,13 @@ from pyspark.sql.types import StructType
 
 from dockclock.functions.filters import TimeRange
 from dockclock.functions.text import quoted_name
-from dockclock.operators.keyed import BROADCAST_BYTES, key_bytes, matching, not_matching
+from dockclock.operators.keyed import BROADCAST_BYTES, key_bytes, matching, not_matching, stack
 from dockclock.session import cached, new_work_folder
 from dockclock.sources.folders import Folder
 from dockclock.sources.partitions import UNPARTITIONED, ByTime, Partitioning
 
 COMMITS = "_commits"
-MAX_CHANGES_PER_PARTITION = 32
+MAX_PIECES_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,10 @@ class Piece(NamedTuple):
     is_change: bool
 
 
+def _removals(table: Table, keys: DataFrame) -> DataFrame:
+    return keys.selectExpr(*table.keys, "true AS _removed")
+
+
 class Snapshot:
     """The tables of an output folder as of one commit."""
 
@@ -105,20 +109,30 @@ class Snapshot:
         touched = [piece for piece in pieces if piece.partition in sizes]
         return self._current(table, touched, lambda rows: matching(rows, keys))
 
-    def unused_folders(self) -> list[str]:
-        """Writes that were superseded or never committed, for a retention policy to remove."""
+    def unused_paths(self) -> list[str]:
+        """Superseded commits, and writes that are superseded or failed, for a retention policy.
+
+        Writes of the next commit are left out, because it may be running.
+        """
         used = {piece.path.rpartition("/")[0] for piece in itertools.chain(*self._pieces.values())}
-        writes = (
-            f"{name}/{write}" for name in self._pieces for write in self.folder.names(f"{name}/*=*")
-        )
-        return [f"{self.folder.path}/{write}" for write in writes if write not in used]
+        unused = [f"{COMMITS}/{name}" for name in self.folder.documents_before(COMMITS, self.number)]
+        for name in self._pieces:
+            for write in self.folder.names(f"{name}/write_id=*"):
+                if f"{name}/{write}" not in used and write < self._next_write_prefix:
+                    unused.append(f"{name}/{write}")
+        return [f"{self.folder.path}/{path}" for path in unused]
+
+    @property
+    def _next_write_prefix(self) -> str:
+        return f"write_id={self.number + 1:012d}"
 
     def _scan(self, table: Table, pieces: list[Piece]) -> DataFrame:
         schema = self.schema(table).add("_removed", "boolean").add("write_id", "string")
         if not pieces:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/{table.name}")
-        return reader.parquet(*(f"{self.folder.path}/{piece.path}" for piece in pieces))
+        root = self.folder.path
+        reader = self.spark.read.schema(schema).option("basePath", f"{root}/{table.name}")
+        return reader.parquet(*(f"{root}/{piece.path}" for piece in pieces))
 
     def _current(
         self,
@@ -159,23 +173,17 @@ class Commit(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. The table is created, or widened by new columns, as needed."""
-        self._pieces.setdefault(table.name, []).extend(self._write(table, rows, is_change=False))
+        self._add(table, rows, is_change=False)
 
     def upsert(self, table: Table, rows: DataFrame, removing: DataFrame | None = None) -> None:
         """Delete all rows with a key of ``rows`` or of ``removing``, then insert ``rows``."""
-        if not self._pieces.get(table.name):
-            self.append(table, rows)
-            self._last_written[table.name] = list(self._pieces[table.name])
-            return
-        self._fold_crowded_partitions(table)
-        if removing is not None:
-            removals = removing.selectExpr(*table.keys, "true AS _removed")
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        self._last_written[table.name] = self._write(table, rows, is_change=True)
-        self._pieces[table.name].extend(self._last_written[table.name])
-
-    def upserted(self, table: Table) -> DataFrame:
-        """The rows of this commit's last upsert, read back instead of computed again."""
+        has_rows = bool(self._pieces.get(table.name))
+        if has_rows and removing is not None:
+            rows = stack(rows, _removals(table, removing))
+        self._add(table, rows, is_change=has_rows)
+
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of this commit's last append or upsert, read back instead of computed again."""
         return self._current(table, self._last_written[table.name])
 
     def publish(self) -> None:
@@ -183,11 +191,16 @@ class Commit(Snapshot):
         tables = {"schemas": self._schemas, "keys": self._keys, "pieces": self._pieces}
         self.folder.publish_document(COMMITS, self.number + 1, {"marks": self.marks, **tables})
 
+    def _add(self, table: Table, rows: DataFrame, is_change: bool) -> None:
+        self._merge_small_pieces(table)
+        self._last_written[table.name] = self._write(table, rows, is_change)
+        self._pieces[table.name] += self._last_written[table.name]
+
     def _write(self, table: Table, rows: DataFrame, is_change: bool) -> list[Piece]:
         self._widen(table, rows.schema)
         self._keys[table.name] = table.keys
-        write_id = f"{self.number + 1:012d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"
-        path = f"{table.name}/write_id={write_id}"
+        write = f"{self._next_write_prefix}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"
+        path = f"{table.name}/{write}"
         writer = table.partitioning.arrange(rows).write.partitionBy(table.partitioning.name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(f"{self.folder.path}/{path}")
@@ -207,14 +220,25 @@ class Commit(Snapshot):
                 schema.add(field.name, field.dataType)
         self._schemas[table.name] = schema.jsonValue()
 
-    def _fold_crowded_partitions(self, table: Table) -> None:
-        pieces = self._pieces[table.name]
-        changes = Counter(piece.partition for piece in pieces if piece.is_change)
-        crowded = [p for p in pieces if changes[p.partition] >= MAX_CHANGES_PER_PARTITION]
-        if crowded:
-            others = [p for p in pieces if changes[p.partition] < MAX_CHANGES_PER_PARTITION]
-            folded = self._write(table, self._current(table, crowded), is_change=False)
-            self._pieces[table.name] = others + folded
+    def _merge_small_pieces(self, table: Table) -> None:
+        """Merge the pieces of crowded partitions, but spare old ones that outweigh all newer."""
+        pieces = self._pieces.setdefault(table.name, [])
+        partitions, small, hiding = defaultdict(list), [], []
+        for piece in pieces:
+            partitions[piece.partition].append(piece)
+        for crowd in partitions.values():
+            if len(crowd) >= MAX_PIECES_PER_PARTITION:
+                sizes = [self.folder.size(piece.path) for piece in crowd]
+                spared = next((n for n, size in enumerate(sizes) if 2 * size <= sum(sizes[n:])), 0)
+                small += crowd[spared:]
+                hiding += [piece for piece in crowd[spared:] if spared and piece.is_change]
+        if hiding:
+            hidden_keys = _removals(table, self._scan(table, hiding)).distinct()
+            pieces += self._write(table, hidden_keys, is_change=True)
+        if small:
+            rows = self._current(table, small).hint("rebalance")
+            pieces += self._write(table, rows, is_change=False)
+            self._pieces[table.name] = sorted(set(pieces) - set(small))
 
 
 class Store:

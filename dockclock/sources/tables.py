@@ -74,3 +74,6 @@ class Tables:
     def message_stream(self, *topics: str) -> DataFrame:
         """The messages of some topics as a stream, from the oldest on."""
         return self.stream("bus_messages").where(f"kafka_topic IN {text_list(topics)}")
+
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        """Send rows of ``key`` and ``value`` to the live bus. An archive has none to send to."""

@@ -6,32 +6,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.defaults import NEXT_DAY_CLOCK
+from dockclock.functions.times import epoch_micros, from_epoch_micros
 from dockclock.operators import breaches, milestones, targets
 from dockclock.operators.classification import ORDER_KEY, classify_live_orders
-from dockclock.operators.keyed import stack
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.plans.sla.breaches import read_breach_tables, write_breach_tables
 from dockclock.plans.sla.orders import EVALUATION_COLUMNS
 from dockclock.session import side_by_side
-from dockclock.sources.landed import HEADERS, LINES
+from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Tables
 from dockclock.streaming.erp.sinks import TableSinks
 from dockclock.streaming.events.milestones import FIRST_EVENTS
-from dockclock.streaming.incremental import adjust_totals, merge
+from dockclock.streaming.incremental import Revision, adjust_totals, merge
 from dockclock.streaming.job import with_heartbeat
 
 EVALUATION = Table("order_evaluation", tuple(ORDER_KEY), by_order_block("order_id"))
-OPEN_ORDERS = Table("open_orders")
-HISTORICAL_COUNTS = Table("historical_counts", tuple(breaches.COUNT_KEY))
+# The orders whose states can still worsen by time alone, and the counts of all other orders.
+RUNNING_ORDERS = Table("running_orders")
+SETTLED_COUNTS = Table("settled_counts", tuple(breaches.COUNT_KEY))
+
+_COUNTED_AT = "breaches counted at"
 
 
 class BreachTableFeed(TableSinks):
     """Lands headers, lines and events and refreshes the four breach tables in the same commit.
 
-    Only the orders that a micro-batch touches are evaluated again, and their old contribution to
-    the historical counts is exchanged for the new one. The realtime counts move with the clock,
-    so they are taken afresh at every trigger, from the orders that have an open stage.
+    After the first micro-batch, only the orders that a batch touches are evaluated again, and
+    their old contribution to the counts is exchanged for the new one. The clock matters only to
+    orders with an open stage that is not delayed yet, so only those are counted at every trigger.
+    It never runs backwards.
     """
 
     topics = ("oeordh", "oeordl", "otslog")
@@ -39,29 +44,68 @@ class BreachTableFeed(TableSinks):
     def source(self) -> DataFrame:
         return with_heartbeat(super().source())
 
-    def prepare(self, commit: Commit) -> None:
+    def apply(self, accepted: dict[str, DataFrame], commit: Commit) -> None:
+        now = epoch_micros(self.clock())
+        earlier = from_epoch_micros(commit.marks.get(_COUNTED_AT, now))
+        clock = max(earlier, from_epoch_micros(now))
+        commit.marks[_COUNTED_AT] = epoch_micros(clock)
+
+        outdated, uncounted = self._land_and_evaluate(accepted, commit)
+        was_running, is_running = (breaches.can_worsen(moment) for moment in (earlier, clock))
+        withdrawn = breaches.five_minute_counts(outdated.where(f"NOT {was_running}"), clock)
+        added = breaches.five_minute_counts(uncounted.where(f"NOT {is_running}"), clock)
         side_by_side(
-            self.spark, partial(super().prepare, commit), partial(self._evaluate_stored, commit)
+            self.spark,
+            partial(commit.replace, RUNNING_ORDERS, uncounted.where(is_running)),
+            partial(adjust_totals, commit, SETTLED_COUNTS, withdrawn, added),
         )
+        running = breaches.five_minute_counts(commit.read(RUNNING_ORDERS), clock)
+        parts = stack(commit.read(SETTLED_COUNTS), running)
+        counts = aggregate(parts, SETTLED_COUNTS.keys, "sum(order_count) AS order_count")
+        write_breach_tables(commit, counts)
+
+    def result(self) -> DataFrame:
+        return read_breach_tables(self.store.snapshot())
+
+    def _land_and_evaluate(self, accepted: dict[str, DataFrame], commit: Commit) -> Revision:
+        """The touched orders as they were, and as they are now together with all running ones."""
+        if EVALUATION not in commit:
+            super().apply(accepted, commit)
+            commit.replace(FIRST_EVENTS, milestones.first_events(commit.read(EVENT_LOG)))
+            landed = map(commit.read, (HEADERS, LINES, FIRST_EVENTS))
+            commit.replace(EVALUATION, self._evaluate(*landed))
+            everything = commit.read(EVALUATION)
+            return Revision(everything.limit(0), everything)
+
+        running = commit.read(RUNNING_ORDERS)
+        if all(rows.isEmpty() for rows in accepted.values()):
+            return Revision(running.limit(0), running)
 
-    def apply(self, accepted: dict[str, DataFrame], commit: Commit) -> None:
         firsts = commit.hold(milestones.first_events(accepted["otslog"]))
         side_by_side(
             self.spark,
             partial(super().apply, accepted, commit),
             partial(merge, commit, FIRST_EVENTS, firsts, milestones.combine_first_events),
         )
-        touched = stack(
+        named = stack(
             accepted["oeordh"].select("brnch", "order_no").toDF(*ORDER_KEY),
             accepted["oeordl"].select("lbrnch", "lorder").toDF(*ORDER_KEY),
             firsts.select(*ORDER_KEY),
         )
-        self._evaluate_again(commit.hold(touched.distinct()), commit)
-        realtime = self._counts(commit.read(OPEN_ORDERS), breaches.REALTIME)
-        write_breach_tables(commit, stack(commit.read(HISTORICAL_COUNTS), realtime))
+        touched = commit.hold(named.distinct())
+        before, after = self._evaluate_again(touched, commit)
+        return Revision(before, stack(after, running.join(touched, ORDER_KEY, "left_anti")))
 
-    def result(self) -> DataFrame:
-        return read_breach_tables(self.store.snapshot())
+    def _evaluate_again(self, touched: DataFrame, commit: Commit) -> Revision:
+        before, *landed = side_by_side(
+            self.spark,
+            partial(commit.lookup, EVALUATION, touched),
+            partial(commit.lookup, HEADERS, touched.toDF("brnch", "order_no")),
+            partial(commit.lookup, LINES, touched.toDF("lbrnch", "lorder")),
+            partial(commit.lookup, FIRST_EVENTS, touched),
+        )
+        commit.upsert(EVALUATION, self._evaluate(*landed), removing=touched)
+        return Revision(before, commit.last_written(EVALUATION))
 
     def _evaluate(self, headers: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
         orders = classify_live_orders(headers, lines, self.tables["ship_meth"])
@@ -69,42 +113,6 @@ class BreachTableFeed(TableSinks):
         evaluation = targets.evaluate(lifecycles, self.tables["sla_config"])
         return evaluation.selectExpr(*EVALUATION_COLUMNS)
 
-    def _counts(self, evaluation: DataFrame, scope: str) -> DataFrame:
-        counts = breaches.five_minute_counts(evaluation, self.clock())
-        return counts.where(f"breach_scope = '{scope}'")
-
-    def _evaluate_stored(self, commit: Commit) -> None:
-        commit.replace(FIRST_EVENTS, milestones.first_events(self.tables["raw_otslog"]))
-        headers, lines = self.tables[HEADERS.name], self.tables[LINES.name]
-        commit.replace(EVALUATION, self._evaluate(headers, lines, commit.read(FIRST_EVENTS)))
-        evaluation = commit.read(EVALUATION)
-        side_by_side(
-            self.spark,
-            partial(commit.replace, OPEN_ORDERS, evaluation.where(breaches.HAS_OPEN_STAGE)),
-            partial(commit.replace, HISTORICAL_COUNTS, self._counts(evaluation, breaches.HISTORICAL)),
-        )
-
-    def _evaluate_again(self, touched: DataFrame, commit: Commit) -> None:
-        headers, lines, firsts, before = side_by_side(
-            self.spark,
-            partial(commit.lookup, HEADERS, touched.toDF("brnch", "order_no")),
-            partial(commit.lookup, LINES, touched.toDF("lbrnch", "lorder")),
-            partial(commit.lookup, FIRST_EVENTS, touched),
-            partial(commit.lookup, EVALUATION, touched),
-        )
-        commit.upsert(EVALUATION, self._evaluate(headers, lines, firsts), removing=touched)
-        after = commit.upserted(EVALUATION)
-        still_open = stack(
-            commit.read(OPEN_ORDERS).join(touched, ORDER_KEY, "left_anti"),
-            after.where(breaches.HAS_OPEN_STAGE),
-        )
-        withdrawn, added = (self._counts(rows, breaches.HISTORICAL) for rows in (before, after))
-        side_by_side(
-            self.spark,
-            partial(commit.replace, OPEN_ORDERS, still_open),
-            partial(adjust_totals, commit, HISTORICAL_COUNTS, withdrawn, added),
-        )
-
 
 def sla_feed_to_dashboard(
     spark: SparkSession,

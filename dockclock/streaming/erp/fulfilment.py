@@ -1,4 +1,4 @@
-"""The fulfilment table, recomputed order by order as the ERP's records change."""
+"""Fulfilment tables that are recomputed when the ERP's records change."""
 
 from functools import partial
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.operators import fulfilment
 from dockclock.operators.keyed import stack
+from dockclock.plans.fulfilment.reports import FULFILMENT_METRICS, fulfilment_metrics
 from dockclock.session import side_by_side
-from dockclock.sources.landed import TOPIC_TABLES
+from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES, PICKS, TOPIC_TABLES
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Tables
 from dockclock.streaming.erp.sinks import OrderRecordSinks
+from dockclock.streaming.job import StreamJob
 
 FULFILMENT = Table("order_fulfilment", fulfilment.REPORT_KEY, by_order_block("order_number"))
 
@@ -50,6 +52,23 @@ class FulfilmentRecompute(OrderRecordSinks):
         return self.store.read(FULFILMENT)
 
 
+class MetricsRefreshOnChange(StreamJob):
+    """Refreshes the fulfilment metrics whenever a landed table has gained a file.
+
+    The new files only trigger the refresh; it reads the tables as a whole.
+    """
+
+    def source(self) -> DataFrame:
+        landed = (HEADERS, LINES, PICKS, EVENT_LOG)
+        return stack(*(self.tables.stream(table.name).select("received_at") for table in landed))
+
+    def process(self, batch: DataFrame, commit: Commit) -> None:
+        commit.replace(FULFILMENT_METRICS, fulfilment_metrics(self.tables))
+
+    def result(self) -> DataFrame:
+        return self.store.read(FULFILMENT_METRICS)
+
+
 def fulfilment_recompute_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

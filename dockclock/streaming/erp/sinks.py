@@ -22,14 +22,14 @@ from dockclock.sources.landed import (
     LOOKUP_COLUMNS,
     TOPIC_TABLES,
 )
-from dockclock.sources.partitions import BY_TOPIC, by_day
+from dockclock.sources.partitions import by_day
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import DELIVERY_COLUMNS, Tables
 from dockclock.streaming.incremental import merge
 from dockclock.streaming.job import MessageJob
 
-VALID_MESSAGES = Table("valid_messages", partitioning=BY_TOPIC)
+VALID_MESSAGES = Table("valid_messages")
 RAW_RECORDS = Table("raw_erp_records", partitioning=by_day("received_at"))
 
 # Any message outranks a row that was stored before, whatever offset that row once arrived with.
@@ -55,7 +55,7 @@ class ErpJob(MessageJob):
 
 
 class FeedValidator(ErpJob):
-    """Sorts all ERP messages into valid ones and dead letters, each kept per topic."""
+    """Sorts all ERP messages into valid ones, which flow on unchanged, and dead letters."""
 
     topics = ERP_TOPICS
 

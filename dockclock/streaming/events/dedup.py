@@ -27,7 +27,8 @@ class EventDeduplication(StreamJob):
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
         gaps = " ".join(f"WHEN {name} IS NULL THEN 'no {name}'" for name in CLEAN_LOG.keys)
-        rows = commit.hold(with_event_time(batch).selectExpr("*", f"CASE {gaps} END AS reason"))
+        # The generator keeps the two filters from being pushed down as copies of the time parser.
+        rows = with_event_time(batch).selectExpr("*", f"explode(array(CASE {gaps} END)) AS reason")
         events = rows.where("reason IS NULL").selectExpr(*CLEAN_LOG.keys)
         side_by_side(
             self.spark,

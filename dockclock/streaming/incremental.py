@@ -42,7 +42,7 @@ def revise(commit: Commit, table: Table, rows: DataFrame, combine: Combine) -> R
     """:func:`merge`, for callers that must also correct what they derived from the old rows."""
     before = commit.hold(stored_rows(commit, table, rows)) if table in commit else rows.limit(0)
     commit.upsert(table, combine(stack(before, rows)))
-    return Revision(before, commit.upserted(table))
+    return Revision(before, commit.last_written(table))
 
 
 def adjust_totals(commit: Commit, table: Table, withdrawn: DataFrame, added: DataFrame) -> None:

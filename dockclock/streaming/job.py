@@ -8,6 +8,7 @@ Rows may arrive any time late, which rules out watermarks. Instead of ever-growi
 the jobs keep what they must remember in their tables and look up the keys that a batch touches.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -17,12 +18,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dockclock.operators.keyed import stack
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import BY_TOPIC
 from dockclock.sources.store import Commit, Store, Table
 from dockclock.sources.tables import DELIVERY_COLUMNS, Tables
 
+logger = logging.getLogger(__name__)
+
 Clock = Callable[[], datetime]
 
 DEAD_LETTERS = Table("dead_letters", partitioning=BY_TOPIC)
@@ -126,12 +129,14 @@ class MessageJob(StreamJob):
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
         decoded = {topic: commit.hold(self._decoded(topic, batch)) for topic in self.topics}
-        accepted = {
-            topic: rows.where("reason IS NULL").drop("reason", "msg_key", "payload")
-            for topic, rows in decoded.items()
-        }
         letter = (*DELIVERY_COLUMNS, "msg_key", "payload", "reason")
         letters = stack(*(rows.selectExpr(*letter) for rows in decoded.values()))
+        busy = self._report(letters)
+        accepted = {}
+        for topic, rows in decoded.items():
+            # Told that a topic is idle, Spark plans away all the work that would follow from it.
+            usable = rows.where("reason IS NULL" if topic in busy else "false")
+            accepted[topic] = usable.drop("reason", "msg_key", "payload")
         side_by_side(
             self.spark,
             partial(self.apply, accepted, commit),
@@ -142,6 +147,13 @@ class MessageJob(StreamJob):
         """Every rejected message, unchanged, with its origin and reason."""
         return self.store.read(DEAD_LETTERS)
 
+    def _report(self, judged: DataFrame) -> set[str]:
+        """Log each topic's counts, which fills the caches, and name the topics with usable rows."""
+        counts = aggregate(judged, ["kafka_topic"], "count(*)", "count(reason)").collect()
+        for topic, received, rejected in counts:
+            logger.info("%s: %d messages on %s, %d rejected", self.name, received, topic, rejected)
+        return {topic for topic, received, rejected in counts if received > rejected}
+
     def _decoded(self, topic: str, batch: DataFrame) -> DataFrame:
         """Decoded messages, of which only the rejected keep their bulky text."""
         return self.decode(topic, batch.where(f"kafka_topic = '{topic}'")).selectExpr(

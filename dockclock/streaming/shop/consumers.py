@@ -141,11 +141,15 @@ class OrderConsumer(ShopConsumer):
         )
 
     def _store_items(self, orders: DataFrame, commit: Commit) -> None:
-        items = shop_messages.item_rows(shop_messages.with_positions(orders))
-        known = commit.hold(commit.lookup(ORDER_ITEMS, orders.select("order_id")))
-        itemised_before = known.where("id IS NOT NULL").select("order_id").distinct()
-        new = not_matching(items, itemised_before, ["order_id"])
-        commit.upsert(ORDER_ITEMS, apply_versions(ORDER_ITEMS, stack(known.where("id IS NULL"), new)))
+        """Store each position's first version, unless the order had items before any message."""
+        sent = shop_messages.item_rows(shop_messages.with_positions(orders))
+        stored = stack(commit.lookup(ORDER_ITEMS, orders.select("order_id")), sent.limit(0))
+        positions = stored.selectExpr(*ORDER_ITEMS.keys, "first_seen AS known_since")
+        known = commit.hold(positions.distinct())
+        items = apply_versions(ORDER_ITEMS, sent)
+        items = not_matching(items, known.where("item_no IS NULL"), ["order_id"])
+        items = not_matching(items, known, ORDER_ITEMS.keys, "known_since <= first_seen")
+        commit.upsert(ORDER_ITEMS, items)
 
     def added_items(self) -> DataFrame:
         """The items that came from the bus."""

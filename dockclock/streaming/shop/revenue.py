@@ -1,7 +1,7 @@
 """Running revenue per customer from the order stream.
 
-Totals are published to an outbox: an append-only table of ``key`` and JSON ``value``, the shape
-that a bus producer takes. It is committed with the batch, so no total is lost or sent twice.
+Totals are published as messages of ``key`` and JSON ``value``. Each is appended exactly once to
+the outbox table, and sent at least once to the topic customer_revenue if the bus is live.
 """
 
 from functools import partial
@@ -19,6 +19,7 @@ from dockclock.sources.tables import Tables
 from dockclock.streaming.incremental import stored_rows
 from dockclock.streaming.job import MessageJob, StreamJob
 
+TOPIC = "customer_revenue"
 OUTBOX = Table("revenue_outbox")
 TOTALS = Table("revenue_totals", ("customer_id",))
 SNAPSHOTS = Table("customer_revenue", partitioning=by_day("snapshot_ts"))
@@ -39,6 +40,14 @@ def from_messages(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", "key AS customer_id", f"{total} AS total_revenue")
 
 
+def _publish(tables: Tables, commit: Commit, messages: DataFrame) -> DataFrame:
+    """Publish messages and return them as they lie in the outbox."""
+    commit.append(OUTBOX, messages)
+    published = commit.last_written(OUTBOX)
+    tables.publish(TOPIC, published)
+    return published
+
+
 class RevenueStream(StreamJob):
     """Publishes the new total of every customer who ordered during a micro-batch.
 
@@ -57,7 +66,7 @@ class RevenueStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        commit.append(OUTBOX, to_messages(batch))
+        _publish(self.tables, commit, to_messages(batch))
 
     def result(self) -> DataFrame:
         last_published = aggregate(
@@ -94,7 +103,7 @@ class RevenueSnapshotWriter(MessageJob):
                 "customer_id", f"{money('running')} AS total_revenue", *position, "received_at"
             )
         )
-        snapshots = from_messages(messages).selectExpr(
+        snapshots = from_messages(_publish(self.tables, commit, messages)).selectExpr(
             "kafka_partition",
             "kafka_offset",
             "customer_id",
@@ -104,7 +113,6 @@ class RevenueSnapshotWriter(MessageJob):
         side_by_side(
             self.spark,
             partial(commit.upsert, TOTALS, totals),
-            partial(commit.append, OUTBOX, messages),
             partial(commit.append, SNAPSHOTS, snapshots),
         )
 

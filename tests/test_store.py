@@ -1,5 +1,6 @@
 """Output folders: atomic commits, upserts, and reading no more than is needed."""
 
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -41,14 +42,19 @@ def test_readers_see_all_tables_of_a_commit_or_none(store, rows):
     assert rows_of(old) == [(1, 1)]
 
 
-def test_a_failed_commit_changes_nothing_and_its_files_are_listed_as_unused(store, rows):
-    current = store.replace(PLAIN, rows({1: 1}))
+def test_a_failed_commit_changes_nothing_and_is_later_listed_as_unused(store, rows):
+    store.replace(PLAIN, rows({1: 1}))
     with pytest.raises(RuntimeError), store.commit() as commit:
         commit.upsert(PLAIN, rows({1: 2}))
         raise RuntimeError
     assert rows_of(store.read(PLAIN)) == [(1, 1)]
-    [unused] = store.snapshot().unused_folders()
-    assert Path(unused).exists() and not any(unused in path for path in current.inputFiles())
+    assert store.snapshot().unused_paths() == []
+
+    with store.commit() as later:
+        later.append(PLAIN, rows({3: 3}))
+    first_commit, failed_write = store.snapshot().unused_paths()
+    assert first_commit.endswith("01.json")
+    assert all(failed_write in path for path in commit.last_written(PLAIN).inputFiles())
 
 
 def test_of_two_writers_the_slower_one_fails(store, rows):
@@ -58,18 +64,24 @@ def test_of_two_writers_the_slower_one_fails(store, rows):
     assert rows_of(store.read(PLAIN)) == [(2, 2)]
 
 
-def test_upserts_and_removals_behave_like_a_dictionary(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGES_PER_PARTITION", 3)
-    random, expected = Random(3), {}
+def test_merging_small_writes_keeps_all_rows_and_spares_a_large_one(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES_PER_PARTITION", 4)
+    large = store.replace(BLOCKED, spark.range(20_000).selectExpr("id", "-1 AS value"))
+    random, expected = Random(3), rows_of(large)
     keys = [None, *range(5), *range(ORDERS_PER_BLOCK, ORDERS_PER_BLOCK + 3)]
     for step in range(9):
-        changed, removed = (dict.fromkeys(random.sample(keys, 3), step) for _ in range(2))
+        new, removed = (dict.fromkeys(random.sample(keys, 3), step) for _ in range(2))
         with store.commit() as commit:
-            commit.upsert(BLOCKED, rows(changed), removing=rows(removed))
-        expected = {key: v for key, v in expected.items() if key not in removed} | changed
-        assert column(store.read(BLOCKED), "value", by="id") == expected
-    writes = {Path(path).parent.parent for path in store.read(BLOCKED).inputFiles()}
-    assert len(writes) < 9
+            if step % 3:
+                commit.upsert(BLOCKED, rows(new), removing=rows(removed))
+                expected = [row for row in expected if row[0] not in new | removed]
+            else:
+                commit.append(BLOCKED, rows(new))
+        expected += new.items()
+        assert Counter(rows_of(store.read(BLOCKED))) == Counter(expected)
+    files = store.read(BLOCKED).inputFiles()
+    assert set(large.inputFiles()) < set(files)
+    assert max(Counter(Path(path).parent.name for path in files).values()) <= 4
 
 
 def test_a_table_widens_but_never_changes_a_type(store, rows):

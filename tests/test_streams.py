@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
 from dockclock.streaming.erp.breach_tables import sla_feed_to_dashboard
+from dockclock.streaming.erp.fulfilment import MetricsRefreshOnChange
 from dockclock.streaming.erp.sinks import erp_dead_letters, erp_header_sink, erp_line_sink
 from dockclock.streaming.events.service_levels import BreachAlerts, breach_alerts_stream
 from dockclock.streaming.shop.activity import commerce_minute_stream
 from dockclock.streaming.shop.consumers import ORDER_ITEMS, ORDERS, OrderConsumer, ShopConsumers
-from dockclock.streaming.shop.revenue import OUTBOX, RevenueSnapshotWriter, revenue_stream
+from dockclock.streaming.shop.revenue import OUTBOX, RevenueSnapshotWriter, RevenueStream
 from tests import builders as b
 from tests.support import column, rows_of
 
@@ -69,13 +70,20 @@ def test_a_batch_that_spark_delivers_again_is_not_counted_twice(spark, data_fold
 
 
 def test_only_changed_totals_are_published(spark, data_folder):
+    published = []
+
+    class WithBus(Tables):
+        def publish(self, topic, messages):
+            published.extend(rows_of(messages.select("key", "value")))
+
     first = [b.message("orders", b.order_payload("o1", customerId=buyer)) for buyer in ("a", "b")]
     folder = data_folder(bus_messages=first)
-    revenue_stream(spark, folder, f"{folder}/out")
+    job = RevenueStream(WithBus(spark, folder)).drain()
     b.add_rows(folder, "bus_messages", [b.message("orders", {"customerId": "a", "totalAmount": 1})])
-    revenue_stream(spark, folder, f"{folder}/out")
+    job.drain()
 
-    published = rows_of(Store(spark, f"{folder}/out").read(OUTBOX).select("key", "value"))
+    published.sort()
+    assert rows_of(job.store.read(OUTBOX).select("key", "value")) == published
     assert [(key, json.loads(value)) for key, value in published] == [
         ("a", {"customerId": "a", "totalRevenue": 10}),
         ("a", {"customerId": "a", "totalRevenue": 11}),
@@ -147,6 +155,14 @@ def test_breach_tables_follow_the_clock_and_drop_a_cancelled_order(spark, data_f
     assert statuses_after(21) == []
 
 
+def test_metrics_are_refreshed_only_when_a_landed_table_changes(spark, data_folder):
+    folder = data_folder(raw_oeordh=[b.header(1)], raw_oeordl=[b.line(1)], raw_wmopckh=[b.pick(1)])
+    job = MetricsRefreshOnChange(Tables(spark, folder))
+    assert job.drain().result().inputFiles() == job.drain().result().inputFiles()
+    b.add_rows(folder, "raw_otslog", [b.event(1, "SHV", b.CLOCK)])
+    assert (job.result().first().status, job.drain().result().first().status) == (" ", "Ship")
+
+
 def test_a_table_gains_a_column_when_its_feed_declares_one(spark, data_folder):
     key = {"BRNCH": b.BRANCH, "RUSH": True}
     messages = [b.change("oeordh", ORDER=1, **key)]
