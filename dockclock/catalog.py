@@ -10,8 +10,7 @@ from dockclock.operators import breaches, history, records, targets
 from dockclock.operators.milestones import with_event_time
 from dockclock.plans.fulfilment.reports import fulfilment_report
 from dockclock.plans.sla import orders
-from dockclock.sources.store import Store
-from dockclock.sources.tables import SCHEMAS, Tables
+from dockclock.sources.tables import SCHEMAS, Dirs, Tables
 
 _STANDARD_MINUTES = " ".join(
     f"WHEN '{step}' THEN {rules.standard_minutes('type_name', step)}"
@@ -34,11 +33,11 @@ FUNCTIONS = {
 }
 
 
-def register(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> None:
-    """Create temporary views and functions on a data folder. Nothing is computed until queried."""
+def register(spark: SparkSession, data_dir: Dirs, clock: datetime = SNAPSHOT_CLOCK) -> None:
+    """Create temporary views and functions on the folders. Nothing is computed until queried."""
     tables = Tables(spark, data_dir)
     evaluation = orders.sla_evaluation(spark, data_dir)
-    views = {name: tables[name] for name in SCHEMAS} | {
+    views = {name: tables[name] for name in (*SCHEMAS, *tables.outputs)} | {
         "order_events": with_event_time(tables["raw_otslog"]),
         "order_backorders": orders.order_backorders(spark, data_dir),
         "order_classification": orders.order_classification(spark, data_dir),
@@ -57,10 +56,3 @@ def register(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOC
         view.createOrReplaceTempView(name)
     for signature, body in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-
-
-def register_output(spark: SparkSession, out_dir: str) -> None:
-    """Create a temporary view on each table of a job's output folder, as of its latest commit."""
-    snapshot = Store(spark, out_dir).snapshot()
-    for table in snapshot.tables():
-        snapshot.read(table).createOrReplaceTempView(table.name)

@@ -162,8 +162,6 @@ def _follow(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session("sql")
     catalog.register(spark, options.data, parse_value(options.clock, datetime))
-    for out_dir in options.out:
-        catalog.register_output(spark, out_dir)
     spark.sql(options.query).show(options.rows, False)
 
 
@@ -176,7 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockclock", description=__doc__)
     commands = parser.add_subparsers(required=True)
     reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--data", required=True, help="the folder of the input tables")
+    reads.add_argument(
+        "--data",
+        required=True,
+        nargs="+",
+        metavar="FOLDER",
+        help="the folder of the input tables, then any output folders of other jobs to read",
+    )
     shows = argparse.ArgumentParser(add_help=False)
     shows.add_argument("--rows", type=int, default=20, help="how many result rows to show")
 
@@ -202,7 +206,6 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[reads, shows], help="query tables and views")
     sql.add_argument("query")
     sql.add_argument("--clock", default=SNAPSHOT_CLOCK.isoformat(), help="a time, or 'now'")
-    sql.add_argument("--out", action="append", default=[], help="add an output folder's tables")
     sql.set_defaults(action=_sql)
 
     unused = commands.add_parser("unused", help="list paths that no table needs any more")

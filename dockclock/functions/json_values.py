@@ -89,7 +89,8 @@ def with_json_object(frame: DataFrame, text: str, schema: StructType, name: str)
     """Add the JSON object in ``text`` as the struct ``name``; null if it holds anything else.
 
     A field is null unless the JSON holds its very type: a string for text, an integer literal that
-    fits for an integer type, any number for a double. ``name_mistyped`` is true if one held another.
+    fits for an integer type, any number for a double. ``name_mistyped`` is true if some field
+    held another.
     """
     envelope = fields(sent=ArrayType(schema), ended=BooleanType(), unfit=StringType())
     enclosed = f"""concat('{{"sent":[', {text}, '],"ended":true}}')"""

@@ -24,7 +24,8 @@ def nearest_integer(numerator: str, denominator: str) -> str:
     """
     top, bottom = f"({numerator})", f"({denominator})"
     magnitude = f"(2 * abs({top}) + abs({bottom})) DIV (2 * abs({bottom}))"
-    return f"CASE WHEN {bottom} != 0 THEN if(({top} < 0) = ({bottom} < 0), 1, -1) * ({magnitude}) END"
+    sign = f"if(({top} < 0) = ({bottom} < 0), 1, -1)"
+    return f"CASE WHEN {bottom} != 0 THEN {sign} * ({magnitude}) END"
 
 
 def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int) -> str:

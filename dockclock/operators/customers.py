@@ -18,7 +18,10 @@ ORDERS_PER_PAGE = 20_000
 def spend_per_customer(customers: DataFrame, orders: DataFrame, top: int) -> DataFrame:
     """Every customer's order count and spend, with ``top_place`` set for the biggest spenders."""
     totals = aggregate(
-        orders, ["customer_id"], "count(*) AS placed", f"{total_money('total_amount')} AS total_spent"
+        orders,
+        ["customer_id"],
+        "count(*) AS placed",
+        f"{total_money('total_amount')} AS total_spent",
     )
     spend = customers.join(totals, "customer_id", "left").selectExpr(
         "customer_id", "name", "email", "coalesce(placed, 0) AS order_count", "total_spent"

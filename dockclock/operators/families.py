@@ -24,7 +24,9 @@ def _parent_pointers(picks: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
     """Follow each ancestor's own pointer. An ancestor that has none is a root."""
-    onward = pointers.selectExpr("obr", "ono AS ancestor", "struct(ancestor, depth, at_root) AS next")
+    onward = pointers.selectExpr(
+        "obr", "ono AS ancestor", "struct(ancestor, depth, at_root) AS next"
+    )
     return climbing.join(onward, ["obr", "ancestor"], "left").selectExpr(
         "obr",
         "ono",

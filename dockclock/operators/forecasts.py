@@ -6,7 +6,6 @@ collect and an unseen branch or type needs no special case. Orders with equal in
 one weighted row before fitting, so the optimiser's passes do not grow with the number of orders.
 """
 
-import math
 from datetime import datetime
 from typing import NamedTuple
 
@@ -48,8 +47,10 @@ class Forecast(NamedTuple):
     baseline_error: float | None
 
 
-def _examples(evaluation: DataFrame, lines: DataFrame, start: str, end: str, outcome: str):
-    """The inputs and outcome of each order that reached ``start``; read several times, so pinned."""
+def _examples(
+    evaluation: DataFrame, lines: DataFrame, start: str, end: str, outcome: str
+) -> DataFrame:
+    """The inputs and outcome of each order that reached ``start``, computed once."""
     sizes = aggregate(lines, ["lbrnch AS branch_id", "lorder AS order_id"], "count(*) AS lines")
     started = evaluation.where(f"{start} IS NOT NULL").join(sizes, ORDER_KEY, "left")
     return pinned(
@@ -133,7 +134,8 @@ def cycle_time(evaluation: DataFrame, lines: DataFrame, cut: datetime) -> Foreca
         credible = past.where(f"outcome BETWEEN {least} AND {most}")
         cells = aggregate(credible, _INPUTS, "avg(ln(outcome)) AS label", "count(*) AS weight")
         model = LinearRegression(solver="l-bfgs", **_settings(count)).fit(_hashed(cells))
-        scored = model.transform(_hashed(new)).selectExpr("*", f"least(exp(prediction), {most}) raw")
+        typical = F.least(F.exp("prediction"), F.lit(most))
+        scored = model.transform(_hashed(new)).withColumn("raw", typical)
     else:
         scored = new.withColumn("raw", F.lit(0.0))
 

@@ -14,6 +14,7 @@ from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import number_rows, top_rows_per_group
 from dockclock.operators.targets import PACKING, PICK, SHIPPING, STAGING, Stage, by_stage
+from dockclock.session import pinned
 
 # The status history measures 'staged' and 'shipped' from the order's creation.
 HISTORY_STAGES = (
@@ -106,10 +107,11 @@ def status_summary(history: DataFrame) -> DataFrame:
 
 def summary_and_detail(history: DataFrame, detail_period: TimeRange = ALL_TIME) -> DataFrame:
     """Each stage's panel as one numbered list: its counts, then its orders by severity."""
-    summaries = status_summary(history).selectExpr("*", "'SUMMARY' AS row_type")
-    details = history.where(detail_period.contains("entered_date")).selectExpr(
-        "stage", "order_type", "sla_status", *ORDER_KEY, "time_remaining", "'DETAIL' AS row_type"
-    )
+    shown = ["stage", "order_type", "sla_status", *ORDER_KEY, "time_remaining"]
+    # Summaries, details and the sample that slices them all read these rows: compute them once.
+    rows = pinned(history.selectExpr(*shown, f"{detail_period.contains('entered_date')} AS listed"))
+    summaries = status_summary(rows).selectExpr("*", "'SUMMARY' AS row_type")
+    details = rows.where("listed").selectExpr(*shown, "'DETAIL' AS row_type")
     order = [
         F.expr("row_type = 'DETAIL'"),
         "order_type",

@@ -78,5 +78,8 @@ def gauge_averages(samples: DataFrame) -> DataFrame:
         "max(struct(metric_ts, metric_value)).metric_value AS reading",
     )
     return aggregate(
-        readings, ["metric", "minute_start"], "count(*) AS region_count", "avg(reading) AS avg_value"
+        readings,
+        ["metric", "minute_start"],
+        "count(*) AS region_count",
+        "avg(reading) AS avg_value",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockclock.functions.numbers import money, total_money
 from dockclock.functions.times import DAY, floor_time
 from dockclock.operators.commerce import COMPLETED
-from dockclock.operators.keyed import aggregate
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import running_total, top_rows
 
 SNAPSHOT_COLUMNS = ["customer_id", "snapshot_ts", "total_revenue"]
@@ -15,16 +15,11 @@ _SUM_OF_TOTALS = "CAST(sum(total_revenue) AS DECIMAL(38, 2))"
 
 
 def revenue_snapshots(orders: DataFrame) -> DataFrame:
-    """One row per customer and order time, with the ``total_revenue`` up to and including it.
-
-    ``order_count`` and ``completed_amount`` describe the orders of that very instant.
-    """
+    """One row per customer and order time, with the ``total_revenue`` up to and including it."""
     instants = aggregate(
         orders,
         ["customer_id", "order_date AS snapshot_ts"],
         f"{total_money('total_amount')} AS amount",
-        "count(*) AS order_count",
-        f"{total_money(f'if({COMPLETED}, total_amount, NULL)')} AS completed_amount",
     )
     running = running_total(instants, ["customer_id"], ["snapshot_ts"], "amount", "running")
     return running.selectExpr("* EXCEPT (amount, running)", f"{money('running')} AS total_revenue")
@@ -63,9 +58,10 @@ def newest_snapshots(snapshots: DataFrame, count: int) -> DataFrame:
     return newest.select("row_no", *SNAPSHOT_COLUMNS)
 
 
-def time_series(snapshots: DataFrame) -> DataFrame:
+def time_series(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     """Summed snapshots, orders and completed revenue, per instant and per day."""
-    periods = snapshots.selectExpr(
+    placed = orders.selectExpr("order_date AS snapshot_ts", "status", "total_amount")
+    periods = stack(snapshots, placed).selectExpr(
         "*",
         f"""inline(array(
             struct('instant' AS grain, snapshot_ts AS period_start),
@@ -75,6 +71,6 @@ def time_series(snapshots: DataFrame) -> DataFrame:
         periods,
         ["grain", "period_start"],
         f"{_SUM_OF_TOTALS} AS snapshot_revenue",
-        "sum(order_count) AS order_count",
-        f"{total_money('completed_amount')} AS completed_revenue",
+        "count(total_amount) AS order_count",
+        f"{total_money(f'if({COMPLETED}, total_amount, NULL)')} AS completed_revenue",
     )

@@ -95,5 +95,6 @@ def carriers(lines: DataFrame) -> DataFrame:
         f"nullif(trim({comma_field('line_text', index)}), '') AS {name}"
         for index, name in enumerate(("code", "service", "carrier"))
     )
-    rows = lines.where(f"file_name = '{CARRIER_FILE}' AND line_no > 1").selectExpr("line_no", *fields)
-    return last_per_key(rows.where("code IS NOT NULL"), ["code"], "line_no").drop("line_no")
+    rows = lines.where(f"file_name = '{CARRIER_FILE}' AND line_no > 1")
+    coded = rows.selectExpr("line_no", *fields).where("code IS NOT NULL")
+    return last_per_key(coded, ["code"], "line_no").drop("line_no")

@@ -59,8 +59,8 @@ PACK_AND_SHIP = Stage(
 def by_stage(evaluation: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """One row per order and started stage, with ``start_ts``, ``end_ts`` and ``target``."""
     rows = ", ".join(
-        f"struct('{s.name}' AS stage, {s.start} AS start_ts, {s.end} AS end_ts, {s.target} AS target)"
-        for s in stages
+        f"struct('{name}' AS stage, {start} AS start_ts, {end} AS end_ts, {target} AS target)"
+        for name, start, end, target in stages
     )
     return evaluation.selectExpr("*", f"inline(array({rows}))").where("start_ts IS NOT NULL")
 

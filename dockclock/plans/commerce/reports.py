@@ -12,12 +12,11 @@ from dockclock.functions.times import utc_date
 from dockclock.operators import commerce, customers
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import number_rows
-from dockclock.operators.records import order_records
-from dockclock.plans.sla.orders import evaluated_orders
+from dockclock.plans.sla.orders import recorded_orders
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 ORDERS_BY_DAY = Table("orders", partitioning=by_day("order_date"))
 PAYMENTS_BY_DAY = Table("payments", partitioning=by_day("transaction_date"))
@@ -34,7 +33,7 @@ def _payments(tables: Tables, period: TimeRange) -> DataFrame:
     return tables["shop_payments"].where(period.contains("transaction_date"))
 
 
-def commerce_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def commerce_statistics(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """The shop at a glance: record counts, completed revenue, mean payment and mean order."""
     tables = Tables(spark, data_dir)
     return commerce.statistics(
@@ -46,7 +45,7 @@ def commerce_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commerce_breakdowns(
-    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Orders by status and payments by status and by method, for the dashboard's pie charts."""
     tables = Tables(spark, data_dir)
@@ -55,7 +54,7 @@ def commerce_breakdowns(
 
 def order_kpis(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     period: TimeRange = LAST_SIX_MONTHS,
     status_pattern: str | None = IN_PROGRESS,
 ) -> DataFrame:
@@ -68,7 +67,7 @@ def order_kpis(
 
 def orders_by_day_status(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     period: TimeRange = ALL_TIME,
     status_pattern: str | None = None,
 ) -> DataFrame:
@@ -77,20 +76,20 @@ def orders_by_day_status(
     return commerce.daily_status_counts(orders.where(matches_like("status", status_pattern)))
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME) -> DataFrame:
     """The revenue trend: what completed payments brought in on each day."""
     return commerce.daily_revenue(_payments(Tables(spark, data_dir), period))
 
 
 def daily_order_value(
-    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """The mean value of each day's orders."""
     return commerce.daily_order_value(_orders(Tables(spark, data_dir), period))
 
 
 def daily_orders_vs_payments(
-    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Daily numbers of orders and of payments on one axis, to see whether payments keep up."""
     tables = Tables(spark, data_dir)
@@ -98,7 +97,7 @@ def daily_orders_vs_payments(
 
 
 def payment_delay_by_day(
-    spark: SparkSession, data_dir: str, payment_period: TimeRange = ALL_TIME
+    spark: SparkSession, data_dir: Dirs, payment_period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """How many hours customers took to pay, by the day of their order."""
     tables = Tables(spark, data_dir)
@@ -106,7 +105,7 @@ def payment_delay_by_day(
 
 
 def last_hour_by_minute(
-    spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK, minutes: int = 60
+    spark: SparkSession, data_dir: Dirs, clock: datetime = SNAPSHOT_CLOCK, minutes: int = 60
 ) -> DataFrame:
     """Orders and completed revenue per minute of late, including rows dated after the clock."""
     tables = Tables(spark, data_dir)
@@ -115,45 +114,45 @@ def last_hour_by_minute(
     return activity.drop("payment_count")
 
 
-def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_customers_approx(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """About how many different customers ordered on each day, in each month and ever."""
     return commerce.distinct_customers(Tables(spark, data_dir)["shop_orders"])
 
 
-def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_values(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """The entries of the dashboards' drop-down filters, numbered in display order."""
     tables = Tables(spark, data_dir)
     sources = (
         tables["shop_orders"].selectExpr("status AS order_status", "customer_id AS customer"),
         tables["shop_payments"].selectExpr("status AS payment_status"),
-        order_records(evaluated_orders(tables)).select("order_type", "current_status"),
+        recorded_orders(tables).select("order_type", "current_status"),
     )
     values = stack(*(s.unpivot([], s.columns, "filter_name", "filter_value") for s in sources))
     return number_rows(values.distinct(), ["filter_name"], ["filter_value"])
 
 
 def top_customers_by_payments(
-    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME, count: int = 10
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME, count: int = 10
 ) -> DataFrame:
     """The customer names that paid the most."""
     tables = Tables(spark, data_dir)
     return customers.top_paying_names(tables["shop_customers"], _payments(tables, period), count)
 
 
-def customer_spend(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def customer_spend(spark: SparkSession, data_dir: Dirs, top: int = 10) -> DataFrame:
     """How often and for how much every customer ordered, with the biggest spenders marked."""
     tables = Tables(spark, data_dir)
     return customers.spend_per_customer(tables["shop_customers"], tables["shop_orders"], top)
 
 
-def top_order_places(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_order_places(spark: SparkSession, data_dir: Dirs, count: int = 10) -> DataFrame:
     """The countries and the cities that most orders come from."""
     tables = Tables(spark, data_dir)
     return customers.top_places(tables["shop_customers"], tables["shop_orders"], count)
 
 
 def recent_records(
-    spark: SparkSession, data_dir: str, record_count: int = 20, customer_count: int = 5
+    spark: SparkSession, data_dir: Dirs, record_count: int = 20, customer_count: int = 5
 ) -> DataFrame:
     """The newest orders and payments, cards masked, and the newest and oldest customers."""
     tables = Tables(spark, data_dir)
@@ -167,7 +166,7 @@ def recent_records(
 
 
 def order_item_details(
-    spark: SparkSession, data_dir: str, order_id: str | None = None
+    spark: SparkSession, data_dir: Dirs, order_id: str | None = None
 ) -> DataFrame:
     """The items of one order or of all, with the customer's name and each line's total."""
     tables = Tables(spark, data_dir)
@@ -176,7 +175,7 @@ def order_item_details(
 
 
 def customer_order_history(
-    spark: SparkSession, data_dir: str, customer_id: str | None = None
+    spark: SparkSession, data_dir: Dirs, customer_id: str | None = None
 ) -> DataFrame:
     """Contact details and orders, newest first, of one customer or of all.
 
@@ -190,7 +189,7 @@ def customer_order_history(
     return customers.order_history(chosen, tables["shop_orders"].where(is_chosen))
 
 
-def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payment_reconciliation(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Whether each order's items and payments add up to its total.
 
     Orders and payments are stored by independent consumers, so nothing else checks this.
@@ -201,7 +200,9 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def commerce_day_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def commerce_day_store(
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
+) -> DataFrame:
     """Store orders and payments partitioned by day, and total each written day as a check."""
     tables = Tables(spark, data_dir)
     with Store(spark, out_dir).commit() as commit:

@@ -10,50 +10,53 @@ from dockclock.operators import revenue
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_month
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 logger = logging.getLogger(__name__)
 
 CUSTOMER_REVENUE = Table("customer_revenue", partitioning=by_month("snapshot_ts"))
 
 
-def _snapshots(spark: SparkSession, data_dir: str, period: TimeRange) -> DataFrame:
+def _snapshots(spark: SparkSession, data_dir: Dirs, period: TimeRange) -> DataFrame:
     """The snapshots of a period. Earlier orders count toward them; later ones are not read."""
-    so_far = TimeRange(end=period.end).contains("order_date")
-    orders = Tables(spark, data_dir)["shop_orders"].where(so_far)
-    return revenue.revenue_snapshots(orders).where(period.contains("snapshot_ts"))
+    tables, so_far = Tables(spark, data_dir), TimeRange(end=period.end).contains("order_date")
 
+    def compute() -> DataFrame:
+        return revenue.revenue_snapshots(tables["shop_orders"].where(so_far))
 
-def revenue_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return tables.written_or(CUSTOMER_REVENUE, compute, period)
+
+
+def revenue_backfill(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Replace the revenue history with every customer's running total at each order time."""
     orders = Tables(spark, data_dir)["shop_orders"]
-    snapshots = revenue.revenue_snapshots(orders).select(*revenue.SNAPSHOT_COLUMNS)
-    history = Store(spark, out_dir).replace(CUSTOMER_REVENUE, snapshots)
+    history = Store(spark, out_dir).replace(CUSTOMER_REVENUE, revenue.revenue_snapshots(orders))
     extent = history.selectExpr("count(DISTINCT customer_id)", "count(*)")
-    read, (customers, written) = side_by_side(spark, orders.count, extent.first)
-    logger.info("%d orders read, %d customers found, %d snapshots written", read, customers, written)
+    read, written = side_by_side(spark, orders.count, extent.first)
+    logger.info("%d orders read, %d customers found, %d snapshots written", read, *written)
     return history
 
 
-def revenue_summary(spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME) -> DataFrame:
+def revenue_summary(spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME) -> DataFrame:
     """The extent of the revenue history: customers, snapshots, time span and totals."""
     return revenue.summary(_snapshots(spark, data_dir, period))
 
 
 def top_revenue_customers(
-    spark: SparkSession, data_dir: str, period: TimeRange = LAST_SIX_MONTHS, count: int = 50
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = LAST_SIX_MONTHS, count: int = 50
 ) -> DataFrame:
     """The customers with the highest running revenue in a period."""
     return revenue.top_customers(_snapshots(spark, data_dir, period), count)
 
 
 def revenue_over_time(
-    spark: SparkSession, data_dir: str, period: TimeRange = ALL_TIME
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Revenue snapshots, orders and completed revenue as time series, per instant and per day."""
-    return revenue.time_series(_snapshots(spark, data_dir, period))
+    orders = Tables(spark, data_dir)["shop_orders"].where(period.contains("order_date"))
+    return revenue.time_series(_snapshots(spark, data_dir, period), orders)
 
 
-def recent_revenue_snapshots(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def recent_revenue_snapshots(spark: SparkSession, data_dir: Dirs, count: int = 100) -> DataFrame:
     """The newest rows of the revenue history, to see at a glance that it is alive."""
     return revenue.newest_snapshots(_snapshots(spark, data_dir, ALL_TIME), count)

@@ -11,7 +11,7 @@ from dockclock.session import side_by_side
 from dockclock.sources.landed import HEADERS, LINES, PICKS
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.erp.sinks import OrderRecordSinks
 
 MODEL = Table("fulfilment_model", fulfilment.REPORT_KEY, by_order_block("order_number"))
@@ -54,7 +54,7 @@ def run_model(
 
 def fulfilment_incremental_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     out_dir: str | None = None,
     first_clock: datetime = SNAPSHOT_CLOCK,
     clock: datetime = NEXT_DAY_CLOCK,

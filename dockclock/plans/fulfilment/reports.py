@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockclock.operators import fulfilment
 from dockclock.operators.families import order_families
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 FULFILMENT_METRICS = Table("fulfilment_metrics")
 
@@ -20,12 +20,12 @@ def _warehouse_orders(tables: Tables, branch: int | None) -> DataFrame:
     )
 
 
-def fulfilment_targets(spark: SparkSession, data_dir: str, branch: int | None = None) -> DataFrame:
+def fulfilment_targets(spark: SparkSession, data_dir: Dirs, branch: int | None = None) -> DataFrame:
     """The orders that reached their branch's warehouse, with report type and standard targets."""
     return fulfilment.target_rows(_warehouse_orders(Tables(spark, data_dir), branch))
 
 
-def fulfilment_report(spark: SparkSession, data_dir: str, branch: int | None = None) -> DataFrame:
+def fulfilment_report(spark: SparkSession, data_dir: Dirs, branch: int | None = None) -> DataFrame:
     """How far every order in the warehouse has come, when it got there, and its targets."""
     tables = Tables(spark, data_dir)
     return fulfilment.report_rows(_warehouse_orders(tables, branch), tables["raw_otslog"])
@@ -37,7 +37,7 @@ def fulfilment_metrics(tables: Tables, branch: int | None = None) -> DataFrame:
 
 
 def fulfilment_metrics_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, branch: int | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None, branch: int | None = None
 ) -> DataFrame:
     """Replace the stored fulfilment metrics, which time each milestone by its arrival.
 
@@ -47,6 +47,6 @@ def fulfilment_metrics_refresh(
     return Store(spark, out_dir).replace(FULFILMENT_METRICS, rows)
 
 
-def pick_order_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_order_roots(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Trace every split order back to the order it first came from, however long the chain."""
     return order_families(Tables(spark, data_dir)["raw_wmopckh"])

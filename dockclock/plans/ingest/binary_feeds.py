@@ -20,7 +20,8 @@ def decode_binary_feeds(messages: DataFrame, registry: SchemaRegistry) -> DataFr
 
     def decoded(topic: str) -> DataFrame:
         columns = {field: column_name(field) for field in registry.latest(topic, "value")}
-        return decode_frames(messages.where(f"kafka_topic = '{topic}'"), registry, topic).selectExpr(
+        frames = messages.where(f"kafka_topic = '{topic}'")
+        return decode_frames(frames, registry, topic).selectExpr(
             *DELIVERY_COLUMNS,
             "value_schema_id AS schema_id",
             "value_fault AS fault",

@@ -10,13 +10,13 @@ from dockclock.plans.ingest.lookups import register_schemas
 from dockclock.sources.landed import EVENT_LOG
 from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 TIMED_EVENT_LOG = Table("timed_event_log", partitioning=by_day("event_ts"))
 
 
 def event_time_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Store the whole log with a real ``event_ts``, partitioned by its day.
 
@@ -33,7 +33,7 @@ def replayed_histories(events: DataFrame) -> DataFrame:
     return matching(events, created.select(*EVENT_LOG.keys).distinct())
 
 
-def order_log_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_log_reload(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Replace the stored events of every order that the feed has sent again from its creation.
 
     The log in ``out_dir`` starts as a copy of the stored one. Deleting and inserting are one

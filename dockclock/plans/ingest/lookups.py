@@ -11,7 +11,7 @@ from dockclock.operators.keyed import aggregate
 from dockclock.session import side_by_side
 from dockclock.sources.registry import SchemaRegistry, declared_schemas
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,9 @@ def register_schemas(tables: Tables, store: Store) -> SchemaRegistry:
     return SchemaRegistry(store.folder).register(declared_schemas(declared))
 
 
-def field_spec_schemas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def field_spec_schemas(
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
+) -> DataFrame:
     """Store each ERP feed's declared key and value schema for the sinks, and list the fields."""
     tables = Tables(spark, data_dir)
     register_schemas(tables, Store(spark, out_dir))
@@ -39,7 +41,7 @@ def _report_route_load(lines: DataFrame, routes: DataFrame) -> None:
     logger.info("routes per type: %s", dict(routes.groupBy("route_type").count().collect()))
 
 
-def route_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_file_load(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Replace the route table with the route file.
 
     Unusable lines do not stop the load. They go, with number and reason, to a table of their own.
@@ -58,7 +60,7 @@ def route_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def missing_routes_insert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Add a route for every branch and delivery code that orders use and the table lacks.
 
@@ -74,7 +76,7 @@ def missing_routes_insert(
     return commit.read(ROUTES).fillna({"is_new": False})
 
 
-def carrier_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_order_counts(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Live orders per branch, carrier and service. Codes without a carrier count under null."""
     tables = Tables(spark, data_dir)
     per_code = aggregate(
@@ -87,7 +89,7 @@ def carrier_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_type_summary(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Routes per route type, null included, and how much use the live orders make of them."""
     tables = Tables(spark, data_dir)
     use = aggregate(

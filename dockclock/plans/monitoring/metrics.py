@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.operators import metrics
-from dockclock.sources.tables import Tables
+from dockclock.sources.partitions import by_day
+from dockclock.sources.store import Table
+from dockclock.sources.tables import Dirs, Tables
 
+METRICS = Table("metrics", metrics.SAMPLE_COLUMNS, by_day("metric_ts"))
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _samples(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """All samples. Neither roll-up is affected by repeats or by samples without a value."""
-    decoded = metrics.decode_samples(Tables(spark, data_dir).messages("metrics"))
-    # A generator keeps the roll-ups' filters from being pushed down as copies of the decoding.
-    return decoded.selectExpr(f"inline(array(struct({', '.join(metrics.SAMPLE_COLUMNS)})))")
+    tables = Tables(spark, data_dir)
+
+    def from_messages() -> DataFrame:
+        decoded = metrics.decode_samples(tables.messages("metrics"))
+        # A generator keeps the roll-ups' filters from being pushed down as copies of the decoding.
+        return decoded.selectExpr(f"inline(array(struct({', '.join(METRICS.keys)})))")
+
+    return tables.written_or(METRICS, from_messages)
 
 
-def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_rate(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """How fast every counter grew in each region and minute, allowing for restarts."""
     return metrics.counter_rates(_samples(spark, data_dir))
 
 
-def gauge_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def gauge_average(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """The level of every gauge in each minute, with all reporting regions weighing the same."""
     return metrics.gauge_averages(_samples(spark, data_dir))

@@ -11,7 +11,7 @@ from dockclock.operators.keyed import stack
 from dockclock.operators.setup_files import declared_fields
 from dockclock.session import side_by_side
 from dockclock.sources.folders import Folder
-from dockclock.sources.tables import SCHEMAS, Tables
+from dockclock.sources.tables import SCHEMAS, Dirs, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -26,15 +26,18 @@ LANDED_TABLES = {
 
 def _as_found(tables: Tables, name: str) -> DataFrame:
     """A table with the columns that it really has. A missing one is reported and read as empty."""
-    if not Folder(tables.spark, tables.path(name)).exists():
+    if name in tables.outputs:
+        table = tables[name]
+    elif Folder(tables.spark, tables.path(name)).exists():
+        table = tables.spark.read.parquet(tables.path(name))
+    else:
         logger.warning("expected table %s is missing", name)
         return tables.spark.createDataFrame([], SCHEMAS[name])
-    table = tables.spark.read.parquet(tables.path(name))
     logger.info("%s: %s", name, ", ".join(" ".join(column) for column in table.dtypes))
     return table
 
 
-def landed_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_table_audit(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Size, surplus copies, orphans and freshness of each landed table; columns go to the log."""
     tables = Tables(spark, data_dir)
     frames = side_by_side(spark, *(partial(_as_found, tables, name) for name in LANDED_TABLES))
@@ -49,22 +52,22 @@ def landed_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_order_check(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Milestones that precede the step before them, which points to a wrong clock or scan."""
     return milestones.backward_milestones(Tables(spark, data_dir)["raw_otslog"])
 
 
-def event_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_arrival_lag(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """How late each branch's events reach the log. Late ones show as breaches that never were."""
     return quality.arrival_lag(Tables(spark, data_dir)["raw_otslog"])
 
 
-def erp_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_field_conformance(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """What the ERP feeds send against what they declare, to spot unused, wrong and new fields."""
     tables = Tables(spark, data_dir)
     return field_conformance(tables.messages(*ERP_TOPICS), declared_fields(tables["setup_files"]))
 
 
-def bus_topic_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_topic_status(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """How far each partition of the bus has come, to spot stalled and overloaded ones."""
     return quality.partition_status(Tables(spark, data_dir)["bus_messages"])

@@ -15,7 +15,7 @@ from dockclock.operators.keyed import aggregate, repeated_keys, stack, upsert
 from dockclock.plans.sla.orders import evaluated_orders, order_lifecycles
 from dockclock.session import cached, side_by_side
 from dockclock.sources.store import Commit, Snapshot, Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 BREACH_TABLES = {stage.name: Table(f"{stage.name}_breaches_5min") for stage in BREACH_STAGES}
 SLA_CONFIG = Table("sla_config", ("order_type",))
@@ -48,7 +48,7 @@ def read_breach_tables(snapshot: Snapshot) -> DataFrame:
 
 def sla_breach_5min_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     out_dir: str | None = None,
     clock: datetime = SNAPSHOT_CLOCK,
 ) -> DataFrame:
@@ -63,14 +63,14 @@ def sla_breach_5min_refresh(
 
 
 def sla_breach_realtime(
-    spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK
+    spark: SparkSession, data_dir: Dirs, clock: datetime = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """For every evaluated order, which of its open stages are slow or delayed at the clock."""
     states = breaches.realtime_states(evaluated_orders(Tables(spark, data_dir)), clock)
     return states.selectExpr(*ORDER_KEY, "order_type", *STATE_COLUMNS)
 
 
-def sla_breach_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_breach_history(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """For every shipped order, which of its finished stages were slow or delayed."""
     states = breaches.historical_states(evaluated_orders(Tables(spark, data_dir)))
     return states.selectExpr(*ORDER_KEY, "order_type", *STATE_COLUMNS)
@@ -78,7 +78,7 @@ def sla_breach_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_breach_reporting(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     clock: datetime = SNAPSHOT_CLOCK,
     shipped_stay_open: bool = True,
 ) -> DataFrame:
@@ -89,7 +89,7 @@ def sla_breach_reporting(
 
 def sla_breach_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     clock: datetime = SNAPSHOT_CLOCK,
     scopes: Sequence[str] | None = None,
     type_pattern: str | None = None,
@@ -100,27 +100,27 @@ def sla_breach_summary(
 
 def sla_breach_trend(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     clock: datetime = SNAPSHOT_CLOCK,
     period: TimeRange = LAST_30_DAYS,
     scopes: Sequence[str] | None = (breaches.REALTIME, breaches.HISTORICAL),
     type_pattern: str | None = TREND_TYPES,
-    breach_dir: str | None = None,
 ) -> DataFrame:
     """The five-minute breach trend under a dashboard's choice of period, scopes and types.
 
-    Given the ``breach_dir`` of a refresh, it is served from those tables instead of the raw data.
+    Given the output folder of a refresh, it shows those tables, as of that refresh's clock.
     """
-    if breach_dir is None:
-        counts = breaches.five_minute_counts(evaluated_orders(Tables(spark, data_dir)), clock)
+    tables = Tables(spark, data_dir)
+    if refreshed := tables.outputs.get(BREACH_TABLES["pick"].name):
+        counts = read_breach_tables(refreshed)
     else:
-        counts = read_breach_tables(Store(spark, breach_dir).snapshot())
+        counts = breaches.five_minute_counts(evaluated_orders(tables), clock)
     return breaches.trend(counts, period, scopes, type_pattern)
 
 
 def sla_config_rollout(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     out_dir: str | None = None,
     clock: datetime = SNAPSHOT_CLOCK,
 ) -> DataFrame:
@@ -146,7 +146,7 @@ def sla_config_rollout(
 
 def live_breach_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     clock: datetime = SNAPSHOT_CLOCK,
     type_pattern: str | None = None,
 ) -> DataFrame:
@@ -158,7 +158,7 @@ def live_breach_counts(
 
 def live_breach_orders(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     clock: datetime = SNAPSHOT_CLOCK,
     type_pattern: str | None = None,
 ) -> DataFrame:
@@ -168,6 +168,6 @@ def live_breach_orders(
     return live_monitor.stages_at_risk(chosen, clock)
 
 
-def branch_sla_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_sla_scorecard(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """How punctually each branch shipped each type on each day, and what value was delayed."""
     return breaches.branch_scorecard(evaluated_orders(Tables(spark, data_dir)))

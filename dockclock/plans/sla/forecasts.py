@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockclock.defaults import SNAPSHOT_CLOCK
 from dockclock.operators import forecasts
 from dockclock.plans.sla.orders import evaluated_orders
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def _reported(forecast: forecasts.Forecast, measure: str) -> DataFrame:
 
 
 def pick_breach_risk_model(
-    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+    spark: SparkSession, data_dir: Dirs, cut: datetime = TRAINING_CUT
 ) -> DataFrame:
     """The risk of delay for each pick that started since the cut, so that help can come early."""
     tables = Tables(spark, data_dir)
@@ -35,7 +35,9 @@ def pick_breach_risk_model(
     return _reported(forecast, "log loss")
 
 
-def cycle_time_model(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def cycle_time_model(
+    spark: SparkSession, data_dir: Dirs, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """The expected time to shipping for each order that was created since the cut."""
     tables = Tables(spark, data_dir)
     forecast = forecasts.cycle_time(evaluated_orders(tables), tables["raw_oeordl"], cut)

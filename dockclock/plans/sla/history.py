@@ -8,27 +8,33 @@ from dockclock.defaults import LAST_30_DAYS, LAST_SIX_HOURS
 from dockclock.functions.filters import ALL_TIME, TimeRange, is_one_of, matches_regex
 from dockclock.operators import history
 from dockclock.plans.sla.orders import evaluated_orders
-from dockclock.session import pinned
+from dockclock.sources.partitions import by_month
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
-STATUS_HISTORY = Table("order_status_history")
+STATUS_HISTORY = Table("order_status_history", partitioning=by_month("entered_date"))
 WORK_STEP_HISTORY = Table("work_step_history")
 SLA_EVENTS = Table("sla_events")
 TREND_PERIOD = LAST_30_DAYS.without_end()
 
 
-def _history(spark: SparkSession, data_dir: str, type_pattern: str | None = None) -> DataFrame:
-    evaluation = evaluated_orders(Tables(spark, data_dir))
-    return history.status_history(evaluation.where(matches_regex("order_type", type_pattern)))
+def _history(
+    spark: SparkSession, data_dir: Dirs, type_pattern: str | None, period: TimeRange = ALL_TIME
+) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    rows = tables.written_or(
+        STATUS_HISTORY, lambda: history.status_history(evaluated_orders(tables)), period
+    )
+    return rows.where(matches_regex("order_type", type_pattern))
 
 
-def stage_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stage_history(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Store up to five status rows per order, rated by the older rule with its 25% threshold."""
-    return Store(spark, out_dir).replace(STATUS_HISTORY, _history(spark, data_dir))
+    rows = history.status_history(evaluated_orders(Tables(spark, data_dir)))
+    return Store(spark, out_dir).replace(STATUS_HISTORY, rows)
 
 
-def sla_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sla_events(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Store every finished work step, and with it an event that says whether it met its target."""
     evaluation = evaluated_orders(Tables(spark, data_dir))
     with Store(spark, out_dir).commit() as commit:
@@ -39,44 +45,44 @@ def sla_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def stage_status_trend(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     period: TimeRange = TREND_PERIOD,
     type_pattern: str | None = None,
 ) -> DataFrame:
     """Finished stages per five minutes as met, slow or delayed, for the five workflow charts."""
-    return history.status_trend(_history(spark, data_dir, type_pattern), period)
+    since_start = _history(spark, data_dir, type_pattern, TimeRange(period.start))
+    return history.status_trend(since_start, period)
 
 
 def stage_summary_detail(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     detail_period: TimeRange = ALL_TIME,
     type_pattern: str | None = None,
 ) -> DataFrame:
     """Each stage's panel in display order: counts per type and status, then all its orders."""
-    # Summaries, details and the sample that slices them all read the history: compute it once.
-    return history.summary_and_detail(pinned(_history(spark, data_dir, type_pattern)), detail_period)
+    return history.summary_and_detail(_history(spark, data_dir, type_pattern), detail_period)
 
 
 def stage_drilldown(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     period: TimeRange = LAST_SIX_HOURS,
     order_types: Sequence[str] | None = None,
     count: int = 500,
 ) -> DataFrame:
     """The newest finished stages of a period for every choice of stage and status."""
-    in_period = _history(spark, data_dir).where(period.contains("entered_date"))
+    in_period = _history(spark, data_dir, None, period)
     return history.newest_per_status(in_period.where(is_one_of("order_type", order_types)), count)
 
 
-def stage_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_duration_percentiles(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """How long each stage usually and at worst takes per type, for setting realistic targets."""
     return history.duration_percentiles(evaluated_orders(Tables(spark, data_dir)))
 
 
 def stage_status_summary(
-    spark: SparkSession, data_dir: str, type_pattern: str | None = None
+    spark: SparkSession, data_dir: Dirs, type_pattern: str | None = None
 ) -> DataFrame:
     """Finished stages per stage, type and status, for the workflow dashboard's summary tiles."""
     return history.status_summary(_history(spark, data_dir, type_pattern))

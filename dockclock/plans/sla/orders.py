@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.defaults import LAST_SIX_HOURS, SNAPSHOT_CLOCK
-from dockclock.functions.filters import TimeRange, equals
+from dockclock.functions.filters import ALL_TIME, TimeRange, equals
 from dockclock.operators import classification, milestones, records, targets
 from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.milestones import MILESTONE_COLUMNS
 from dockclock.operators.targets import TARGET_COLUMNS
 from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 
 EVALUATION_COLUMNS = [*ORDER_KEY, "order_type", *MILESTONE_COLUMNS, *TARGET_COLUMNS]
 ORDER_RECORDS = Table("order_sla_records", partitioning=by_day("order_created_ts"))
@@ -36,13 +36,20 @@ def evaluated_orders(tables: Tables) -> DataFrame:
     return targets.evaluate(order_lifecycles(tables), tables["sla_config"])
 
 
-def order_backorders(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorded_orders(tables: Tables, period: TimeRange = ALL_TIME) -> DataFrame:
+    """The evaluation records of the orders that were created in a period."""
+    return tables.written_or(
+        ORDER_RECORDS, lambda: records.order_records(evaluated_orders(tables)), period
+    )
+
+
+def order_backorders(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """For each order with a valid line, whether it waits for stock and for how many pieces."""
     lines = Tables(spark, data_dir)["raw_oeordl"]
     return classification.backorder_summary(classification.valid_lines(lines))
 
 
-def order_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_classification(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """The type of every live sale, which decides the service level that it is promised."""
     tables = Tables(spark, data_dir)
     orders = classification.classify(
@@ -61,13 +68,13 @@ def order_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lifecycle(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """When every live sale was created, picked, staged and shipped, according to the event log."""
     lifecycles = order_lifecycles(Tables(spark, data_dir))
     return lifecycles.selectExpr(*ORDER_KEY, "order_type", "has_backorder", *MILESTONE_COLUMNS)
 
 
-def order_lifecycle_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lifecycle_legacy(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Types and milestones of all headers by the earlier production rules, for older reports.
 
     Under those rules an order whose creation was not logged has no creation time.
@@ -81,7 +88,7 @@ def order_lifecycle_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sla_targets_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_targets_legacy(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """The earlier rules' lifecycles with their four targets, backorders and undated orders too."""
     lifecycles = order_lifecycle_legacy(spark, data_dir)
     rows = targets.with_targets(lifecycles, Tables(spark, data_dir)["sla_config"])
@@ -89,45 +96,56 @@ def sla_targets_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_event_timeline(
-    spark: SparkSession, data_dir: str, branch: int | None = None, order_id: int | None = None
+    spark: SparkSession, data_dir: Dirs, branch: int | None = None, order_id: int | None = None
 ) -> DataFrame:
     """The events of one order or of all in time order, to explain a surprising lifecycle."""
     log = Tables(spark, data_dir)["raw_otslog"]
     return milestones.timelines(log.where(equals("olbran", branch) & equals("olord", order_id)))
 
 
-def sla_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_evaluation(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Every order that can be judged, with its milestones and the five targets in force for it."""
     return evaluated_orders(Tables(spark, data_dir)).selectExpr(*EVALUATION_COLUMNS)
 
 
 def sla_target_lookup(
-    spark: SparkSession, data_dir: str, order_type: str, order_time: datetime = SNAPSHOT_CLOCK
+    spark: SparkSession, data_dir: Dirs, order_type: str, order_time: datetime = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """The targets that an order of one type would get if it were placed at one time."""
     return targets.targets_for(Tables(spark, data_dir)["sla_config"], order_type, order_time)
 
 
-def sla_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_deadlines(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """The times by which every evaluated order should be picked, staged, packed and shipped."""
     return targets.deadlines(evaluated_orders(Tables(spark, data_dir)))
 
 
-def order_sla_record(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_sla_record(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Store each order's current status, durations and ratings, partitioned by order day."""
     rows = records.order_records(evaluated_orders(Tables(spark, data_dir)))
     return Store(spark, out_dir).replace(ORDER_RECORDS, rows)
 
 
-def sla_dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_dashboard_summary(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """Where the orders of each type stand in the workflow, and how many were delayed on the way."""
-    evaluation = evaluated_orders(Tables(spark, data_dir))
-    return records.workflow_summary(records.order_records(evaluation))
+    return records.workflow_summary(recorded_orders(Tables(spark, data_dir)))
 
 
 def sla_order_details(
-    spark: SparkSession, data_dir: str, period: TimeRange = DETAIL_PERIOD, count: int = 500
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = DETAIL_PERIOD, count: int = 500
 ) -> DataFrame:
     """The newest orders of a period for every choice of type and current status."""
-    rows = records.order_records(evaluated_orders(Tables(spark, data_dir)))
-    return records.newest_records(rows.where(period.contains("order_created_ts")), count)
+    return records.newest_records(recorded_orders(Tables(spark, data_dir), period), count)
+
+
+def order_status_series(
+    spark: SparkSession,
+    data_dir: Dirs,
+    period: TimeRange = ALL_TIME,
+    order_type: str | None = None,
+    current_status: str | None = None,
+) -> DataFrame:
+    """Every order's three ratings at its creation time, for the order-level trend chart."""
+    chosen = equals("order_type", order_type) & equals("current_status", current_status)
+    rows = recorded_orders(Tables(spark, data_dir), period).where(chosen)
+    return rows.drop(*records.DURATION_SECONDS)

@@ -35,8 +35,9 @@ class Folder:
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def documents_before(self, series: str, number: int) -> list[str]:
-        """The names of a series' documents with a lower number."""
-        return [name for name in self.names(f"{series}/*.json") if name < _document_name(number)]
+        """The relative paths of a series' documents with a lower number."""
+        names = self.names(f"{series}/*.json")
+        return [f"{series}/{name}" for name in names if name < _document_name(number)]
 
     def latest_document(self, series: str) -> tuple[int, dict]:
         """The number and content of a series' newest document; ``(0, {})`` if it has none."""

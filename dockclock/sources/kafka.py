@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.operators.keyed import stack
 from dockclock.sources.registry import SchemaRegistry
-from dockclock.sources.tables import DELIVERY_COLUMNS, Tables
+from dockclock.sources.tables import DELIVERY_COLUMNS, Dirs, Tables
 from dockclock.sources.wire import as_json_messages, decode_frames
 
 
@@ -18,12 +18,12 @@ class KafkaTables(Tables):
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        data_dir: Dirs,
         servers: str,
         first_start: str = "latest",
         wire_schemas: SchemaRegistry | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, data_dir)
         self.wire_schemas = wire_schemas
         self.connection = {"kafka.bootstrap.servers": servers}
         self.options = self.connection | {

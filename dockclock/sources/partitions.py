@@ -42,23 +42,23 @@ UNPARTITIONED = Partitioning("table_part", "'all'")
 
 @dataclass(frozen=True)
 class ByTime(Partitioning):
-    """Partitions named by the first ``length`` characters of a time's ISO date."""
+    """Partitions named by the beginning of a time's ISO date."""
 
     time: str
-    length: int
 
     def overlaps(self, partition: str, period: TimeRange) -> bool:
         """Whether a partition can hold rows of the period."""
-        return (period.start is None or partition >= self._label(period.start)) and (
-            period.end is None or partition <= self._label(period.end)
-        )
 
-    def _label(self, moment: datetime) -> str:
-        return from_epoch_micros(epoch_micros(moment)).date().isoformat()[: self.length]
+        def label(moment: datetime) -> str:
+            return from_epoch_micros(epoch_micros(moment)).date().isoformat()[: len(partition)]
+
+        return (period.start is None or partition >= label(period.start)) and (
+            period.end is None or partition <= label(period.end)
+        )
 
 
 def _by_time(name: str, time: str, length: int) -> ByTime:
-    return ByTime(name, f"left(CAST({utc_date(time)} AS STRING), {length})", time, length)
+    return ByTime(name, f"left(CAST({utc_date(time)} AS STRING), {length})", time)
 
 
 def by_day(time: str) -> ByTime:
@@ -73,7 +73,8 @@ def by_month(time: str) -> ByTime:
 
 def by_order_block(order_number: str) -> Partitioning:
     """Partitions of neighbouring order numbers, so that a lookup of recent orders opens few."""
-    return Partitioning("order_block", f"pmod({order_number} DIV {ORDERS_PER_BLOCK}, {ORDER_BLOCKS})")
+    block = f"pmod({order_number} DIV {ORDERS_PER_BLOCK}, {ORDER_BLOCKS})"
+    return Partitioning("order_block", block)
 
 
 BY_TOPIC = Partitioning("topic", "kafka_topic")

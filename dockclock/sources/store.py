@@ -72,9 +72,9 @@ class Snapshot:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._schemas
 
-    def tables(self) -> list[Table]:
-        """What is there, described well enough to be read."""
-        return [Table(name, tuple(keys)) for name, keys in self._keys.items()]
+    def table_names(self) -> list[str]:
+        """The tables that are there."""
+        return list(self._schemas)
 
     def schema(self, table: Table) -> StructType:
         """The table's columns and types."""
@@ -115,7 +115,7 @@ class Snapshot:
         Writes of the next commit are left out, because it may be running.
         """
         used = {piece.path.rpartition("/")[0] for piece in itertools.chain(*self._pieces.values())}
-        unused = [f"{COMMITS}/{name}" for name in self.folder.documents_before(COMMITS, self.number)]
+        unused = self.folder.documents_before(COMMITS, self.number)
         for name in self._pieces:
             for write in self.folder.names(f"{name}/write_id=*"):
                 if f"{name}/{write}" not in used and write < self._next_write_prefix:
@@ -144,9 +144,10 @@ class Snapshot:
         per_partition = Counter(piece.partition for piece in pieces)
         changes = [p for p in pieces if p.is_change and per_partition[p.partition] > 1]
         if changes:
-            changed = narrow(self._scan(table, changes)).groupBy(*table.keys)
+            keys = self._keys[table.name]
+            changed = narrow(self._scan(table, changes)).groupBy(*keys)
             last_change = changed.agg(F.expr("max(write_id) AS _last_change"))
-            rows = not_matching(rows, last_change, table.keys, "write_id < _last_change")
+            rows = not_matching(rows, last_change, keys, "write_id < _last_change")
         return rows.selectExpr(*map(quoted_name, self.schema(table).names))
 
 

@@ -1,10 +1,17 @@
 """The input tables: their schemas, and reading them at rest or as streams."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dockclock.functions.filters import ALL_TIME, TimeRange
 from dockclock.functions.text import text_list
 from dockclock.session import apply_defaults
+from dockclock.sources.store import Snapshot, Store, Table
+
+# A data folder, or a list of it and the output folders of other jobs.
+Dirs = str | Sequence[str]
 
 # Where and when a row arrived. These columns end every landed ERP table.
 DELIVERY_COLUMNS = ("kafka_topic", "kafka_partition", "kafka_offset", "received_at")
@@ -39,14 +46,24 @@ SCHEMAS = {
 class Tables:
     """A data folder with one ``NAME.parquet``, a file or a folder of files, for each table.
 
+    Output folders of other jobs may be listed after it. Their tables, as of this moment, take the
+    place of the data folder's, and spare a report from computing what they already hold.
+
     ``files_per_batch`` limits the size of micro-batches; by default each takes all that is new.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, data_dir: Dirs, files_per_batch: int | None = None):
         apply_defaults(spark)
+        folder, *out_dirs = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
+        self.outputs: dict[str, Snapshot] = {}
+        for out_dir in out_dirs:
+            snapshot = Store(spark, out_dir).snapshot()
+            if not snapshot.number:
+                raise FileNotFoundError(f"no job has written to {out_dir}")
+            self.outputs |= dict.fromkeys(snapshot.table_names(), snapshot)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -57,8 +74,18 @@ class Tables:
         return StructType.fromDDL(SCHEMAS[name])
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.outputs:
+            return self.outputs[name].read(Table(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def written_or(
+        self, table: Table, compute: Callable[[], DataFrame], period: TimeRange = ALL_TIME
+    ) -> DataFrame:
+        """A period's rows of a time-partitioned table: from an output folder, or else computed."""
+        if table.name in self.outputs:
+            return self.outputs[table.name].read_period(table, period)
+        return compute().where(period.contains(table.partitioning.time))
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -16,7 +16,7 @@ from dockclock.session import side_by_side
 from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.erp.sinks import TableSinks
 from dockclock.streaming.events.milestones import FIRST_EVENTS
 from dockclock.streaming.incremental import Revision, adjust_totals, merge
@@ -116,7 +116,7 @@ class BreachTableFeed(TableSinks):
 
 def sla_feed_to_dashboard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     out_dir: str | None = None,
     clock: datetime = NEXT_DAY_CLOCK,
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from dockclock.session import side_by_side
 from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES, PICKS, TOPIC_TABLES
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.erp.sinks import OrderRecordSinks
 from dockclock.streaming.job import StreamJob
 
@@ -70,7 +70,7 @@ class MetricsRefreshOnChange(StreamJob):
 
 
 def fulfilment_recompute_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Apply the waiting record changes and return the fulfilment rows of all touched orders."""
     return FulfilmentRecompute(Tables(spark, data_dir), out_dir).drain().result()

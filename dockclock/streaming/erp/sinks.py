@@ -25,7 +25,7 @@ from dockclock.sources.landed import (
 from dockclock.sources.partitions import by_day
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import DELIVERY_COLUMNS, Tables
+from dockclock.sources.tables import DELIVERY_COLUMNS, Dirs, Tables
 from dockclock.streaming.incremental import merge
 from dockclock.streaming.job import MessageJob
 
@@ -118,7 +118,8 @@ class TableSinks(ErpJob):
             if topic == EVENT_TOPIC:
                 commit.append(table, rows)
             else:
-                merge(commit, table, rows, partial(last_per_key, keys=table.keys, position=_VERSION))
+                latest = partial(last_per_key, keys=table.keys, position=_VERSION)
+                merge(commit, table, rows, latest)
 
         side_by_side(self.spark, *(partial(land, topic) for topic in accepted))
 
@@ -178,36 +179,36 @@ class LookupSinks(TableSinks):
         return rows.selectExpr("kafka_topic", "lookup_key", *values, "kafka_offset")
 
 
-def erp_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_dead_letters(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Check the waiting ERP messages against their schemas and return all rejected ones."""
     return FeedValidator(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def erp_header_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_header_sink(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Land the waiting order header changes and return the header table."""
     return HeaderSink(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def erp_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_line_sink(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Land the waiting order line changes and return the line table."""
     return LineSink(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def erp_pick_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_pick_sink(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Land the waiting pick header changes and return the pick table."""
     return PickSink(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def erp_event_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_event_sink(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Append the waiting order events to the log and return the rows that came from the feed."""
     return EventSink(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def erp_lookup_sinks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_lookup_sinks(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Land the waiting route and carrier changes and return both lookup tables."""
     return LookupSinks(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def erp_raw_fan_in(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def erp_raw_fan_in(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Append the waiting records of five ERP feeds to the wide raw table and return it."""
     return RawFanIn(Tables(spark, data_dir), out_dir).drain().result()

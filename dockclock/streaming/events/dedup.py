@@ -8,7 +8,7 @@ from dockclock.operators.milestones import with_event_time
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import insert_absent
 from dockclock.streaming.job import StreamJob
 
@@ -40,6 +40,8 @@ class EventDeduplication(StreamJob):
         return self.store.read(CLEAN_LOG)
 
 
-def event_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_dedup_stream(
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
+) -> DataFrame:
     """Drop repeated deliveries from the new part of the event log and return the clean log."""
     return EventDeduplication(Tables(spark, data_dir), out_dir).drain().result()

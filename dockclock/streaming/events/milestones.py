@@ -6,7 +6,7 @@ from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.milestones import combine_first_events, first_events, milestone_times
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import merge
 from dockclock.streaming.job import StreamJob
 
@@ -14,7 +14,7 @@ FIRST_EVENTS = Table("order_milestones", tuple(ORDER_KEY), by_order_block("order
 
 
 class MilestoneTracker(StreamJob):
-    """Keeps each order's earliest time per milestone. A minimum is right in any order of arrival."""
+    """Keeps each order's earliest time per milestone, which no order of arrival can change."""
 
     def source(self) -> DataFrame:
         return self.tables.stream("raw_otslog")
@@ -27,7 +27,7 @@ class MilestoneTracker(StreamJob):
 
 
 def order_milestones_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Fold the new part of the event log into the milestone table and return that table."""
     return MilestoneTracker(Tables(spark, data_dir), out_dir).drain().result()

@@ -15,7 +15,7 @@ from dockclock.plans.sla.orders import classified_orders
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.events.milestones import FIRST_EVENTS
 from dockclock.streaming.incremental import Revision, adjust_totals, revise
 from dockclock.streaming.job import StreamJob, with_heartbeat
@@ -101,7 +101,7 @@ class BreachAlerts(_EvaluatingJob):
 
 
 def pick_status_5min_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Fold the new part of the event log into the five-minute pick counts and return them."""
     return PickStatusCounts(Tables(spark, data_dir), out_dir).drain().result()
@@ -109,7 +109,7 @@ def pick_status_5min_stream(
 
 def breach_alerts_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     out_dir: str | None = None,
     clock: datetime = SNAPSHOT_CLOCK,
 ) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.operators.metrics import SAMPLE_COLUMNS, decode_samples
-from dockclock.sources.partitions import by_day
-from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.plans.monitoring.metrics import METRICS
+from dockclock.sources.store import Commit
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import insert_absent
 from dockclock.streaming.job import MessageJob
 
-METRICS = Table("metrics", SAMPLE_COLUMNS, by_day("metric_ts"))
-
 
 class MetricIngest(MessageJob):
     """Stores each metric sample once. A repeat is looked for only in the day that it is dated."""
@@ -27,6 +25,6 @@ class MetricIngest(MessageJob):
         return self.store.read(METRICS)
 
 
-def metric_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def metric_ingest(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Ingest the waiting metric messages and return the metrics table."""
     return MetricIngest(Tables(spark, data_dir), out_dir).drain().result()

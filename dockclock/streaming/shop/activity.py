@@ -8,7 +8,7 @@ from dockclock.operators import commerce, shop_messages
 from dockclock.operators.keyed import not_matching, stack
 from dockclock.session import side_by_side
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import Revision, adjust_totals, revise
 from dockclock.streaming.job import MessageJob
 from dockclock.streaming.shop.consumers import ORDERS, PAYMENTS, apply_versions
@@ -85,14 +85,14 @@ class PaymentMatcher(_OrdersAndPayments):
 
 
 def commerce_minute_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Consume the waiting orders and payments and return orders and revenue per minute."""
     return MinuteActivity(Tables(spark, data_dir), out_dir).drain().result()
 
 
 def order_payment_match_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Consume the waiting orders and payments and return all matches with their delay."""
     return PaymentMatcher(Tables(spark, data_dir), out_dir).drain().result()

@@ -16,7 +16,7 @@ from dockclock.operators.keyed import first_with_updates, not_matching, stack
 from dockclock.session import new_work_folder, side_by_side
 from dockclock.sources.partitions import by_month
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import stored_rows
 from dockclock.streaming.job import DEAD_LETTERS, Clock, MessageJob, wall_clock
 
@@ -187,28 +187,30 @@ class ShopConsumers:
         side_by_side(self.spark, *(consumer.check_tables for consumer in self.consumers))
 
 
-def customer_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def customer_consumer(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Consume the waiting customer messages and return the customers table."""
     return CustomerConsumer(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def order_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_consumer(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Consume the waiting order messages and return the orders table."""
     return OrderConsumer(Tables(spark, data_dir), out_dir).drain().result()
 
 
 def order_items_consumer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Consume the waiting order messages and return the items they added, none of them twice."""
     return OrderConsumer(Tables(spark, data_dir), out_dir).drain().added_items()
 
 
-def payment_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def payment_consumer(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Consume the waiting payment messages and return the payments table."""
     return PaymentConsumer(Tables(spark, data_dir), out_dir).drain().result()
 
 
-def commerce_consumers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def commerce_consumers(
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
+) -> DataFrame:
     """Run all three shop consumers on the waiting messages and account for every message."""
     return ShopConsumers(Tables(spark, data_dir), out_dir).drain().result()

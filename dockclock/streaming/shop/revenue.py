@@ -15,7 +15,7 @@ from dockclock.operators.shop_messages import decode_order_amounts
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Commit, Table
-from dockclock.sources.tables import Tables
+from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import stored_rows
 from dockclock.streaming.job import MessageJob, StreamJob
 
@@ -120,13 +120,13 @@ class RevenueSnapshotWriter(MessageJob):
         return self.store.read(SNAPSHOTS)
 
 
-def revenue_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def revenue_stream(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
     """Add up the waiting order messages and return each customer's last published total."""
     return RevenueStream(Tables(spark, data_dir), out_dir).drain().result()
 
 
 def revenue_snapshot_writer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
 ) -> DataFrame:
     """Store the customer's running revenue after each waiting order message, and return all."""
     return RevenueSnapshotWriter(Tables(spark, data_dir), out_dir).drain().result()

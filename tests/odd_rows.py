@@ -85,7 +85,7 @@ def _lookup_tables() -> dict[str, list[dict]]:
         f"104,T8,T,{'n' * 101}",
         "104",
     ]
-    carrier_file = ["SHIP_METH,SERVICE,CARRIER", "C1  ,AIR ,ONE ", "", "H1,ROAD, ", "C1,SEA,TWO", "T1"]
+    carriers = ["C1  ,AIR ,ONE ", "", "H1,ROAD, ", "C1,SEA,TWO", "T1"]
     return {
         "ship_meth": [
             b.route(code, route_type, branch=branch)
@@ -104,7 +104,7 @@ def _lookup_tables() -> dict[str, list[dict]]:
         "setup_files": b.field_lists()
         + b.text_file("other-key.csv", " ", "header", ' A , """long""" \r', "stray", "B,date", "C,")
         + b.text_file("ship_meth.csv", *route_file)
-        + b.text_file("ship_code.csv", *carrier_file),
+        + b.text_file("ship_code.csv", "SHIP_METH,SERVICE,CARRIER", *carriers),
     }
 
 
@@ -144,7 +144,7 @@ def _payloads(random: Random) -> dict[str, dict]:
     shared = {"customerId": buyer, "status": one_of(STATUSES)}
     article = {"productId": one_of(NAMES), "productName": 'Hose 3/4"', "price": amount}
     place = dict.fromkeys(("street", "city", "state"), one_of([*NAMES, *WRONG_VALUES]))
-    line_key = {"LBRNCH": float(branch), "LORDER": float(order), "LLINE": one_of([1, 1.0, 2.0, 1.5])}
+    line_key = {"LBRNCH": branch, "LORDER": float(order), "LLINE": one_of([1, 1.0, 2.0, 1.5])}
     pick_key = {"OBR": float(branch), "OCO": 1.0, "ONO": order, "OWHSE": one_of(BRANCHES)}
     return {
         "customers": {"customerId": buyer, "name": one_of(NAMES), "email": "a@shop.example"}

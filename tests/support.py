@@ -57,13 +57,15 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
-    """Run a query in DuckDB, with the tables of a data folder as views."""
+def run_sql(folder: str | Path, sql: str, **replaced: pa.Table) -> pa.Table:
+    """Run a query in DuckDB on the tables of a data folder, some of which may be replaced."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+            if name in replaced:
+                database.register(name, replaced[name])
+            elif path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()

@@ -38,9 +38,9 @@ def test_every_job_and_stream_is_listed(capsys):
 
 def test_what_a_job_wrote_can_be_queried(spark, data_folder, capsys):
     folder = data_folder(shop_orders=[b.shop_order("o1", "c1", "12.34", b.CLOCK)])
-    places = ["--data", folder, "--out", f"{folder}/out"]
-    cli.main(["run", "revenue_backfill", *places])
-    cli.main(["sql", "SELECT 2 * sum(total_revenue) FROM customer_revenue", *places])
+    cli.main(["run", "revenue_backfill", "--data", folder, "--out", f"{folder}/out"])
+    query = "SELECT 2 * sum(total_revenue) FROM customer_revenue"
+    cli.main(["sql", query, "--data", folder, f"{folder}/out"])
     assert "24.68" in capsys.readouterr().out
 
 

@@ -25,7 +25,8 @@ def _numbered(spark, **columns: pa.Array):
 
 
 def _evaluate(spark, expression: str, **columns: pa.Array) -> list:
-    found = column(_numbered(spark, **columns).selectExpr("n", f"{expression} AS value"), "value", "n")
+    values = _numbered(spark, **columns).selectExpr("n", f"{expression} AS value")
+    found = column(values, "value", by="n")
     return [found[n] for n in sorted(found)]
 
 
@@ -82,7 +83,8 @@ def test_ratios_are_rounded_once_and_half_away_from_zero(spark, pairs):
     top, bottom = (pa.array(side, pa.int64()) for side in zip(*pairs))
     found = _evaluate(spark, numbers.rounded_ratio("top", "bottom", 18, 2), top=top, bottom=bottom)
     cent = Decimal("0.01")
-    assert found == [(Decimal(a) / b).quantize(cent, ROUND_HALF_UP) if b else None for a, b in pairs]
+    exact = [(Decimal(a) / b).quantize(cent, ROUND_HALF_UP) if b else None for a, b in pairs]
+    assert found == exact
 
 
 def test_any_text_survives_as_a_literal(spark):
@@ -100,11 +102,13 @@ def test_stripping_takes_every_kind_of_white_space(spark):
 )
 def test_like_patterns_have_only_two_special_characters(spark, pattern, kept):
     rows = _numbered(spark, status=pa.array(["pending", "Pending", "a\\b"]))
-    assert sorted(r.n for r in rows.where(filters.matches_like("status", pattern)).collect()) == kept
+    matching = rows.where(filters.matches_like("status", pattern))
+    assert sorted(row.n for row in matching.collect()) == kept
 
 
 FLAT = fields(text=StringType(), count=IntegerType(), size=DoubleType(), flag=BooleanType())
-_scalars = st.sampled_from([None, True, 0, -7, 2**31, 2.0, 1e300, "", "a", "12", "true", "{", "NaN"])
+_texts = st.sampled_from(["", "a", "12", "true", "{", "NaN"])
+_scalars = _texts | st.sampled_from([None, True, 0, -7, 2**31, 2.0, 1e300, 1e-7, 10**30])
 _values = st.recursive(_scalars, lambda v: st.lists(v) | st.dictionaries(st.just("text"), v))
 
 
@@ -139,7 +143,8 @@ def test_json_is_read_as_strictly_as_python_reads_it(spark, objects):
 
 def test_text_is_checked_inside_nested_objects_and_arrays(spark):
     inner = fields(code=StringType(), count=IntegerType())
-    sent = {"one": {"code": 1, "count": 2}, "many": [{"code": "1", "count": "2"}, None, {"code": []}]}
+    many = [{"code": "1", "count": "2"}, None, {"code": []}]
+    sent = {"one": {"code": 1, "count": 2}, "many": many}
     texts = _numbered(spark, sent=pa.array([json.dumps(sent)]))
     read = with_json_object(texts, "sent", fields(one=inner, many=ArrayType(inner)), "body")
     assert read.first().body == ((None, 2), [("1", None), None, (None, None)])

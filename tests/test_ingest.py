@@ -68,7 +68,7 @@ def test_an_extract_with_other_columns_loads_nothing(spark, tmp_path):
         (tmp_path / kind).write_text("OBR,ONO,OCO,OWHSE\n1,2,3,4\n")
     with pytest.raises(Py4JJavaError):
         load_extracts(spark, tmp_path, f"{tmp_path}/out")
-    assert Store(spark, f"{tmp_path}/out").snapshot().tables() == []
+    assert Store(spark, f"{tmp_path}/out").snapshot().table_names() == []
 
 
 def test_the_audit_reports_missing_tables_and_columns(spark, tmp_path, caplog):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from dockclock.functions.filters import ALL_TIME, TimeRange
+from dockclock.functions.filters import TimeRange
 from dockclock.plans.sla import breaches, history, orders
 from dockclock.sources.store import Store
 from tests import builders as b
@@ -62,10 +62,11 @@ def test_every_rule_of_the_order_type(spark, data_folder):
 def test_one_key_account_order_from_creation_to_shipping(spark, data_folder):
     created = b.ago(hours=14)
     minutes = {"CRT": 0, "RLS": 10, "PCK": 15, "OSC": 90, "SPK": 150, "SVC": 190}
+    log = [b.event(1, code, created + timedelta(minutes=m)) for code, m in minutes.items()]
     folder = data_folder(
         raw_oeordh=[b.header(1, cusno=b.KEY_CUSTOMER)],
         sla_config=b.standard_targets(),
-        raw_otslog=[b.event(1, code, created + timedelta(minutes=m)) for code, m in minutes.items()],
+        raw_otslog=log,
     )
     assert rows_of(orders.sla_evaluation(spark, folder))[0][-5:] == (45, 45, 60, 20, 120)
     assert rows_of(breaches.sla_breach_5min_refresh(spark, folder)) == [
@@ -139,14 +140,6 @@ def test_panels_apply_the_chosen_scopes_types_and_period(spark, open_picks):
     assert orders_in(breaches.sla_breach_trend, period=one_bucket.without_end()) == 1
 
 
-def test_the_trend_can_be_served_from_refreshed_tables(spark, odd_folder, tmp_path):
-    breaches.sla_breach_5min_refresh(spark, odd_folder, tmp_path)
-    assert_same(
-        breaches.sla_breach_trend(spark, "nowhere", period=ALL_TIME, breach_dir=tmp_path),
-        breaches.sla_breach_trend(spark, odd_folder, period=ALL_TIME),
-    )
-
-
 def test_a_refresh_with_a_repeated_key_leaves_the_previous_tables(spark, open_picks, tmp_path):
     counts = breaches.sla_breach_5min_refresh(spark, open_picks, tmp_path)
     store = Store(spark, tmp_path)

@@ -12,7 +12,7 @@ from dockclock.sources import store as store_module
 from dockclock.sources.partitions import ORDERS_PER_BLOCK, by_order_block
 from dockclock.sources.store import Store, Table
 from tests import builders as b
-from tests.support import column, rows_of
+from tests.support import rows_of
 
 PLAIN = Table("plain", ("id",))
 BLOCKED = Table("blocked", ("id",), by_order_block("id"))
@@ -64,7 +64,7 @@ def test_of_two_writers_the_slower_one_fails(store, rows):
     assert rows_of(store.read(PLAIN)) == [(2, 2)]
 
 
-def test_merging_small_writes_keeps_all_rows_and_spares_a_large_one(spark, store, rows, monkeypatch):
+def test_merging_small_writes_keeps_rows_and_spares_a_large_one(spark, store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PIECES_PER_PARTITION", 4)
     large = store.replace(BLOCKED, spark.range(20_000).selectExpr("id", "-1 AS value"))
     random, expected = Random(3), rows_of(large)

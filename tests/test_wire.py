@@ -36,7 +36,8 @@ def frame(spark, registry):
         definition = json.dumps({"type": "record", "name": "Row", "fields": declared})
         schema = avro.Schema.Parser().parse(definition)
         typed = (None if v is None else {kind: v} for kind, v in zip(fields.values(), values))
-        source = avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(dict(zip(fields, typed))))
+        text = json.dumps(dict(zip(fields, typed)))
+        source = avro.io.DecoderFactory.get().jsonDecoder(schema, text)
         record = avro.generic.GenericDatumReader(schema).read(None, source)
         output = spark._jvm.java.io.ByteArrayOutputStream()
         encoder = avro.io.EncoderFactory.get().directBinaryEncoder(output, None)
@@ -84,7 +85,7 @@ def test_every_unreadable_frame_gets_a_fault_and_spares_its_neighbours(spark, re
     assert [row.value for row in rows if row.value] == [("é", 300, 1.5, True)]
 
 
-def test_a_sink_lands_binary_records_in_the_shape_kafka_delivers(spark, registry, frame, data_folder):
+def test_a_sink_lands_binary_records_as_kafka_delivers_them(spark, registry, frame, data_folder):
     folder = data_folder(setup_files=b.field_lists())
     shape = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
     records = [
