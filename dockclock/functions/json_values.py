@@ -6,6 +6,8 @@ tell these apart. So every message is read with an end marker behind it, and onl
 a doubt is parsed a second time, as a variant, which knows the true type of each value.
 """
 
+import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -16,9 +18,6 @@ from dockclock.functions.text import quoted_name, quoted_text
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unfit')"""
 
-# The text that the lenient reader makes of a number, a truth value, an array or an object.
-_OTHER_JSON = r"""r'\A(?:[\[{]|(?:-?\d[\d.E-]*|true|false|"-?Infinity")\z)'"""
-
 # From here on a double no longer holds every integer.
 _EXACT_DOUBLES = 2**53
 
@@ -51,18 +50,24 @@ def _step(name: str) -> str:
     return f"['{name}']" if '"' in name else f'["{name}"]'
 
 
-def _has_doubtful_text(value: str, data_type: DataType) -> str:
-    """Whether some text in ``value`` may have been another type in the JSON."""
+def _text_names(data_type: DataType, name: str = "") -> list[str]:
+    """The names of all fields, at any depth, that must hold text."""
     match data_type:
         case StringType() if not isinstance(data_type, AnyAsText):
-            return f"({value} RLIKE {_OTHER_JSON})"
+            return [name]
         case StructType():
-            return any_of(
-                _has_doubtful_text(f"{value}.{quoted_name(f.name)}", f.dataType) for f in data_type
-            )
+            return [found for f in data_type for found in _text_names(f.dataType, f.name)]
         case ArrayType():
-            return f"exists({value}, item -> {_has_doubtful_text('item', data_type.elementType)})"
-    return "false"
+            return _text_names(data_type.elementType, name)
+    return []
+
+
+def _has_doubtful_text(text: str, schema: StructType) -> str:
+    """Whether a text field's name is followed by neither quote nor null, or may be disguised."""
+    names = [re.escape(json.dumps(name, ensure_ascii=False)[1:]) for name in _text_names(schema)]
+    unquoted = quoted_text(rf'"(?:{"|".join(names)})\s*:\s*[^\s"n]')
+    disguised = rf"contains({text}, r'\u') OR contains({text}, r'\/')"
+    return f"({text} RLIKE {unquoted} OR {disguised})" if names else "false"
 
 
 def _only_real_text(value: str, data_type: DataType, variant: str, path: str) -> str:
@@ -70,7 +75,7 @@ def _only_real_text(value: str, data_type: DataType, variant: str, path: str) ->
     match data_type:
         case StringType() if not isinstance(data_type, AnyAsText):
             kind = f"schema_of_variant(try_variant_get({variant}, {quoted_text(path)}))"
-            return f"if({value} RLIKE {_OTHER_JSON} AND {kind} != 'STRING', NULL, {value})"
+            return f"if({value} IS NOT NULL AND {kind} = 'STRING', {value}, NULL)"
         case StructType():
             members = []
             for field in data_type:
@@ -85,6 +90,15 @@ def _only_real_text(value: str, data_type: DataType, variant: str, path: str) ->
     return value
 
 
+def _let(name: str, value: str, result: str) -> str:
+    """``result``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _outcome(value: str, mistyped: str) -> str:
+    return f"named_struct('value', {value}, 'mistyped', {mistyped})"
+
+
 def with_json_object(frame: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the JSON object in ``text`` as the struct ``name``; null if it holds anything else.
 
@@ -95,26 +109,16 @@ def with_json_object(frame: DataFrame, text: str, schema: StructType, name: str)
     envelope = fields(sent=ArrayType(schema), ended=BooleanType(), unfit=StringType())
     enclosed = f"""concat('{{"sent":[', {text}, '],"ended":true}}')"""
     read = f"from_json({enclosed}, {quoted_text(envelope.json())}, {_OPTIONS})"
-    in_doubt = f"_unfit OR {_has_doubtful_text('_lenient', schema)}"
-    settled = _only_real_text("_lenient", schema, "_pair", "$[0]")
-    return (
-        # A generator keeps later filters from being pushed below it, each with its own parse.
-        frame.selectExpr("*", f"explode(array({read})) AS _read")
-        .selectExpr(
-            "* EXCEPT (_read)",
-            "if(_read.ended AND size(_read.sent) = 1, _read.sent[0], NULL) AS _lenient",
-            "_read.unfit IS NOT NULL AS _unfit",
-        )
-        .selectExpr("*", f"if({in_doubt}, {parsed_pair(text)}, NULL) AS _pair")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN _pair IS NULL AND NOT _unfit THEN _lenient
-                WHEN {is_one_object(text, '_pair')} THEN {settled} END AS {name}""",
-        )
-        .selectExpr(
-            "* EXCEPT (_lenient, _unfit, _pair)",
-            f"_unfit OR _pair IS NOT NULL AND {name} != _lenient AS {name}_mistyped",
-        )
+    lenient = "if(read.ended AND size(read.sent) = 1, read.sent[0], NULL)"
+    in_doubt = f"read.unfit IS NOT NULL OR {_has_doubtful_text(text, schema)}"
+    settled = _only_real_text("lenient", schema, "pair", "$[0]")
+    strict = _let("pair", parsed_pair(text), f"if({is_one_object(text, 'pair')}, {settled}, NULL)")
+    mistyped = "read.unfit IS NOT NULL OR strict != lenient"
+    checked = _let("strict", strict, _outcome("strict", mistyped))
+    outcome = _let("lenient", lenient, f"if({in_doubt}, {checked}, {_outcome('lenient', 'false')})")
+    # A generator keeps later filters from being pushed below it, each with its own parse.
+    return frame.selectExpr(
+        "*", f"inline(transform(array({read}), read -> {outcome})) AS ({name}, {name}_mistyped)"
     )
 
 

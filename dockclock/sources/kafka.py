@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockclock.operators.keyed import stack
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.tables import DELIVERY_COLUMNS, Dirs, Tables
 from dockclock.sources.wire import as_json_messages, decode_frames
@@ -35,15 +34,11 @@ class KafkaTables(Tables):
         """One topic as the connector delivers it."""
         return self.spark.readStream.format("kafka").options(**self.options, subscribe=topic).load()
 
-    def message_stream(self, *topics: str) -> DataFrame:
-        return stack(*map(self._topic_stream, topics))
-
     def publish(self, topic: str, messages: DataFrame) -> None:
         writer = messages.select("key", "value").write.format("kafka")
         writer.options(**self.connection, topic=topic).save()
 
-    def _topic_stream(self, topic: str) -> DataFrame:
-        # The topic is a constant, so a job's filter on it drops the other subscriptions unread.
+    def message_stream(self, topic: str) -> DataFrame:
         messages = self.records(topic).selectExpr(
             f"'{topic}' AS kafka_topic",
             "bigint(partition) AS kafka_partition",

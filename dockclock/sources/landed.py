@@ -6,8 +6,9 @@ from dockclock.sources.store import Table
 HEADERS = Table("raw_oeordh", ("brnch", "order_no"), by_order_block("order_no"))
 LINES = Table("raw_oeordl", ("lbrnch", "lorder", "lline"), by_order_block("lorder"))
 PICKS = Table("raw_wmopckh", ("obr", "ono", "oco", "owhse", "picker"), by_order_block("ono"))
-# The log has many rows per key; its key is the unit in which histories are reloaded.
-EVENT_LOG = Table("raw_otslog", ("olbran", "olord"), by_order_block("olord"))
+# The log has many rows per key, which is the unit in which histories are reloaded. Nothing is
+# looked up in it, so it is written as it comes, without a shuffle into partitions.
+EVENT_LOG = Table("raw_otslog", ("olbran", "olord"))
 FEED_ROUTES = Table("raw_dl_rte", ("rteid",))
 FEED_CARRIERS = Table("raw_ship_code", ("carrier_key",))
 

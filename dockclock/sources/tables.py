@@ -1,6 +1,7 @@
 """The input tables: their schemas, and reading them at rest or as streams."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -98,9 +99,14 @@ class Tables:
         """All archived messages of some topics."""
         return self["bus_messages"].where(f"kafka_topic IN {text_list(topics)}")
 
-    def message_stream(self, *topics: str) -> DataFrame:
-        """The messages of some topics as a stream, from the oldest on."""
-        return self.stream("bus_messages").where(f"kafka_topic IN {text_list(topics)}")
+    def message_stream(self, topic: str) -> DataFrame:
+        """The messages of a topic as a stream, from the oldest on."""
+        return self._archive.where(f"kafka_topic = '{topic}'")
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Send rows of ``key`` and ``value`` to the live bus. An archive has none to send to."""
+
+    @cached_property
+    def _archive(self) -> DataFrame:
+        """One source for all topics, so that a query lists the files once."""
+        return self.stream("bus_messages")

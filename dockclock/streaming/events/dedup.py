@@ -23,17 +23,19 @@ class EventDeduplication(StreamJob):
     """
 
     def source(self) -> DataFrame:
-        return self.tables.stream("raw_otslog")
+        log = with_event_time(self.tables.stream("raw_otslog"))
+        gaps = " ".join(f"WHEN {name} IS NULL THEN 'no {name}'" for name in CLEAN_LOG.keys)
+        judged = log.selectExpr("*", f"CASE {gaps} END AS reason")
+        return judged.selectExpr(*CLEAN_LOG.keys, "nvl2(reason, struct(*), NULL) AS rejected")
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        gaps = " ".join(f"WHEN {name} IS NULL THEN 'no {name}'" for name in CLEAN_LOG.keys)
-        # The generator keeps the two filters from being pushed down as copies of the time parser.
-        rows = with_event_time(batch).selectExpr("*", f"explode(array(CASE {gaps} END)) AS reason")
-        events = rows.where("reason IS NULL").selectExpr(*CLEAN_LOG.keys)
+        batch = commit.hold(batch)
+        events = batch.where("rejected IS NULL").drop("rejected")
+        rejected = batch.where("rejected IS NOT NULL").select("rejected.*")
         side_by_side(
             self.spark,
             partial(insert_absent, commit, CLEAN_LOG, events),
-            partial(commit.append, REJECTED_EVENTS, rows.where("reason IS NOT NULL")),
+            partial(commit.append, REJECTED_EVENTS, rejected),
         )
 
     def result(self) -> DataFrame:

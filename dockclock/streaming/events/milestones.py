@@ -13,11 +13,16 @@ from dockclock.streaming.job import StreamJob
 FIRST_EVENTS = Table("order_milestones", tuple(ORDER_KEY), by_order_block("order_id"))
 
 
+def timed_event_stream(tables: Tables) -> DataFrame:
+    """The event log as a stream of the columns that milestones are made from."""
+    return tables.stream("raw_otslog").select("olbran", "olord", "oltran", "oltdat", "olttim")
+
+
 class MilestoneTracker(StreamJob):
     """Keeps each order's earliest time per milestone, which no order of arrival can change."""
 
     def source(self) -> DataFrame:
-        return self.tables.stream("raw_otslog")
+        return timed_event_stream(self.tables)
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
         merge(commit, FIRST_EVENTS, commit.hold(first_events(batch)), combine_first_events)

@@ -16,7 +16,7 @@ from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
-from dockclock.streaming.events.milestones import FIRST_EVENTS
+from dockclock.streaming.events.milestones import FIRST_EVENTS, timed_event_stream
 from dockclock.streaming.incremental import Revision, adjust_totals, revise
 from dockclock.streaming.job import StreamJob, with_heartbeat
 
@@ -35,7 +35,7 @@ class _EvaluatingJob(StreamJob):
     """
 
     def source(self) -> DataFrame:
-        return self.tables.stream("raw_otslog")
+        return timed_event_stream(self.tables)
 
     def prepare(self, commit: Commit) -> None:
         types = classified_orders(self.tables).selectExpr(*ORDER_KEY, "order_type", "has_backorder")

@@ -18,6 +18,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dockclock.functions.text import quoted_name
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import BY_TOPIC
@@ -60,7 +61,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def source(self) -> DataFrame:
-        """The stream to follow."""
+        """The stream to follow. Select and filter here: a micro-batch pushes nothing down."""
 
     def prepare(self, commit: Commit) -> None:
         """Create the tables that do not start empty. Runs once per output folder."""
@@ -125,39 +126,42 @@ class MessageJob(StreamJob):
         """Write one micro-batch's accepted messages, given per topic."""
 
     def source(self) -> DataFrame:
-        return self.tables.message_stream(*self.topics)
+        return stack(*map(self._decoded_stream, self.topics))
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        decoded = {topic: commit.hold(self._decoded(topic, batch)) for topic in self.topics}
-        letter = (*DELIVERY_COLUMNS, "msg_key", "payload", "reason")
-        letters = stack(*(rows.selectExpr(*letter) for rows in decoded.values()))
-        busy = self._report(letters)
-        accepted = {}
-        for topic, rows in decoded.items():
+        batch = commit.hold(batch)
+        busy, accepted = self._report(batch), {}
+        for topic in self.topics:
             # Told that a topic is idle, Spark plans away all the work that would follow from it.
-            usable = rows.where("reason IS NULL" if topic in busy else "false")
-            accepted[topic] = usable.drop("reason", "msg_key", "payload")
+            usable = f"kafka_topic = '{topic}' AND reason IS NULL" if topic in busy else "false"
+            accepted[topic] = batch.where(usable).select(*DELIVERY_COLUMNS, f"{topic}.*")
+        letters = batch.where("reason IS NOT NULL").drop(*self.topics)
         side_by_side(
             self.spark,
             partial(self.apply, accepted, commit),
-            partial(commit.append, DEAD_LETTERS, letters.where("reason IS NOT NULL")),
+            partial(commit.append, DEAD_LETTERS, letters),
         )
 
     def dead_letters(self) -> DataFrame:
         """Every rejected message, unchanged, with its origin and reason."""
         return self.store.read(DEAD_LETTERS)
 
-    def _report(self, judged: DataFrame) -> set[str]:
-        """Log each topic's counts, which fills the caches, and name the topics with usable rows."""
-        counts = aggregate(judged, ["kafka_topic"], "count(*)", "count(reason)").collect()
-        for topic, received, rejected in counts:
-            logger.info("%s: %d messages on %s, %d rejected", self.name, received, topic, rejected)
-        return {topic for topic, received, rejected in counts if received > rejected}
-
-    def _decoded(self, topic: str, batch: DataFrame) -> DataFrame:
-        """Decoded messages, of which only the rejected keep their bulky text."""
-        return self.decode(topic, batch.where(f"kafka_topic = '{topic}'")).selectExpr(
-            "* EXCEPT (msg_key, payload)",
+    def _decoded_stream(self, topic: str) -> DataFrame:
+        """A topic's typed columns as a struct of its name. Only the rejected keep their text."""
+        decoded = self.decode(topic, self.tables.message_stream(topic))
+        untyped = (*DELIVERY_COLUMNS, "msg_key", "payload", "reason")
+        typed = ", ".join(quoted_name(name) for name in decoded.columns if name not in untyped)
+        return decoded.selectExpr(
+            *DELIVERY_COLUMNS,
             "nvl2(reason, msg_key, NULL) AS msg_key",
             "nvl2(reason, payload, NULL) AS payload",
+            "reason",
+            f"struct({typed}) AS {topic}",
         )
+
+    def _report(self, batch: DataFrame) -> set[str]:
+        """Log each topic's counts, which fills the cache, and name the topics with usable rows."""
+        counts = aggregate(batch, ["kafka_topic"], "count(*)", "count(reason)").collect()
+        for topic, received, rejected in counts:
+            logger.info("%s: %d messages on %s, %d rejected", self.name, received, topic, rejected)
+        return {topic for topic, received, rejected in counts if received > rejected}

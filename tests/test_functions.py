@@ -107,9 +107,9 @@ def test_like_patterns_have_only_two_special_characters(spark, pattern, kept):
 
 
 FLAT = fields(text=StringType(), count=IntegerType(), size=DoubleType(), flag=BooleanType())
-_texts = st.sampled_from(["", "a", "12", "true", "{", "NaN"])
-_scalars = _texts | st.sampled_from([None, True, 0, -7, 2**31, 2.0, 1e300, 1e-7, 10**30])
-_values = st.recursive(_scalars, lambda v: st.lists(v) | st.dictionaries(st.just("text"), v))
+SOUND = {"text": "a", "count": 1, "size": 1.5, "flag": True}
+VALUES = [None, True, 0, -7, 2**31, 2.0, 1e300, 1e-7, 10**30, "", "a", "12", "true", "{", "NaN"]
+VALUES += [[], [1, {"count": 5}], {}, {"text": "12", "size": 5}]
 
 
 def _read_flat(text: str) -> tuple[dict, bool] | None:
@@ -126,15 +126,18 @@ def _read_flat(text: str) -> tuple[dict, bool] | None:
         "flag": type(sent.get("flag")) is bool,
     }
     mistyped = any(sent.get(name) is not None and not fit for name, fit in fits.items())
-    return {name: sent[name] if fit else None for name, fit in fits.items()}, mistyped
+    values = {name: type(SOUND[name])(sent[name]) if fit else None for name, fit in fits.items()}
+    return values, mistyped
 
 
-@few_large_examples
-@given(st.lists(st.dictionaries(st.sampled_from([*FLAT.names, "Text"]), _values), min_size=40))
-def test_json_is_read_as_strictly_as_python_reads_it(spark, objects):
+def test_json_is_read_as_strictly_as_python_reads_it(spark):
+    changes = [{name: value} for name in (*SOUND, "Text") for value in VALUES]
+    objects = [*changes, *(SOUND | change for change in changes)]
+    objects += [dict.fromkeys(SOUND, value) for value in VALUES]
     damages = ("{}", " {}\n", "{} x", "{}{{}}", "{},{{}}", "[{}]", "{}}}", "{}]", '{},"a":1')
     texts = [damage.format(json.dumps(sent)) for sent in objects for damage in damages]
     texts += [text[:-2] for text in texts] + ["", "null", "{'text':'a'}", '{"size":NaN}']
+    texts += [r'{"\u0074ext":12}', '{"text" :\n12}', '{"text":"12","other":{"text":12}}']
     read = with_json_object(_numbered(spark, sent=pa.array(texts)), "sent", FLAT, "body")
     for row in read.collect():
         found = row.body and (row.body.asDict(), bool(row.body_mistyped))
