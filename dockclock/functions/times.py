@@ -39,11 +39,6 @@ def seconds_between(start: str, end: str) -> str:
     return f"(unix_seconds({end}) - unix_seconds({start}))"
 
 
-def whole_hours_between(start: str, end: str) -> str:
-    """Fully elapsed hours, cut toward zero."""
-    return f"((unix_micros({end}) - unix_micros({start})) DIV {HOUR * 1_000_000})"
-
-
 def plus_seconds(time: str, seconds: str) -> str:
     """``time`` moved by a number of seconds."""
     return f"timestamp_micros(unix_micros({time}) + 1000000L * ({seconds}))"

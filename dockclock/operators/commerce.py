@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dockclock.functions.filters import matches_like
 from dockclock.functions.numbers import money, rounded_ratio, total_money
-from dockclock.functions.times import MINUTE, floor_time, utc_date, whole_hours_between
+from dockclock.functions.times import MINUTE, floor_time, utc_date
 from dockclock.operators.keyed import aggregate, stack
 
 COMPLETED = "status = 'completed'"
@@ -113,25 +113,6 @@ def daily_orders_and_payments(orders: DataFrame, payments: DataFrame) -> DataFra
     )
 
 
-def payment_delays(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each payment beside its order, with the whole hours that passed between them."""
-    return (
-        orders.select("order_id", "order_date")
-        .join(payments.select("order_id", "payment_id", "transaction_date"), "order_id")
-        .selectExpr("*", f"{whole_hours_between('order_date', 'transaction_date')} AS delay_hours")
-    )
-
-
-def daily_payment_delay(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Mean hours from order to completed payment, per order day."""
-    return aggregate(
-        payment_delays(orders, payments.where(COMPLETED)),
-        [ORDER_DAY],
-        "count(*) AS pair_count",
-        "avg(delay_hours) AS avg_delay_hours",
-    )
-
-
 def minute_activity(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders, completed payments and their revenue for every minute that has any."""
     records = stack(

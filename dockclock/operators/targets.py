@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from dockclock.functions.filters import equals
+from dockclock.functions.filters import equals, is_one_of
 from dockclock.functions.json_values import fields, with_json_object
 from dockclock.functions.rules import STANDARD_HOUR_RULES, STANDARD_TARGETS, Targets
 from dockclock.functions.text import quoted_text
-from dockclock.functions.times import HOUR, MINUTE, instant, plus_seconds, seconds_between, utc_hour
+from dockclock.functions.times import MINUTE, instant, plus_seconds, seconds_between, utc_hour
 from dockclock.operators.classification import ORDER_KEY
 
 TARGET_COLUMNS = [f"{step}_sla_minutes" for step in Targets._fields]
@@ -75,21 +75,27 @@ def _with_hour_rules(config: DataFrame) -> DataFrame:
     )
 
 
-def with_targets(orders: DataFrame, config: DataFrame) -> DataFrame:
-    """Add the five targets in force for each order's type and creation time.
-
-    An order whose type is not configured has nothing to be measured against and is dropped.
-    """
-    hour = utc_hour("order_created_ts")
-    in_force = {
+def _in_force(rows: DataFrame, hour: str) -> DataFrame:
+    """Apply the unpacked rules to the targets of rows that were ordered in that hour."""
+    targets = {
         f"{step}_sla_minutes": F.expr(
             f"""coalesce(CASE WHEN {hour} < _cutoff THEN _before.{step}
                 WHEN {hour} >= _cutoff THEN _after.{step} END, {step}_sla_minutes)"""
         )
         for step in _HOURLY_STEPS.names
     }
-    joined = orders.join(_with_hour_rules(config), "order_type")
-    return joined.withColumns(in_force).drop("_cutoff", "_before", "_after")
+    return rows.withColumns(targets).drop("_cutoff", "_before", "_after")
+
+
+def with_targets(orders: DataFrame, config: DataFrame) -> DataFrame:
+    """Add the five targets in force for each order's type and creation time.
+
+    An order whose type is not configured has nothing to be measured against and is dropped.
+    """
+    # An order has one of eight types, so these rows are few however large the configuration is.
+    relevant = config.where(is_one_of("order_type", list(STANDARD_TARGETS)))
+    joined = orders.join(F.broadcast(_with_hour_rules(relevant)), "order_type")
+    return _in_force(joined, utc_hour("order_created_ts"))
 
 
 def evaluate(lifecycles: DataFrame, config: DataFrame) -> DataFrame:
@@ -100,9 +106,8 @@ def evaluate(lifecycles: DataFrame, config: DataFrame) -> DataFrame:
 
 def targets_by_hour(config: DataFrame) -> DataFrame:
     """The five targets of every order type for each ``order_hour`` of the day."""
-    hours = config.selectExpr("order_type", "explode(sequence(0, 23)) AS order_hour")
-    orders = hours.selectExpr("*", f"timestamp_seconds(order_hour * {HOUR}) AS order_created_ts")
-    return with_targets(orders, config).drop("order_created_ts")
+    hours = _with_hour_rules(config).selectExpr("*", "explode(sequence(0, 23)) AS order_hour")
+    return _in_force(hours, "order_hour")
 
 
 def targets_for(config: DataFrame, order_type: str, order_time: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from dockclock.functions.times import utc_date
 from dockclock.operators import commerce, customers
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import number_rows
+from dockclock.operators.payment_delays import daily_payment_delay
 from dockclock.plans.sla.orders import recorded_orders
 from dockclock.session import side_by_side
 from dockclock.sources.partitions import by_day
@@ -101,7 +102,7 @@ def payment_delay_by_day(
 ) -> DataFrame:
     """How many hours customers took to pay, by the day of their order."""
     tables = Tables(spark, data_dir)
-    return commerce.daily_payment_delay(tables["shop_orders"], _payments(tables, payment_period))
+    return daily_payment_delay(tables["shop_orders"], _payments(tables, payment_period))
 
 
 def last_hour_by_minute(

@@ -65,7 +65,7 @@ def fulfilment_incremental_merge(
     If there is no model yet, it is first built from the stored tables as of ``first_clock``.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    routes = tables["ship_meth"]
+    routes = tables.lookup_table("ship_meth")
     sinks = OrderRecordSinks(tables, f"{store.folder.path}/landed")
 
     def build_if_absent() -> None:

@@ -15,7 +15,7 @@ def _warehouse_orders(tables: Tables, branch: int | None) -> DataFrame:
         tables["raw_oeordh"],
         tables["raw_oeordl"],
         tables["raw_wmopckh"],
-        tables["ship_meth"],
+        tables.lookup_table("ship_meth"),
         branch=branch,
     )
 

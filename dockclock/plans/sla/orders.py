@@ -22,7 +22,7 @@ DETAIL_PERIOD = LAST_SIX_HOURS.without_end()
 def classified_orders(tables: Tables) -> DataFrame:
     """The live sales of a data folder with all header columns and their type."""
     return classification.classify_live_orders(
-        tables["raw_oeordh"], tables["raw_oeordl"], tables["ship_meth"]
+        tables["raw_oeordh"], tables["raw_oeordl"], tables.lookup_table("ship_meth")
     )
 
 
@@ -54,7 +54,7 @@ def order_classification(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     tables = Tables(spark, data_dir)
     orders = classification.classify(
         classification.live_sales(tables["raw_oeordh"]),
-        tables["ship_meth"],
+        tables.lookup_table("ship_meth"),
         order_backorders(spark, data_dir),
     )
     return orders.selectExpr(
@@ -81,7 +81,7 @@ def order_lifecycle_legacy(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     orders = classification.classify_by_legacy_rules(
-        tables["raw_oeordh"], tables["raw_oeordl"], tables["ship_meth"]
+        tables["raw_oeordh"], tables["raw_oeordl"], tables.lookup_table("ship_meth")
     )
     return orders.join(milestones.first_events(tables["raw_otslog"]), ORDER_KEY, "left").selectExpr(
         *ORDER_KEY, "base_order_type", "has_backorder", "order_type", *MILESTONE_COLUMNS

@@ -35,6 +35,7 @@ def build_session(app_name: str = "dockclock") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.checkpoint.compress", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

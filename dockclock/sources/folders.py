@@ -30,8 +30,8 @@ class Folder:
         found = self._files.globStatus(self._child(pattern))
         return [entry.getPath().getName() for entry in found or ()]
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or below a folder."""
+    def size(self, name: str = "") -> int:
+        """The bytes in this folder, or in one of its entries."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def documents_before(self, series: str, number: int) -> list[str]:

@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from dockclock.functions.filters import ALL_TIME, TimeRange
 from dockclock.functions.text import text_list
 from dockclock.session import apply_defaults
+from dockclock.sources.folders import Folder
 from dockclock.sources.store import Snapshot, Store, Table
 
 # A data folder, or a list of it and the output folders of other jobs.
 Dirs = str | Sequence[str]
 
+SMALL_TABLE_BYTES = 2**20
+
 # Where and when a row arrived. These columns end every landed ERP table.
 DELIVERY_COLUMNS = ("kafka_topic", "kafka_partition", "kafka_offset", "received_at")
 _DELIVERY = "kafka_topic string, kafka_partition bigint, kafka_offset bigint, received_at timestamp"
@@ -79,6 +82,12 @@ class Tables:
             return self.outputs[name].read(Table(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def lookup_table(self, name: str) -> DataFrame:
+        """A table to join with: broadcast if its files are small, and otherwise shuffled."""
+        if name in self.outputs or Folder(self.spark, self.path(name)).size() > SMALL_TABLE_BYTES:
+            return self[name]
+        return self[name].hint("broadcast")
+
     def written_or(
         self, table: Table, compute: Callable[[], DataFrame], period: TimeRange = ALL_TIME
     ) -> DataFrame:

@@ -108,7 +108,7 @@ class BreachTableFeed(TableSinks):
         return Revision(before, commit.last_written(EVALUATION))
 
     def _evaluate(self, headers: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
-        orders = classify_live_orders(headers, lines, self.tables["ship_meth"])
+        orders = classify_live_orders(headers, lines, self.tables.lookup_table("ship_meth"))
         lifecycles = orders.join(milestones.milestone_times(firsts), ORDER_KEY)
         evaluation = targets.evaluate(lifecycles, self.tables["sla_config"])
         return evaluation.selectExpr(*EVALUATION_COLUMNS)

@@ -44,7 +44,7 @@ class FulfilmentRecompute(OrderRecordSinks):
         )
         headers, lines, picks = side_by_side(self.spark, *lookups)
         orders = fulfilment.warehouse_orders(
-            headers, lines, picks, self.tables["ship_meth"], fulfilment.ANY_COMPANY
+            headers, lines, picks, self.tables.lookup_table("ship_meth"), fulfilment.ANY_COMPANY
         )
         commit.upsert(FULFILMENT, fulfilment.current_rows(orders), removing=touched)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.operators import commerce, shop_messages
 from dockclock.operators.keyed import not_matching, stack
+from dockclock.operators.payment_delays import payment_delays
 from dockclock.session import side_by_side
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
@@ -70,8 +71,8 @@ class PaymentMatcher(_OrdersAndPayments):
         old_orders, new_orders = old_and_new(SEEN_ORDERS, orders)
         old_payments, new_payments = old_and_new(SEEN_PAYMENTS, payments)
         matches = stack(
-            commerce.payment_delays(new_orders, stack(old_payments, new_payments)),
-            commerce.payment_delays(old_orders, new_payments),
+            payment_delays(new_orders, stack(old_payments, new_payments)),
+            payment_delays(old_orders, new_payments),
         )
         side_by_side(
             self.spark,

@@ -1,13 +1,16 @@
 """The choices and lookups of the shop reports."""
 
 from decimal import Decimal
+from random import Random
 
 import pytest
 
+from dockclock.expected_sql import expected_sql
 from dockclock.functions.filters import TimeRange
+from dockclock.operators import payment_delays
 from dockclock.plans.commerce import reports, revenue
 from tests import builders as b
-from tests.support import assert_same, column, rows_of
+from tests.support import assert_same, column, rows_of, run_sql
 
 YESTERDAY = TimeRange(b.ago(days=1), b.CLOCK)
 
@@ -68,3 +71,29 @@ def test_one_customer_can_be_looked_up(spark, shop):
 def test_one_order_can_be_looked_up(spark, shop):
     items = reports.order_item_details(spark, shop, order_id="o2")
     assert column(items, "item_total", by="order_id") == {"o2": 10}
+
+
+def test_the_delays_of_crowded_ids_equal_those_of_all_their_pairs(spark, data_folder, monkeypatch):
+    monkeypatch.setattr(payment_delays, "SAMPLED_SHARE", 1.0)
+    random = Random(6)
+    times = [b.ago(minutes=20 * n, microseconds=m) for n in range(150) for m in (-1, 0, 1)]
+    times.append(b.ago(days=25_000))
+    orders, payments = [], []
+    for order_id, placed, paid in (("", 451, 451), ("?", 90, 7), ("unpaid", 9, 0), ("o1", 2, 30)):
+        orders += [b.shop_order(order_id, "c1", "1", t) for t in random.sample(times, placed)]
+        payments += [b.payment(order_id, order_id, "1", t) for t in random.sample(times, paid)]
+    folder = data_folder(shop_orders=orders, shop_payments=payments)
+    expected = run_sql(folder, expected_sql("payment_delay_by_day"))
+    assert_same(reports.payment_delay_by_day(spark, folder), expected)
+
+
+def test_ten_billion_pairs_of_one_id_are_never_formed(spark):
+    rows = spark.range(100_000).selectExpr(
+        "'unknown' AS order_id",
+        "timestamp_millis(id) AS order_date",
+        "id AS payment_id",
+        "'completed' AS status",
+        "timestamp_millis(id + 3600000) AS transaction_date",
+    )
+    [day] = payment_delays.daily_payment_delay(rows, rows).collect()
+    assert (day.pair_count, day.avg_delay_hours) == (10**10, 0.500005)

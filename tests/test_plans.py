@@ -11,6 +11,7 @@ from dockclock.functions.filters import TimeRange
 from dockclock.operators import customers
 from dockclock.operators.keyed import aggregate, join_totals
 from dockclock.session import new_work_folder, shared_folder
+from dockclock.sources import tables
 from tests import builders as b
 from tests.support import assert_same, run_sql, settings_changed
 
@@ -43,7 +44,14 @@ def test_the_log_is_read_once_and_reduced_before_its_shuffle(spark, odd_folder,
         "olbran:bigint,olord:bigint,oltran:string,oltdat:int,olttim:string"
     ]
     assert "partial_min(event_ts" in text and "EqualTo(otype,3)" in text
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", text)
+    assert len(re.findall(r"\) BroadcastExchange", text)) == len(["routes", "targets"])
+    assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", text)
+
+
+def test_a_route_table_that_has_grown_is_no_longer_broadcast(spark, odd_folder, plan, monkeypatch):
+    assert "Broadcast" in plan(JOBS["order_classification"](spark, odd_folder))
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 100)
+    assert "Broadcast" not in plan(JOBS["order_classification"](spark, odd_folder))
 
 
 def test_a_chosen_branch_reaches_every_scan(spark, odd_folder, plan):
