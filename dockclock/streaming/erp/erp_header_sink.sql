@@ -1,7 +1,7 @@
 -- uses: accepted_erp_messages
 SELECT * EXCLUDE (bus_position)
 FROM (
-  SELECT (key_body ->> 'BRNCH')::BIGINT AS brnch, (key_body ->> 'ORDER')::BIGINT AS order_no,
+  SELECT key_numbers['BRNCH'] AS brnch, key_numbers['ORDER'] AS order_no,
     wholes['CUSNO'] AS cusno, try_cast(wholes['OTYPE'] AS INT) AS otype,
     try_cast(wholes['RSTAT'] AS INT) AS rstat, try_cast(wholes['FDATE'] AS INT) AS fdate,
     texts['DLVRCD'] AS dlvrcd, numbers['TORVAL']::DOUBLE AS torval, texts['DLVR1'] AS dlvr1,

@@ -1,7 +1,7 @@
 -- uses: accepted_erp_messages
 SELECT * EXCLUDE (kafka_offset, kafka_partition), kafka_offset
 FROM (
-  SELECT kafka_topic, (key_body ->> 'RTEID')::BIGINT::VARCHAR AS lookup_key,
+  SELECT kafka_topic, key_numbers['RTEID']::VARCHAR AS lookup_key,
     wholes['BRANCH'] AS branch, texts['SHIP_METH'] AS ship_meth, texts['RTE_TYPE'] AS rte_type,
     texts['DESCR'] AS descr, kafka_offset, kafka_partition
   FROM accepted_erp_messages

@@ -1,8 +1,8 @@
 -- uses: accepted_erp_messages
 SELECT * EXCLUDE (bus_position)
 FROM (
-  SELECT (key_body ->> 'OBR')::BIGINT AS obr, (key_body ->> 'ONO')::BIGINT AS ono,
-    (key_body ->> 'OCO')::BIGINT AS oco, (key_body ->> 'OWHSE')::BIGINT AS owhse,
+  SELECT key_numbers['OBR'] AS obr, key_numbers['ONO'] AS ono,
+    key_numbers['OCO'] AS oco, key_numbers['OWHSE'] AS owhse,
     key_body ->> 'PICKER' AS picker, wholes['WAVEID'] AS waveid, wholes['PARENTORD'] AS parentord,
     kafka_topic, kafka_partition, kafka_offset, received_at, bus_position
   FROM accepted_erp_messages
