@@ -11,6 +11,7 @@ from dockclock.functions.numbers import total_money
 from dockclock.operators.commerce import COMPLETED
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import number_rows, top_rows, top_rows_per_group
+from dockclock.session import pinned
 
 ORDERS_PER_PAGE = 20_000
 
@@ -63,6 +64,16 @@ def with_customer_name(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers.selectExpr("customer_id", "name AS customer_name"), "customer_id")
 
 
+def _newest_named_orders(orders: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """Orders of known customers, among them the newest ``count``.
+
+    Nearly every customer is known, so all orders are joined only if the newest few fall short.
+    """
+    newest = orders.orderBy(F.desc("order_date"), "order_id").limit(10 * count)
+    named = pinned(with_customer_name(newest, customers))
+    return named if named.count() >= count else with_customer_name(orders, customers)
+
+
 def recent_records(
     customers: DataFrame,
     orders: DataFrame,
@@ -71,7 +82,7 @@ def recent_records(
     customer_count: int,
 ) -> DataFrame:
     """Four short lists: newest orders, newest payments, and newest and oldest customers."""
-    order_rows = with_customer_name(orders, customers).selectExpr(
+    order_rows = _newest_named_orders(orders, customers, record_count).selectExpr(
         "order_id AS record_id",
         "order_date AS record_ts",
         "customer_name",

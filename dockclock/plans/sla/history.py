@@ -8,11 +8,11 @@ from dockclock.defaults import LAST_30_DAYS, LAST_SIX_HOURS
 from dockclock.functions.filters import ALL_TIME, TimeRange, is_one_of, matches_regex
 from dockclock.operators import history
 from dockclock.plans.sla.orders import evaluated_orders
-from dockclock.sources.partitions import by_month
+from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Dirs, Tables
 
-STATUS_HISTORY = Table("order_status_history", partitioning=by_month("entered_date"))
+STATUS_HISTORY = Table("order_status_history", partitioning=by_day("entered_date"))
 WORK_STEP_HISTORY = Table("work_step_history")
 SLA_EVENTS = Table("sla_events")
 TREND_PERIOD = LAST_30_DAYS.without_end()

@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams run in copies of the session. Isolated, each would compile all its code afresh.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets equal stages of different plans share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, so a wide feed is better off without fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let adaptive execution size the partitions of cached micro-batches too.

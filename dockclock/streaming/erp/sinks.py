@@ -7,6 +7,7 @@ columns, and a table gains a column when its feed declares a new field.
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockclock.functions.text import quoted_name
 from dockclock.operators import erp_messages
@@ -26,14 +27,13 @@ from dockclock.sources.partitions import by_day
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import DELIVERY_COLUMNS, Dirs, Tables
-from dockclock.streaming.incremental import merge
+from dockclock.streaming.incremental import stored_rows
 from dockclock.streaming.job import MessageJob
 
 VALID_MESSAGES = Table("valid_messages")
 RAW_RECORDS = Table("raw_erp_records", partitioning=by_day("received_at"))
 
-# Any message outranks a row that was stored before, whatever offset that row once arrived with.
-_VERSION = "struct(from_feed, kafka_offset, kafka_partition)"
+_BUS_POSITION = "struct(kafka_offset, kafka_partition)"
 
 
 class ErpJob(MessageJob):
@@ -98,7 +98,7 @@ class TableSinks(ErpJob):
 
     def prepare(self, commit: Commit) -> None:
         def copy(table: Table) -> None:
-            stored = self.tables[table.name]
+            stored = self.tables[table.name].withColumn("from_feed", F.lit(False))
             commit.replace(table, with_event_time(stored) if table == EVENT_LOG else stored)
 
         tables = (TOPIC_TABLES[topic] for topic in self.topics)
@@ -117,9 +117,10 @@ class TableSinks(ErpJob):
             table, rows = TOPIC_TABLES[topic], accepted[topic].selectExpr("*", "true AS from_feed")
             if topic == EVENT_TOPIC:
                 commit.append(table, rows)
-            else:
-                latest = partial(last_per_key, keys=table.keys, position=_VERSION)
-                merge(commit, table, rows, latest)
+                return
+            # Only another message can outrank a message, so the first copy's files are skipped.
+            rivals = stored_rows(commit, table, rows).where("from_feed")
+            commit.upsert(table, last_per_key(stack(rivals, rows), table.keys, _BUS_POSITION))
 
         side_by_side(self.spark, *(partial(land, topic) for topic in accepted))
 

@@ -97,3 +97,10 @@ def test_ten_billion_pairs_of_one_id_are_never_formed(spark):
     )
     [day] = payment_delays.daily_payment_delay(rows, rows).collect()
     assert (day.pair_count, day.avg_delay_hours) == (10**10, 0.500005)
+
+
+def test_the_newest_named_order_may_lie_behind_many_of_unknown_customers(spark, data_folder):
+    orders = [b.shop_order(f"o{n}", f"c{n}", "1.00", b.ago(minutes=n)) for n in range(50)]
+    folder = data_folder(shop_orders=orders, shop_customers=[b.customer("c48"), b.customer("c49")])
+    newest = reports.recent_records(spark, folder, record_count=1)
+    assert column(newest, "record_id", by="list_name") == {"orders": "o48"}

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dockclock.sources.store import Store
+from dockclock.sources.store import Commit, Store
 from dockclock.sources.tables import Tables
 from dockclock.streaming.erp.breach_tables import sla_feed_to_dashboard
 from dockclock.streaming.erp.fulfilment import MetricsRefreshOnChange
@@ -69,6 +69,20 @@ def test_a_batch_that_spark_delivers_again_is_not_counted_twice(spark, data_fold
     assert rows_of(snapshots.select("total_revenue")) == [(Decimal(10),), (Decimal(9),)]
 
 
+def test_losing_all_cached_rows_in_mid_commit_changes_nothing(spark, data_folder, monkeypatch):
+    def forgetful(commit, *arguments, **options):
+        upsert(commit, *arguments, **options)
+        spark.catalog.clearCache()
+
+    upsert, folder = Commit.upsert, data_folder()
+    monkeypatch.setattr(Commit, "upsert", forgetful)
+    for status in ("pending", "completed"):
+        payment = b.payment_payload("p1", "o1", status=status)
+        b.add_rows(folder, "bus_messages", [b.message("payments", payment)])
+        minutes = commerce_minute_stream(spark, folder, f"{folder}/out")
+    assert minutes.first().revenue == 10
+
+
 def test_only_changed_totals_are_published(spark, data_folder):
     published = []
 
