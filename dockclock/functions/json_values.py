@@ -135,6 +135,9 @@ def whole_number(text: str, name: str, field: str, sql_type: str) -> str:
 
 
 def spelled_number(text: str, sql_type: str) -> str:
-    """The decimal number that a text spells, with nothing around it."""
-    return rf"""CASE WHEN {text} RLIKE r'\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z'
+    """The decimal number that a text spells, with nothing around it.
+
+    No type holds an exponent of more than three digits, and rounding it could take hours.
+    """
+    return rf"""CASE WHEN {text} RLIKE r'\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{{1,3}})?\z'
         THEN try_cast({text} AS {sql_type}) END"""

@@ -13,6 +13,7 @@ from dockclock.plans.monitoring.quality import event_arrival_lag
 from dockclock.plans.sla.forecasts import TRAINING_CUT, cycle_time_model, pick_breach_risk_model
 from dockclock.plans.sla.history import stage_duration_percentiles
 from tests import builders as b
+from tests.odd_rows import odd_tables
 from tests.support import rows_of, run_sql, sample_folder
 
 
@@ -131,3 +132,17 @@ def test_every_newer_order_gets_a_usable_forecast(spark, odd_folder, cut):
     times = _predictions(cycle_time_model(spark, odd_folder, cut))
     assert times.keys() == _cycle_outcomes(odd_folder, cut=cut)[1].keys()
     assert all(0 <= seconds < math.inf for _, seconds in times.values())
+
+
+@pytest.mark.parametrize("model", [pick_breach_risk_model, cycle_time_model])
+def test_outcomes_after_the_cut_do_not_reach_a_forecast(spark, odd_folder, data_folder, model):
+    tables, cut = odd_tables(), b.ago(hours=2)
+    tables["raw_otslog"] += [
+        b.event(header["order_no"], code, b.ago(days=-9), olbran=header["brnch"])
+        for header in tables["raw_oeordh"]
+        for code in ("PCK", "SHV")
+    ]
+    before = _predictions(model(spark, odd_folder, cut))
+    after = _predictions(model(spark, data_folder(**tables), cut))
+    assert any(after[order][0] != outcome for order, (outcome, _) in before.items())
+    assert all(after[order][1] == pytest.approx(value) for order, (_, value) in before.items())

@@ -14,6 +14,7 @@ from dockclock.streaming.erp.breach_tables import sla_feed_to_dashboard
 from dockclock.streaming.erp.fulfilment import MetricsRefreshOnChange
 from dockclock.streaming.erp.sinks import erp_dead_letters, erp_header_sink, erp_line_sink
 from dockclock.streaming.events.service_levels import BreachAlerts, breach_alerts_stream
+from dockclock.streaming.metrics import MetricIngest
 from dockclock.streaming.shop.activity import commerce_minute_stream
 from dockclock.streaming.shop.consumers import ORDER_ITEMS, ORDERS, OrderConsumer, ShopConsumers
 from dockclock.streaming.shop.revenue import OUTBOX, RevenueSnapshotWriter, RevenueStream
@@ -197,6 +198,17 @@ def test_keys_beyond_the_precision_of_a_double_stay_apart(spark, data_folder):
     assert sorted(row.lorder for row in lines.collect()) == orders
 
 
+def test_no_hostile_message_stops_or_stalls_a_stream(spark, data_folder):
+    times = ['"1e-99999999"', '"1e99999999"', "1e999", "-1e18", '"9999-99-99T99:99Z"', r'"\ud800"']
+    undated = [f'{{"value": {n}, "timestamp": {text}}}' for n, text in enumerate(times)]
+    unreadable = [f'{{"value": {text}}}' for text in ("[" * 100_000, "9" * 100_000, '"\0"')]
+    folder = data_folder(bus_messages=[b.message("metrics", text) for text in undated + unreadable])
+    job = MetricIngest(Tables(spark, folder)).drain()
+    on_arrival = dict.fromkeys(range(len(times)), b.ago(hours=-1))
+    assert column(job.result(), "metric_ts", by="metric_value") == on_arrival
+    assert job.dead_letters().count() == len(unreadable)
+
+
 def test_a_feed_may_declare_hundreds_of_fields(spark, data_folder):
     wide = {f"F{n}#": ("string", "double", "long")[n % 3] for n in range(240)}
     files = b.field_list("oeordh-key.csv", {"F2#": "long"}) + b.field_list("oeordh-value.csv", wide)
