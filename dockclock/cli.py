@@ -23,7 +23,7 @@ from dockclock.session import build_session
 from dockclock.sources.folders import Folder
 from dockclock.sources.kafka import KafkaTables
 from dockclock.sources.registry import SchemaRegistry
-from dockclock.sources.store import Store
+from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Tables
 from dockclock.streaming import metrics
 from dockclock.streaming.erp import breach_tables, fulfilment, sinks
@@ -120,11 +120,17 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    settings = [*options.set, *([f"out_dir={options.out}"] if options.out else [])]
+    writes_tables = "out_dir" in inspect.signature(job).parameters
 
     def run_once() -> None:
-        arguments = job_arguments(job, settings)
-        job(build_session(options.job), options.data, **arguments).show(options.rows, False)
+        arguments = job_arguments(job, options.set)
+        if options.out and writes_tables:
+            arguments["out_dir"] = options.out
+        spark = build_session(options.job)
+        result = job(spark, options.data, **arguments)
+        if options.out and not writes_tables:
+            result = Store(spark, options.out).replace(Table(options.job), result)
+        result.show(options.rows, truncate=False)
 
     if options.every is None:
         run_once()
@@ -162,7 +168,7 @@ def _follow(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session("sql")
     catalog.register(spark, options.data, parse_value(options.clock, datetime))
-    spark.sql(options.query).show(options.rows, False)
+    spark.sql(options.query).show(options.rows, truncate=False)
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -188,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[reads, shows], help="run a job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--out", help="the output folder, for jobs that write tables")
+    run.add_argument("--out", help="the folder for the job's tables, or for a report's result")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--every", type=float, metavar="SECONDS", help="repeat until stopped")
     run.set_defaults(action=_run)

@@ -38,12 +38,14 @@ def running_total(
         .where("_carried IS NOT NULL")
     )
     so_far = (
-        Window.partitionBy("_slice", *group)
+        Window.partitionBy(*group, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.withColumn("_within", F.sum(F.expr(value)).over(so_far))
+        # One task per slice. Hashing would pile some slices up and scatter others over all tasks.
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        .withColumn("_within", F.sum(F.expr(value)).over(so_far))
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .selectExpr(
             "* EXCEPT (_group, _slice, _within, _carried)",

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.sources.tables import SCHEMAS
 
-# Thousands of tiny jobs finish before the optimising compiler would pay off.
-_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_MANY_SMALL_PLANS = "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC"
 
 
 def local_session(scratch: Path) -> SparkSession:
@@ -30,7 +29,7 @@ def local_session(scratch: Path) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
+        .config("spark.driver.extraJavaOptions", _MANY_SMALL_PLANS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -39,7 +39,8 @@ def test_every_job_and_stream_is_listed(capsys):
 def test_what_a_job_wrote_can_be_queried(spark, data_folder, capsys):
     folder = data_folder(shop_orders=[b.shop_order("o1", "c1", "12.34", b.CLOCK)])
     cli.main(["run", "revenue_backfill", "--data", folder, "--out", f"{folder}/out"])
-    query = "SELECT 2 * sum(total_revenue) FROM customer_revenue"
+    cli.main(["run", "daily_order_value", "--data", folder, "--out", f"{folder}/out"])
+    query = "SELECT total_revenue + avg_order_value FROM customer_revenue, daily_order_value"
     cli.main(["sql", query, "--data", folder, f"{folder}/out"])
     assert "24.68" in capsys.readouterr().out
 

@@ -58,7 +58,7 @@ def test_all_rows_can_be_numbered_without_a_group(frame, best_first):
 def test_a_dominant_group_is_spread_over_tasks(frame, best_first):
     numbered = number_rows(frame, ["owner"], best_first).withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in numbered.collect() if row.owner == "hot")
-    assert max(per_task.values()) < 0.7 * per_task.total()
+    assert max(per_task.values()) < 0.3 * per_task.total()
 
 
 @pytest.mark.parametrize("count", [3, 1500])
