@@ -54,6 +54,39 @@ def running_total(
     )
 
 
+def running_total_by_period(
+    frame: DataFrame, group: Sequence[str], period: Column, order: Order, value: str, name: str
+) -> DataFrame:
+    """Like :func:`running_total`, where a ``period`` that never falls along ``order`` is at hand.
+
+    Each period of a group sums on its own and adds the totals of the group's earlier periods. The
+    rows are shuffled once, and nothing is sampled or checkpointed.
+    """
+    cut = frame.withColumn("_period", F.struct(*group, period.alias("_step")))
+    earlier_periods = (
+        Window.partitionBy(*(f"_period.{column}" for column in group))
+        .orderBy("_period._step")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        cut.groupBy("_period")
+        .agg(F.expr(f"sum({value}) AS _subtotal"))
+        .select("_period", F.sum("_subtotal").over(earlier_periods).alias("_carried"))
+    )
+    so_far = (
+        Window.partitionBy("_period")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        cut.withColumn("_within", F.sum(F.expr(value)).over(so_far))
+        .join(carried.where("_carried IS NOT NULL"), "_period", "left")
+        .selectExpr(
+            "* EXCEPT (_period, _within, _carried)", f"_within + coalesce(_carried, 0) AS {name}"
+        )
+    )
+
+
 def number_rows(
     frame: DataFrame, group: Sequence[str], order: Order, name: str = "row_no"
 ) -> DataFrame:
