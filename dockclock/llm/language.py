@@ -5,6 +5,7 @@ of them, and belongs to the language that encodes it in the fewest bytes.
 """
 
 from collections.abc import Mapping
+from itertools import groupby
 from string import digits, punctuation, whitespace
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from dockclock.llm.texts import per_portion
 from dockclock.operators.ordered import top_rows_per_group
 
 UNDETERMINED = "und"
+DICTIONARY_BYTES = 2**18
 
 _LEVEL = 3
 _SNIPPET_WORDS = 16
@@ -26,8 +28,8 @@ _BLANKED = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 
 def _words(text: str) -> list[bytes]:
-    """Case, digits and markup say little about a language, but would sway the sizes."""
-    return text.lower().encode().translate(_BLANKED).split()
+    """Case, digits, markup and stutter say little about a language, but would sway the sizes."""
+    return [word for word, _ in groupby(text.lower().encode().translate(_BLANKED).split())]
 
 
 def _dictionary(texts: list[str], size: int) -> bytes:
@@ -43,8 +45,8 @@ def _dictionary(texts: list[str], size: int) -> bytes:
 def train_dictionaries(
     docs: DataFrame,
     documents_per_language: int = 200,
-    dictionary_bytes: int = 2**16,
-    max_languages: int = 500,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    max_languages: int = 256,
 ) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from at most ``documents_per_language`` texts.
 
@@ -72,7 +74,7 @@ def train_dictionaries(
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=2**14, dict_size=2**16, min_match=4, write_content_size=False
+        _LEVEL, source_size=2**14, dict_size=DICTIONARY_BYTES, min_match=5, write_content_size=False
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
