@@ -21,8 +21,9 @@ from dockclock.operators.ordered import top_rows_per_group
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 2**18
 
-_LEVEL = 3
 _SNIPPET_WORDS = 16
+# A long text is compressed in blocks, or it would soon be its own best dictionary.
+_BLOCK_BYTES = 2**13
 _NOT_LETTERS = (digits + punctuation + whitespace).encode()
 _BLANKED = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -73,8 +74,17 @@ def train_dictionaries(
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=2**14, dict_size=DICTIONARY_BYTES, min_match=5, write_content_size=False
+    """The fast strategy with a target length leaves literals uncoded, so a match always saves bytes.
+
+    With entropy coding, a short match can cost more than its letters and count against a language.
+    """
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=5,
+        hash_log=17,
+        window_log=20,
+        write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -88,7 +98,10 @@ def _classify(dictionaries: Mapping[str, bytes], min_margin: float, texts: list[
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, UNDETERMINED
         data = b" ".join(_words(text))
-        sizes = sorted((len(zstd.compress(data)), lang) for lang, zstd in compressors.items())
+        blocks = [data[at : at + _BLOCK_BYTES] for at in range(0, len(data), _BLOCK_BYTES)]
+        sizes = sorted(
+            (sum(map(len, map(zstd.compress, blocks))), lang) for lang, zstd in compressors.items()
+        )
         (size, nearest), (runner_up, _) = sizes[0], sizes[:2][-1]
         margin = 1 - size / runner_up
         return nearest, margin, nearest if margin >= min_margin else UNDETERMINED
@@ -97,7 +110,7 @@ def _classify(dictionaries: Mapping[str, bytes], min_margin: float, texts: list[
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02
+    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.05
 ) -> DataFrame:
     """Add ``nearest_language``, its ``margin`` and the accepted ``language``.
 
