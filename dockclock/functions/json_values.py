@@ -11,13 +11,16 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from dockclock.functions.text import quoted_name, quoted_text
 
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unfit')"""
 
+# The only field of the object that is put behind a message.
+_END = "end of message"
+
 # From here on a double no longer holds every integer.
 _EXACT_DOUBLES = 2**53
 
@@ -36,14 +39,25 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"true IN ({', '.join([*conditions, 'false'])})"
 
 
+def _end_mark(text: str) -> str:
+    """A value that follows from the text, so that the text itself cannot supply it."""
+    return f"string(xxhash64({text}))"
+
+
+def _marked(text: str) -> str:
+    """The arguments of a ``concat`` that gives a JSON array of ``text`` and its end marker."""
+    return f"""'[', {text}, ',{{"{_END}":"', {_end_mark(text)}, '"}}]'"""
+
+
 def parsed_pair(text: str) -> str:
     """A variant array of the JSON in ``text`` and an end marker; null if that is not valid."""
-    return f"""try_parse_json(concat('[', {text}, ',{{"ended":true}}]'))"""
+    return f"try_parse_json(concat({_marked(text)}))"
 
 
 def is_one_object(text: str, pair: str) -> str:
     """Whether ``text``, given with its :func:`parsed_pair`, is a JSON object and nothing more."""
-    return rf"({text} RLIKE r'\A\s*\{{' AND try_variant_get({pair}, '$[1].ended') IS NOT NULL)"
+    second = f"try_variant_get({pair}, '$[1]{_step(_END)}', 'string')"
+    return rf"({text} RLIKE r'\A\s*\{{' AND {second} <=> {_end_mark(text)})"
 
 
 def _step(name: str) -> str:
@@ -106,11 +120,15 @@ def with_json_object(frame: DataFrame, text: str, schema: StructType, name: str)
     fits for an integer type, any number for a double. ``name_mistyped`` is true if some field
     held another.
     """
-    envelope = fields(sent=ArrayType(schema), ended=BooleanType(), unfit=StringType())
-    enclosed = f"""concat('{{"sent":[', {text}, '],"ended":true}}')"""
-    read = f"from_json({enclosed}, {quoted_text(envelope.json())}, {_OPTIONS})"
-    lenient = "if(read.ended AND size(read.sent) = 1, read.sent[0], NULL)"
-    in_doubt = f"read.unfit IS NOT NULL OR {_has_doubtful_text(text, schema)}"
+    sent = ArrayType(StructType([*schema, StructField(_END, StringType())]))
+    envelope = quoted_text(fields(sent=sent, unfit=StringType()).json())
+    read = f"""from_json(concat('{{"sent":', {_marked(text)}, '}}'), {envelope}, {_OPTIONS})"""
+    members = ", ".join(f"{quoted_text(n)}, read.sent[0].{quoted_name(n)}" for n in schema.names)
+    ended = f"get(read.sent, 1).{quoted_name(_END)} = {_end_mark(text)}"
+    lenient = f"if({ended} AND get(read.sent, 0) IS NOT NULL, named_struct({members}), NULL)"
+    # A text could close the envelope's array and open another under the same name.
+    reopens = rf"""contains({text}, '"sent"') OR contains({text}, r'\u')"""
+    in_doubt = f"read.unfit IS NOT NULL OR {reopens} OR {_has_doubtful_text(text, schema)}"
     settled = _only_real_text("lenient", schema, "pair", "$[0]")
     strict = _let("pair", parsed_pair(text), f"if({is_one_object(text, 'pair')}, {settled}, NULL)")
     mistyped = "read.unfit IS NOT NULL OR strict != lenient"
@@ -134,10 +152,24 @@ def whole_number(text: str, name: str, field: str, sql_type: str) -> str:
         WHEN rint({number}) = {number} THEN try_cast({number} AS {sql_type}) END"""
 
 
+def exact_decimal(text: str, number: str, path: str, precision: int, scale: int) -> str:
+    """A double that was read from the JSON in ``text``, rounded half away from zero.
+
+    A double that lies on a half may have been rounded there already, so that number is read again
+    with all its digits. ``path`` is an expression that says where it stands.
+    """
+    sql_type = f"DECIMAL({precision}, {scale})"
+    on_a_half = f"abs(abs({number} * {10**scale} % 1) - 0.5) < 0.001"
+    again = f"try_variant_get(try_parse_json({text}), {path}, '{sql_type}')"
+    return f"coalesce(if({on_a_half}, {again}, NULL), try_cast({number} AS {sql_type}))"
+
+
 def spelled_number(text: str, sql_type: str) -> str:
     """The decimal number that a text spells, with nothing around it.
 
-    No type holds an exponent of more than three digits, and rounding it could take hours.
+    An exponent beyond 999 is read by way of a double, because rounding it exactly could take hours.
     """
-    return rf"""CASE WHEN {text} RLIKE r'\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{{1,3}})?\z'
-        THEN try_cast({text} AS {sql_type}) END"""
+    digits = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+    return rf"""CASE
+        WHEN {text} RLIKE r'{digits}(?:[eE][+-]?0*\d{{1,3}})?\z' THEN try_cast({text} AS {sql_type})
+        WHEN {text} RLIKE r'{digits}[eE][+-]?\d+\z' THEN try_cast(double({text}) AS {sql_type}) END"""

@@ -1,6 +1,5 @@
 """Exact arithmetic for money and ratios."""
 
-AMOUNT = "DECIMAL(10, 2)"
 MONEY = "DECIMAL(18, 2)"
 
 # An approximate percentile is off by at most one part in this many of its group's rows.

@@ -102,15 +102,18 @@ def date_number(text: str) -> str:
 
 
 def iso_time(text: str) -> str:
-    """The instant of an ISO-8601 date or date and time. No zone means UTC."""
-    date, minute, second = r"\A\d{4}-\d\d-\d\d", r"T\d\d:\d\d", r":\d\d(?:\.\d+)?"
-    zone = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'{date}{minute}{second}{zone}\z' THEN {text}
-        WHEN {text} RLIKE r'{date}{minute}{second}\z' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'{date}{minute}{zone}\z' THEN overlay({text} PLACING ':00' FROM 17 FOR 0)
-        WHEN {text} RLIKE r'{date}{minute}\z' THEN concat({text}, ':00Z')
-        WHEN {text} RLIKE r'{date}\z' THEN concat({text}, 'T00:00:00Z')
+    """The instant of an ISO-8601 date or date and time, extended or basic. No zone means UTC."""
+    zone = r"Z|[+-]\d\d(?::?\d\d)?"
+    usual = rf"r'\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{zone})\z'"
+    time = r"T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?"
+    general = rf"r'\A(\d{{4}})(-?)(\d\d)\2(\d\d)(?:{time}({zone})?)?\z'"
+    defaults = {1: "", 3: "", 4: "", 5: "00", 7: "00", 8: "00", 9: "0", 10: "Z"}
+    parts = ", ".join(
+        f"regexp_replace(regexp_extract({text}, {general}, {group}), '^$', '{default}')"
+        for group, default in defaults.items()
+    )
+    return f"""try_cast(CASE WHEN {text} RLIKE {usual} THEN {text}
+        WHEN {text} RLIKE {general} THEN format_string('%s-%s-%sT%s:%s:%s.%s%s', {parts})
         END AS TIMESTAMP)"""
 
 

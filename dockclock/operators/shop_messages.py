@@ -9,8 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from dockclock.functions.json_values import fields, with_json_object
-from dockclock.functions.numbers import AMOUNT
+from dockclock.functions.json_values import exact_decimal, fields, with_json_object
 from dockclock.functions.times import iso_time
 
 _TEXT, _NUMBER = StringType(), DoubleType()
@@ -43,9 +42,13 @@ PAYMENT_MESSAGE = fields(
 )
 
 
-def _amount(number: str) -> str:
+def _cents(number: str, path: str) -> str:
     """A number rounded half away from zero to cents; null if it is too large for an amount."""
-    return f"try_cast({number} AS {AMOUNT})"
+    return exact_decimal("payload", number, path, precision=10, scale=2)
+
+
+def _amount(field: str) -> str:
+    return _cents(f"body.{field}", f"'$.{field}'")
 
 
 def _decode(
@@ -93,15 +96,15 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     item = {
         "product_id": "item.productId",
         "product_name": "item.productName",
-        "price": _amount("item.price"),
+        "price": _cents("item.price", "concat('$.items[', place, '].price')"),
         "quantity": "if(rint(item.quantity) = item.quantity, try_cast(item.quantity AS INT), NULL)",
     }
     item_columns = ", ".join(f"{value} AS {name}" for name, value in item.items())
     required = {
         "order_id": "body.orderId",
         "customer_id": "body.customerId",
-        "items": f"transform(body.items, item -> struct({item_columns}))",
-        "total_amount": _amount("body.totalAmount"),
+        "items": f"transform(body.items, (item, place) -> struct({item_columns}))",
+        "total_amount": _amount("totalAmount"),
         "status": "body.status",
         "order_date": iso_time("body.orderDate"),
     }
@@ -118,7 +121,7 @@ def decode_payments(messages: DataFrame) -> DataFrame:
         "payment_id": "body.paymentId",
         "order_id": "body.orderId",
         "customer_id": "body.customerId",
-        "amount": _amount("body.amount"),
+        "amount": _amount("amount"),
         "payment_method": "body.paymentMethod",
         "status": "body.status",
         "transaction_date": iso_time("body.transactionDate"),
@@ -133,7 +136,7 @@ def decode_payments(messages: DataFrame) -> DataFrame:
 
 def decode_order_amounts(messages: DataFrame) -> DataFrame:
     """Order messages as revenue sees them: nothing matters but the customer and the amount."""
-    required = {"customer_id": "body.customerId", "amount": _amount("body.totalAmount")}
+    required = {"customer_id": "body.customerId", "amount": _amount("totalAmount")}
     return _decode(messages, fields(customerId=_TEXT, totalAmount=_NUMBER), required)
 
 
@@ -151,7 +154,12 @@ def with_positions(decoded: DataFrame) -> DataFrame:
 
 
 def item_rows(orders: DataFrame) -> DataFrame:
-    """One row per element of the orders' ``items``, numbered from 1 within its message."""
+    """One row per element of the orders' ``items``, numbered from 1 within its message.
+
+    The ``id`` is a hash of order and number, so a replay gives the same one. It is negative, which
+    keeps it apart from the serial ids of the stored items.
+    """
+    item_id = "~shiftrightunsigned(xxhash64(order_id, index), 1) AS id"
     return orders.selectExpr("*", "posexplode(items) AS (index, item)").selectExpr(
-        "order_id", "index + 1 AS item_no", "item.*", "first_seen", "last_seen"
+        item_id, "order_id", "index + 1 AS item_no", "item.*", "first_seen", "last_seen"
     )
