@@ -1,19 +1,18 @@
-"""Linear models that learn from finished orders what to expect of newer ones.
+"""Models that learn from finished orders what to expect of newer ones.
 
 Both use only what is known when the forecast is made: an order's type and target, branch, delivery
-code, number of lines, and the hour of the day. Categories are hashed, so there is no vocabulary to
-collect and an unseen branch or type needs no special case. Orders with equal inputs are folded into
-one weighted row before fitting, so the optimiser's passes do not grow with the number of orders.
+code, number of lines, and the hour of the day. Categories are hashed, so the models have a fixed
+size and an unseen branch or type needs no special case. Every finished order takes part in training.
 """
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.functions.numbers import PERCENTILE_ACCURACY
@@ -24,15 +23,17 @@ from dockclock.operators.keyed import aggregate
 from dockclock.operators.targets import PICK
 from dockclock.session import pinned
 
+logger = logging.getLogger(__name__)
+
 _INPUTS = ["promise", "branch", "delivery", "hour", "log_lines"]
 _HASHED_FEATURES = 2**12
-_MAX_PASSES = 20
+_MAX_PASSES = 200
 # The ridge penalty, as a number of orders that pull each weight toward zero.
 _PRIOR_ORDERS = 2.0
 # Keeps a risk off 0 and 1, where one surprise would make the log loss infinite.
 _LEAST_RISK = 1e-4
-# A cycle time this many times beyond the quartiles comes from a wrong clock or a reused number.
-_OUTLIER_FACTOR = 8
+# What corrects a cycle time in turn, and how many orders a value needs to be half believed.
+_CORRECTIONS = {"promise": 0, "floor(2 * log_lines)": 10, "branch": 10, "hour": 20, "delivery": 20}
 
 
 class Forecast(NamedTuple):
@@ -79,14 +80,20 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return hasher.transform(rows)
 
 
-def _settings(training_orders: int) -> dict:
-    return {
-        "weightCol": "weight",
-        "regParam": _PRIOR_ORDERS / training_orders,
-        "standardization": False,
-        "maxIter": _MAX_PASSES,
-        "tol": 1e-4,
-    }
+def _fit_risk(past: DataFrame, training_orders: int) -> LogisticRegressionModel:
+    """Orders with equal inputs are one weighted row, so a pass does not grow with their number."""
+    cells = aggregate(past, [*_INPUTS, "double(outcome) AS label"], "count(*) AS weight")
+    model = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=_PRIOR_ORDERS / training_orders,
+        standardization=False,
+        maxIter=_MAX_PASSES,
+        tol=1e-4,
+    ).fit(_hashed(cells))
+    if model.summary.totalIterations >= _MAX_PASSES:
+        logger.warning("the risk model had not converged after %d passes", _MAX_PASSES)
+    return model
 
 
 def pick_delay_risk(evaluation: DataFrame, lines: DataFrame, cut: datetime) -> Forecast:
@@ -96,8 +103,7 @@ def pick_delay_risk(evaluation: DataFrame, lines: DataFrame, cut: datetime) -> F
     count, share = past.selectExpr("count(*)", "coalesce(avg(double(outcome)), 0.5)").first()
 
     if 0 < share < 1 and count > 0:
-        cells = aggregate(past, [*_INPUTS, "double(outcome) AS label"], "count(*) AS weight")
-        model = LogisticRegression(family="binomial", **_settings(count)).fit(_hashed(cells))
+        model = _fit_risk(past, count)
         scored = model.transform(_hashed(new)).withColumn("raw", vector_to_array("probability")[1])
     else:
         scored = new.withColumn("raw", F.lit(share))
@@ -114,33 +120,40 @@ def pick_delay_risk(evaluation: DataFrame, lines: DataFrame, cut: datetime) -> F
     return Forecast(risks, count, *errors)
 
 
+def _median(values: Column) -> Column:
+    return F.percentile_approx(values, 0.5, PERCENTILE_ACCURACY)
+
+
+def _corrected(estimate: Column, past: DataFrame, feature: str, prior_orders: int) -> Column:
+    """Scale an estimate by its median ratio to the outcome, for each value of a feature."""
+    cell = F.expr(f"pmod(xxhash64({feature}), {_HASHED_FEATURES})")
+    ratio = _median(F.try_divide("outcome", estimate)).alias("ratio")
+    cells = past.groupBy(cell).agg(ratio, F.count("*")).where("ratio IS NOT NULL").collect()
+    factors = (
+        f"{value}L, {1 + (max(ratio, 0) - 1) * orders / (orders + prior_orders)}D"
+        for value, ratio, orders in cells
+    )
+    return estimate * F.coalesce(F.expr(f"map({', '.join(['-1L, 1D', *factors])})")[cell], F.lit(1))
+
+
 def cycle_time(evaluation: DataFrame, lines: DataFrame, cut: datetime) -> Forecast:
     """The seconds from creation to shipping; the error is the mean absolute error.
 
-    Durations are skewed, so their logarithm is fitted. That predicts a typical value rather than
-    a mean, which is also what keeps the absolute error low.
+    The overall median is corrected by one median ratio per input. Medians keep the absolute error
+    low and shrug off wrong clocks, so no order has to be left out. Only the errors ignore orders
+    that were shipped before their creation.
     """
     seconds = seconds_between("order_created_ts", "ship_ts")
     past, new = _split(_examples(evaluation, lines, "order_created_ts", "ship_ts", seconds), cut)
-    positive = "if(outcome > 0, outcome, NULL)"
-    count, median, quartiles = past.selectExpr(
-        "count(*)",
-        f"coalesce(percentile_approx(outcome, 0.5, {PERCENTILE_ACCURACY}), 0)",
-        f"percentile_approx({positive}, array(0.25, 0.75), {PERCENTILE_ACCURACY})",
-    ).first()
-
-    if quartiles:
-        least, most = quartiles[0] / _OUTLIER_FACTOR, quartiles[1] * _OUTLIER_FACTOR
-        credible = past.where(f"outcome BETWEEN {least} AND {most}")
-        cells = aggregate(credible, _INPUTS, "avg(ln(outcome)) AS label", "count(*) AS weight")
-        model = LinearRegression(solver="l-bfgs", **_settings(count)).fit(_hashed(cells))
-        typical = F.least(F.exp("prediction"), F.lit(most))
-        scored = model.transform(_hashed(new)).withColumn("raw", typical)
-    else:
-        scored = new.withColumn("raw", F.lit(0.0))
+    count, median = past.select(F.count("*"), F.coalesce(_median(F.col("outcome")), F.lit(0))).first()
+    estimate = F.lit(float(max(median, 1)))
+    for feature, prior_orders in _CORRECTIONS.items():
+        estimate = _corrected(estimate, past, feature, prior_orders)
 
-    times = scored.selectExpr(*ORDER_KEY, "outcome AS actual_seconds", "raw AS predicted_seconds")
-    errors = times.selectExpr(
+    times = new.select(
+        *ORDER_KEY, F.col("outcome").alias("actual_seconds"), estimate.alias("predicted_seconds")
+    )
+    errors = times.where("actual_seconds >= 0").selectExpr(
         "avg(abs(actual_seconds - predicted_seconds))", f"avg(abs(actual_seconds - ({median})))"
-    ).first()
-    return Forecast(times, count, *errors)
+    )
+    return Forecast(times, count, *errors.first())

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.sources.tables import SCHEMAS
@@ -52,8 +53,13 @@ def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 def sample_folder(scale: str) -> str:
-    """One of the folders of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    """One of the folders of sample tables. A test that needs it is skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    folder = Path(os.environ["TEST_DATA_DIR"]) / scale
+    if not folder.is_dir():
+        pytest.skip(f"TEST_DATA_DIR has no folder {scale}")
+    return str(folder)
 
 
 def run_sql(folder: str | Path, sql: str, **replaced: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 from statistics import fmean, median
 
 import pytest
@@ -114,14 +115,30 @@ def test_pick_risks_beat_the_share_of_past_delays(spark, scale):
     assert loss <= 0.97 * fmean(-math.log(share if delayed else 1 - share) for delayed, _ in known)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_cycle_times_beat_the_past_median(spark, scale):
-    past, new = _cycle_outcomes(sample_folder(scale))
-    found = _predictions(cycle_time_model(spark, sample_folder(scale)))
+def _gain_over_the_past_median(spark, folder: str) -> float:
+    past, new = _cycle_outcomes(folder)
+    found = _predictions(cycle_time_model(spark, folder))
     assert {order: actual for order, (actual, _) in found.items()} == new
-    known, guess = [row for row in found.values() if row[0] is not None], median(past)
-    error = fmean(abs(actual - predicted) for actual, predicted in known)
-    assert error <= 0.8 * fmean(abs(actual - guess) for actual, _ in known)
+    known = [row for row in found.values() if row[0] is not None and row[0] >= 0]
+    error, guess = fmean(abs(actual - predicted) for actual, predicted in known), median(past)
+    return 1 - error / fmean(abs(actual - guess) for actual, _ in known)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_cycle_times_beat_the_past_median(spark, scale):
+    assert _gain_over_the_past_median(spark, sample_folder(scale)) >= 0.2
+
+
+def test_a_rare_and_very_slow_order_type_is_learned(spark, data_folder):
+    headers, log = [], []
+    for order in range(1500):
+        is_slow, created = order % 5 == 0, b.ago(days=1 + order % 7, minutes=order)
+        headers.append(b.header(order, dlvrcd=None if is_slow else "H"))
+        shipped = created + timedelta(minutes=480 if is_slow else 30, seconds=order % 97)
+        log += [b.event(order, "CRT", created), b.event(order, "SHV", shipped)]
+    setup = {"ship_meth": [b.route("H", "H")], "sla_config": b.standard_targets()}
+    folder = data_folder(raw_oeordh=headers, raw_otslog=log, **setup)
+    assert _gain_over_the_past_median(spark, folder) >= 0.95
 
 
 @pytest.mark.parametrize("cut", [b.ago(hours=2), b.ago(days=9999)], ids=["little past", "no past"])
