@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.numbers import total_money
 from dockclock.operators.commerce import COMPLETED
-from dockclock.operators.keyed import aggregate, stack
+from dockclock.operators.keyed import aggregate, join_salted, stack
 from dockclock.operators.ordered import number_rows, top_rows, top_rows_per_group
 from dockclock.session import pinned
 
@@ -59,6 +59,25 @@ def top_places(customers: DataFrame, orders: DataFrame, count: int) -> DataFrame
     return leaders.select("place_kind", "row_no", "place_name", "order_count")
 
 
+def country_figures(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders and completed revenue of known customers per country, numbered busiest first."""
+    sums = ("order_count", "completed_orders", "revenue")
+    activity = stack(
+        orders.selectExpr("customer_id", "1 AS order_count", f"int({COMPLETED}) AS completed_orders"),
+        payments.where(COMPLETED).selectExpr("customer_id", "amount AS revenue"),
+    )
+    per_customer = aggregate(activity, ["customer_id"], *(f"sum({name}) AS {name}" for name in sums))
+    countries = aggregate(
+        customers.join(per_customer, "customer_id"),
+        ["country"],
+        "coalesce(sum(order_count), 0) AS order_count",
+        "coalesce(sum(completed_orders), 0) AS completed_orders",
+        f"{total_money('revenue')} AS revenue",
+    )
+    ranked = number_rows(countries, [], [F.desc("order_count"), F.asc_nulls_last("country")])
+    return ranked.select("row_no", "country", *sums)
+
+
 def with_customer_name(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders of known customers, with ``customer_name``."""
     return orders.join(customers.selectExpr("customer_id", "name AS customer_name"), "customer_id")
@@ -117,7 +136,9 @@ def recent_records(
 
 def item_details(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every item of a known customer's order, with its line total."""
-    return items.join(with_customer_name(orders, customers), "order_id").selectExpr(
+    names = customers.selectExpr("customer_id", "name AS customer_name")
+    named = join_salted(orders.select("order_id", "customer_id", "order_date"), names, ["customer_id"])
+    return join_salted(items, named, ["order_id"]).selectExpr(
         "id AS item_id",
         "order_date",
         "order_id",

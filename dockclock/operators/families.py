@@ -3,20 +3,21 @@
 Every split order holds a pointer to an ancestor and the number of links to it. In each pass it
 takes over that ancestor's own pointer, so a chain of n links is resolved in about log2(n) passes.
 Orders whose pointer has reached a root drop out. Each pass is written to shared storage.
+All joins on an ancestor are salted, because one family may hold much of the table.
 """
 
 import itertools
 
 from pyspark.sql import DataFrame
 
-from dockclock.operators.keyed import aggregate, join_totals, stack
+from dockclock.operators.keyed import aggregate, join_salted, stack
 from dockclock.session import new_work_folder, written
 
 
 def _parent_pointers(picks: DataFrame, orders: DataFrame) -> DataFrame:
     """Point each split order at the lowest parent it names that exists in the same branch."""
     named = picks.where("parentord != ono").selectExpr("obr", "ono", "parentord AS ancestor")
-    existing = join_totals(named, orders.withColumnRenamed("ono", "ancestor"), ["obr", "ancestor"])
+    existing = join_salted(named, orders.withColumnRenamed("ono", "ancestor"), ["obr", "ancestor"])
     return aggregate(existing, ["obr", "ono"], "min(ancestor) AS ancestor").selectExpr(
         "*", "1L AS depth", "false AS at_root"
     )
@@ -27,7 +28,7 @@ def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.selectExpr(
         "obr", "ono AS ancestor", "struct(ancestor, depth, at_root) AS next"
     )
-    return climbing.join(onward, ["obr", "ancestor"], "left").selectExpr(
+    return join_salted(climbing, onward, ["obr", "ancestor"], "left").selectExpr(
         "obr",
         "ono",
         "coalesce(next.ancestor, ancestor) AS ancestor",
@@ -57,16 +58,13 @@ def order_families(picks: DataFrame) -> DataFrame:
     """
     orders = picks.select("obr", "ono").distinct()
     split = _climb(_parent_pointers(picks, orders))
-    placed = orders.join(split, ["obr", "ono"], "left").selectExpr(
-        "obr",
-        "ono",
-        "CASE WHEN at_root IS NULL THEN ono WHEN at_root THEN ancestor END AS root_order",
-        "CASE WHEN at_root IS NULL THEN 0 WHEN at_root THEN depth END AS depth",
-    )
-    descendants = aggregate(
-        split.where("at_root"), ["obr", "ancestor AS root_order"], "count(*) AS descendants"
-    )
-    return join_totals(placed, descendants, ["obr", "root_order"], "left").selectExpr(
-        "* EXCEPT (descendants)",
-        "nvl2(root_order, coalesce(descendants, 0) + 1, NULL) AS family_size",
+    descendants = split.where("at_root").selectExpr("obr", "ono", "ancestor AS root_order", "depth")
+    sizes = aggregate(descendants, ["obr", "root_order"], "count(*) + 1 AS family_size")
+    roots = (
+        orders.join(split, ["obr", "ono"], "left_anti")
+        .selectExpr("*", "ono AS root_order", "0L AS depth")
+        .join(sizes, ["obr", "root_order"], "left")
+        .fillna(1, ["family_size"])
     )
+    in_rings = split.where("NOT at_root").select("obr", "ono")
+    return stack(in_rings, roots, join_salted(descendants, sizes, ["obr", "root_order"], "left"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.functions.rules import CREATED, MILESTONES
-from dockclock.functions.times import event_time, seconds_between
+from dockclock.functions.times import HOUR, event_time, floor_time, seconds_between
 from dockclock.operators.classification import ORDER_KEY
-from dockclock.operators.keyed import aggregate
-from dockclock.operators.ordered import number_rows
+from dockclock.operators.keyed import aggregate, flag_hot_keys
+from dockclock.operators.ordered import running_total_by_period
 
 MILESTONE_COLUMNS = [milestone.column for milestone in MILESTONES]
 LOG_ORDER_KEY = ["olbran AS branch_id", "olord AS order_id"]
@@ -54,13 +54,19 @@ def lifecycle(orders: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def timelines(log: DataFrame) -> DataFrame:
-    """Each order's distinct timed events, numbered in time order, with their ``deliveries``."""
+    """Each order's distinct timed events, numbered in time order, with their ``deliveries``.
+
+    The events of a standing order are numbered hour by hour.
+    """
+    flagged = flag_hot_keys(log.where(NAMES_AN_ORDER), ["olbran", "olord"])
+    hour = f"if(is_hot, {floor_time('event_ts', HOUR)}, NULL) AS hour"
     events = aggregate(
-        with_event_time(log.where(NAMES_AN_ORDER)),
-        [*LOG_ORDER_KEY, "event_ts", "oltran AS event_code"],
+        with_event_time(flagged),
+        [*LOG_ORDER_KEY, hour, "event_ts", "oltran AS event_code"],
         "count(event_ts) AS deliveries",
     ).where("deliveries > 0")
-    numbered = number_rows(events, ORDER_KEY, ["event_ts", "event_code"], "event_no")
+    order = ["event_ts", "event_code"]
+    numbered = running_total_by_period(events, ORDER_KEY, F.col("hour"), order, "1", "event_no")
     return numbered.selectExpr(*ORDER_KEY, "event_no", "event_ts", "event_code", "deliveries")
 
 

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 
 from dockclock.functions.times import HOUR
 from dockclock.operators.commerce import COMPLETED, ORDER_DAY
-from dockclock.operators.keyed import aggregate, join_totals, matching, not_matching, stack
+from dockclock.operators.keyed import aggregate, broadcast_if_small, join_salted, stack
 from dockclock.operators.ordered import running_total
 from dockclock.session import pinned
 
-# An id is crowded if it turns up this often in a sample of this share of the orders. That chooses
-# only the way in which its delays are added up, never the result.
-CROWDED_FROM = 5
-SAMPLED_SHARE = 0.02
+# An id is crowded from this many order rows on. Below that, a payment is in few enough pairs.
+CROWDED_FROM = 16
 
 _HOUR_MICROS = HOUR * 1_000_000
 
@@ -23,11 +21,12 @@ _HOUR_MICROS = HOUR * 1_000_000
 def payment_delays(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each payment beside its order, with the elapsed ``delay_hours``, cut toward zero."""
     elapsed = "unix_micros(transaction_date) - unix_micros(order_date)"
-    return (
-        orders.select("order_id", "order_date")
-        .join(payments.select("order_id", "payment_id", "transaction_date"), "order_id")
-        .selectExpr("*", f"({elapsed}) DIV {_HOUR_MICROS} AS delay_hours")
+    pairs = join_salted(
+        orders.select("order_id", "order_date"),
+        payments.select("order_id", "payment_id", "transaction_date"),
+        ["order_id"],
     )
+    return pairs.selectExpr("*", f"({elapsed}) DIV {_HOUR_MICROS} AS delay_hours")
 
 
 def _on_the_clock(rows: DataFrame, time: str) -> DataFrame:
@@ -51,7 +50,7 @@ def _delays_without_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     orders = _on_the_clock(orders, "order_date")
     payments = _on_the_clock(payments, "transaction_date")
     paid = aggregate(payments, ["order_id"], "count(*) AS pairs", "sum(hour) AS hours")
-    differences = join_totals(orders, paid, ["order_id"]).selectExpr(
+    differences = join_salted(orders, paid, ["order_id"]).selectExpr(
         "order_date", "pairs", "hours - pairs * hour AS delay_hours"
     )
     counted = stack(orders, payments).selectExpr(
@@ -71,12 +70,13 @@ def _delays_without_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def daily_payment_delay(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Mean hours from order to completed payment, per order day."""
     payments, parts = payments.where(COMPLETED), []
-    sampled = orders.select("order_id").sample(SAMPLED_SHARE).groupBy("order_id").count()
-    crowded = sampled.where(f"count >= {CROWDED_FROM}").select("order_id")
+    counts = orders.groupBy("order_id").count()
+    crowded = pinned(counts.where(f"count >= {CROWDED_FROM}").select("order_id"))
     if not crowded.isEmpty():
-        crowded = pinned(crowded)
-        parts.append(_delays_without_pairs(matching(orders, crowded), matching(payments, crowded)))
-        orders = not_matching(orders, crowded, ["order_id"])
+        crowded = broadcast_if_small(crowded)
+        sides = (rows.join(crowded, "order_id", "left_semi") for rows in (orders, payments))
+        parts.append(_delays_without_pairs(*sides))
+        orders = orders.join(crowded, "order_id", "left_anti")
     parts.append(payment_delays(orders, payments).selectExpr("*", "1L AS pairs"))
     return aggregate(
         stack(*parts),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dockclock.functions.numbers import money, total_money
 from dockclock.functions.times import DAY, floor_time
 from dockclock.operators.commerce import COMPLETED
-from dockclock.operators.keyed import aggregate, stack
-from dockclock.operators.ordered import running_total, top_rows
+from dockclock.operators.keyed import aggregate, flag_hot_keys, stack
+from dockclock.operators.ordered import running_total_by_period, top_rows
 
 SNAPSHOT_COLUMNS = ["customer_id", "snapshot_ts", "total_revenue"]
 
@@ -15,14 +15,20 @@ _SUM_OF_TOTALS = "CAST(sum(total_revenue) AS DECIMAL(38, 2))"
 
 
 def revenue_snapshots(orders: DataFrame) -> DataFrame:
-    """One row per customer and order time, with the ``total_revenue`` up to and including it."""
+    """One row per customer and order time, with the ``total_revenue`` up to and including it.
+
+    The orders of a hot customer are summed day by day.
+    """
+    day = f"if(is_hot, {floor_time('order_date', DAY)}, NULL) AS day"
     instants = aggregate(
-        orders,
-        ["customer_id", "order_date AS snapshot_ts"],
+        flag_hot_keys(orders, ["customer_id"]),
+        ["customer_id", day, "order_date AS snapshot_ts"],
         f"{total_money('total_amount')} AS amount",
     )
-    running = running_total(instants, ["customer_id"], ["snapshot_ts"], "amount", "running")
-    return running.selectExpr("* EXCEPT (amount, running)", f"{money('running')} AS total_revenue")
+    running = running_total_by_period(
+        instants, ["customer_id"], F.col("day"), ["snapshot_ts"], "amount", "running"
+    )
+    return running.selectExpr("customer_id", "snapshot_ts", f"{money('running')} AS total_revenue")
 
 
 def summary(snapshots: DataFrame) -> DataFrame:

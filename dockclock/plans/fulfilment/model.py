@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockclock.defaults import NEXT_DAY_CLOCK, SNAPSHOT_CLOCK
 from dockclock.functions.times import epoch_micros
 from dockclock.operators import fulfilment
+from dockclock.operators.keyed import broadcast_if_small, matching
 from dockclock.session import side_by_side
 from dockclock.sources.landed import HEADERS, LINES, PICKS
 from dockclock.sources.partitions import by_order_block
@@ -41,6 +42,9 @@ def run_model(
     with store.commit() as commit:
         if MODEL in commit:
             headers = headers.where(f"received_at > timestamp_micros({_starting_point(commit)})")
+            arrived = broadcast_if_small(headers.select("brnch", "order_no"))
+            lines = matching(lines, arrived.toDF("lbrnch", "lorder"))
+            picks = matching(picks, arrived.toDF("obr", "ono"))
         commit.marks.setdefault(_BUILT_AT, epoch_micros(clock))
         orders = fulfilment.warehouse_orders(
             headers, lines, picks, routes, fulfilment.ANY_WAREHOUSE, branch

@@ -73,8 +73,7 @@ def test_one_order_can_be_looked_up(spark, shop):
     assert column(items, "item_total", by="order_id") == {"o2": 10}
 
 
-def test_the_delays_of_crowded_ids_equal_those_of_all_their_pairs(spark, data_folder, monkeypatch):
-    monkeypatch.setattr(payment_delays, "SAMPLED_SHARE", 1.0)
+def test_the_delays_of_crowded_ids_equal_those_of_all_their_pairs(spark, data_folder):
     random = Random(6)
     times = [b.ago(minutes=20 * n, microseconds=m) for n in range(150) for m in (-1, 0, 1)]
     times.append(b.ago(days=25_000))

@@ -9,7 +9,6 @@ from dockclock.cli import jobs
 from dockclock.expected_sql import expected_sql
 from dockclock.functions.filters import TimeRange
 from dockclock.operators import customers
-from dockclock.operators.keyed import aggregate, join_totals
 from dockclock.session import new_work_folder, shared_folder
 from dockclock.sources import tables
 from tests import builders as b
@@ -73,15 +72,6 @@ def test_newest_lists_are_trimmed_before_their_shuffle(spark, odd_folder, plan):
     assert "row_number(), 500, Partial" in plan(JOBS["stage_drilldown"](spark, odd_folder))
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_totals(spark, plan):
-    numbers = spark.range(60_000, numPartitions=8)
-    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
-    with settings_changed(spark, {"spark.sql.shuffle.partitions": "32"}):
-        joined = join_totals(rows, aggregate(rows, ["key"], "count(*) AS total"), ["key"])
-        assert sum(row.total for row in joined.collect()) == 20_000**2 + 40_000
-    assert "skew=true" in plan(joined)
-
-
 def test_order_histories_are_whole_across_pages(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(customers, "ORDERS_PER_PAGE", 3)
     expected = run_sql(odd_folder, expected_sql("customer_order_history"))
