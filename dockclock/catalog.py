@@ -10,7 +10,7 @@ from dockclock.operators import breaches, history, records, targets
 from dockclock.operators.milestones import with_event_time
 from dockclock.plans.fulfilment.reports import fulfilment_report
 from dockclock.plans.sla import orders
-from dockclock.sources.tables import SCHEMAS, Dirs, Tables
+from dockclock.sources.tables import OPTIONAL_TABLES, SCHEMAS, Dirs, Tables
 
 _STANDARD_MINUTES = " ".join(
     f"WHEN '{step}' THEN {rules.standard_minutes('type_name', step)}"
@@ -37,7 +37,8 @@ def register(spark: SparkSession, data_dir: Dirs, clock: datetime = SNAPSHOT_CLO
     """Create temporary views and functions on the folders. Nothing is computed until queried."""
     tables = Tables(spark, data_dir)
     evaluation = orders.sla_evaluation(spark, data_dir)
-    views = {name: tables[name] for name in (*SCHEMAS, *tables.outputs)} | {
+    stored = (name for name in SCHEMAS if name not in OPTIONAL_TABLES)
+    views = {name: tables[name] for name in (*stored, *tables.outputs)} | {
         "order_events": with_event_time(tables["raw_otslog"]),
         "order_backorders": orders.order_backorders(spark, data_dir),
         "order_classification": orders.order_classification(spark, data_dir),

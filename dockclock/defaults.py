@@ -14,3 +14,4 @@ NEXT_DAY_CLOCK = SNAPSHOT_CLOCK + timedelta(days=1)
 LAST_SIX_HOURS = TimeRange(SNAPSHOT_CLOCK - timedelta(hours=6), SNAPSHOT_CLOCK)
 LAST_30_DAYS = TimeRange(SNAPSHOT_CLOCK - timedelta(days=30), SNAPSHOT_CLOCK)
 LAST_SIX_MONTHS = TimeRange(datetime(2025, 6, 23, tzinfo=UTC), SNAPSHOT_CLOCK)
+SIX_MONTHS_TO_NEXT_DAY = TimeRange(datetime(2025, 6, 24, tzinfo=UTC), NEXT_DAY_CLOCK)

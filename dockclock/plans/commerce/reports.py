@@ -19,19 +19,19 @@ from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Dirs, Tables
 
-ORDERS_BY_DAY = Table("orders", partitioning=by_day("order_date"))
-PAYMENTS_BY_DAY = Table("payments", partitioning=by_day("transaction_date"))
+ORDERS_BY_DAY = Table("shop_orders", partitioning=by_day("order_date"))
+PAYMENTS_BY_DAY = Table("shop_payments", partitioning=by_day("transaction_date"))
 
 # Matches the two statuses of an order in progress, 'pending' and 'processing'.
 IN_PROGRESS = "p%ing"
 
 
 def _orders(tables: Tables, period: TimeRange) -> DataFrame:
-    return tables["shop_orders"].where(period.contains("order_date"))
+    return tables.during("shop_orders", "order_date", period)
 
 
 def _payments(tables: Tables, period: TimeRange) -> DataFrame:
-    return tables["shop_payments"].where(period.contains("transaction_date"))
+    return tables.during("shop_payments", "transaction_date", period)
 
 
 def commerce_statistics(spark: SparkSession, data_dir: Dirs) -> DataFrame:
@@ -146,10 +146,22 @@ def customer_spend(spark: SparkSession, data_dir: Dirs, top: int = 10) -> DataFr
     return customers.spend_per_customer(tables["shop_customers"], tables["shop_orders"], top)
 
 
-def top_order_places(spark: SparkSession, data_dir: Dirs, count: int = 10) -> DataFrame:
+def top_order_places(
+    spark: SparkSession, data_dir: Dirs, count: int = 10, period: TimeRange = ALL_TIME
+) -> DataFrame:
     """The countries and the cities that most orders come from."""
     tables = Tables(spark, data_dir)
-    return customers.top_places(tables["shop_customers"], tables["shop_orders"], count)
+    return customers.top_places(tables["shop_customers"], _orders(tables, period), count)
+
+
+def country_ranking(
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = LAST_SIX_MONTHS
+) -> DataFrame:
+    """A period's orders, completed orders and revenue per country, busiest first."""
+    tables = Tables(spark, data_dir)
+    return customers.country_figures(
+        tables["shop_customers"], _orders(tables, period), _payments(tables, period)
+    )
 
 
 def recent_records(

@@ -19,10 +19,10 @@ CUSTOMER_REVENUE = Table("customer_revenue", partitioning=by_month("snapshot_ts"
 
 def _snapshots(spark: SparkSession, data_dir: Dirs, period: TimeRange) -> DataFrame:
     """The snapshots of a period. Earlier orders count toward them; later ones are not read."""
-    tables, so_far = Tables(spark, data_dir), TimeRange(end=period.end).contains("order_date")
+    tables, so_far = Tables(spark, data_dir), TimeRange(end=period.end)
 
     def compute() -> DataFrame:
-        return revenue.revenue_snapshots(tables["shop_orders"].where(so_far))
+        return revenue.revenue_snapshots(tables.during("shop_orders", "order_date", so_far))
 
     return tables.written_or(CUSTOMER_REVENUE, compute, period)
 
@@ -53,7 +53,7 @@ def revenue_over_time(
     spark: SparkSession, data_dir: Dirs, period: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Revenue snapshots, orders and completed revenue as time series, per instant and per day."""
-    orders = Tables(spark, data_dir)["shop_orders"].where(period.contains("order_date"))
+    orders = Tables(spark, data_dir).during("shop_orders", "order_date", period)
     return revenue.time_series(_snapshots(spark, data_dir, period), orders)
 
 

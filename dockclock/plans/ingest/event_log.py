@@ -12,7 +12,7 @@ from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Dirs, Tables
 
-TIMED_EVENT_LOG = Table("timed_event_log", partitioning=by_day("event_ts"))
+TIMED_EVENT_LOG = Table(EVENT_LOG.name, partitioning=by_day("event_ts"))
 
 
 def event_time_backfill(

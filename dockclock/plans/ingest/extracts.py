@@ -4,12 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockclock.operators.keyed import aggregate
+from dockclock.operators.erp_messages import column_name
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.session import side_by_side
 from dockclock.sources.extracts import EXTRACT_FIELDS, read_extract
-from dockclock.sources.store import Store, Table
+from dockclock.sources.landed import HEADERS, LINES, PICKS
+from dockclock.sources.store import Store
+from dockclock.sources.tables import SCHEMAS
 
-EXTRACT_TABLES = {kind: Table(f"extract_{kind}") for kind in EXTRACT_FIELDS}
+EXTRACT_TABLES = {"headers": HEADERS, "lines": LINES, "picks": PICKS}
 
 
 def order_contents(headers: DataFrame, lines: DataFrame, picks: DataFrame) -> DataFrame:
@@ -30,11 +33,17 @@ def order_contents(headers: DataFrame, lines: DataFrame, picks: DataFrame) -> Da
 
 
 def load_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the CSV folders headers, lines and picks into typed tables, and tie them together."""
+    """Load the CSV folders headers, lines and picks as the landed tables, and tie them together.
+
+    Columns that the extracts do not carry are null.
+    """
+
+    def load(kind: str) -> None:
+        table = EXTRACT_TABLES[kind]
+        columns = spark.createDataFrame([], SCHEMAS[table.name]).limit(0)
+        commit.replace(table, stack(columns, read_extract(spark, kind, f"{data_dir}/{kind}")))
+
     with Store(spark, out_dir).commit() as commit:
-        loads = (
-            partial(commit.replace, table, read_extract(spark, kind, f"{data_dir}/{kind}"))
-            for kind, table in EXTRACT_TABLES.items()
-        )
-        side_by_side(spark, *loads)
-    return order_contents(**{kind: commit.read(table) for kind, table in EXTRACT_TABLES.items()})
+        side_by_side(spark, *(partial(load, kind) for kind in EXTRACT_TABLES))
+    headers = commit.read(HEADERS).select(*map(column_name, EXTRACT_FIELDS["headers"]))
+    return order_contents(headers, commit.read(LINES), commit.read(PICKS))

@@ -15,7 +15,7 @@ from dockclock.sources.tables import Dirs, Tables
 
 logger = logging.getLogger(__name__)
 
-ROUTES = Table("routes", setup_files.ROUTE_KEY)
+ROUTES = Table("ship_meth", setup_files.ROUTE_KEY)
 REJECTED_ROUTE_LINES = Table("rejected_route_lines")
 
 
@@ -42,7 +42,7 @@ def _report_route_load(lines: DataFrame, routes: DataFrame) -> None:
 
 
 def route_file_load(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
-    """Replace the route table with the route file.
+    """Replace the route table with the route file, for all reports that are given ``out_dir``.
 
     Unusable lines do not stop the load. They go, with number and reason, to a table of their own.
     """

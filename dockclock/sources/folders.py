@@ -17,6 +17,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._last_seen: dict[str, int] = {}
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -39,15 +40,29 @@ class Folder:
         names = self.names(f"{series}/*.json")
         return [f"{series}/{name}" for name in names if name < _document_name(number)]
 
+    def _latest_number(self, series: str) -> int:
+        """Numbers have no gaps, so a series is listed only if its last known document is gone."""
+
+        def exists(number: int) -> bool:
+            return self._files.exists(self._child(f"{series}/{_document_name(number)}"))
+
+        number = self._last_seen.get(series, 0)
+        if not exists(number):
+            found = self._files.globStatus(self._child(f"{series}/*.json"))
+            number = int(found[len(found) - 1].getPath().getName().partition(".")[0]) if found else 0
+        while exists(number + 1):
+            number += 1
+        self._last_seen[series] = number
+        return number
+
     def latest_document(self, series: str) -> tuple[int, dict]:
         """The number and content of a series' newest document; ``(0, {})`` if it has none."""
-        found = self._files.globStatus(self._child(f"{series}/*.json"))
-        if not found:
+        number = self._latest_number(series)
+        if not number:
             return 0, {}
-        path = found[len(found) - 1].getPath()
-        stream = self._files.open(path)
+        stream = self._files.open(self._child(f"{series}/{_document_name(number)}"))
         try:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            return number, json.loads(stream.readAllBytes())
         finally:
             stream.close()
 

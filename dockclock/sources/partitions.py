@@ -10,11 +10,13 @@ from dockclock.functions.times import epoch_micros, from_epoch_micros, utc_date
 
 UNKNOWN = "unknown"
 
-# Order numbers are handed out in sequence, so the orders in progress fall into few blocks.
-# The blocks are reused in a cycle, which bounds the number of folders whatever the numbers are.
-ORDERS_PER_BLOCK = 2**20
+# Each branch hands out its order numbers in sequence, so the orders in progress fall into few
+# blocks. The blocks are reused in a cycle, which bounds the number of folders.
+ORDERS_PER_BLOCK = 2**12
 ORDER_BLOCKS = 256
 
+KEY_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -71,6 +73,11 @@ def by_month(time: str) -> ByTime:
     return _by_time("utc_month", time, len("YYYY-MM"))
 
 
+def by_key_hash(key: str) -> Partitioning:
+    """Partitions for ids that have no order, so that a lookup of few ids opens few of them."""
+    return Partitioning("key_bucket", f"pmod(xxhash64({key}), {KEY_BUCKETS})")
+
+
 def by_order_block(order_number: str) -> Partitioning:
     """Partitions of neighbouring order numbers, so that a lookup of recent orders opens few."""
     block = f"pmod({order_number} DIV {ORDERS_PER_BLOCK}, {ORDER_BLOCKS})"

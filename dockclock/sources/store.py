@@ -14,7 +14,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -64,6 +64,7 @@ class Snapshot:
         self.marks: dict[str, int] = state.get("marks", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
         self._keys: dict[str, Sequence[str]] = state.get("keys", {})
+        self._layouts: dict[str, dict] = state.get("layouts", {})
         self._pieces = {
             name: [Piece(*piece) for piece in pieces]
             for name, pieces in state.get("pieces", {}).items()
@@ -86,11 +87,12 @@ class Snapshot:
         """The table's current rows."""
         return self._current(table, self._pieces.get(table.name, []))
 
-    def read_period(self, table: Table, period: TimeRange) -> DataFrame:
-        """The rows of a time range. Only the partitions that overlap it are opened."""
-        by_time: ByTime = table.partitioning
-        pieces = [p for p in self._pieces[table.name] if by_time.overlaps(p.partition, period)]
-        return self._current(table, pieces).where(period.contains(by_time.time))
+    def read_period(self, table: Table, time: str, period: TimeRange) -> DataFrame:
+        """The rows whose ``time`` is in a range. Partitions by that time are opened only if needed."""
+        pieces, layout = self._pieces[table.name], self._layouts.get(table.name, {})
+        if layout.get("time") == time:
+            pieces = [p for p in pieces if ByTime(**layout).overlaps(p.partition, period)]
+        return self._current(table, pieces).where(period.contains(time))
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in its columns. Only their partitions are opened.
@@ -140,14 +142,21 @@ class Snapshot:
         pieces: list[Piece],
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        rows = narrow(self._scan(table, pieces)).where("_removed IS NULL")
+        def present(pieces: list[Piece]) -> DataFrame:
+            return narrow(self._scan(table, pieces)).where("_removed IS NULL")
+
         per_partition = Counter(piece.partition for piece in pieces)
         changes = [p for p in pieces if p.is_change and per_partition[p.partition] > 1]
         if changes:
-            keys = self._keys[table.name]
+            keys, revised = self._keys[table.name], {piece.partition for piece in changes}
             changed = narrow(self._scan(table, changes)).groupBy(*keys)
             last_change = changed.agg(F.expr("max(write_id) AS _last_change"))
+            rows = present([piece for piece in pieces if piece.partition in revised])
             rows = not_matching(rows, last_change, keys, "write_id < _last_change")
+            if untouched := [piece for piece in pieces if piece.partition not in revised]:
+                rows = rows.union(present(untouched))
+        else:
+            rows = present(pieces)
         return rows.selectExpr(*map(quoted_name, self.schema(table).names))
 
 
@@ -168,8 +177,9 @@ class Commit(Snapshot):
         return self.caches.enter_context(cached(frame))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, columns included."""
+        """Make ``rows`` the whole table, columns and partitioning included."""
         self._schemas.pop(table.name, None)
+        self._layouts.pop(table.name, None)
         self._pieces[table.name] = self._write(table, rows, is_change=False)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -189,8 +199,9 @@ class Commit(Snapshot):
 
     def publish(self) -> None:
         """Make all writes visible at once."""
-        tables = {"schemas": self._schemas, "keys": self._keys, "pieces": self._pieces}
-        self.folder.publish_document(COMMITS, self.number + 1, {"marks": self.marks, **tables})
+        tables = {"schemas": self._schemas, "keys": self._keys, "layouts": self._layouts}
+        state = {"marks": self.marks, **tables, "pieces": self._pieces}
+        self.folder.publish_document(COMMITS, self.number + 1, state)
 
     def _add(self, table: Table, rows: DataFrame, is_change: bool) -> None:
         self._merge_small_pieces(table)
@@ -198,6 +209,9 @@ class Commit(Snapshot):
         self._pieces[table.name] += self._last_written[table.name]
 
     def _write(self, table: Table, rows: DataFrame, is_change: bool) -> list[Piece]:
+        layout = asdict(table.partitioning)
+        if (stored := self._layouts.setdefault(table.name, layout)) != layout:
+            raise ValueError(f"{table.name} is partitioned by {stored['value']}, not {layout['value']}")
         self._widen(table, rows.schema)
         self._keys[table.name] = table.keys
         write = f"{self._next_write_prefix}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from dockclock.functions.filters import ALL_TIME, TimeRange
 from dockclock.functions.text import text_list
+from dockclock.operators.keyed import broadcast_if_small
 from dockclock.session import apply_defaults
 from dockclock.sources.folders import Folder
 from dockclock.sources.store import Snapshot, Store, Table
@@ -44,7 +45,11 @@ SCHEMAS = {
         last_4_digits string, transaction_date timestamp""",
     "bus_messages": f"{_DELIVERY}, msg_key string, payload string",
     "setup_files": "file_name string, line_no bigint, line_text string",
+    "erp_frames": f"{_DELIVERY}, key_frame binary, value_frame binary",
+    "erp_schemas": "schema_id bigint, subject string, schema_version int, schema_text string",
 }
+# Only sites whose feeds are binary have these.
+OPTIONAL_TABLES = ("erp_frames", "erp_schemas")
 
 
 class Tables:
@@ -83,17 +88,25 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def lookup_table(self, name: str) -> DataFrame:
-        """A table to join with: broadcast if its files are small, and otherwise shuffled."""
-        if name in self.outputs or Folder(self.spark, self.path(name)).size() > SMALL_TABLE_BYTES:
+        """A table to join with: broadcast if it is measured as small, and otherwise shuffled."""
+        if name in self.outputs:
+            return broadcast_if_small(self[name])
+        if Folder(self.spark, self.path(name)).size() > SMALL_TABLE_BYTES:
             return self[name]
         return self[name].hint("broadcast")
 
+    def during(self, name: str, time: str, period: TimeRange) -> DataFrame:
+        """The rows whose ``time`` is in a period, from only the partitions that can hold them."""
+        if name in self.outputs:
+            return self.outputs[name].read_period(Table(name), time, period)
+        return self[name].where(period.contains(time))
+
     def written_or(
         self, table: Table, compute: Callable[[], DataFrame], period: TimeRange = ALL_TIME
     ) -> DataFrame:
         """A period's rows of a time-partitioned table: from an output folder, or else computed."""
         if table.name in self.outputs:
-            return self.outputs[table.name].read_period(table, period)
+            return self.during(table.name, table.partitioning.time, period)
         return compute().where(period.contains(table.partitioning.time))
 
     def stream(self, name: str) -> DataFrame:

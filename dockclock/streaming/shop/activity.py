@@ -8,6 +8,7 @@ from dockclock.operators import commerce, shop_messages
 from dockclock.operators.keyed import not_matching, stack
 from dockclock.operators.payment_delays import payment_delays
 from dockclock.session import side_by_side
+from dockclock.sources.partitions import by_key_hash
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import Revision, adjust_totals, revise
@@ -15,8 +16,10 @@ from dockclock.streaming.job import MessageJob
 from dockclock.streaming.shop.consumers import ORDERS, PAYMENTS, apply_versions
 
 MINUTES = Table("minute_activity", ("minute_start",))
-SEEN_ORDERS = Table("seen_orders", ("order_id", "order_date"))
-SEEN_PAYMENTS = Table("seen_payments", ("order_id", "payment_id", "transaction_date"))
+SEEN_ORDERS = Table("seen_orders", ("order_id", "order_date"), by_key_hash("order_id"))
+SEEN_PAYMENTS = Table(
+    "seen_payments", ("order_id", "payment_id", "transaction_date"), by_key_hash("order_id")
+)
 MATCHES = Table("order_payment_matches")
 
 

@@ -11,20 +11,23 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dockclock.defaults import SIX_MONTHS_TO_NEXT_DAY
+from dockclock.functions.filters import TimeRange
 from dockclock.operators import shop_messages
-from dockclock.operators.keyed import first_with_updates, not_matching, stack
+from dockclock.operators.keyed import aggregate, first_with_updates, not_matching, stack
+from dockclock.plans.commerce.reports import country_ranking
 from dockclock.session import new_work_folder, side_by_side
-from dockclock.sources.partitions import by_month
+from dockclock.sources.partitions import by_key_hash, by_month
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import stored_rows
 from dockclock.streaming.job import DEAD_LETTERS, Clock, MessageJob, wall_clock
 
-CUSTOMERS = Table("shop_customers", ("customer_id",))
+CUSTOMERS = Table("shop_customers", ("customer_id",), by_key_hash("customer_id"))
 ORDERS = Table("shop_orders", ("order_id", "order_date"), by_month("order_date"))
 PAYMENTS = Table("shop_payments", ("payment_id", "transaction_date"), by_month("transaction_date"))
-# Items from the bus are numbered within their order. Those stored before have a serial id instead.
-ORDER_ITEMS = Table("shop_order_items", ("order_id", "item_no"))
+# Items from the bus are numbered within their order. Those stored before have no such number.
+ORDER_ITEMS = Table("shop_order_items", ("order_id", "item_no"), by_key_hash("order_id"))
 # One row per micro-batch: how many accepted messages created a key, and how many did not.
 LEDGER = Table("ledger")
 
@@ -81,14 +84,13 @@ class ShopConsumer(MessageJob):
         )
 
     def _tally(self, rows: DataFrame, known: DataFrame) -> DataFrame:
-        keys = ", ".join(self.table.keys)
-        counts = stack(
-            rows.selectExpr("count(*) AS accepted", f"count(DISTINCT {keys}) AS touched"),
-            known.selectExpr("count(*) AS known"),
+        versions = stack(rows.selectExpr(*self.table.keys, "true AS is_message"), known)
+        per_key = aggregate(
+            versions, self.table.keys, "count(is_message) AS messages", "count(*) AS versions"
         )
-        return counts.selectExpr(
-            "sum(touched) - sum(known) AS inserted_count",
-            "sum(accepted) - sum(touched) + sum(known) AS updated_count",
+        return per_key.selectExpr(
+            "count_if(messages = versions) AS inserted_count",
+            "coalesce(sum(messages), 0) - count_if(messages = versions) AS updated_count",
         )
 
     def result(self) -> DataFrame:
@@ -214,3 +216,15 @@ def commerce_consumers(
 ) -> DataFrame:
     """Run all three shop consumers on the waiting messages and account for every message."""
     return ShopConsumers(Tables(spark, data_dir), out_dir).drain().result()
+
+
+def shop_feed_to_dashboard(
+    spark: SparkSession,
+    data_dir: Dirs,
+    out_dir: str | None = None,
+    period: TimeRange = SIX_MONTHS_TO_NEXT_DAY,
+) -> DataFrame:
+    """Consume the shop's waiting messages and rank the countries from the tables so written."""
+    tables = Tables(spark, data_dir)
+    written = [each.store.folder.path for each in ShopConsumers(tables, out_dir).drain().consumers]
+    return country_ranking(spark, [tables.folder, *written], period)

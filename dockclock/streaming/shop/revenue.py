@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dockclock.functions.numbers import MONEY, money, total_money
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import running_total
+from dockclock.operators.revenue import revenue_snapshots
 from dockclock.operators.shop_messages import decode_order_amounts
+from dockclock.plans.commerce.revenue import CUSTOMER_REVENUE
 from dockclock.session import side_by_side
-from dockclock.sources.partitions import by_day
+from dockclock.sources.partitions import by_key_hash
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.incremental import stored_rows
@@ -21,8 +23,9 @@ from dockclock.streaming.job import MessageJob, StreamJob
 
 TOPIC = "customer_revenue"
 OUTBOX = Table("revenue_outbox")
-TOTALS = Table("revenue_totals", ("customer_id",))
-SNAPSHOTS = Table("customer_revenue", partitioning=by_day("snapshot_ts"))
+TOTALS = Table("revenue_totals", ("customer_id",), by_key_hash("customer_id"))
+
+_SNAPSHOT_COLUMNS = ("kafka_partition", "kafka_offset", "customer_id", "total_revenue")
 
 
 def to_messages(totals: DataFrame) -> DataFrame:
@@ -104,20 +107,32 @@ class RevenueSnapshotWriter(MessageJob):
             )
         )
         snapshots = from_messages(_publish(self.tables, commit, messages)).selectExpr(
-            "kafka_partition",
-            "kafka_offset",
-            "customer_id",
-            "total_revenue",
-            "received_at AS snapshot_ts",
+            *_SNAPSHOT_COLUMNS, "received_at AS snapshot_ts"
         )
         side_by_side(
             self.spark,
             partial(commit.upsert, TOTALS, totals),
-            partial(commit.append, SNAPSHOTS, snapshots),
+            partial(commit.append, CUSTOMER_REVENUE, snapshots),
         )
 
     def result(self) -> DataFrame:
-        return self.store.read(SNAPSHOTS)
+        streamed = self.store.read(CUSTOMER_REVENUE).where("kafka_offset IS NOT NULL")
+        return streamed.select(*_SNAPSHOT_COLUMNS, "snapshot_ts")
+
+
+class RevenueHistory(RevenueSnapshotWriter):
+    """Rebuilds the revenue history from the stored orders once, and then appends to it.
+
+    Streamed totals start from zero. Backfilled snapshots are those without a bus position.
+    """
+
+    def prepare(self, commit: Commit) -> None:
+        commit.replace(CUSTOMER_REVENUE, revenue_snapshots(self.tables["shop_orders"]))
+
+    def result(self) -> DataFrame:
+        return self.store.read(CUSTOMER_REVENUE).select(
+            "customer_id", "snapshot_ts", "kafka_partition", "kafka_offset", "total_revenue"
+        )
 
 
 def revenue_stream(spark: SparkSession, data_dir: Dirs, out_dir: str | None = None) -> DataFrame:
@@ -130,3 +145,10 @@ def revenue_snapshot_writer(
 ) -> DataFrame:
     """Store the customer's running revenue after each waiting order message, and return all."""
     return RevenueSnapshotWriter(Tables(spark, data_dir), out_dir).drain().result()
+
+
+def revenue_history_handover(
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None
+) -> DataFrame:
+    """Backfill the revenue history, append the waiting order messages, and return all of it."""
+    return RevenueHistory(Tables(spark, data_dir), out_dir).drain().result()

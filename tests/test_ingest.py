@@ -3,10 +3,11 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from dockclock.operators.erp_messages import column_name
 from dockclock.plans.ingest import event_log, lookups
 from dockclock.plans.ingest.extracts import EXTRACT_TABLES, load_extracts
 from dockclock.plans.monitoring.quality import landed_table_audit
-from dockclock.sources.extracts import write_extract
+from dockclock.sources.extracts import EXTRACT_FIELDS, write_extract
 from dockclock.sources.folders import Folder
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.store import Store
@@ -59,8 +60,10 @@ def test_extracts_survive_the_trip_through_files(spark, data_folder, tmp_path):
     contents = load_extracts(spark, tmp_path, f"{tmp_path}/out")
     assert [row[-4:] for row in rows_of(contents)[:2]] == [(0, 0, 0, 0), (len(texts), 1, 1, 2)]
     for kind, name in sources.items():
-        loaded = Store(spark, f"{tmp_path}/out").read(EXTRACT_TABLES[kind])
-        assert_same(loaded, Tables(spark, folder)[name].select(*loaded.columns))
+        loaded, original = (Tables(spark, d)[name] for d in (["none", f"{tmp_path}/out"], folder))
+        assert loaded.dtypes == original.dtypes
+        carried = list(map(column_name, EXTRACT_FIELDS[kind]))
+        assert_same(loaded.select(carried), original.select(carried))
 
 
 def test_an_extract_with_other_columns_loads_nothing(spark, tmp_path):

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
@@ -105,7 +106,8 @@ def test_a_lookup_opens_only_the_partitions_of_its_keys(store, rows, monkeypatch
 def test_reading_a_period_opens_only_its_days(spark, data_folder, store):
     orders = [b.shop_order(f"o{n}", "c1", "1.00", b.ago(days=n)) for n in range(4)]
     commerce_day_store(spark, data_folder(shop_orders=orders), store.folder.path)
-    found = store.snapshot().read_period(ORDERS_BY_DAY, TimeRange(b.ago(days=2), b.ago(days=1)))
+    period = TimeRange(b.ago(days=2), b.ago(days=1))
+    found = store.snapshot().read_period(ORDERS_BY_DAY, "order_date", period)
     assert rows_of(found.select("order_id")) == [("o1",), ("o2",)]
     days = {Path(path).parent.name for path in found.inputFiles()}
     assert days == {"utc_day=2025-12-21", "utc_day=2025-12-22"}
@@ -114,3 +116,25 @@ def test_reading_a_period_opens_only_its_days(spark, data_folder, store):
 def test_reading_an_unknown_table_says_so(store):
     with pytest.raises(LookupError, match="no table plain"):
         store.read(PLAIN)
+
+
+def test_rows_are_not_added_under_another_partitioning(store, rows):
+    store.replace(BLOCKED, rows({1: 1}))
+    with pytest.raises(ValueError, match="blocked is partitioned by"), store.commit() as commit:
+        commit.append(Table(BLOCKED.name), rows({2: 2}))
+    assert rows_of(store.read(BLOCKED)) == [(1, 1)]
+    assert rows_of(store.replace(Table(BLOCKED.name), rows({2: 2}))) == [(2, 2)]
+
+
+def test_later_commits_are_found_without_listing_the_earlier_ones(spark, store, tmp_path):
+    def publish(writer: Store) -> None:
+        with writer.commit():
+            pass
+
+    publish(store)
+    assert store.snapshot().number == 1
+    for _ in range(3):
+        publish(Store(spark, tmp_path))
+    files = store.folder._files
+    store.folder._files = SimpleNamespace(exists=files.exists, open=files.open)
+    assert store.snapshot().number == 4
