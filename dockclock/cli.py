@@ -21,12 +21,12 @@ from dockclock.defaults import SNAPSHOT_CLOCK
 from dockclock.functions.filters import TimeRange
 from dockclock.session import build_session
 from dockclock.sources.folders import Folder
-from dockclock.sources.kafka import KafkaTables
+from dockclock.sources.kafka import MESSAGES_PER_BATCH, KafkaTables
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Tables
 from dockclock.streaming import metrics
-from dockclock.streaming.erp import breach_tables, fulfilment, sinks
+from dockclock.streaming.erp import alerts, breach_tables, fulfilment, sinks
 from dockclock.streaming.events import dedup, milestones, service_levels
 from dockclock.streaming.job import wall_clock
 from dockclock.streaming.shop import activity, consumers, revenue
@@ -39,6 +39,7 @@ STREAMS = {
     "payment-matches": activity.PaymentMatcher,
     "revenue-totals": revenue.RevenueStream,
     "revenue-snapshots": revenue.RevenueSnapshotWriter,
+    "revenue-history": revenue.RevenueHistory,
     "metrics": metrics.MetricIngest,
     "erp-validation": sinks.FeedValidator,
     "erp-headers": sinks.HeaderSink,
@@ -49,6 +50,8 @@ STREAMS = {
     "erp-raw": sinks.RawFanIn,
     "fulfilment": fulfilment.FulfilmentRecompute,
     "fulfilment-metrics": fulfilment.MetricsRefreshOnChange,
+    "fulfilment-report": fulfilment.ReportFeed,
+    "feed-alerts": alerts.AlertFeed,
     "breach-tables": breach_tables.BreachTableFeed,
     "clean-events": dedup.EventDeduplication,
     "milestones": milestones.MilestoneTracker,
@@ -149,7 +152,11 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.kafka is None:
         return Tables(spark, options.data, options.files_per_batch)
     registry = options.wire_schemas and SchemaRegistry(Folder(spark, options.wire_schemas))
-    return KafkaTables(spark, options.data, options.kafka, options.first_start, registry)
+    # The shop's stored tables already hold the past of their topics.
+    first_start = options.first_start or ("latest" if options.stream == "shop" else "earliest")
+    return KafkaTables(
+        spark, options.data, options.kafka, first_start, registry, options.messages_per_batch
+    )
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -205,7 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", type=float, default=30, metavar="SECONDS")
     follow.add_argument("--files-per-batch", type=int, help="limit micro-batches of files")
     follow.add_argument("--kafka", metavar="SERVERS", help="read messages from Kafka")
-    follow.add_argument("--first-start", choices=("latest", "earliest"), default="latest")
+    follow.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH)
+    follow.add_argument("--first-start", choices=("latest", "earliest"))
     follow.add_argument("--wire-schemas", metavar="FOLDER", help="the schemas of binary topics")
     follow.set_defaults(action=_follow)
 

@@ -64,6 +64,12 @@ def can_worsen(clock: datetime) -> str:
     return f"({' OR '.join(undecided)})"
 
 
+def is_delayed(clock: datetime) -> str:
+    """The condition, never null, that some stage of an order is delayed in either scope."""
+    states = (f"{_open_state(stage, clock)}, {_finished_state(stage)}" for stage in BREACH_STAGES)
+    return f"coalesce('{DELAYED}' IN ({', '.join(states)}), false)"
+
+
 def realtime_states(evaluation: DataFrame, clock: datetime) -> DataFrame:
     """Every order with the state of each stage that has started and not ended."""
     return evaluation.selectExpr("*", *_open_states(clock))

@@ -27,7 +27,7 @@ from dockclock.operators.classification import (
     valid_lines,
     with_base_type,
 )
-from dockclock.operators.keyed import aggregate
+from dockclock.operators.keyed import aggregate, broadcast_if_small, last_per_key
 from dockclock.operators.milestones import LOG_ORDER_KEY, NAMES_AN_ORDER, with_event_time
 
 REPORT_KEY = ("location", "order_number")
@@ -130,11 +130,45 @@ def target_rows(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*_LEADING, "has_backorder", *ALL_TARGETS)
 
 
-def report_rows(orders: DataFrame, log: DataFrame) -> DataFrame:
+def report_rows(orders: DataFrame, log: DataFrame, *further_columns: str) -> DataFrame:
     """Each order's furthest status and its milestones by event time, as text."""
     times = (f"{utc_text(m.column)} AS {name}" for name, m in REPORT_TIMES.items())
     progress = _with_progress(orders, with_event_time(log), "event_ts")
-    return progress.selectExpr(*_LEADING, "status", *times, *ALL_TARGETS)
+    return progress.selectExpr(*_LEADING, "status", *times, *ALL_TARGETS, *further_columns)
+
+
+def _with_carrier(headers: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Add ``carrier`` and ``service``. Padding does not count, and a code's last message wins."""
+    cleaned = carriers.selectExpr(
+        "trim(ship_meth) AS code",
+        *(f"nullif(trim({name}), '') AS {name}" for name in ("carrier", "service")),
+        "struct(kafka_offset, kafka_partition) AS position",
+    )
+    current = broadcast_if_small(last_per_key(cleaned, ["code"], "position").drop("position"))
+    return headers.join(current, F.expr("trim(dlvrcd) = code"), "left").drop("code")
+
+
+def feed_report_rows(
+    headers: DataFrame,
+    lines: DataFrame,
+    picks: DataFrame,
+    log: DataFrame,
+    routes: DataFrame,
+    carriers: DataFrame,
+    branch: int | None = None,
+) -> DataFrame:
+    """:func:`report_rows` by the routes and carriers that the ERP's feeds deliver.
+
+    Several routes may share an order's code. It then gets the greatest of their type names, and
+    separately the greatest of each target.
+    """
+    types = routes.selectExpr("branch", "ship_meth AS dlvrcd", "rte_type AS route_type").distinct()
+    orders = warehouse_orders(
+        _with_carrier(headers, carriers), lines, picks, broadcast_if_small(types), branch=branch
+    )
+    own = [*ORDER_KEY, "fdate", "has_backorder", "carrier", "service"]
+    greatest = (f"max({name}) AS {name}" for name in ("order_type", *ALL_TARGETS))
+    return report_rows(aggregate(orders, own, *greatest), log, "carrier", "service")
 
 
 def metric_rows(orders: DataFrame, log: DataFrame) -> DataFrame:

@@ -87,14 +87,15 @@ def _in_force(rows: DataFrame, hour: str) -> DataFrame:
     return rows.withColumns(targets).drop("_cutoff", "_before", "_after")
 
 
-def with_targets(orders: DataFrame, config: DataFrame) -> DataFrame:
+def with_targets(orders: DataFrame, config: DataFrame, how: str = "inner") -> DataFrame:
     """Add the five targets in force for each order's type and creation time.
 
-    An order whose type is not configured has nothing to be measured against and is dropped.
+    An order whose type is not configured has nothing to be measured against. It is dropped, unless
+    ``how`` is "left".
     """
     # An order has one of eight types, so these rows are few however large the configuration is.
     relevant = config.where(is_one_of("order_type", list(STANDARD_TARGETS)))
-    joined = orders.join(F.broadcast(_with_hour_rules(relevant)), "order_type")
+    joined = orders.join(F.broadcast(_with_hour_rules(relevant)), "order_type", how)
     return _in_force(joined, utc_hour("order_created_ts"))
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.defaults import LAST_30_DAYS, SNAPSHOT_CLOCK
 from dockclock.functions.filters import TimeRange, matches_regex
-from dockclock.operators import breaches, live_monitor, targets
+from dockclock.operators import backlog, breaches, live_monitor, targets
 from dockclock.operators.breaches import BREACH_STAGES, COUNT_KEY, STATE_COLUMNS
 from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.keyed import aggregate, repeated_keys, stack, upsert
-from dockclock.plans.sla.orders import evaluated_orders, order_lifecycles
+from dockclock.plans.sla.orders import current_evaluation, evaluated_orders, order_lifecycles
 from dockclock.session import cached, side_by_side
 from dockclock.sources.store import Commit, Snapshot, Store, Table
 from dockclock.sources.tables import Dirs, Tables
@@ -56,7 +56,7 @@ def sla_breach_5min_refresh(
 
     The tables change together, and only if the whole refresh succeeds.
     """
-    counts = breaches.five_minute_counts(evaluated_orders(Tables(spark, data_dir)), clock)
+    counts = breaches.five_minute_counts(current_evaluation(Tables(spark, data_dir)), clock)
     with Store(spark, out_dir).commit() as commit:
         write_breach_tables(commit, counts)
     return read_breach_tables(commit)
@@ -66,13 +66,13 @@ def sla_breach_realtime(
     spark: SparkSession, data_dir: Dirs, clock: datetime = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """For every evaluated order, which of its open stages are slow or delayed at the clock."""
-    states = breaches.realtime_states(evaluated_orders(Tables(spark, data_dir)), clock)
+    states = breaches.realtime_states(current_evaluation(Tables(spark, data_dir)), clock)
     return states.selectExpr(*ORDER_KEY, "order_type", *STATE_COLUMNS)
 
 
 def sla_breach_history(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """For every shipped order, which of its finished stages were slow or delayed."""
-    states = breaches.historical_states(evaluated_orders(Tables(spark, data_dir)))
+    states = breaches.historical_states(current_evaluation(Tables(spark, data_dir)))
     return states.selectExpr(*ORDER_KEY, "order_type", *STATE_COLUMNS)
 
 
@@ -83,7 +83,7 @@ def sla_breach_reporting(
     shipped_stay_open: bool = True,
 ) -> DataFrame:
     """Every order with a slow or delayed stage, open or finished: the source of breach reports."""
-    evaluation = evaluated_orders(Tables(spark, data_dir))
+    evaluation = current_evaluation(Tables(spark, data_dir))
     return breaches.reporting_rows(evaluation, clock, shipped_stay_open)
 
 
@@ -95,7 +95,7 @@ def sla_breach_summary(
     type_pattern: str | None = None,
 ) -> DataFrame:
     """Slow and delayed orders per stage and type, for the tables of the breach dashboard."""
-    return breaches.summary(evaluated_orders(Tables(spark, data_dir)), clock, scopes, type_pattern)
+    return breaches.summary(current_evaluation(Tables(spark, data_dir)), clock, scopes, type_pattern)
 
 
 def sla_breach_trend(
@@ -114,7 +114,7 @@ def sla_breach_trend(
     if refreshed := tables.outputs.get(BREACH_TABLES["pick"].name):
         counts = read_breach_tables(refreshed)
     else:
-        counts = breaches.five_minute_counts(evaluated_orders(tables), clock)
+        counts = breaches.five_minute_counts(current_evaluation(tables), clock)
     return breaches.trend(counts, period, scopes, type_pattern)
 
 
@@ -151,7 +151,7 @@ def live_breach_counts(
     type_pattern: str | None = None,
 ) -> DataFrame:
     """The live monitor's tiles: orders per type that are overdue or close to it right now."""
-    evaluation = evaluated_orders(Tables(spark, data_dir))
+    evaluation = current_evaluation(Tables(spark, data_dir))
     chosen = evaluation.where(matches_regex("order_type", type_pattern))
     return live_monitor.live_counts(chosen, clock)
 
@@ -163,11 +163,18 @@ def live_breach_orders(
     type_pattern: str | None = None,
 ) -> DataFrame:
     """The live monitor's work list: open stages near or past their target, worst first."""
-    evaluation = evaluated_orders(Tables(spark, data_dir))
+    evaluation = current_evaluation(Tables(spark, data_dir))
     chosen = evaluation.where(matches_regex("order_type", type_pattern))
     return live_monitor.stages_at_risk(chosen, clock)
 
 
+def sla_backlog_replay(
+    spark: SparkSession, data_dir: Dirs, period: TimeRange = LAST_30_DAYS
+) -> DataFrame:
+    """How many orders stood open, slow and delayed in each stage, every five minutes of a period."""
+    return backlog.replay(current_evaluation(Tables(spark, data_dir)), period)
+
+
 def branch_sla_scorecard(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """How punctually each branch shipped each type on each day, and what value was delayed."""
     return breaches.branch_scorecard(evaluated_orders(Tables(spark, data_dir)))

@@ -48,10 +48,25 @@ def stage_status_trend(
     data_dir: Dirs,
     period: TimeRange = TREND_PERIOD,
     type_pattern: str | None = None,
+    stages: Sequence[str] | None = None,
+    statuses: Sequence[str] | None = None,
+    order_types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Finished stages per five minutes as met, slow or delayed, for the five workflow charts."""
-    since_start = _history(spark, data_dir, type_pattern, TimeRange(period.start))
-    return history.status_trend(since_start, period)
+    """Finished stages per five minutes as met, slow or delayed, for the five workflow charts.
+
+    The drill-down chart narrows this to some stages, statuses and types.
+    """
+    rows = _history(spark, data_dir, type_pattern, TimeRange(period.start))
+    for name, chosen in (("stage", stages), ("sla_status", statuses), ("order_type", order_types)):
+        rows = rows.where(is_one_of(name, chosen))
+    return history.status_trend(rows, period)
+
+
+def stage_filter_values(spark: SparkSession, data_dir: Dirs) -> DataFrame:
+    """The entries of the drill-down's stage, status and type filters, with their numbers of rows."""
+    filters = ["stage", "sla_status", "order_type"]
+    values = _history(spark, data_dir, None).unpivot([], filters, "filter_name", "filter_value")
+    return values.groupBy("filter_name", "filter_value").count().withColumnRenamed("count", "row_count")
 
 
 def stage_summary_detail(

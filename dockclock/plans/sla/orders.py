@@ -10,11 +10,12 @@ from dockclock.operators import classification, milestones, records, targets
 from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.milestones import MILESTONE_COLUMNS
 from dockclock.operators.targets import TARGET_COLUMNS
-from dockclock.sources.partitions import by_day
+from dockclock.sources.partitions import by_day, by_order_block
 from dockclock.sources.store import Store, Table
 from dockclock.sources.tables import Dirs, Tables
 
 EVALUATION_COLUMNS = [*ORDER_KEY, "order_type", *MILESTONE_COLUMNS, *TARGET_COLUMNS]
+EVALUATION = Table("order_evaluation", tuple(ORDER_KEY), by_order_block("order_id"))
 ORDER_RECORDS = Table("order_sla_records", partitioning=by_day("order_created_ts"))
 DETAIL_PERIOD = LAST_SIX_HOURS.without_end()
 
@@ -36,6 +37,13 @@ def evaluated_orders(tables: Tables) -> DataFrame:
     return targets.evaluate(order_lifecycles(tables), tables["sla_config"])
 
 
+def current_evaluation(tables: Tables) -> DataFrame:
+    """The ``EVALUATION_COLUMNS`` of all orders: as a feed keeps them, or else from the whole log."""
+    if EVALUATION.name in tables.outputs:
+        return tables[EVALUATION.name]
+    return evaluated_orders(tables).selectExpr(*EVALUATION_COLUMNS)
+
+
 def recorded_orders(tables: Tables, period: TimeRange = ALL_TIME) -> DataFrame:
     """The evaluation records of the orders that were created in a period."""
     return tables.written_or(

@@ -6,12 +6,15 @@ from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.tables import DELIVERY_COLUMNS, Dirs, Tables
 from dockclock.sources.wire import as_json_messages, decode_frames
 
+MESSAGES_PER_BATCH = 5_000_000
+
 
 class KafkaTables(Tables):
     """Stored tables from a data folder, and message streams from a Kafka cluster.
 
     ``first_start`` is 'latest' or 'earliest'. It matters only to a job that has no progress yet.
-    Topics that ``wire_schemas`` knows carry binary frames; all others carry JSON.
+    Topics that ``wire_schemas`` knows carry binary frames; all others carry JSON. A backlog is
+    worked off in micro-batches of at most ``messages_per_batch`` per topic.
     """
 
     def __init__(
@@ -19,14 +22,16 @@ class KafkaTables(Tables):
         spark: SparkSession,
         data_dir: Dirs,
         servers: str,
-        first_start: str = "latest",
+        first_start: str = "earliest",
         wire_schemas: SchemaRegistry | None = None,
+        messages_per_batch: int = MESSAGES_PER_BATCH,
     ):
         super().__init__(spark, data_dir)
         self.wire_schemas = wire_schemas
         self.connection = {"kafka.bootstrap.servers": servers}
         self.options = self.connection | {
             "startingOffsets": first_start,
+            "maxOffsetsPerTrigger": messages_per_batch,
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
 

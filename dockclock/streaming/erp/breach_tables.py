@@ -6,51 +6,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.defaults import NEXT_DAY_CLOCK
-from dockclock.functions.times import epoch_micros, from_epoch_micros
-from dockclock.operators import breaches, milestones, targets
-from dockclock.operators.classification import ORDER_KEY, classify_live_orders
+from dockclock.operators import breaches
+from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.keyed import aggregate, stack
 from dockclock.plans.sla.breaches import read_breach_tables, write_breach_tables
-from dockclock.plans.sla.orders import EVALUATION_COLUMNS
 from dockclock.session import side_by_side
-from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES
-from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
-from dockclock.streaming.erp.sinks import TableSinks
-from dockclock.streaming.events.milestones import FIRST_EVENTS
-from dockclock.streaming.incremental import Revision, adjust_totals, merge
-from dockclock.streaming.job import with_heartbeat
+from dockclock.streaming.erp.evaluation import EvaluationFeed
+from dockclock.streaming.incremental import Revision, adjust_totals
 
-EVALUATION = Table("order_evaluation", tuple(ORDER_KEY), by_order_block("order_id"))
 # The orders whose states can still worsen by time alone, and the counts of all other orders.
 RUNNING_ORDERS = Table("running_orders")
 SETTLED_COUNTS = Table("settled_counts", tuple(breaches.COUNT_KEY))
 
-_COUNTED_AT = "breaches counted at"
 
-
-class BreachTableFeed(TableSinks):
+class BreachTableFeed(EvaluationFeed):
     """Lands headers, lines and events and refreshes the four breach tables in the same commit.
 
-    After the first micro-batch, only the orders that a batch touches are evaluated again, and
-    their old contribution to the counts is exchanged for the new one. The clock matters only to
-    orders with an open stage that is not delayed yet, so only those are counted at every trigger.
-    It never runs backwards.
+    The old contribution of the orders that a batch touches is exchanged for their new one. The clock
+    matters only to orders with an open stage that is not delayed yet, so only those are counted at
+    every trigger.
     """
 
-    topics = ("oeordh", "oeordl", "otslog")
-
-    def source(self) -> DataFrame:
-        return with_heartbeat(super().source())
-
-    def apply(self, accepted: dict[str, DataFrame], commit: Commit) -> None:
-        now = epoch_micros(self.clock())
-        earlier = from_epoch_micros(commit.marks.get(_COUNTED_AT, now))
-        clock = max(earlier, from_epoch_micros(now))
-        commit.marks[_COUNTED_AT] = epoch_micros(clock)
-
-        outdated, uncounted = self._land_and_evaluate(accepted, commit)
+    def update(self, orders: Revision, earlier: datetime, clock: datetime, commit: Commit) -> None:
+        outdated, uncounted = orders
+        if RUNNING_ORDERS in commit:
+            running = commit.read(RUNNING_ORDERS)
+            uncounted = stack(uncounted, running.join(outdated, ORDER_KEY, "left_anti"))
         was_running, is_running = (breaches.can_worsen(moment) for moment in (earlier, clock))
         withdrawn = breaches.five_minute_counts(outdated.where(f"NOT {was_running}"), clock)
         added = breaches.five_minute_counts(uncounted.where(f"NOT {is_running}"), clock)
@@ -67,52 +50,6 @@ class BreachTableFeed(TableSinks):
     def result(self) -> DataFrame:
         return read_breach_tables(self.store.snapshot())
 
-    def _land_and_evaluate(self, accepted: dict[str, DataFrame], commit: Commit) -> Revision:
-        """The touched orders as they were, and as they are now together with all running ones."""
-        if EVALUATION not in commit:
-            super().apply(accepted, commit)
-            commit.replace(FIRST_EVENTS, milestones.first_events(commit.read(EVENT_LOG)))
-            landed = map(commit.read, (HEADERS, LINES, FIRST_EVENTS))
-            commit.replace(EVALUATION, self._evaluate(*landed))
-            everything = commit.read(EVALUATION)
-            return Revision(everything.limit(0), everything)
-
-        running = commit.read(RUNNING_ORDERS)
-        if all(rows.isEmpty() for rows in accepted.values()):
-            return Revision(running.limit(0), running)
-
-        firsts = commit.hold(milestones.first_events(accepted["otslog"]))
-        side_by_side(
-            self.spark,
-            partial(super().apply, accepted, commit),
-            partial(merge, commit, FIRST_EVENTS, firsts, milestones.combine_first_events),
-        )
-        named = stack(
-            accepted["oeordh"].select("brnch", "order_no").toDF(*ORDER_KEY),
-            accepted["oeordl"].select("lbrnch", "lorder").toDF(*ORDER_KEY),
-            firsts.select(*ORDER_KEY),
-        )
-        touched = commit.hold(named.distinct())
-        before, after = self._evaluate_again(touched, commit)
-        return Revision(before, stack(after, running.join(touched, ORDER_KEY, "left_anti")))
-
-    def _evaluate_again(self, touched: DataFrame, commit: Commit) -> Revision:
-        before, *landed = side_by_side(
-            self.spark,
-            partial(commit.lookup, EVALUATION, touched),
-            partial(commit.lookup, HEADERS, touched.toDF("brnch", "order_no")),
-            partial(commit.lookup, LINES, touched.toDF("lbrnch", "lorder")),
-            partial(commit.lookup, FIRST_EVENTS, touched),
-        )
-        commit.upsert(EVALUATION, self._evaluate(*landed), removing=touched)
-        return Revision(before, commit.last_written(EVALUATION))
-
-    def _evaluate(self, headers: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
-        orders = classify_live_orders(headers, lines, self.tables.lookup_table("ship_meth"))
-        lifecycles = orders.join(milestones.milestone_times(firsts), ORDER_KEY)
-        evaluation = targets.evaluate(lifecycles, self.tables["sla_config"])
-        return evaluation.selectExpr(*EVALUATION_COLUMNS)
-
 
 def sla_feed_to_dashboard(
     spark: SparkSession,

@@ -8,21 +8,25 @@ from dockclock.operators import fulfilment
 from dockclock.operators.keyed import stack
 from dockclock.plans.fulfilment.reports import FULFILMENT_METRICS, fulfilment_metrics
 from dockclock.session import side_by_side
-from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES, PICKS, TOPIC_TABLES
+from dockclock.sources.landed import (
+    EVENT_LOG,
+    FEED_CARRIERS,
+    FEED_ROUTES,
+    HEADERS,
+    LINES,
+    PICKS,
+    TOPIC_TABLES,
+)
 from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
-from dockclock.streaming.erp.sinks import OrderRecordSinks
-from dockclock.streaming.job import StreamJob
+from dockclock.streaming.erp.sinks import OrderRecordSinks, TableSinks, landed_rows, touched_orders
+from dockclock.streaming.job import Clock, StreamJob, wall_clock
 
 FULFILMENT = Table("order_fulfilment", fulfilment.REPORT_KEY, by_order_block("order_number"))
+REPORT = Table("fulfilment_report", fulfilment.REPORT_KEY, by_order_block("order_number"))
 
-# The columns in which each feed names an order. A pick counts for the warehouse that does it.
-_ORDER_COLUMNS = {
-    "oeordh": ("brnch", "order_no"),
-    "oeordl": ("lbrnch", "lorder"),
-    "wmopckh": ("owhse", "ono"),
-}
+_REPORTED_BRANCH = "fulfilment_report branch"
 
 
 class FulfilmentRecompute(OrderRecordSinks):
@@ -33,25 +37,63 @@ class FulfilmentRecompute(OrderRecordSinks):
 
     def apply(self, accepted: dict[str, DataFrame], commit: Commit) -> None:
         super().apply(accepted, commit)
-        named = (
-            accepted[topic].select(*columns).toDF(*FULFILMENT.keys)
-            for topic, columns in _ORDER_COLUMNS.items()
-        )
-        touched = commit.hold(stack(*named).distinct())
-        lookups = (
-            partial(commit.lookup, TOPIC_TABLES[topic], touched.toDF(*columns))
-            for topic, columns in _ORDER_COLUMNS.items()
-        )
-        headers, lines, picks = side_by_side(self.spark, *lookups)
+        touched = touched_orders(accepted, commit)
+        headers, lines, picks = landed_rows(touched, self.topics, commit)
         orders = fulfilment.warehouse_orders(
             headers, lines, picks, self.tables.lookup_table("ship_meth"), fulfilment.ANY_COMPANY
         )
-        commit.upsert(FULFILMENT, fulfilment.current_rows(orders), removing=touched)
+        rows = fulfilment.current_rows(orders)
+        commit.upsert(FULFILMENT, rows, removing=touched.toDF(*FULFILMENT.keys))
 
     def result(self) -> DataFrame:
         return self.store.read(FULFILMENT)
 
 
+class ReportFeed(TableSinks):
+    """Lands all six feeds and keeps the fulfilment report current, for one branch or for all.
+
+    A changed route or carrier may concern any order, so it has the whole report rebuilt. Otherwise
+    only the orders that a micro-batch touches are reported again.
+    """
+
+    topics = tuple(TOPIC_TABLES)
+    order_topics = ("oeordh", "oeordl", "wmopckh", "otslog")
+
+    def __init__(
+        self,
+        tables: Tables,
+        out_dir: str | None = None,
+        clock: Clock = wall_clock,
+        branch: int | None = None,
+    ):
+        super().__init__(tables, out_dir, clock)
+        self.branch = branch
+        snapshot = self.store.snapshot()
+        if REPORT in snapshot and snapshot.marks.get(_REPORTED_BRANCH) != branch:
+            raise ValueError(f"the report in {self.store.folder.path} covers other branches")
+
+    def apply(self, accepted: dict[str, DataFrame], commit: Commit) -> None:
+        super().apply(accepted, commit)
+        if self.branch is not None:
+            commit.marks[_REPORTED_BRANCH] = self.branch
+        report = partial(
+            fulfilment.feed_report_rows,
+            routes=commit.read(FEED_ROUTES),
+            carriers=commit.read(FEED_CARRIERS),
+            branch=self.branch,
+        )
+        if REPORT in commit and accepted["dl_rte"].isEmpty() and accepted["ship_code"].isEmpty():
+            touched = touched_orders(accepted, commit)
+            rows = report(*landed_rows(touched, self.order_topics, commit))
+            commit.upsert(REPORT, rows, removing=touched.toDF(*REPORT.keys))
+        else:
+            landed = (commit.read(TOPIC_TABLES[topic]) for topic in self.order_topics)
+            commit.replace(REPORT, report(*landed))
+
+    def result(self) -> DataFrame:
+        return self.store.read(REPORT)
+
+
 class MetricsRefreshOnChange(StreamJob):
     """Refreshes the fulfilment metrics whenever a landed table has gained a file.
 
@@ -74,3 +116,10 @@ def fulfilment_recompute_stream(
 ) -> DataFrame:
     """Apply the waiting record changes and return the fulfilment rows of all touched orders."""
     return FulfilmentRecompute(Tables(spark, data_dir), out_dir).drain().result()
+
+
+def fulfilment_feed_to_report(
+    spark: SparkSession, data_dir: Dirs, out_dir: str | None = None, branch: int | None = None
+) -> DataFrame:
+    """Land all waiting ERP changes and return the fulfilment report, with the feeds' carriers."""
+    return ReportFeed(Tables(spark, data_dir), out_dir, branch=branch).drain().result()

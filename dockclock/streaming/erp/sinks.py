@@ -4,6 +4,7 @@ Records are upserted whole by message key, and events are appended. Every row ge
 columns, and a table gains a column when its feed declares a new field.
 """
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.text import quoted_name
 from dockclock.operators import erp_messages
+from dockclock.operators.classification import ORDER_KEY
 from dockclock.operators.erp_messages import ERP_TOPICS, EVENT_TOPIC, RECORD_TOPICS
 from dockclock.operators.keyed import last_per_key, stack
 from dockclock.operators.milestones import with_event_time
@@ -35,6 +37,33 @@ RAW_RECORDS = Table("raw_erp_records", partitioning=by_day("received_at"))
 
 _BUS_POSITION = "struct(kafka_offset, kafka_partition)"
 
+# The columns in which each feed names an order. A pick counts for the warehouse that does it.
+_ORDER_COLUMNS = {
+    "oeordh": ("brnch", "order_no"),
+    "oeordl": ("lbrnch", "lorder"),
+    "wmopckh": ("owhse", "ono"),
+    "otslog": ("olbran", "olord"),
+}
+
+
+def touched_orders(accepted: dict[str, DataFrame], commit: Commit) -> DataFrame:
+    """The keys of the orders that a micro-batch's messages name."""
+    named = (
+        accepted[topic].select(*columns).toDF(*ORDER_KEY)
+        for topic, columns in _ORDER_COLUMNS.items()
+        if topic in accepted
+    )
+    return commit.hold(stack(*named).dropna().distinct())
+
+
+def landed_rows(orders: DataFrame, topics: Sequence[str], commit: Commit) -> list[DataFrame]:
+    """What each topic's table holds about some orders."""
+    lookups = (
+        partial(commit.lookup, TOPIC_TABLES[topic], orders.toDF(*_ORDER_COLUMNS[topic]))
+        for topic in topics
+    )
+    return side_by_side(commit.spark, *lookups)
+
 
 class ErpJob(MessageJob):
     """A job on ERP topics. It reads the declared schemas once per start."""

@@ -27,6 +27,21 @@ ALERTS = Table("breach_alerts", (*ORDER_KEY, "stage", "sla_status"), by_order_bl
 TIMERS = Table("alert_timers")
 
 
+def update_alerts(commit: Commit, orders: Revision, clock: datetime) -> None:
+    """Exchange the alerts and timers of some evaluated orders, and raise all that are due."""
+    outdated, timers = map(breaches.due_times, orders)
+    if TIMERS in commit:
+        outdated = commit.hold(outdated.selectExpr(*ALERTS.keys))
+        timers = stack(timers, not_matching(commit.read(TIMERS), outdated, ALERTS.keys))
+    timers = commit.hold(timers)
+    is_due = f"due_ts <= {instant(clock)}"
+    side_by_side(
+        commit.spark,
+        partial(commit.upsert, ALERTS, timers.where(is_due), removing=outdated),
+        partial(commit.replace, TIMERS, timers.where(f"NOT {is_due}")),
+    )
+
+
 class _EvaluatingJob(StreamJob):
     """Evaluates the orders that events touch.
 
@@ -84,17 +99,7 @@ class BreachAlerts(_EvaluatingJob):
         return with_heartbeat(super().source())
 
     def process(self, batch: DataFrame, commit: Commit) -> None:
-        outdated, timers = map(breaches.due_times, self.evaluate(batch, commit))
-        if TIMERS in commit:
-            outdated = commit.hold(outdated.selectExpr(*ALERTS.keys))
-            timers = stack(timers, not_matching(commit.read(TIMERS), outdated, ALERTS.keys))
-        timers = commit.hold(timers)
-        is_due = f"due_ts <= {instant(self.clock())}"
-        side_by_side(
-            self.spark,
-            partial(commit.upsert, ALERTS, timers.where(is_due), removing=outdated),
-            partial(commit.replace, TIMERS, timers.where(f"NOT {is_due}")),
-        )
+        update_alerts(commit, self.evaluate(batch, commit), self.clock())
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)

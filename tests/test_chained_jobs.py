@@ -1,10 +1,15 @@
 """Jobs that read what other jobs have written."""
 
+import re
+from decimal import Decimal
+
 import pytest
 
 from dockclock.cli import jobs
 from dockclock.expected_sql import expected_sql
-from tests.support import assert_same, run_sql
+from dockclock.functions.filters import TimeRange
+from tests import builders as b
+from tests.support import assert_same, column, rows_of, run_sql
 
 JOBS = jobs()
 
@@ -16,6 +21,8 @@ SERVED_FROM = {
     "stage_drilldown": "stage_history",
     "top_revenue_customers": "revenue_backfill",
     "counter_rate": "metric_ingest",
+    "daily_orders_vs_payments": "commerce_day_store",
+    "event_order_check": "event_time_backfill",
 }
 # Each report, a stream that keeps one of its inputs current, and that input.
 KEPT_CURRENT_BY = {
@@ -57,3 +64,55 @@ def test_a_report_sees_what_a_stream_has_landed(chains, name):
 def test_a_misspelt_output_folder_is_not_silently_ignored(spark, odd_folder, tmp_path):
     with pytest.raises(FileNotFoundError):
         JOBS["daily_revenue"](spark, [odd_folder, tmp_path])
+
+
+@pytest.mark.parametrize("load", ["route_file_load", "missing_routes_insert"])
+def test_loaded_routes_change_order_types(spark, data_folder, tmp_path, load):
+    folder = data_folder(
+        raw_oeordh=[b.header(1, dlvrcd="A")],
+        setup_files=b.text_file("ship_meth.csv", f"{b.BRANCH},A,H,Express"),
+    )
+    JOBS[load](spark, folder, tmp_path)
+    for folders, expected in ((folder, "Ecommerce"), ([folder, tmp_path], "HotShot")):
+        assert JOBS["order_classification"](spark, folders).first().order_type == expected
+
+
+def test_backfill_stream_and_reports_share_one_revenue_table(spark, data_folder, tmp_path):
+    folder = data_folder(
+        shop_orders=[b.shop_order("old", "c1", "7.00", b.ago(days=40))],
+        bus_messages=[b.message("orders", b.order_payload("new"))],
+    )
+    JOBS["revenue_backfill"](spark, folder, tmp_path)
+    streamed = JOBS["revenue_snapshot_writer"](spark, folder, tmp_path)
+    assert_same(streamed, run_sql(folder, expected_sql("revenue_snapshot_writer")))
+    summary = JOBS["revenue_summary"](spark, ["no raw data", tmp_path]).first()
+    assert (summary.total_records, summary.total_revenue_sum) == (2, Decimal("17.00"))
+
+
+def test_shop_reports_read_consumed_items_and_only_the_months_they_need(spark, data_folder, tmp_path):
+    sent = {"productId": "p", "productName": "Hose", "price": 5, "quantity": 1}
+    folder = data_folder(
+        shop_customers=[b.customer("c1", country="Peru")],
+        shop_orders=[b.shop_order(f"o{n}", "c1", "1.00", b.ago(days=40 * n)) for n in range(1, 4)],
+        shop_order_items=[b.item("o1", "1.00")],
+        bus_messages=[b.message("orders", b.order_payload(o, items=[sent] * 2)) for o in "aab"],
+    )
+    ranking = JOBS["shop_feed_to_dashboard"](spark, folder, tmp_path, TimeRange(b.CLOCK))
+    assert rows_of(ranking) == [(1, "Peru", 2, 0, 0)]
+    consumed = [folder, tmp_path / "orders"]
+    for report in (ranking, JOBS["last_hour_by_minute"](spark, consumed)):
+        months = set(re.findall("utc_month=([^/]*)", " ".join(report.inputFiles())))
+        assert months <= {"2025-12"}
+    assert months == {"2025-12"}
+    items = column(JOBS["order_item_details"](spark, consumed), "order_id", by="item_id")
+    assert sorted(items.values()) == ["a", "a", "b", "b", "o1"] and None not in items
+
+
+def test_live_panels_need_no_log_once_a_feed_keeps_the_evaluation(spark, odd_folder, tmp_path):
+    JOBS["sla_feed_to_alerts"](spark, odd_folder, tmp_path)
+    sinks = {"raw_oeordh": "erp_header_sink", "raw_oeordl": "erp_line_sink"}
+    sinks["raw_otslog"] = "stored_and_feed_events"
+    landed = {table: run_sql(odd_folder, expected_sql(sink)) for table, sink in sinks.items()}
+    for panel in ("live_breach_counts", "live_breach_orders", "sla_breach_summary"):
+        expected = run_sql(odd_folder, expected_sql(panel), **landed)
+        assert_same(JOBS[panel](spark, ["no raw data", tmp_path]), expected)
