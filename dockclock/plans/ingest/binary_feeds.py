@@ -1,35 +1,51 @@
 """Turning an archive of binary ERP messages into one wide, typed table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from dockclock.functions.filters import is_one_of
 from dockclock.functions.text import quoted_name
 from dockclock.operators.erp_messages import ERP_TOPICS, column_name, shared_column_types
 from dockclock.operators.keyed import stack
-from dockclock.sources.registry import SchemaRegistry
-from dockclock.sources.tables import DELIVERY_COLUMNS
+from dockclock.sources.registry import SchemaHistory, exported_schemas
+from dockclock.sources.tables import DELIVERY_COLUMNS, Dirs, Tables
 from dockclock.sources.wire import decode_frames
 
 
-def decode_binary_feeds(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """One row per ERP message, with each field of its topic's latest schema as a column.
+def decode_binary_feeds(messages: DataFrame, schemas: SchemaHistory) -> DataFrame:
+    """One row per message, with each field of its topic's latest schema as a column.
 
-    ``schema_id`` is the schema that it was written with and ``record_key`` its key as JSON. An
-    unreadable message keeps its row, with a ``fault`` and no values.
+    ``schema_id`` is the schema that it was written with and ``record_key`` its key as JSON. Key
+    fields that an older record does not repeat are taken from the key. An unreadable message keeps
+    its row, with a ``fault`` and no values; an unreadable key has a ``key_fault``.
     """
-    types = shared_column_types(map(registry.feed, ERP_TOPICS))
+    feeds = [feed for feed in map(schemas.feed, ERP_TOPICS) if feed.key and feed.value]
+    types = shared_column_types(feeds)
 
     def decoded(topic: str) -> DataFrame:
-        columns = {field: column_name(field) for field in registry.latest(topic, "value")}
+        def column(field: str) -> str:
+            name, sql_type = column_name(field), types[column_name(field)]
+            value, key = (f"CAST({s}.{quoted_name(field)} AS {sql_type})" for s in ("value", "key"))
+            if field in schemas.latest(topic, "key"):
+                value = f"if(value_fault IS NULL, coalesce({value}, {key}), NULL)"
+            return f"{value} AS {quoted_name(name)}"
+
         frames = messages.where(f"kafka_topic = '{topic}'")
-        return decode_frames(frames, registry, topic).selectExpr(
+        return decode_frames(frames, schemas, topic).selectExpr(
             *DELIVERY_COLUMNS,
-            "value_schema_id AS schema_id",
             "value_fault AS fault",
+            "key_fault",
+            "value_schema_id AS schema_id",
             "to_json(key) AS record_key",
-            *(
-                f"CAST(value.{quoted_name(field)} AS {types[column]}) AS {quoted_name(column)}"
-                for field, column in columns.items()
-            ),
+            *map(column, schemas.latest(topic, "value")),
         )
 
-    return stack(*map(decoded, ERP_TOPICS))
+    topics = [feed.topic for feed in feeds]
+    others = messages.where(~is_one_of("kafka_topic", topics))
+    return stack(others.selectExpr(*DELIVERY_COLUMNS, "'no schema' AS fault"), *map(decoded, topics))
+
+
+def erp_binary_feed_decode(spark: SparkSession, data_dir: Dirs) -> DataFrame:
+    """Decode the archived binary ERP messages, each by the schema version that its sender used."""
+    tables = Tables(spark, data_dir)
+    frames = tables["erp_frames"].toDF(*DELIVERY_COLUMNS, "msg_key", "payload")
+    return decode_binary_feeds(frames, exported_schemas(tables["erp_schemas"]))

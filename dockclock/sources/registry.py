@@ -1,5 +1,6 @@
 """The versions of the ERP feeds' schemas, kept as JSON documents in an output folder."""
 
+import json
 from collections import defaultdict
 from typing import NamedTuple, Self
 
@@ -13,8 +14,9 @@ SERIES = "_schemas"
 # Field names and types, per topic and side.
 Schemas = dict[tuple[str, str], dict[str, str]]
 
-# Schemas shape query plans, so they must be collected. This many fields is surely a wrong input.
+# Schemas shape query plans, so they must be collected. More than these are surely a wrong input.
 MAX_DECLARED_FIELDS = 100_000
+MAX_SCHEMA_VERSIONS = 10_000
 
 
 class SchemaVersion(NamedTuple):
@@ -37,13 +39,46 @@ def declared_schemas(declared: DataFrame) -> Schemas:
     return dict(schemas)
 
 
-class SchemaRegistry:
+class SchemaHistory:
     """Every schema that a feed has had. An id, once given, never changes its meaning."""
 
+    def __init__(self, versions: list[SchemaVersion]):
+        self.versions = versions
+
+    def history(self, topic: str, side: str) -> list[SchemaVersion]:
+        """All versions of a topic's key or value, oldest first."""
+        return [v for v in self.versions if (v.topic, v.side) == (topic, side)]
+
+    def latest(self, topic: str, side: str) -> dict[str, str]:
+        """The fields declared now; none if the topic was never declared."""
+        history = self.history(topic, side)
+        return history[-1].fields if history else {}
+
+    def feed(self, topic: str) -> FeedSchema:
+        """What a topic's messages are decoded with."""
+        return FeedSchema(topic, self.latest(topic, "key"), self.latest(topic, "value"))
+
+
+def exported_schemas(subjects: DataFrame) -> SchemaHistory:
+    """The history in an export of the senders' registry: Avro records of nullable plain fields."""
+    rows = subjects.orderBy("schema_version", "schema_id").take(MAX_SCHEMA_VERSIONS + 1)
+    if len(rows) > MAX_SCHEMA_VERSIONS:
+        raise ValueError(f"more than {MAX_SCHEMA_VERSIONS} schema versions are registered")
+    versions = []
+    for row in rows:
+        topic, _, side = row.subject.rpartition("-")
+        fields = {field["name"]: field["type"][1] for field in json.loads(row.schema_text)["fields"]}
+        versions.append(SchemaVersion(row.schema_id, topic, side, fields))
+    return SchemaHistory(versions)
+
+
+class SchemaRegistry(SchemaHistory):
+    """The history that is kept in an output folder."""
+
     def __init__(self, folder: Folder):
         self.folder = folder
         self.revision, content = folder.latest_document(SERIES)
-        self.versions = [SchemaVersion(**version) for version in content.get("versions", [])]
+        super().__init__([SchemaVersion(**version) for version in content.get("versions", [])])
 
     def register(self, schemas: Schemas) -> Self:
         """Store a new version of each schema that differs from its latest one."""
@@ -56,16 +91,3 @@ class SchemaRegistry:
             content = {"versions": [version._asdict() for version in self.versions]}
             self.folder.publish_document(SERIES, self.revision, content)
         return self
-
-    def history(self, topic: str, side: str) -> list[SchemaVersion]:
-        """All versions of a topic's key or value, oldest first."""
-        return [v for v in self.versions if (v.topic, v.side) == (topic, side)]
-
-    def latest(self, topic: str, side: str) -> dict[str, str]:
-        """The fields declared now; none if the topic was never declared."""
-        history = self.history(topic, side)
-        return history[-1].fields if history else {}
-
-    def feed(self, topic: str) -> FeedSchema:
-        """What a topic's messages are decoded with."""
-        return FeedSchema(topic, self.latest(topic, "key"), self.latest(topic, "value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockclock.functions.avro_records import read_records
 from dockclock.functions.text import quoted_name
 from dockclock.operators.setup_files import FIELD_TYPES
-from dockclock.sources.registry import SchemaRegistry, SchemaVersion
+from dockclock.sources.registry import SchemaHistory, SchemaVersion
 from dockclock.sources.tables import DELIVERY_COLUMNS
 
 # The changes of type, from writer to reader, that Avro allows.
@@ -60,7 +60,7 @@ def _with_record(
     )
 
 
-def decode_frames(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
+def decode_frames(messages: DataFrame, registry: SchemaHistory, topic: str) -> DataFrame:
     """Decode one topic's messages, whose ``msg_key`` and ``payload`` are frames.
 
     Adds the structs ``key`` and ``value``, each with its writer's schema id. One that cannot be

@@ -10,14 +10,10 @@ from tests.support import assert_same, run_sql, sample_folder
 JOBS = {name: job for name, job in jobs().items() if has_expected_sql(name)}
 
 
-@pytest.fixture(scope="module", params=["sample tables", "odd rows", "empty tables"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "odd rows", "empty tables"])
 def comparisons(request, spark, in_background, odd_folder, data_folder):
-    folders = {
-        "sample tables": sample_folder("sf0.01"),
-        "odd rows": odd_folder,
-        "empty tables": data_folder(setup_files=field_lists()),
-    }
-    folder = folders[request.param]
+    built = {"odd rows": odd_folder, "empty tables": data_folder(setup_files=field_lists())}
+    folder = built.get(request.param) or sample_folder(request.param)
     return in_background(
         lambda name: assert_same(JOBS[name](spark, folder), run_sql(folder, expected_sql(name)))
     )
@@ -32,6 +28,7 @@ def test_only_estimates_and_lookups_lack_sql():
     assert set(jobs()) - set(JOBS) == {
         "cycle_time_model",
         "distinct_customers_approx",
+        "erp_binary_feed_decode",
         "event_arrival_lag",
         "load_extracts",
         "pick_breach_risk_model",

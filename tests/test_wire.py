@@ -5,13 +5,14 @@ import struct
 
 import pytest
 
+from dockclock.plans.ingest.binary_feeds import erp_binary_feed_decode
 from dockclock.sources.folders import Folder
 from dockclock.sources.kafka import KafkaTables
 from dockclock.sources.registry import SchemaRegistry
 from dockclock.sources.wire import decode_frames
 from dockclock.streaming.erp.sinks import HeaderSink
 from tests import builders as b
-from tests.support import column, rows_of
+from tests.support import column, rows_of, run_sql, sample_folder
 
 KEY = {"BRNCH": "int", "ORDER": "long"}
 OLDEST = {"TORVAL": "string"}
@@ -101,3 +102,23 @@ def test_a_sink_lands_binary_records_as_kafka_delivers_them(spark, registry, fra
     sink = HeaderSink(Recorded(spark, folder, "unused", wire_schemas=registry)).drain()
     assert rows_of(sink.result().select("order_no", "cusno", "dlvrcd")) == [(1, 7, "C1")]
     assert column(sink.dead_letters(), "reason", by="payload") == {"AB": "malformed"}
+
+
+def test_archived_frames_decode_as_the_avro_library_reads_them(spark):
+    folder, avro = sample_folder("sf0.001"), spark._jvm.org.apache.avro
+    decoded = erp_binary_feed_decode(spark, folder).toArrow()
+    assert decoded.num_rows == run_sql(folder, "FROM erp_frames").num_rows
+    assert decoded["fault"].null_count > 0.8 * decoded.num_rows
+    headers = """FROM erp_frames JOIN bus_messages USING (kafka_topic, kafka_partition, kafka_offset)
+        JOIN erp_schemas USING (schema_id)
+        WHERE kafka_topic = 'oeordh' AND fault IS NULL AND key_fault IS NULL"""
+    rows = run_sql(folder, headers, bus_messages=decoded).to_pylist()
+    assert len({row["schema_id"] for row in rows}) > 1
+    for row in rows:
+        reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(row["schema_text"]))
+        source = spark._jvm.java.io.ByteArrayInputStream(row["value_frame"][5:])
+        record = reader.read(None, avro.io.DecoderFactory.get().directBinaryDecoder(source, None))
+        filled = {k: v for k, v in json.loads(record.toString()).items() if v is not None}
+        sent = json.loads(row["record_key"]) | filled
+        found = [row[name] for name in ("order_no", "cusno", "dlvrcd", "torval")]
+        assert found == [sent.get(name) for name in ("ORDER", "CUSNO", "DLVRCD", "TORVAL")]
