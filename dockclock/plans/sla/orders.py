@@ -8,6 +8,7 @@ from dockclock.defaults import LAST_SIX_HOURS, SNAPSHOT_CLOCK
 from dockclock.functions.filters import ALL_TIME, TimeRange, equals
 from dockclock.operators import classification, milestones, records, targets
 from dockclock.operators.classification import ORDER_KEY
+from dockclock.operators.keyed import stack
 from dockclock.operators.milestones import MILESTONE_COLUMNS
 from dockclock.operators.targets import TARGET_COLUMNS
 from dockclock.sources.partitions import by_day, by_order_block
@@ -19,6 +20,16 @@ EVALUATION = Table("order_evaluation", tuple(ORDER_KEY), by_order_block("order_i
 ORDER_RECORDS = Table("order_sla_records", partitioning=by_day("order_created_ts"))
 DETAIL_PERIOD = LAST_SIX_HOURS.without_end()
 
+_SOURCE_FIELDS = {
+    "raw_oeordh": "brnch AS branch_id, order_no AS order_id, cusno AS customer_no, "
+    "otype AS order_kind, rstat AS record_state, dlvrcd AS ship_method",
+    "raw_oeordl": "lbrnch AS branch_id, lorder AS order_id, lline AS line_no, "
+    "rstat AS record_state, iexch AS exchange_flag, boqty AS backorder_qty",
+    "raw_wmopckh": "obr AS branch_id, ono AS order_id, oco AS company, owhse AS warehouse",
+    "raw_otslog": "olbran AS branch_id, olord AS order_id, oltran AS event_code, "
+    "oltdat AS event_date, olttim AS event_time",
+}
+
 
 def classified_orders(tables: Tables) -> DataFrame:
     """The live sales of a data folder with all header columns and their type."""
@@ -38,7 +49,7 @@ def evaluated_orders(tables: Tables) -> DataFrame:
 
 
 def current_evaluation(tables: Tables) -> DataFrame:
-    """The ``EVALUATION_COLUMNS`` of all orders: as a feed keeps them, or else from the whole log."""
+    """The ``EVALUATION_COLUMNS`` of all orders: as a feed keeps them, or else from the log."""
     if EVALUATION.name in tables.outputs:
         return tables[EVALUATION.name]
     return evaluated_orders(tables).selectExpr(*EVALUATION_COLUMNS)
@@ -76,6 +87,20 @@ def order_classification(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     )
 
 
+def order_source_rows(
+    spark: SparkSession, data_dir: Dirs, branch: int | None = None, order: int | None = None
+) -> DataFrame:
+    """The landed fields that the rules read, under plain names, to trace an order's verdict."""
+    tables = Tables(spark, data_dir)
+    rows = stack(
+        *(
+            tables[name].selectExpr(f"'{name}' AS table_name", *fields.split(", "))
+            for name, fields in _SOURCE_FIELDS.items()
+        )
+    )
+    return rows.where(equals("branch_id", branch) & equals("order_id", order))
+
+
 def order_lifecycle(spark: SparkSession, data_dir: Dirs) -> DataFrame:
     """When every live sale was created, picked, staged and shipped, according to the event log."""
     lifecycles = order_lifecycles(Tables(spark, data_dir))

@@ -135,6 +135,11 @@ def test_targets_timelines_and_routes(result):
     assert result("route_type_summary", "*") == {("H", 2, 1, 3), (None, 1, 1, 0)}
 
 
+def test_the_rows_behind_one_order(result):
+    rows = result("order_source_rows", "table_name backorder_qty", branch=b.BRANCH, order=4)
+    assert rows == {("raw_oeordh", None), ("raw_oeordl", 2), ("raw_wmopckh", None)}
+
+
 def test_the_backlog_of_picks(result):
     columns = "clock_ts open_orders slow_orders delayed_orders oldest_start_ts"
     period = TimeRange(ago(47), b.CLOCK)
@@ -184,7 +189,8 @@ def test_the_report_follows_the_routes_and_carriers_of_the_feeds(result, data_fo
 
     def report_after(*messages: dict) -> set:
         b.add_rows(folder, "bus_messages", list(messages))
-        columns, settings = "order_type status pick_sla carrier service", {"out_dir": f"{folder}/out"}
+        columns = "order_type status pick_sla carrier service"
+        settings = {"out_dir": f"{folder}/out"}
         return result("fulfilment_feed_to_report", columns, "order_number = 3", folder, **settings)
 
     assert report_after() == {("Ecommerce", "PickS", 120, None, None)}
@@ -210,7 +216,8 @@ def test_reconciliation_and_newest_snapshots(result, data_folder):
             b.payment("failed", "d", "5.00", ago(1), status="failed"),
         ],
     )
-    assert result("order_payment_reconciliation", "order_id finding items_match", folder=folder) == {
+    findings = result("order_payment_reconciliation", "order_id finding items_match", folder=folder)
+    assert findings == {
         ("a", "paid", True),
         ("b", "underpaid", False),
         ("c", "overpaid", False),
@@ -229,7 +236,7 @@ def test_counters_gauges_and_the_state_of_the_bus(result, data_folder):
 
     counts = ((0, 100), (20, 110), (20, 130), (40, 10))
     messages = [sample("hits_total", "east", *count) for count in counts]
-    messages += [sample("load", "east", second, value) for second, value in ((1, 9), (2, 1), (2, 2))]
+    messages += [sample("load", "east", *reading) for reading in ((1, 9), (2, 1), (2, 2))]
     folder = data_folder(bus_messages=[*messages, sample("load", "west", 5, 6)])
     assert result("counter_rate", "*", folder=folder) == {("hits_total", "east", b.CLOCK, 3, 40, 1)}
     assert result("gauge_average", "*", folder=folder) == {("load", b.CLOCK, 2, 4)}
