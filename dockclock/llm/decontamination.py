@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockclock.llm.frames import attach, document_key, select_by_key, stored
 from dockclock.llm.texts import lower_ascii, whole_text
+from dockclock.operators.keyed import fits_broadcast, join_salted
 
 # Words end at any ASCII character but letters and digits. These are listed one by one, because
 # Java looks single characters up in a table but tries ranges in turn.
@@ -23,8 +24,6 @@ WORD = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not ch
 _PLACE_BITS = 10
 _STRETCH_WORDS = 1 << _PLACE_BITS
 
-_SPANS = "array<struct<start: int, end: int>>"
-
 
 def _words() -> Column:
     return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0).alias("words")
@@ -70,7 +69,7 @@ def _winnow(texts: DataFrame, windows: dict[int, int], span: int) -> DataFrame:
 
 
 def _with_context(fingerprints: DataFrame, span: int) -> DataFrame:
-    """Keep only the words over which a hit can be extended: ``behind`` it, backwards, and ``ahead``."""
+    """Keep the words over which a hit can extend: ``behind`` it, backwards, and ``ahead``."""
     return fingerprints.selectExpr(
         "* EXCEPT (words, offset, at)",
         "offset + at AS place",
@@ -95,6 +94,13 @@ def _possible_hits(fingerprints: DataFrame, index: DataFrame, filter_bits: int)
     )
 
 
+def _hits(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on the fingerprint, which is hot if many documents quote the same item."""
+    if fits_broadcast(index):
+        return candidates.join(F.broadcast(index), "fingerprint")
+    return join_salted(stored(candidates), index, ["fingerprint"])
+
+
 def _shared_words(side: str) -> str:
     equal = f"zip_with({side}, item_{side}, (ours, theirs) -> ours <=> theirs)"
     return f"int(array_position(array_append({equal}, false), false)) - 1"
@@ -119,15 +125,16 @@ def shared_passages(
     shortest = sorted(items.groupBy("gram").agg(F.min("needed")).collect()) or [(gram, span)]
     windows = {k: needed - k + 1 for k, needed in shortest}
     parts = (_winnow(items.where(f"gram = {k}"), {k: w}, span) for k, w in windows.items())
-    index = (
+    index = stored(
         _with_context(reduce(DataFrame.union, parts), span)
         .withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
         .drop("gram", "place")
+        .distinct()
     )
     fingerprints = _winnow(docs.select(document_key().alias("key"), _words()), windows, span)
+    candidates = _with_context(_possible_hits(fingerprints, index, filter_bits), span)
     return (
-        _with_context(_possible_hits(fingerprints, index, filter_bits), span)
-        .join(index.distinct(), "fingerprint")
+        _hits(candidates, index)
         .selectExpr(
             "key",
             "item_id",
@@ -166,7 +173,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -
         )
     )
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint"))
-    return attach(counted, hits, n_hit=F.lit(0), hit_spans=F.array().cast(_SPANS), item_ids=F.array())
+    return attach(counted, hits, n_hit=F.lit(0), hit_spans=F.array(), item_ids=F.array())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from dockclock.llm.decontamination import drop_contaminated, find_contamination
 from dockclock.llm.jobs import benchmark_overlap
+from dockclock.operators import keyed
 from tests.llm import samples
 from tests.llm.samples import LONG_TEXT, TWICE, awkward_corpus, by_id, corpus, sample_table
 from tests.support import sample_folder
@@ -68,6 +69,14 @@ def test_ten_words_are_found_at_every_offset_and_nine_never(spark):
     assert_exact(spark, texts, [(1, " ".join(item))])
 
 
+def test_a_benchmark_too_large_to_broadcast_and_an_item_that_many_quote(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keyed, "HOT_ROWS", 8)
+    quoted = samples.prose("quoted", 14)
+    texts = [f"{samples.prose(number, 20)} {quoted * (number % 3 == 0)}" for number in range(90)]
+    assert_exact(spark, texts, [(1, quoted), (2, texts[1])])
+
+
 def test_awkward_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-12:])
     items = benchmark(spark, [(1, ending), (1, ending), (None, TWICE), (2, None), (3, "?!")])
