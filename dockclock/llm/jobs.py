@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, as reports on the tables of a data folder."""
+"""The corpus operators with their production settings, as reports on a data folder."""
 
 from itertools import cycle
 
@@ -77,7 +77,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its passages of 50 words or more that recur, and its text without the copies."""
+    """Per document, its recurring passages of 50 words or more, and its text without the copies."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_words",
@@ -154,5 +154,5 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page. The URLs that the rules decide teach the model for the others."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    decided = apply_rules(pages, URL_RULES).select("url", (F.col("verdict") == BLOCK).alias("rejected"))
+    decided = apply_rules(pages, URL_RULES).withColumn("rejected", F.col("verdict") == BLOCK)
     return judge_urls(pages, URL_RULES, train_url_model(decided)).drop("url")

@@ -74,7 +74,7 @@ def train_dictionaries(
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """The fast strategy with a target length leaves literals uncoded, so a match always saves bytes.
+    """The fast strategy with a target length leaves literals uncoded, so a match always pays.
 
     With entropy coding, a short match can cost more than its letters and count against a language.
     """
@@ -91,7 +91,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _classify(dictionaries: Mapping[str, bytes], min_margin: float, texts: list[str]) -> list[tuple]:
+def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: list[str]) -> list[tuple]:
     compressors = {lang: _compressor(content) for lang, content in dictionaries.items()}
 
     def classify(text: str) -> tuple[str, float, str]:

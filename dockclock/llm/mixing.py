@@ -151,13 +151,13 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int, period_rows:
         .selectExpr("*", f"shiftrightunsigned(xxhash64({seed:d}L, epoch, key), 11) AS draw")
     )
     period = F.expr(f"struct(epoch, floor(draw / {2**53} * source_rows / {period_rows}) AS part)")
-    laid = running_total_by_period(shuffled, ["source_no"], period, ["draw", "key"], "size", "reach")
+    order = ["draw", "key"]
+    laid = running_total_by_period(shuffled, ["source_no"], period, order, "size", "reach")
+    blocks = f"sequence(origin div {block_words}, (stop - 1) div {block_words})"
     return (
         laid.selectExpr("*", "reach - size AS origin", "least(reach, quota) AS stop")
         .where("origin < quota")
-        .selectExpr(
-            "*", f"explode(sequence(origin div {block_words}, (stop - 1) div {block_words})) AS block"
-        )
+        .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr("*", f"greatest(origin, block * {block_words}) AS begin")
         .selectExpr(
             *("key", "source", "size", "source_no", "block", "epoch"),

@@ -12,7 +12,7 @@ from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.llm import crf
@@ -159,7 +159,8 @@ def train_line_model(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(rated), "doc_id")
-        .select(F.xxhash64("doc_id", "text").alias("draw"), "quality", F.posexplode(measures("text")))
+        .withColumn("draw", F.xxhash64("doc_id", "text"))
+        .select("draw", "quality", F.posexplode(measures("text")))
         .orderBy("draw", "pos")
         .limit(max_lines)
         .select("quality", "col")
@@ -175,7 +176,7 @@ def train_line_model(
     return crf.fit(untrained_line_model(), chains, np.array(truth, int), sweeps=6, penalty=5.0)
 
 
-def _verdict(model: crf.Weights, min_content: float):
+def _verdict(model: crf.Weights, min_content: float) -> Column:
     return per_portion(partial(_verdicts, model, min_content), _VERDICT)("text")
 
 
@@ -183,8 +184,8 @@ def assess_quality(docs: DataFrame, model: crf.Weights, min_content: float = 0.5
     """Add the counts behind the rules, ``base_failed``, the line labels and the verdict ``kept``.
 
     The rules fail a text of under 20 words, or with over 30% of them in 8-word windows that occur
-    twice. ``boilerplate_lines`` are numbered from 0, and ``content_share`` is the share of the words
-    in the other lines. A document that passes the rules is kept from ``min_content`` on.
+    twice. ``boilerplate_lines`` are numbered from 0, and ``content_share`` is the share of the
+    words in the other lines. A document that passes the rules is kept from ``min_content`` on.
 
     Each row is judged by its whole text alone, so null ids and repeated rows make no difference.
     Null and wordless texts count zero of everything and fail. No rows give no rows.

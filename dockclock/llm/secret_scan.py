@@ -106,7 +106,8 @@ def _features(lexicon: Lexicon, before: str, value: str, after: str, path: str |
 def _candidates(lexicon: Lexicon, text: str, path: str | None) -> list[tuple]:
     found = []
     for start, end in candidate_spans(text):
-        before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+        before = text[max(start - _CONTEXT_CHARS, 0) : start]
+        after = text[end : end + _CONTEXT_CHARS]
         found.append((start, end, _features(lexicon, before, text[start:end], after, path)))
     return found
 
@@ -165,7 +166,8 @@ def score_candidates(docs: DataFrame, model: SecretModel, path: str) -> DataFram
         partial(_candidates, model.lexicon),
         "array<struct<start: int, end: int, features: array<double>>>",
     )
-    texts = docs.select(document_key().alias("key"), F.col(path).cast("string").alias("path"), "text")
+    origin = F.col(path).cast("string").alias("path")
+    texts = docs.select(document_key().alias("key"), origin, "text")
     candidates = texts.select("key", "path", F.inline(propose("text", "path")))
     score = F.lit(1.0)
     if model.forest is not None:

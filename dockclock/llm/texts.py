@@ -41,18 +41,20 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def per_portion(function: Callable[..., list], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF from a function of lists, the first of them texts, to a list of results.
 
-    Null texts arrive empty. Only about a megabyte of text is turned into Python objects at a time.
+    Null texts arrive empty, and bytes that are not UTF-8 as U+FFFD. Only about a megabyte of text
+    is turned into Python objects at a time.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def on_texts(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
-        texts = texts.fill_null("")
-        results = [
-            pa.array(function(*(c[rows].to_pylist() for c in (texts, *others))), arrow_type)
-            for rows in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
-        ]
+        encoded = texts.fill_null("").cast(pa.large_binary())
+        results = []
+        for rows in portions(pc.binary_length(encoded).to_numpy(), PORTION_BYTES):
+            decoded = [data.decode(errors="replace") for data in encoded[rows].to_pylist()]
+            values = function(decoded, *(column[rows].to_pylist() for column in others))
+            results.append(pa.array(values, arrow_type))
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(on_texts, spark_type)

@@ -79,7 +79,7 @@ def _grams(url: str, order: int) -> list[str]:
 
 
 def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
-    """How often each ``gram`` of any length up to ``order + 1`` is ``accepted`` and ``rejected``."""
+    """How often each ``gram`` of up to ``order + 1`` letters is ``accepted`` and ``rejected``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +124,8 @@ def _platt_scaling(histogram: np.ndarray) -> tuple[float, float]:
 
     def loss(line: np.ndarray) -> float:
         odds = line @ inputs
-        return counts @ np.logaddexp(0, odds) - rejected @ odds + stiffness @ (line - prior) ** 2 / 2
+        penalty = stiffness @ (line - prior) ** 2 / 2
+        return counts @ np.logaddexp(0, odds) - rejected @ odds + penalty
 
     for _ in range(50):
         chance = np.exp(-np.logaddexp(0, -line @ inputs))
@@ -166,7 +167,7 @@ def train_url_model(labelled: DataFrame, order: int = 5, max_grams: int = 200_00
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the longest ``rule`` that fits and its verdict.
+    """Add each URL's ``host`` and ``path``, the longest ``rule`` that fits, and its ``verdict``.
 
     The host follows the first "://", with A to Z lower-cased. A null URL, or one without "://", has
     an empty host and path. Of equally long rules the first listed wins; with none, both are null.

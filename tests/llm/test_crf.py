@@ -17,7 +17,8 @@ def exact_beliefs(weights: crf.Weights, graph: crf.Graph) -> np.ndarray:
     nodes = np.arange(weights.unary.shape[1])
     beliefs = np.zeros_like(weights.unary)
     for labels in map(np.array, product(range(3), repeat=len(nodes))):
-        pairs = (pair[labels[a], labels[b]].sum() for pair, (a, b) in zip(weights.pair, graph.links))
+        kinds = zip(weights.pair, graph.links, strict=True)
+        pairs = (pair[labels[earlier], labels[later]].sum() for pair, (earlier, later) in kinds)
         beliefs[labels, nodes] += np.exp(weights.unary[labels, nodes].sum() + sum(pairs))
     return beliefs / beliefs.sum(axis=0)
 
@@ -27,7 +28,8 @@ def test_beliefs_are_exact_on_a_chain_and_close_with_loops(seed):
     nodes = np.arange(6)
     chain, skips = (nodes[:-1], nodes[1:]), (np.array([0, 1]), np.array([4, 5]))
     for links, coupling, error in (([chain], 1.0, 0.005), ([chain, skips], 0.5, 0.02)):
-        weights, graph = random_weights(seed, 6, len(links), coupling), crf.Graph(nodes[None], links)
+        weights = random_weights(seed, 6, len(links), coupling)
+        graph = crf.Graph(nodes[None], links)
         beliefs, _ = crf.propagate(weights, graph, sweeps=50)
         assert beliefs == pytest.approx(exact_beliefs(weights, graph), abs=error)
 
@@ -39,7 +41,8 @@ def test_viterbi_finds_the_best_labels_of_each_chain(seed):
 
     def best(chain: np.ndarray) -> tuple:
         def score(labels: tuple) -> float:
-            return chain[labels, range(len(labels))].sum() + sum(map(transitions.item, pairwise(labels)))
+            steps = sum(map(transitions.item, pairwise(labels)))
+            return chain[labels, range(len(labels))].sum() + steps
 
         return max(product(range(3), repeat=chain.shape[1]), key=score)
 

@@ -59,7 +59,8 @@ def test_awkward_rows(spark):
     mixed = plan_mix(docs, {"web": 1, "books": 1, None: 1}).documents(docs)
     assert mixed.columns == docs.columns
     copies = samples.identities(records(mixed))
-    assert (copies[5, TWICE], copies[4, LONG_TEXT], copies[samples.AWKWARD_ROWS[7][:2]]) == (6, 1, 3)
+    without_source = samples.AWKWARD_ROWS[7][:2]
+    assert (copies[5, TWICE], copies[4, LONG_TEXT], copies[without_source]) == (6, 1, 3)
     assert all(text and text.split() for _, text in copies)
 
 

@@ -71,7 +71,8 @@ def test_labels_can_overturn_the_untrained_weights(spark):
 def test_awkward_rows(spark):
     docs = samples.awkward_corpus(spark, "kept")
     ratings = [(4, 1), (1, 1), (1, 0), (None, 0), (5, None)]
-    model = quality.train_line_model(docs, spark.createDataFrame(ratings, "doc_id long, quality int"))
+    labels = spark.createDataFrame(ratings, "doc_id long, quality int")
+    model = quality.train_line_model(docs, labels)
     found = samples.awkward_results(quality.assess_quality(docs, model))
     assert_counted(list(found.values()), [text or "" for _, text in found])
     kept = samples.identities(records(quality.drop_low_quality(docs, model)))

@@ -74,6 +74,7 @@ def test_equal_long_texts_are_judged_by_their_own_paths(spark, model):
 
 def test_empty_tables(spark, model):
     unfiltered = train_secret_model(spark.createDataFrame([], FINDINGS))
-    [row] = by_id(scan_secrets(corpus(spark, [finding(1)[0]], source=[None]), unfiltered, threshold=1))
+    harmless = corpus(spark, [finding(1)[0]], source=[None])
+    [row] = by_id(scan_secrets(harmless, unfiltered, threshold=1))
     assert [span["score"] for span in row["secret_spans"]] == [1.0]
     assert by_id(scan_secrets(corpus(spark, []), model)) == []

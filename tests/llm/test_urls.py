@@ -34,8 +34,8 @@ def assert_ruled(rows: list[dict], urls: list) -> None:
 
 def labelled_urls(spark, numbers: range):
     """Made-up URLs, of which nine in ten with a spam word are rejected, and one in ten without."""
-    names = [("library", "casino-win")[number % 2] for number in numbers]
-    urls = [f"https://{name}.example/{samples.words(n, 1)[0]}/{n}" for n, name in zip(numbers, names)]
+    hosts = ("library.example", "casino-win.example")
+    urls = [f"https://{hosts[n % 2]}/{samples.words(n, 1)[0]}/{n}" for n in numbers]
     rejected = [Random(number).random() < (0.1, 0.9)[number % 2] for number in numbers]
     return pages(spark, urls, rejected=rejected)
 
