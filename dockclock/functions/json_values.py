@@ -171,5 +171,7 @@ def spelled_number(text: str, sql_type: str) -> str:
     """
     digits = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
     return rf"""CASE
-        WHEN {text} RLIKE r'{digits}(?:[eE][+-]?0*\d{{1,3}})?\z' THEN try_cast({text} AS {sql_type})
-        WHEN {text} RLIKE r'{digits}[eE][+-]?\d+\z' THEN try_cast(double({text}) AS {sql_type}) END"""
+        WHEN {text} RLIKE r'{digits}(?:[eE][+-]?0*\d{{1,3}})?\z'
+            THEN try_cast({text} AS {sql_type})
+        WHEN {text} RLIKE r'{digits}[eE][+-]?\d+\z' THEN try_cast(double({text}) AS {sql_type})
+        END"""

@@ -1,8 +1,8 @@
 """The history that the live view forgets: what stood open at every five-minute refresh.
 
-Orders are never paired with refreshes. A stage adds one to a count at the first refresh that sees it
-open, slow or delayed, and takes it back at the first that sees it ended. These changes are summed
-before any shuffle, so a window holds at most one row per refresh.
+Orders are never paired with refreshes. A stage adds one to a count at the first refresh that sees
+it open, slow or delayed, and takes it back at the first that sees it ended. These changes are
+summed before any shuffle, so a window holds at most one row per refresh.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,12 +30,13 @@ def _changes(evaluation: DataFrame, ticks: range) -> DataFrame:
         due = f"unix_seconds(start_ts) + {SECONDS_UNTIL[status]}L * greatest(target, 0)"
         return f"least({first_tick(due)}, ended)"
 
+    closed = f"nvl2(end_ts, {first_tick('unix_seconds(end_ts)')}, NULL)"
     steps = (
         by_stage(evaluation, BREACH_STAGES)
         .selectExpr(
             "*",
             f"{first_tick('unix_seconds(start_ts)')} AS opened",
-            f"least(nvl2(end_ts, {first_tick('unix_seconds(end_ts)')}, NULL), {ticks.stop}L) AS ended",
+            f"least({closed}, {ticks.stop}L) AS ended",
         )
         .where("opened < ended")
         .selectExpr(

@@ -1,7 +1,7 @@
 """Rankings and lookups that bring the shop's customers together with their orders.
 
 One customer may hold a large share of all orders. Totals are therefore taken per customer before
-the join. Lists that need every order salt the key, or leave it to Spark's skew-splitting joins.
+the join. Lists that need every order salt the key.
 """
 
 from pyspark.sql import DataFrame
@@ -62,13 +62,14 @@ def top_places(customers: DataFrame, orders: DataFrame, count: int) -> DataFrame
 def country_figures(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders and completed revenue of known customers per country, numbered busiest first."""
     sums = ("order_count", "completed_orders", "revenue")
+    counted = ("1 AS order_count", f"int({COMPLETED}) AS completed_orders")
     activity = stack(
-        orders.selectExpr("customer_id", "1 AS order_count", f"int({COMPLETED}) AS completed_orders"),
+        orders.selectExpr("customer_id", *counted),
         payments.where(COMPLETED).selectExpr("customer_id", "amount AS revenue"),
     )
-    per_customer = aggregate(activity, ["customer_id"], *(f"sum({name}) AS {name}" for name in sums))
+    totals = aggregate(activity, ["customer_id"], *(f"sum({name}) AS {name}" for name in sums))
     countries = aggregate(
-        customers.join(per_customer, "customer_id"),
+        customers.join(totals, "customer_id"),
         ["country"],
         "coalesce(sum(order_count), 0) AS order_count",
         "coalesce(sum(completed_orders), 0) AS completed_orders",
@@ -137,7 +138,8 @@ def recent_records(
 def item_details(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every item of a known customer's order, with its line total."""
     names = customers.selectExpr("customer_id", "name AS customer_name")
-    named = join_salted(orders.select("order_id", "customer_id", "order_date"), names, ["customer_id"])
+    placed = orders.select("order_id", "customer_id", "order_date")
+    named = join_salted(placed, names, ["customer_id"])
     return join_salted(items, named, ["order_id"]).selectExpr(
         "id AS item_id",
         "order_date",

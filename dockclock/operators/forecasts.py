@@ -2,7 +2,7 @@
 
 Both use only what is known when the forecast is made: an order's type and target, branch, delivery
 code, number of lines, and the hour of the day. Categories are hashed, so the models have a fixed
-size and an unseen branch or type needs no special case. Every finished order takes part in training.
+size and an unseen branch or type needs no special case. Training uses every finished order.
 """
 
 import logging
@@ -145,7 +145,8 @@ def cycle_time(evaluation: DataFrame, lines: DataFrame, cut: datetime) -> Foreca
     """
     seconds = seconds_between("order_created_ts", "ship_ts")
     past, new = _split(_examples(evaluation, lines, "order_created_ts", "ship_ts", seconds), cut)
-    count, median = past.select(F.count("*"), F.coalesce(_median(F.col("outcome")), F.lit(0))).first()
+    overall = F.coalesce(_median(F.col("outcome")), F.lit(0))
+    count, median = past.select(F.count("*"), overall).first()
     estimate = F.lit(float(max(median, 1)))
     for feature, prior_orders in _CORRECTIONS.items():
         estimate = _corrected(estimate, past, feature, prior_orders)

@@ -24,10 +24,14 @@ def key_bytes(columns: Sequence[str]) -> Column:
     return F.expr(f"{_BYTES_PER_FIELD * len(columns)}L + octet_length(concat_ws('', {texts}))")
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame now, and tell whether it is within ``BROADCAST_BYTES``."""
+    return (frame.select(F.sum(key_bytes(frame.columns))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a join's side now, and mark it for broadcast if it is within ``BROADCAST_BYTES``."""
-    size = frame.select(F.sum(key_bytes(frame.columns))).first()[0]
-    return F.broadcast(frame) if (size or 0) <= BROADCAST_BYTES else frame
+    """A join's side, marked for broadcast if it fits, and otherwise left to be shuffled."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -84,9 +88,8 @@ def join_salted(
     if how == "inner":
         sides.append(right.selectExpr(*keys, "false AS is_left"))
     counts = aggregate(stack(*sides), keys, "count_if(is_left) AS l", "count_if(NOT is_left) AS r")
-    hot = _hottest(counts, keys, "l + r").selectExpr(
-        *keys, *(f"least({side} DIV {HOT_ROWS // 4} + 1, {4 * tasks}) AS _{side}_parts" for side in "lr")
-    )
+    parts = (f"least({s} DIV {HOT_ROWS // 4} + 1, {4 * tasks}) AS _{s}_parts" for s in "lr")
+    hot = _hottest(counts, keys, "l + r").selectExpr(*keys, *parts)
 
     def salted(frame: DataFrame, own: str, other: str) -> DataFrame:
         row = ", ".join(map(quoted_name, frame.columns))

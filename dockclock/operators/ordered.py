@@ -60,8 +60,8 @@ def running_total_by_period(
     """Like :func:`running_total`, where a ``period`` that never falls along ``order`` is at hand.
 
     Each period of a group sums on its own and adds the totals of the group's earlier periods. The
-    rows are shuffled once, and nothing is sampled or checkpointed. A group that is known to be small
-    can have null as its only period, and then costs nothing beyond a plain window.
+    rows are shuffled once, and nothing is sampled or checkpointed. A group that is known to be
+    small can have null as its only period, and then costs nothing beyond a plain window.
     """
     cut = frame.withColumn("_period", F.struct(*group, period.alias("_step")))
     earlier_periods = (

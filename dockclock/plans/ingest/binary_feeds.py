@@ -41,7 +41,8 @@ def decode_binary_feeds(messages: DataFrame, schemas: SchemaHistory) -> DataFram
 
     topics = [feed.topic for feed in feeds]
     others = messages.where(~is_one_of("kafka_topic", topics))
-    return stack(others.selectExpr(*DELIVERY_COLUMNS, "'no schema' AS fault"), *map(decoded, topics))
+    unknown = others.selectExpr(*DELIVERY_COLUMNS, "'no schema' AS fault")
+    return stack(unknown, *map(decoded, topics))
 
 
 def erp_binary_feed_decode(spark: SparkSession, data_dir: Dirs) -> DataFrame:

@@ -95,7 +95,8 @@ def sla_breach_summary(
     type_pattern: str | None = None,
 ) -> DataFrame:
     """Slow and delayed orders per stage and type, for the tables of the breach dashboard."""
-    return breaches.summary(current_evaluation(Tables(spark, data_dir)), clock, scopes, type_pattern)
+    evaluation = current_evaluation(Tables(spark, data_dir))
+    return breaches.summary(evaluation, clock, scopes, type_pattern)
 
 
 def sla_breach_trend(
@@ -171,7 +172,7 @@ def live_breach_orders(
 def sla_backlog_replay(
     spark: SparkSession, data_dir: Dirs, period: TimeRange = LAST_30_DAYS
 ) -> DataFrame:
-    """How many orders stood open, slow and delayed in each stage, every five minutes of a period."""
+    """How many orders stood open, slow and delayed per stage, every five minutes of a period."""
     return backlog.replay(current_evaluation(Tables(spark, data_dir)), period)
 
 

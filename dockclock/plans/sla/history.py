@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockclock.defaults import LAST_30_DAYS, LAST_SIX_HOURS
 from dockclock.functions.filters import ALL_TIME, TimeRange, is_one_of, matches_regex
 from dockclock.operators import history
+from dockclock.operators.keyed import aggregate
 from dockclock.plans.sla.orders import evaluated_orders
 from dockclock.sources.partitions import by_day
 from dockclock.sources.store import Store, Table
@@ -63,10 +64,10 @@ def stage_status_trend(
 
 
 def stage_filter_values(spark: SparkSession, data_dir: Dirs) -> DataFrame:
-    """The entries of the drill-down's stage, status and type filters, with their numbers of rows."""
+    """The entries of the drill-down's stage, status and type filters, and their row counts."""
     filters = ["stage", "sla_status", "order_type"]
     values = _history(spark, data_dir, None).unpivot([], filters, "filter_name", "filter_value")
-    return values.groupBy("filter_name", "filter_value").count().withColumnRenamed("count", "row_count")
+    return aggregate(values, ["filter_name", "filter_value"], "count(*) AS row_count")
 
 
 def stage_summary_detail(

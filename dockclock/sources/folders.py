@@ -49,7 +49,8 @@ class Folder:
         number = self._last_seen.get(series, 0)
         if not exists(number):
             found = self._files.globStatus(self._child(f"{series}/*.json"))
-            number = int(found[len(found) - 1].getPath().getName().partition(".")[0]) if found else 0
+            newest = found[len(found) - 1].getPath().getName() if found else _document_name(0)
+            number = int(newest.removesuffix(".json"))
         while exists(number + 1):
             number += 1
         self._last_seen[series] = number

@@ -11,8 +11,9 @@ from dockclock.functions.times import epoch_micros, from_epoch_micros, utc_date
 UNKNOWN = "unknown"
 
 # Each branch hands out its order numbers in sequence, so the orders in progress fall into few
-# blocks. The blocks are reused in a cycle, which bounds the number of folders.
-ORDERS_PER_BLOCK = 2**12
+# blocks. Blocks start at this size and widen with the numbers, to suit small and large sites alike.
+# They are reused in a cycle, which bounds the number of folders.
+ORDERS_PER_BLOCK = 256
 ORDER_BLOCKS = 256
 
 KEY_BUCKETS = 16
@@ -80,7 +81,8 @@ def by_key_hash(key: str) -> Partitioning:
 
 def by_order_block(order_number: str) -> Partitioning:
     """Partitions of neighbouring order numbers, so that a lookup of recent orders opens few."""
-    block = f"pmod({order_number} DIV {ORDERS_PER_BLOCK}, {ORDER_BLOCKS})"
+    cycles = f"log1p(abs(double({order_number})) / {ORDERS_PER_BLOCK * ORDER_BLOCKS})"
+    block = f"pmod(floor({ORDER_BLOCKS} * {cycles}), {ORDER_BLOCKS})"
     return Partitioning("order_block", block)
 
 

@@ -67,7 +67,8 @@ def exported_schemas(subjects: DataFrame) -> SchemaHistory:
     versions = []
     for row in rows:
         topic, _, side = row.subject.rpartition("-")
-        fields = {field["name"]: field["type"][1] for field in json.loads(row.schema_text)["fields"]}
+        record = json.loads(row.schema_text)
+        fields = {field["name"]: field["type"][1] for field in record["fields"]}
         versions.append(SchemaVersion(row.schema_id, topic, side, fields))
     return SchemaHistory(versions)
 

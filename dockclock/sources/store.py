@@ -88,7 +88,7 @@ class Snapshot:
         return self._current(table, self._pieces.get(table.name, []))
 
     def read_period(self, table: Table, time: str, period: TimeRange) -> DataFrame:
-        """The rows whose ``time`` is in a range. Partitions by that time are opened only if needed."""
+        """The rows whose ``time`` is in a range. Partitions outside it are not opened."""
         pieces, layout = self._pieces[table.name], self._layouts.get(table.name, {})
         if layout.get("time") == time:
             pieces = [p for p in pieces if ByTime(**layout).overlaps(p.partition, period)]
@@ -211,7 +211,7 @@ class Commit(Snapshot):
     def _write(self, table: Table, rows: DataFrame, is_change: bool) -> list[Piece]:
         layout = asdict(table.partitioning)
         if (stored := self._layouts.setdefault(table.name, layout)) != layout:
-            raise ValueError(f"{table.name} is partitioned by {stored['value']}, not {layout['value']}")
+            raise ValueError(f"{table.name} is partitioned by {stored}, not by {layout}")
         self._widen(table, rows.schema)
         self._keys[table.name] = table.keys
         write = f"{self._next_write_prefix}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"

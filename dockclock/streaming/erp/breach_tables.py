@@ -24,9 +24,9 @@ SETTLED_COUNTS = Table("settled_counts", tuple(breaches.COUNT_KEY))
 class BreachTableFeed(EvaluationFeed):
     """Lands headers, lines and events and refreshes the four breach tables in the same commit.
 
-    The old contribution of the orders that a batch touches is exchanged for their new one. The clock
-    matters only to orders with an open stage that is not delayed yet, so only those are counted at
-    every trigger.
+    The old contribution of the orders that a batch touches is exchanged for their new one. The
+    clock matters only to orders with an open stage that is not delayed yet, so only those are
+    counted at every trigger.
     """
 
     def update(self, orders: Revision, earlier: datetime, clock: datetime, commit: Commit) -> None:

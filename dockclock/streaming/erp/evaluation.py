@@ -32,7 +32,7 @@ class EvaluationFeed(TableSinks):
 
     @abstractmethod
     def update(self, orders: Revision, earlier: datetime, clock: datetime, commit: Commit) -> None:
-        """Follow the re-evaluated ``orders``, and the clock's advance since the ``earlier`` batch."""
+        """Follow the re-evaluated ``orders``, and the clock's advance since ``earlier``."""
 
     def source(self) -> DataFrame:
         return with_heartbeat(super().source())

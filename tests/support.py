@@ -63,10 +63,10 @@ def sample_folder(scale: str) -> str:
 
 
 def run_sql(folder: str | Path, sql: str, **replaced: pa.Table) -> pa.Table:
-    """Run a query in DuckDB on the tables of a data folder, some of which may be replaced."""
+    """Run a query in DuckDB on the tables of a data folder, replaced or added ones included."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, *replaced}:
             path = Path(folder) / f"{name}.parquet"
             if name in replaced:
                 database.register(name, replaced[name])

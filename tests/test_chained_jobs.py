@@ -89,7 +89,7 @@ def test_backfill_stream_and_reports_share_one_revenue_table(spark, data_folder,
     assert (summary.total_records, summary.total_revenue_sum) == (2, Decimal("17.00"))
 
 
-def test_shop_reports_read_consumed_items_and_only_the_months_they_need(spark, data_folder, tmp_path):
+def test_shop_reports_read_consumed_items_and_only_their_months(spark, data_folder, tmp_path):
     sent = {"productId": "p", "productName": "Hose", "price": 5, "quantity": 1}
     folder = data_folder(
         shop_customers=[b.customer("c1", country="Peru")],

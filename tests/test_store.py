@@ -15,6 +15,7 @@ from dockclock.sources.store import Store, Table
 from tests import builders as b
 from tests.support import rows_of
 
+FAR = 2 * ORDERS_PER_BLOCK
 PLAIN = Table("plain", ("id",))
 BLOCKED = Table("blocked", ("id",), by_order_block("id"))
 
@@ -69,7 +70,7 @@ def test_merging_small_writes_keeps_rows_and_spares_a_large_one(spark, store, ro
     monkeypatch.setattr(store_module, "MAX_PIECES_PER_PARTITION", 4)
     large = store.replace(BLOCKED, spark.range(20_000).selectExpr("id", "-1 AS value"))
     random, expected = Random(3), rows_of(large)
-    keys = [None, *range(5), *range(ORDERS_PER_BLOCK, ORDERS_PER_BLOCK + 3)]
+    keys = [None, *range(5), *range(FAR, FAR + 3)]
     for step in range(9):
         new, removed = (dict.fromkeys(random.sample(keys, 3), step) for _ in range(2))
         with store.commit() as commit:
@@ -97,7 +98,7 @@ def test_a_table_widens_but_never_changes_a_type(store, rows):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_a_lookup_opens_only_the_partitions_of_its_keys(store, rows, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(store_module, "BROADCAST_BYTES", broadcast_bytes)
-    store.replace(BLOCKED, rows({1: 1, 2: 2, ORDERS_PER_BLOCK: 3}))
+    store.replace(BLOCKED, rows({1: 1, 2: 2, FAR: 3}))
     found = store.snapshot().lookup(BLOCKED, rows({1: 0, 7: 0}).select("id"))
     assert rows_of(found) == [(1, 1)]
     assert all("order_block=0" in path for path in found.inputFiles())

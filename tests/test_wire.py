@@ -109,10 +109,11 @@ def test_archived_frames_decode_as_the_avro_library_reads_them(spark):
     decoded = erp_binary_feed_decode(spark, folder).toArrow()
     assert decoded.num_rows == run_sql(folder, "FROM erp_frames").num_rows
     assert decoded["fault"].null_count > 0.8 * decoded.num_rows
-    headers = """FROM erp_frames JOIN bus_messages USING (kafka_topic, kafka_partition, kafka_offset)
+    headers = """FROM erp_frames
+        JOIN decoded USING (kafka_topic, kafka_partition, kafka_offset)
         JOIN erp_schemas USING (schema_id)
         WHERE kafka_topic = 'oeordh' AND fault IS NULL AND key_fault IS NULL"""
-    rows = run_sql(folder, headers, bus_messages=decoded).to_pylist()
+    rows = run_sql(folder, headers, decoded=decoded).to_pylist()
     assert len({row["schema_id"] for row in rows}) > 1
     for row in rows:
         reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(row["schema_text"]))
