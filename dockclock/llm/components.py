@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.llm.frames import salted_lookup, stored
+from dockclock.llm.frames import stored
+from dockclock.operators.keyed import join_salted
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -37,8 +38,8 @@ def _proper(links: DataFrame) -> DataFrame:
     return stored(ordered.distinct())
 
 
-def _renamed(rows: DataFrame, column: str, spread_by: str, names: DataFrame) -> DataFrame:
-    found = salted_lookup(rows, names.toDF(column, "_name"), column, spread_by)
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    found = join_salted(rows, names.toDF(column, "_name"), [column], "left")
     return found.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
 
 
@@ -63,8 +64,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
         passes.append(moves)
         if tasks == 1:
             break
-        links = _proper(_renamed(_renamed(links, "a", "b", moves), "b", "a", moves))
+        links = _proper(_renamed(stored(_renamed(links, "a", moves)), "b", moves))
     components = passes.pop() if passes else links.toDF("node", "component")
     for moves in reversed(passes):
-        components = stored(_renamed(moves, "component", "node", components))
+        components = stored(_renamed(moves, "component", components))
     return components

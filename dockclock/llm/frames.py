@@ -1,4 +1,4 @@
-"""What the corpus operators share: row keys, stored intermediates, and joins that bear hot keys."""
+"""What the corpus operators share: row keys, stored intermediates, and array literals."""
 
 import json
 from collections.abc import Sequence
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from dockclock.session import new_work_folder, written
 
 BROADCAST_KEYS = 500_000
-SALTS = 1024
 
 
 def document_key() -> Column:
@@ -70,17 +69,6 @@ def select_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.withColumn(key, document_key()).join(listed, key, how).drop(key)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table that has one row per ``key``, however many ``rows`` share a key.
-
-    Rows are salted by the column ``spread_by``. A table row is copied only for the salts that its
-    key really has, so the many rare keys cost no copies.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-
-
 def hashed_sample(frame: DataFrame, size: int, *columns: str) -> DataFrame:
     """The ``size`` rows with the lowest hash of some columns: the same under any partitioning."""
     return frame.orderBy(F.xxhash64(*columns)).limit(size)

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dockclock.llm.components import connected_components, unite
-from dockclock.llm.frames import document_key, salted_lookup, select_by_key, stored
+from dockclock.llm.frames import document_key, select_by_key, stored
 from dockclock.llm.texts import per_text, portions
+from dockclock.operators.keyed import join_salted
 
 HASH_SEED = 42
+BUCKET_LIMIT = 2048
 _COMPARED_AT_ONCE = 2**16
 
 
@@ -64,21 +66,17 @@ def _buckets(fingerprints: DataFrame, blocks: int, bucket_limit: int) -> DataFra
         crowded = stored(_with_blocks(sizes.where(F.col("size") > bucket_limit), blocks))
         if crowded.isEmpty():
             break
-        marked = salted_lookup(
-            members.withColumn("bucket", F.struct("mask", "bits")),
-            crowded.select(F.struct("mask", "bits").alias("bucket"), "masks"),
-            "bucket",
-            "fingerprint",
-        )
-        marked = stored(marked.drop("bucket"))
+        marked = stored(join_salted(members, crowded, ["mask", "bits"], "left"))
         small.append(marked.where("masks IS NULL").drop("masks"))
-        members = _dealt(marked).distinct()
+        members = stored(_dealt(marked).distinct())
     return (
         reduce(DataFrame.unionByName, small, members)
         .repartition("mask", "bits")
         .groupBy("mask", "bits")
         .agg(F.collect_set("fingerprint").alias("members"))
         .where("size(members) > 1")
+        # In a fixed order, a task that is run again finds the very same links.
+        .sortWithinPartitions("mask", "bits")
         .select("members")
     )
 
@@ -100,7 +98,7 @@ def _spanning_links(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 4, bucket_limit: int = 2048
+    fingerprints: DataFrame, max_distance: int = 4, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints just as all their close pairs would."""
     if not 0 <= max_distance < 64 or bucket_limit < 2**max_distance:
@@ -120,14 +118,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     hashed = per_text(partial(fingerprint, shingle_words=shingle_words), "bigint")("text")
     rows = stored(docs.select(document_key().alias("key"), hashed.alias("fingerprint")))
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    links = link_fingerprints(distinct, max_distance, max(2048, 2**max_distance))
+    links = link_fingerprints(distinct, max_distance, max(BUCKET_LIMIT, 2**max_distance))
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     firsts = components.join(distinct, "fingerprint").groupBy("component")
     firsts = firsts.agg(F.min("first").alias("earlier"))
-    linked = salted_lookup(components, firsts, "component", "fingerprint")
+    linked = join_salted(components, firsts, ["component"], "left")
     groups = distinct.join(linked, "fingerprint", "left")
     groups = groups.selectExpr("fingerprint", "coalesce(earlier, first) AS first")
-    return salted_lookup(rows, groups, "fingerprint", "key")
+    return join_salted(rows, groups, ["fingerprint"], "left")
 
 
 def near_duplicate_groups(
