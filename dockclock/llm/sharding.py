@@ -7,6 +7,7 @@ The texts then take a single exchange. Everything is a Spark expression.
 
 import bisect
 import math
+from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -37,6 +38,11 @@ class _Bin(NamedTuple):
     rows: int
 
 
+class _Splitter(NamedTuple):
+    position: int
+    rows_below: int
+
+
 def record_size() -> Column:
     """The bytes that a document takes in a shard: its UTF-8 text and a fixed overhead."""
     return F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD
@@ -54,36 +60,47 @@ def _probes(first: int, last: int, count: int) -> set[int]:
 
 def _histogram(sizes: DataFrame, boundaries: set[int]) -> list[_Bin]:
     """The bins between the boundaries that hold rows, in order."""
-    counts = sizes.groupBy(bisect_right(sorted(boundaries), F.col("position"), _POSITION).alias("b"))
+    number = bisect_right(sorted(boundaries), F.col("position"), _POSITION)
+    counts = sizes.groupBy(number.alias("bin"))
     bins = counts.agg(F.min("position"), F.max("position"), F.sum("size"), F.count("*")).collect()
     return sorted(_Bin(*map(int, row[1:])) for row in bins)
 
 
-def _refine(
-    sizes: DataFrame, bins: list[_Bin], goals: list[tuple[float, float]]
-) -> list[tuple[int, int]]:
-    """For each goal of (bytes below, tolerance), a splitter and the number of rows below it.
+def _splitters(
+    sizes: DataFrame, bins: list[_Bin], goals: list[float], tolerance: float
+) -> list[_Splitter]:
+    """For each goal, a position with that many bytes below it. Refines ``bins`` as needed.
 
-    A splitter is final when it is within tolerance or lies next to rows that cannot be split.
+    A splitter is final when it is within ``tolerance`` bytes or next to rows that cannot be split.
     """
-    while True:
+    while bins:
         below = list(accumulate((bin_.size for bin_ in bins), initial=0))
         rows_below = list(accumulate((bin_.rows for bin_ in bins), initial=0))
-        splitters, boundaries, coarse = [], set(), set()
-        for goal, tolerance in goals:
+        splitters, boundaries, unmet = [], set(), Counter()
+        for goal in goals:
             at = bisect.bisect_right(below, goal) - 1
             first, last = bins[at].first, bins[at].last
             short, over = goal - below[at], below[at + 1] - goal
             nearer = (first, rows_below[at]) if short <= over else (last + 1, rows_below[at + 1])
-            splitters.append(nearer)
+            splitters.append(_Splitter(*nearer))
             boundaries |= {first, last + 1}
             if min(short, over) > tolerance and first < last:
-                coarse.add((first, last))
-        if not coarse:
+                unmet[first, last] += 1
+        if not unmet:
             return splitters
-        for first, last in coarse:
-            boundaries |= _probes(first, last, max(_PROBES // len(coarse), 2))
+        for (first, last), count in unmet.items():
+            boundaries |= _probes(first, last, max(_PROBES // len(unmet), 3 * count))
         bins = _histogram(sizes, boundaries)
+    return []
+
+
+def _part_number(splitters: list[_Splitter], position: str) -> Column:
+    return bisect_right([splitter.position for splitter in splitters], F.col(position), _POSITION)
+
+
+def _rows_before(splitters: list[_Splitter], part_number: str) -> Column:
+    counts = [0, *(splitter.rows_below for splitter in splitters)]
+    return F.get(constant_array(counts, "bigint"), F.col(part_number))
 
 
 def assign_shards(
@@ -110,31 +127,23 @@ def assign_shards(
     sizes = stored(docs.select(position.alias("position"), record_size().alias("size")))
     bins = _histogram(sizes, _probes(-(2**63) * _TIES, 2**63 * _TIES, _PROBES))
     shard_size = sum(bin_.size for bin_ in bins) / shards
-    pieces = math.ceil(max(shard_size / task_bytes, shuffle_partitions(docs) / shards))
-
-    def splitters(count: int, size: float, slack: float) -> list[tuple[int, int]]:
-        goals = [(number * size, slack * size) for number in range(1, count)]
-        return _refine(sizes, bins, goals) if bins else []
-
-    # Pieces are found on their own, so the shards do not depend on the session's settings.
-    between_shards = splitters(shards, shard_size, tolerance)
-    inner = enumerate(splitters(shards * pieces, shard_size / pieces, 0.25), 1) if pieces > 1 else ()
-    between_pieces = sorted({*between_shards, *(cut for number, cut in inner if number % pieces)})
+    goals = [number * shard_size for number in range(1, shards)]
+    between_shards = _splitters(sizes, bins, goals, tolerance * shard_size)
 
-    def number(cuts: list[tuple[int, int]]) -> Column:
-        return bisect_right([splitter for splitter, _ in cuts], F.col(place), _POSITION)
-
-    def rows_before(cuts: list[tuple[int, int]], name: str) -> Column:
-        return F.get(constant_array([0, *(rows for _, rows in cuts)], "bigint"), F.col(name))
+    # Pieces are searched apart from the shards, which thus do not depend on the session's settings.
+    pieces = math.ceil(max(shard_size / task_bytes, shuffle_partitions(docs) / shards))
+    goals = [number * shard_size / pieces for number in range(shards * pieces) if number % pieces]
+    inside_shards = _splitters(sizes, bins, goals, shard_size / pieces / 4)
+    between_pieces = sorted({*between_shards, *inside_shards})
 
     place, piece, rank = (spare_name(docs, stem) for stem in ("position", "piece", "rank"))
-    earlier = rows_before(between_pieces, piece) - rows_before(between_shards, "shard")
+    earlier = _rows_before(between_pieces, piece) - _rows_before(between_shards, "shard")
     return (
         docs.withColumn(place, position)
-        .withColumn(piece, number(between_pieces))
+        .withColumn(piece, _part_number(between_pieces, place))
         .repartitionById(len(between_pieces) + 1, piece)
         .withColumn(rank, F.row_number().over(Window.partitionBy(piece).orderBy(place)))
-        .withColumns({"size": record_size(), "shard": number(between_shards)})
+        .withColumns({"size": record_size(), "shard": _part_number(between_shards, place)})
         .withColumn("slot", earlier + F.col(rank) - 1)
         .drop(place, piece, rank)
     )
