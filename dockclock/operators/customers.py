@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.numbers import total_money
 from dockclock.operators.commerce import COMPLETED
-from dockclock.operators.keyed import aggregate, join_salted, stack
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import number_rows, top_rows, top_rows_per_group
+from dockclock.operators.skew import join_salted
 from dockclock.session import pinned
 
 ORDERS_PER_PAGE = 20_000

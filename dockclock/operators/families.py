@@ -10,7 +10,8 @@ import itertools
 
 from pyspark.sql import DataFrame
 
-from dockclock.operators.keyed import aggregate, join_salted, stack
+from dockclock.operators.keyed import aggregate, stack
+from dockclock.operators.skew import join_salted
 from dockclock.session import new_work_folder, written
 
 

@@ -12,11 +12,6 @@ from dockclock.functions.text import quoted_name
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 24
 
-# A key is hot from this many rows on. Only the hottest keys are split, which bounds their
-# broadcast; any other key has less than one part in HOT_KEYS of the rows.
-HOT_ROWS = 1000
-HOT_KEYS = 10_000
-
 
 def key_bytes(columns: Sequence[str]) -> Column:
     """An upper estimate of the room that a row's keys take in a join's hash table."""
@@ -64,45 +59,6 @@ def not_matching(
     return _join(frame, other, keys, condition, "left_anti")
 
 
-def _hottest(counts: DataFrame, keys: Sequence[str], rows: str) -> DataFrame:
-    hot = counts.where(f"{rows} >= {HOT_ROWS}").orderBy(F.expr(rows).desc(), *keys)
-    return F.broadcast(hot.limit(HOT_KEYS))
-
-
-def flag_hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_hot``, which is true for the rows of the most frequent keys and otherwise null."""
-    hot = _hottest(frame.groupBy(*keys).count(), keys, "count")
-    return frame.join(hot.selectExpr(*keys, "true AS is_hot"), list(keys), "left")
-
-
-def join_salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join that spreads each hot key over many tasks, whatever its rows weigh.
-
-    The rows of a hot key are dealt into parts on each side, and every pair of parts meets under a
-    salt of its own. A left join deals only its left side.
-    """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = [left.selectExpr(*keys, "true AS is_left")]
-    if how == "inner":
-        sides.append(right.selectExpr(*keys, "false AS is_left"))
-    counts = aggregate(stack(*sides), keys, "count_if(is_left) AS l", "count_if(NOT is_left) AS r")
-    parts = (f"least({s} DIV {HOT_ROWS // 4} + 1, {4 * tasks}) AS _{s}_parts" for s in "lr")
-    hot = _hottest(counts, keys, "l + r").selectExpr(*keys, *parts)
-
-    def salted(frame: DataFrame, own: str, other: str) -> DataFrame:
-        row = ", ".join(map(quoted_name, frame.columns))
-        return frame.join(hot, list(keys), "left").selectExpr(
-            "* EXCEPT (_l_parts, _r_parts)",
-            f"pmod(xxhash64({row}), coalesce(_{own}_parts, 1)) AS _{own}_salt",
-            f"explode(sequence(0L, coalesce(_{other}_parts, 1) - 1)) AS _{other}_salt",
-        )
-
-    salts = ["_l_salt", "_r_salt"]
-    return salted(left, "l", "r").join(salted(right, "r", "l"), [*keys, *salts], how).drop(*salts)
-
-
 def last_per_key(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """For each key, the whole row with the greatest ``position``.
 

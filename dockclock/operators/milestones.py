@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dockclock.functions.rules import CREATED, MILESTONES
 from dockclock.functions.times import HOUR, event_time, floor_time, seconds_between
 from dockclock.operators.classification import ORDER_KEY
-from dockclock.operators.keyed import aggregate, flag_hot_keys
+from dockclock.operators.keyed import aggregate
 from dockclock.operators.ordered import running_total_by_period
+from dockclock.operators.skew import is_hot
 
 MILESTONE_COLUMNS = [milestone.column for milestone in MILESTONES]
 LOG_ORDER_KEY = ["olbran AS branch_id", "olord AS order_id"]
@@ -58,10 +59,11 @@ def timelines(log: DataFrame) -> DataFrame:
 
     The events of a standing order are numbered hour by hour.
     """
-    flagged = flag_hot_keys(log.where(NAMES_AN_ORDER), ["olbran", "olord"])
-    hour = f"if(is_hot, {floor_time('event_ts', HOUR)}, NULL) AS hour"
+    log = log.where(NAMES_AN_ORDER)
+    standing = is_hot(log, ["olbran", "olord"])
+    hour = f"if({standing}, {floor_time('event_ts', HOUR)}, NULL) AS hour"
     events = aggregate(
-        with_event_time(flagged),
+        with_event_time(log),
         [*LOG_ORDER_KEY, hour, "event_ts", "oltran AS event_code"],
         "count(event_ts) AS deliveries",
     ).where("deliveries > 0")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from dockclock.functions.times import HOUR
 from dockclock.operators.commerce import COMPLETED, ORDER_DAY
-from dockclock.operators.keyed import aggregate, broadcast_if_small, join_salted, stack
+from dockclock.operators.keyed import aggregate, broadcast_if_small, stack
 from dockclock.operators.ordered import running_total
+from dockclock.operators.skew import join_salted
 from dockclock.session import pinned
 
 # An id is crowded from this many order rows on. Below that, a payment is in few enough pairs.

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dockclock.functions.numbers import money, total_money
 from dockclock.functions.times import DAY, floor_time
 from dockclock.operators.commerce import COMPLETED
-from dockclock.operators.keyed import aggregate, flag_hot_keys, stack
+from dockclock.operators.keyed import aggregate, stack
 from dockclock.operators.ordered import running_total_by_period, top_rows
+from dockclock.operators.skew import is_hot
 
 SNAPSHOT_COLUMNS = ["customer_id", "snapshot_ts", "total_revenue"]
 
@@ -19,9 +20,9 @@ def revenue_snapshots(orders: DataFrame) -> DataFrame:
 
     The orders of a hot customer are summed day by day.
     """
-    day = f"if(is_hot, {floor_time('order_date', DAY)}, NULL) AS day"
+    day = f"if({is_hot(orders, ['customer_id'])}, {floor_time('order_date', DAY)}, NULL) AS day"
     instants = aggregate(
-        flag_hot_keys(orders, ["customer_id"]),
+        orders,
         ["customer_id", day, "order_date AS snapshot_ts"],
         f"{total_money('total_amount')} AS amount",
     )

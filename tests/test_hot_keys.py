@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockclock.cli import jobs
 from dockclock.expected_sql import expected_sql
-from dockclock.operators import keyed
+from dockclock.operators import skew
 from dockclock.operators.families import order_families
 from dockclock.operators.payment_delays import payment_delays
 from dockclock.operators.revenue import revenue_snapshots
@@ -71,8 +71,9 @@ def test_the_revenue_of_a_hot_customer(numbers):
         "revenue_backfill",
     ],
 )
-def test_results_are_the_same_when_nearly_every_key_is_hot(spark, odd_folder, monkeypatch, job):
-    monkeypatch.setattr(keyed, "HOT_ROWS", 4)
+def test_results_are_the_same_when_many_keys_count_as_hot(spark, odd_folder, monkeypatch, job):
+    monkeypatch.setattr(skew, "LEAST_PART_ROWS", 0.5)
+    monkeypatch.setattr(skew, "HOT_PARTS", 0.2)
     assert_same(jobs()[job](spark, odd_folder), run_sql(odd_folder, expected_sql(job)))
 
 

@@ -12,8 +12,8 @@ from tests.support import assert_same, run_sql
 
 STREAM_JOBS = {name: job for name, job in jobs().items() if ".streaming." in job.__module__}
 
-# Each of its rows is a total so far, which has a meaning only in the order of the bus.
-NEEDS_BUS_ORDER = {"revenue_snapshot_writer"}
+# Each of their rows is a total so far, which has a meaning only in the order of the bus.
+NEEDS_BUS_ORDER = {"revenue_snapshot_writer", "revenue_history_handover"}
 
 
 @pytest.fixture(scope="module")
