@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dockclock.llm.frames import attach, document_key, select_by_key, stored
 from dockclock.llm.texts import lower_ascii, whole_text
-from dockclock.operators.keyed import fits_broadcast, join_salted
+from dockclock.operators.keyed import fits_broadcast
+from dockclock.operators.skew import join_salted
 
 # Words end at any ASCII character but letters and digits. These are listed one by one, because
 # Java looks single characters up in a table but tries ranges in turn.

@@ -9,7 +9,7 @@ import pytest
 
 from dockclock.llm.decontamination import drop_contaminated, find_contamination
 from dockclock.llm.jobs import benchmark_overlap
-from dockclock.operators import keyed
+from dockclock.operators import keyed, skew
 from tests.llm import samples
 from tests.llm.samples import LONG_TEXT, TWICE, awkward_corpus, by_id, corpus, sample_table
 from tests.support import sample_folder
@@ -71,7 +71,7 @@ def test_ten_words_are_found_at_every_offset_and_nine_never(spark):
 
 def test_a_benchmark_too_large_to_broadcast_and_an_item_that_many_quote(spark, monkeypatch):
     monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(keyed, "HOT_ROWS", 8)
+    monkeypatch.setattr(skew, "LEAST_PART_ROWS", 2)
     quoted = samples.prose("quoted", 14)
     texts = [f"{samples.prose(number, 20)} {quoted * (number % 3 == 0)}" for number in range(90)]
     assert_exact(spark, texts, [(1, quoted), (2, texts[1])])
