@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("report", choices=named)
     parser.add_argument("--data", required=True, help="the folder of the input tables")
     parser.add_argument("--out", required=True, help="a new folder for the result")
-    parser.add_argument("--examples", help="a table of annotated passages or reviewed findings")
+    parser.add_argument("--examples", help="a table of annotated passages or labelled findings")
     options = parser.parse_args(arguments)
     report = named[options.report]
     if report in TRAINED_REPORTS and not options.examples:

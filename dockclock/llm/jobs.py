@@ -98,7 +98,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Per document, the secrets that remain after a filter trained on reviewed ``findings``."""
+    """Per document, the secrets that remain after a filter trained on labelled ``findings``."""
     return scan_secrets(docs, train_secret_model(findings)).select(
         "doc_id",
         "n_candidates",

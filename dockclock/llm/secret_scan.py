@@ -130,7 +130,7 @@ def _lexicon(findings: list, dictionary: Iterable[str]) -> Lexicon:
 def train_secret_model(
     findings: DataFrame, dictionary: Iterable[str] = (), max_findings: int = 20_000, trees: int = 40
 ) -> SecretModel:
-    """Fit the filter to reviewed findings: ``text``, ``path``, ``start``, ``end``, ``is_secret``.
+    """Fit the filter to labelled findings: ``text``, ``path``, ``start``, ``end``, ``is_secret``.
 
     It sees a sample of at most ``max_findings``, each with 64 characters on either side. The words
     common there are added to ``dictionary``. Findings with a null other than the path, or with an

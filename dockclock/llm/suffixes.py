@@ -193,13 +193,14 @@ def _marks(texts: DataFrame, min_words: int, head_words: int) -> DataFrame:
     windows = stored(windows)
     # Naming each window's first place spares joining a frequent window back to all its places.
     firsts = windows.groupBy("head", "window").agg(
-        F.expr("min(struct(key, start)) AS first"), F.expr("count(*) > 1 AS recurs")
+        F.expr("min(struct(key, start)) AS first"),
+        F.expr("min(struct(key, start)) != max(struct(key, start)) AS recurs"),
     )
     places = windows.selectExpr("key", "start", "boolean(NULL) AS recurs").union(
         firsts.select("first.*", "recurs")
     )
     compared = places.groupBy("key").agg(
-        F.expr("collect_list(if(recurs IS NULL, start, NULL)) AS compared"),
+        F.expr("collect_set(if(recurs IS NULL, start, NULL)) AS compared"),
         F.expr("collect_list(if(recurs, start, NULL)) AS first_of_many"),
         F.expr("collect_list(if(NOT recurs, start, NULL)) AS unique"),
     )

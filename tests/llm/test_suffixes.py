@@ -63,6 +63,11 @@ def test_awkward_rows(spark):
     assert [key for key, row in found.items() if row["n_repeated_words"]] == [(5, TWICE)]
 
 
+def test_a_repeated_row_is_no_copy_of_itself(spark):
+    rows = by_id(remove_repeated_passages(corpus(spark, [TWICE] * 2, doc_id=[1, 1])))
+    assert [(row["n_repeated_words"], row["deduplicated_text"]) for row in rows] == [(0, TWICE)] * 2
+
+
 def test_an_empty_table(spark):
     assert samples.records(remove_repeated_passages(corpus(spark, []))) == []
 
