@@ -31,6 +31,7 @@ from dockclock.operators.keyed import aggregate, broadcast_if_small, last_per_ke
 from dockclock.operators.milestones import LOG_ORDER_KEY, NAMES_AN_ORDER, with_event_time
 
 REPORT_KEY = ("location", "order_number")
+PROGRESS_KEY = (*ORDER_KEY, "olodat")
 ALL_TARGETS = ["pick_sla", "stage_sla", "stage_cmp_sla", "pack_sla", "ship_sla"]
 MAIN_TARGETS = ["pick_sla", "stage_sla", "pack_sla", "ship_sla"]
 
@@ -104,17 +105,32 @@ def _backorder_or(status: str) -> str:
     return f"if(has_backorder, '{rules.BACKORDER}', '{status}')"
 
 
-def _with_progress(orders: DataFrame, log: DataFrame, time: str) -> DataFrame:
-    """Add each milestone's latest ``time``, the first pick start, and the furthest ``status``."""
+def _progress(log: DataFrame, time: str) -> DataFrame:
+    """Per order and order date: each milestone's latest ``time``, the first pick, the last step."""
     codes = text_list(code for milestone in rules.MILESTONES for code in milestone.codes)
     step = " ".join(f"WHEN {m.is_event} THEN {number}" for number, m in _WORK_STEPS.items())
-    progress = aggregate(
+    return aggregate(
         log.where(f"{NAMES_AN_ORDER} AND oltran IN {codes}"),
         [*LOG_ORDER_KEY, "olodat"],
         *(f"max(if({m.is_event}, {time}, NULL)) AS {m.column}" for m in rules.MILESTONES),
         f"min(if({rules.PICK_START.is_event}, {time}, NULL)) AS first_pick_start",
         f"max(if(oltdat IS NOT NULL, CASE {step} END, NULL)) AS furthest_step",
     )
+
+
+def event_progress(log: DataFrame) -> DataFrame:
+    """All that the report needs of the log, in one row per order and order date."""
+    return _progress(with_event_time(log), "event_ts").drop("first_pick_start")
+
+
+def combine_progress(parts: DataFrame) -> DataFrame:
+    """Reduce :func:`event_progress` of several parts of a log to that of the whole log."""
+    latest = (f"max({name}) AS {name}" for name in parts.columns if name not in PROGRESS_KEY)
+    return aggregate(parts, PROGRESS_KEY, *latest)
+
+
+def _with_progress(orders: DataFrame, progress: DataFrame) -> DataFrame:
+    """Add the progress that was logged under the header's order date, and the ``status``."""
     order_date = date_number(f"CAST({header_date('fdate')} AS STRING)")
     reached = " ".join(f"WHEN {number} THEN '{m.status}'" for number, m in _WORK_STEPS.items())
     status = f"CASE furthest_step {reached} ELSE {_backorder_or(_NO_STATUS)} END"
@@ -130,11 +146,11 @@ def target_rows(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*_LEADING, "has_backorder", *ALL_TARGETS)
 
 
-def report_rows(orders: DataFrame, log: DataFrame, *further_columns: str) -> DataFrame:
-    """Each order's furthest status and its milestones by event time, as text."""
+def report_rows(orders: DataFrame, progress: DataFrame, *further_columns: str) -> DataFrame:
+    """Each order's furthest status and its milestones as text, from :func:`event_progress`."""
     times = (f"{utc_text(m.column)} AS {name}" for name, m in REPORT_TIMES.items())
-    progress = _with_progress(orders, with_event_time(log), "event_ts")
-    return progress.selectExpr(*_LEADING, "status", *times, *ALL_TARGETS, *further_columns)
+    reached = _with_progress(orders, progress)
+    return reached.selectExpr(*_LEADING, "status", *times, *ALL_TARGETS, *further_columns)
 
 
 def _with_carrier(headers: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -152,7 +168,7 @@ def feed_report_rows(
     headers: DataFrame,
     lines: DataFrame,
     picks: DataFrame,
-    log: DataFrame,
+    progress: DataFrame,
     routes: DataFrame,
     carriers: DataFrame,
     branch: int | None = None,
@@ -168,7 +184,7 @@ def feed_report_rows(
     )
     own = [*ORDER_KEY, "fdate", "has_backorder", "carrier", "service"]
     greatest = (f"max({name}) AS {name}" for name in ("order_type", *ALL_TARGETS))
-    return report_rows(aggregate(orders, own, *greatest), log, "carrier", "service")
+    return report_rows(aggregate(orders, own, *greatest), progress, "carrier", "service")
 
 
 def metric_rows(orders: DataFrame, log: DataFrame) -> DataFrame:
@@ -177,7 +193,7 @@ def metric_rows(orders: DataFrame, log: DataFrame) -> DataFrame:
     Some pick ran over if and only if the last completion is late for the first start.
     """
     pick_due = plus_seconds("first_pick_start", f"{MINUTE}L * pick_sla")
-    return _with_progress(orders, log, "received_at").selectExpr(
+    return _with_progress(orders, _progress(log, "received_at")).selectExpr(
         *_LEADING,
         "status",
         *(f"{milestone.column} AS {name}" for name, milestone in METRIC_TIMES.items()),

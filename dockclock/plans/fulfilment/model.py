@@ -1,17 +1,17 @@
 """The incremental fulfilment model: built once, then extended by newly arrived headers."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.defaults import NEXT_DAY_CLOCK, SNAPSHOT_CLOCK
 from dockclock.functions.times import epoch_micros
 from dockclock.operators import fulfilment
-from dockclock.operators.keyed import broadcast_if_small, matching
 from dockclock.session import side_by_side
 from dockclock.sources.landed import HEADERS, LINES, PICKS
 from dockclock.sources.partitions import by_order_block
-from dockclock.sources.store import Commit, Store, Table
+from dockclock.sources.store import Snapshot, Store, Table
 from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.erp.sinks import OrderRecordSinks
 
@@ -19,10 +19,11 @@ MODEL = Table("fulfilment_model", fulfilment.REPORT_KEY, by_order_block("order_n
 _BUILT_AT = "fulfilment_model built at"
 
 
-def _starting_point(commit: Commit) -> int:
-    """The model's last update in epoch microseconds; for an empty model, when it was built."""
-    updated = commit.read(MODEL).selectExpr("unix_micros(max(last_updated))").first()[0]
-    return commit.marks[_BUILT_AT] if updated is None else updated
+def _newly_arrived(headers: DataFrame, model: Snapshot) -> DataFrame:
+    """The headers that arrived after the model's last update or, if it is empty, its build."""
+    updated = model.read(MODEL).selectExpr("unix_micros(max(last_updated))").first()[0]
+    since = model.marks[_BUILT_AT] if updated is None else updated
+    return headers.where(f"received_at > timestamp_micros({since})")
 
 
 def run_model(
@@ -41,10 +42,7 @@ def run_model(
     """
     with store.commit() as commit:
         if MODEL in commit:
-            headers = headers.where(f"received_at > timestamp_micros({_starting_point(commit)})")
-            arrived = broadcast_if_small(headers.select("brnch", "order_no"))
-            lines = matching(lines, arrived.toDF("lbrnch", "lorder"))
-            picks = matching(picks, arrived.toDF("obr", "ono"))
+            headers = _newly_arrived(headers, commit)
         commit.marks.setdefault(_BUILT_AT, epoch_micros(clock))
         orders = fulfilment.warehouse_orders(
             headers, lines, picks, routes, fulfilment.ANY_WAREHOUSE, branch
@@ -67,6 +65,7 @@ def fulfilment_incremental_merge(
     """Land the waiting header, line and pick changes and merge their orders into the model.
 
     If there is no model yet, it is first built from the stored tables as of ``first_clock``.
+    The merge looks up only the lines and picks of the new headers.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     routes = tables.lookup_table("ship_meth")
@@ -78,5 +77,12 @@ def fulfilment_incremental_merge(
             run_model(store, *stored, routes, first_clock, branch)
 
     side_by_side(spark, build_if_absent, sinks.drain)
-    landed = map(sinks.store.snapshot().read, (HEADERS, LINES, PICKS))
-    return run_model(store, *landed, routes, clock, branch)
+    landed = sinks.store.snapshot()
+    headers = _newly_arrived(landed.read(HEADERS), store.snapshot())
+    orders = headers.select(*HEADERS.keys)
+    lines, picks = side_by_side(
+        spark,
+        partial(landed.lookup, LINES, orders.toDF("lbrnch", "lorder")),
+        partial(landed.lookup, PICKS, orders.toDF("obr", "ono")),
+    )
+    return run_model(store, headers, lines, picks, routes, clock, branch)

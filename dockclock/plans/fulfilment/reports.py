@@ -28,7 +28,8 @@ def fulfilment_targets(spark: SparkSession, data_dir: Dirs, branch: int | None =
 def fulfilment_report(spark: SparkSession, data_dir: Dirs, branch: int | None = None) -> DataFrame:
     """How far every order in the warehouse has come, when it got there, and its targets."""
     tables = Tables(spark, data_dir)
-    return fulfilment.report_rows(_warehouse_orders(tables, branch), tables["raw_otslog"])
+    progress = fulfilment.event_progress(tables["raw_otslog"])
+    return fulfilment.report_rows(_warehouse_orders(tables, branch), progress)
 
 
 def fulfilment_metrics(tables: Tables, branch: int | None = None) -> DataFrame:

@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockclock.operators import fulfilment
-from dockclock.operators.keyed import stack
+from dockclock.operators.keyed import broadcast_if_small, stack
 from dockclock.plans.fulfilment.reports import FULFILMENT_METRICS, fulfilment_metrics
 from dockclock.session import side_by_side
 from dockclock.sources.landed import (
@@ -21,10 +22,12 @@ from dockclock.sources.partitions import by_order_block
 from dockclock.sources.store import Commit, Table
 from dockclock.sources.tables import Dirs, Tables
 from dockclock.streaming.erp.sinks import OrderRecordSinks, TableSinks, landed_rows, touched_orders
+from dockclock.streaming.incremental import merge
 from dockclock.streaming.job import Clock, StreamJob, wall_clock
 
 FULFILMENT = Table("order_fulfilment", fulfilment.REPORT_KEY, by_order_block("order_number"))
 REPORT = Table("fulfilment_report", fulfilment.REPORT_KEY, by_order_block("order_number"))
+PROGRESS = Table("event_progress", fulfilment.PROGRESS_KEY, by_order_block("order_id"))
 
 _REPORTED_BRANCH = "fulfilment_report branch"
 
@@ -52,12 +55,11 @@ class FulfilmentRecompute(OrderRecordSinks):
 class ReportFeed(TableSinks):
     """Lands all six feeds and keeps the fulfilment report current, for one branch or for all.
 
-    A changed route or carrier may concern any order, so it has the whole report rebuilt. Otherwise
-    only the orders that a micro-batch touches are reported again.
+    After the first micro-batch, only those orders are reported again that a batch names, or whose
+    route or carrier it changes. Their events are kept summed up, so the log is not read again.
     """
 
     topics = tuple(TOPIC_TABLES)
-    order_topics = ("oeordh", "oeordl", "wmopckh", "otslog")
 
     def __init__(
         self,
@@ -76,19 +78,37 @@ class ReportFeed(TableSinks):
         super().apply(accepted, commit)
         if self.branch is not None:
             commit.marks[_REPORTED_BRANCH] = self.branch
-        report = partial(
-            fulfilment.feed_report_rows,
-            routes=commit.read(FEED_ROUTES),
-            carriers=commit.read(FEED_CARRIERS),
-            branch=self.branch,
+        lookups = (commit.read(FEED_ROUTES), commit.read(FEED_CARRIERS), self.branch)
+        if REPORT not in commit:
+            commit.replace(PROGRESS, fulfilment.event_progress(commit.read(EVENT_LOG)))
+            landed = map(commit.read, (HEADERS, LINES, PICKS, PROGRESS))
+            commit.replace(REPORT, fulfilment.feed_report_rows(*landed, *lookups))
+            return
+
+        logged = commit.hold(fulfilment.event_progress(accepted["otslog"]))
+        merge(commit, PROGRESS, logged, fulfilment.combine_progress)
+        headers = stack(accepted["oeordh"], self._rerouted(commit))
+        touched = touched_orders(accepted | {"oeordh": headers}, commit)
+        landed = landed_rows(touched, OrderRecordSinks.topics, commit)
+        rows = fulfilment.feed_report_rows(*landed, commit.lookup(PROGRESS, touched), *lookups)
+        commit.upsert(REPORT, rows, removing=touched.toDF(*REPORT.keys))
+
+    def _rerouted(self, commit: Commit) -> DataFrame:
+        """The headers with the old or the new code of a route or carrier that has changed."""
+        published = self.store.snapshot()
+
+        def changed(table: Table, *codes: str) -> DataFrame:
+            before, after = published.read(table), commit.read(table)
+            versions = stack(before, after).groupBy(*before.columns).count()
+            return broadcast_if_small(versions.where("count = 1").selectExpr(*codes))
+
+        headers = commit.read(HEADERS).selectExpr("brnch", "order_no", "dlvrcd")
+        routes = changed(FEED_ROUTES, "branch AS brnch", "ship_meth AS dlvrcd")
+        carriers = changed(FEED_CARRIERS, "trim(ship_meth) AS code")
+        return stack(
+            headers.join(routes, ["brnch", "dlvrcd"], "left_semi"),
+            headers.join(carriers, F.expr("trim(dlvrcd) = code"), "left_semi"),
         )
-        if REPORT in commit and accepted["dl_rte"].isEmpty() and accepted["ship_code"].isEmpty():
-            touched = touched_orders(accepted, commit)
-            rows = report(*landed_rows(touched, self.order_topics, commit))
-            commit.upsert(REPORT, rows, removing=touched.toDF(*REPORT.keys))
-        else:
-            landed = (commit.read(TOPIC_TABLES[topic]) for topic in self.order_topics)
-            commit.replace(REPORT, report(*landed))
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)

@@ -6,6 +6,8 @@ import pytest
 
 from dockclock.cli import jobs
 from dockclock.expected_sql import expected_sql
+from dockclock.sources.tables import Tables
+from dockclock.streaming.shop.consumers import LEDGER, PaymentConsumer
 from tests.builders import add_rows
 from tests.odd_rows import odd_tables
 from tests.support import assert_same, run_sql
@@ -36,3 +38,14 @@ def runs(spark, in_background, data_folder):
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_three_runs_on_parts_equal_one_on_the_whole(runs, name):
     runs[name].result()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, data_folder):
+    tables = odd_tables(seed=2)
+    messages = tables.pop("bus_messages")
+    folder = data_folder(**tables, bus_messages=messages[::3])
+    for start in (1, 2):
+        add_rows(folder, "bus_messages", messages[start::3])
+    job = PaymentConsumer(Tables(spark, folder, files_per_batch=1)).drain()
+    assert job.store.read(LEDGER).count() == 3
+    assert_same(job.result(), run_sql(folder, expected_sql("payment_consumer")))

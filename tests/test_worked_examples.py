@@ -202,6 +202,10 @@ def test_the_report_follows_the_routes_and_carriers_of_the_feeds(result, data_fo
     ) == {("Store Fulfillment", "PickS", 20, "Van", None)}
     picked = {("Store Fulfillment", "PickC", 20, "Van", None)}
     assert report_after(event_message(3, "PCK", "23:59:00")) == picked
+    moved_away = b.change("dl_rte", RTEID=1, BRANCH=b.BRANCH, SHIP_METH="B", RTE_TYPE="C")
+    assert report_after(moved_away) == {("HotShot", "PickC", 20, "Van", None)}
+    renamed = b.change("ship_code", SHIP_METH="A", CARRIER="Bike", SERVICE="Fast")
+    assert report_after(renamed) == {("HotShot", "PickC", 20, "Bike", "Fast")}
 
 
 def test_reconciliation_and_newest_snapshots(result, data_folder):
