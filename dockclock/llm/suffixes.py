@@ -7,8 +7,8 @@ words of all windows that select it.
 
 1. Suffixes are sorted by fingerprints of head and reach. A neighbour with the same reach settles a
    suffix without moving any words; that takes care of the inside of long copies.
-2. Suffixes that share only a head are sorted by their words. Comparing neighbours extends each
-   match to the right and to the left.
+2. Suffixes that share only a head are sorted by their words, forwards and then backwards. Comparing
+   neighbours extends each match to the right and to the left.
 3. The windows inside the extended matches are compared, to confirm them and find their first place.
 
 Both sorts go by ranges, so a passage that a third of the corpus shares is spread over many tasks.
@@ -28,6 +28,7 @@ from xxhash import xxh64_intdigest
 
 from dockclock.llm.frames import attach, document_key, spare_name, stored, with_fields
 from dockclock.llm.texts import WORD, per_text
+from dockclock.operators.keyed import broadcast_if_small
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_MASK = np.uint64(2**32 - 1)
@@ -57,7 +58,7 @@ class _Fingerprints:
 
 
 def minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each ``window`` neighbouring hashes, the place of the smallest; of equals, the leftmost."""
+    """For each ``window`` neighbouring hashes, the leftmost place of the smallest."""
     lowest = hashes.view(np.uint64) & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while step := min(covered, window - covered):
@@ -132,10 +133,10 @@ def _extend_matches(min_words: int, suffixes: pa.RecordBatch) -> pa.RecordBatch:
             words = [side[row] for row in rows]
             at_edge = head in (heads[0], heads[-1])
             lengths += [len(own) // 8 for own in words] if at_edge else _longest_matches(words)
-    matches = [
-        np.concatenate((np.frombuffer(b, np.uint64, before)[::-1], np.frombuffer(a, np.uint64, after)))
-        for b, before, a, after in zip(behind, left, ahead, right, strict=True)
-    ]
+    matches = []
+    for backwards, before, forwards, after in zip(behind, left, ahead, right, strict=True):
+        matches.append(np.frombuffer(backwards, np.uint64, before)[::-1])
+        matches.append(np.frombuffer(forwards, np.uint64, after))
     lengths = np.add(left, right)
     counts = np.maximum(lengths - min_words + 1, 0)
     rows = np.repeat(np.arange(len(heads)), counts)
@@ -182,11 +183,12 @@ def _marks(texts: DataFrame, min_words: int, head_words: int) -> DataFrame:
             F.expr("collect_set(if(unsettled, struct(head, at, start, end), NULL)) AS unsettled"),
         )
     )
-    unsettled = texts.join(reaches.where("size(unsettled) > 0").select("key", "unsettled"), "key")
+    wanted = reaches.where("size(unsettled) > 0").select("key", "unsettled")
+    unsettled = texts.join(broadcast_if_small(wanted), "key")
     contexts = F.inline(per_text(_contexts, _CONTEXTS)("text", "unsettled"))
     windows = _in_sorted_batches(
         stored(unsettled.select("key", contexts)),
-        ["head", "ahead", "behind"],
+        ["head", "key", "at"],
         partial(_extend_matches, min_words),
         "head long, window long, start int",
     )
@@ -242,10 +244,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Find every passage of ``min_words`` or more that occurs twice, in one text or in several.
 
-    Adds ``n_words``; ``repeated_spans``, which cover all occurrences; ``removed_spans``, which cover
-    all but the first by id and place; their sizes; and the ``deduplicated_text``. Spans count words
-    from 0, end exclusive. Words are compared with their case, by 64-bit hashes. ``head_words`` only
-    changes the cost: shorter heads mean fewer suffixes, but more that share a head by chance.
+    Adds ``n_words``; ``repeated_spans``, which cover all occurrences; ``removed_spans``, which
+    cover all but the first by id and place; their sizes; and the ``deduplicated_text``. Spans count
+    words from 0, end exclusive. Words are compared with their case, by 64-bit hashes.
+    ``head_words`` only changes the cost: shorter heads mean fewer suffixes, but more that share a
+    head by chance.
 
     Null, empty and short texts have no spans and stay as they are; long ones are searched whole.
     Null ids come last, and a hash of the text orders equal ids. Rows that are equal in id and text
