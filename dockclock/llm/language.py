@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dockclock.llm.frames import with_fields
+from dockclock.llm.frames import constant_array, with_fields
 from dockclock.llm.texts import per_portion
-from dockclock.operators.ordered import top_rows_per_group
 
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 2**18
@@ -55,22 +54,26 @@ def train_dictionaries(
     more than ``max_languages`` of them are refused.
     """
 
-    def build(sample: pa.Table) -> pa.Table:
-        content = _dictionary(sample["text"].to_pylist(), dictionary_bytes)
-        return pa.table({"lang": sample["lang"][:1], "content": [content]})
+    def build(drawn: pa.Table) -> pa.Table:
+        sample = drawn.sort_by("draw")["text"][:documents_per_language]
+        content = _dictionary(sample.to_pylist(), dictionary_bytes)
+        return pa.table({"lang": drawn["lang"][:1], "content": [content]})
 
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    labelled = docs.where(usable).selectExpr("string(lang)", "text", "xxhash64(text) AS draw")
-    # Only hashes compete for the sample; the few chosen texts are fetched afterwards.
-    drawn = labelled.select("lang", "draw").distinct()
-    drawn = top_rows_per_group(drawn, ["lang"], ["draw"], documents_per_language)
-    drawn = drawn.orderBy("row_no").limit((max_languages + 1) * documents_per_language)
-    sample = labelled.join(F.broadcast(drawn), ["lang", "draw"], "semi").distinct()
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
-    rows = built.orderBy("lang").limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
+    labelled = docs.where(usable).selectExpr(
+        "string(lang)", "text", f"shiftrightunsigned(xxhash64(text), 11) / {2**53} AS draw"
+    )
+    counts = labelled.groupBy("lang").agg(F.count_distinct("draw")).take(max_languages + 1)
+    if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
-    return {lang: bytes(content) for lang, content in rows}
+    # The lowest draws make the sample. However large a language is, only about twice as many
+    # distinct texts as needed leave the scan.
+    shares = [{"lang": lang, "share": (2 * documents_per_language + 30) / n} for lang, n in counts]
+    share = F.map_from_entries(constant_array(shares, "struct<lang: string, share: double>"))
+    drawn = labelled.where(F.col("draw") < share[F.col("lang")]).distinct()
+    by_language = drawn.withColumn("text", F.make_valid_utf8("text")).groupBy("lang")
+    built = by_language.applyInArrow(build, "lang string, content binary").collect()
+    return {lang: bytes(content) for lang, content in sorted(built)}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
