@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.llm.frames import constant_array, with_fields
+from dockclock.llm.frames import constant_array, stored, with_fields
 from dockclock.llm.texts import lower_ascii, per_portion
 
 ALLOW, BLOCK = "allow", "block"
@@ -99,6 +99,17 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The n-grams above the lowest frequency level that leaves at most ``max_grams`` of them."""
+    levelled = stored(counts).withColumn("level", F.expr("floor(8 * log2(accepted + rejected))"))
+    room = max_grams
+    for level, grams in sorted(levelled.groupBy("level").count().collect(), reverse=True):
+        room -= grams
+        if room < 0:
+            return levelled.where(F.col("level") > level)
+    return levelled
+
+
 def _scores(model: UrlModel, urls: list[str]) -> list[float]:
     @cache
     def log_ratio(gram: str) -> float:
@@ -139,15 +150,14 @@ def _platt_scaling(histogram: np.ndarray) -> tuple[float, float]:
 def train_url_model(labelled: DataFrame, order: int = 5, max_grams: int = 200_000) -> UrlModel:
     """Learn from all rows of ``url`` and ``rejected``: four fifths count, one fifth calibrates.
 
-    The models keep the ``max_grams`` most frequent n-grams, which bounds their broadcast; rarer
+    The models keep at most ``max_grams`` n-grams, which bounds their broadcast; the rarest
     contexts fall back to shorter ones. Rows with a null are ignored, and repeated rows each count.
     Unless both labels occur there is nothing to compare, and every URL gets probability one half.
     """
     labelled = labelled.selectExpr("url", "boolean(rejected)").dropna()
     held_out = F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_FOLDS)) == 0
-    frequent_first = ((F.col("accepted") + F.col("rejected")).desc(), F.length("gram"), "gram")
-    counts = _gram_counts(labelled.where(~held_out), order).orderBy(*frequent_first)
-    counts = counts.limit(max_grams).toArrow().to_pydict()
+    counts = _gram_counts(labelled.where(~held_out), order)
+    counts = _most_frequent(counts, max_grams).drop("level").toArrow().to_pydict()
     accepted, rejected = (
         MarkovModel(dict(zip(counts["gram"], counts[label], strict=True)))
         for label in ("accepted", "rejected")
