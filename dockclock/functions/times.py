@@ -107,14 +107,10 @@ def iso_time(text: str) -> str:
     usual = rf"r'\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{zone})\z'"
     time = r"T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?"
     general = rf"r'\A(\d{{4}})(-?)(\d\d)\2(\d\d)(?:{time}({zone})?)?\z'"
-    defaults = {1: "", 3: "", 4: "", 5: "00", 7: "00", 8: "00", 9: "0", 10: "Z"}
-    parts = ", ".join(
-        f"regexp_replace(regexp_extract({text}, {general}, {group}), '^$', '{default}')"
-        for group, default in defaults.items()
-    )
+    extended = f"regexp_replace({text}, {general}, '$1-$3-$4T$5:$7:$8.$9 $10')"
+    completed = f"regexp_replace(regexp_replace({extended}, '(?<=[T:.])(?=[:. ])', '0'), ' $', 'Z')"
     return f"""try_cast(CASE WHEN {text} RLIKE {usual} THEN {text}
-        WHEN {text} RLIKE {general} THEN format_string('%s-%s-%sT%s:%s:%s.%s%s', {parts})
-        END AS TIMESTAMP)"""
+        WHEN {text} RLIKE {general} THEN {completed} END AS TIMESTAMP)"""
 
 
 def unix_time(number: str) -> str:

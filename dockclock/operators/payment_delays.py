@@ -72,9 +72,9 @@ def daily_payment_delay(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Mean hours from order to completed payment, per order day."""
     payments, parts = payments.where(COMPLETED), []
     counts = orders.groupBy("order_id").count()
-    crowded = pinned(counts.where(f"count >= {CROWDED_FROM}").select("order_id"))
+    crowded = counts.where(f"count >= {CROWDED_FROM}").select("order_id")
     if not crowded.isEmpty():
-        crowded = broadcast_if_small(crowded)
+        crowded = broadcast_if_small(pinned(crowded))
         sides = (rows.join(crowded, "order_id", "left_semi") for rows in (orders, payments))
         parts.append(_delays_without_pairs(*sides))
         orders = orders.join(crowded, "order_id", "left_anti")
