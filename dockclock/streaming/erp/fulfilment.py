@@ -1,14 +1,11 @@
 """Fulfilment tables that are recomputed when the ERP's records change."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockclock.operators import fulfilment
 from dockclock.operators.keyed import broadcast_if_small, stack
 from dockclock.plans.fulfilment.reports import FULFILMENT_METRICS, fulfilment_metrics
-from dockclock.session import side_by_side
 from dockclock.sources.landed import (
     EVENT_LOG,
     FEED_CARRIERS,
