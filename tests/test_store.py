@@ -10,12 +10,11 @@ import pytest
 from dockclock.functions.filters import TimeRange
 from dockclock.plans.commerce.reports import ORDERS_BY_DAY, commerce_day_store
 from dockclock.sources import store as store_module
-from dockclock.sources.partitions import ORDERS_PER_BLOCK, by_order_block
+from dockclock.sources.partitions import ORDERS_PER_BLOCK, Partitioning, by_order_block
 from dockclock.sources.store import Store, Table
 from tests import builders as b
 from tests.support import rows_of
 
-FAR = 2 * ORDERS_PER_BLOCK
 PLAIN = Table("plain", ("id",))
 BLOCKED = Table("blocked", ("id",), by_order_block("id"))
 
@@ -68,20 +67,21 @@ def test_of_two_writers_the_slower_one_fails(store, rows):
 
 def test_merging_small_writes_keeps_rows_and_spares_a_large_one(spark, store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PIECES_PER_PARTITION", 4)
-    large = store.replace(BLOCKED, spark.range(20_000).selectExpr("id", "-1 AS value"))
+    signed = Table("signed", ("id",), Partitioning("negative", "id < 0"))
+    large = store.replace(signed, spark.range(20_000).selectExpr("id", "-1 AS value"))
     random, expected = Random(3), rows_of(large)
-    keys = [None, *range(5), *range(FAR, FAR + 3)]
+    keys = [None, *range(-3, 5)]
     for step in range(9):
         new, removed = (dict.fromkeys(random.sample(keys, 3), step) for _ in range(2))
         with store.commit() as commit:
             if step % 3:
-                commit.upsert(BLOCKED, rows(new), removing=rows(removed))
+                commit.upsert(signed, rows(new), removing=rows(removed))
                 expected = [row for row in expected if row[0] not in new | removed]
             else:
-                commit.append(BLOCKED, rows(new))
+                commit.append(signed, rows(new))
         expected += new.items()
-        assert Counter(rows_of(store.read(BLOCKED))) == Counter(expected)
-    files = store.read(BLOCKED).inputFiles()
+        assert Counter(rows_of(store.read(signed))) == Counter(expected)
+    files = store.read(signed).inputFiles()
     assert set(large.inputFiles()) < set(files)
     assert max(Counter(Path(path).parent.name for path in files).values()) <= 4
 
@@ -98,7 +98,7 @@ def test_a_table_widens_but_never_changes_a_type(store, rows):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_a_lookup_opens_only_the_partitions_of_its_keys(store, rows, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(store_module, "BROADCAST_BYTES", broadcast_bytes)
-    store.replace(BLOCKED, rows({1: 1, 2: 2, FAR: 3}))
+    store.replace(BLOCKED, rows({1: 1, 2: 2, 2 * ORDERS_PER_BLOCK: 3}))
     found = store.snapshot().lookup(BLOCKED, rows({1: 0, 7: 0}).select("id"))
     assert rows_of(found) == [(1, 1)]
     assert all("order_block=0" in path for path in found.inputFiles())
