@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dockclock.session import new_work_folder, written
 
 BROADCAST_KEYS = 500_000
+_COPIES_PER_RUN = 1024
 
 
 def document_key() -> Column:
@@ -69,6 +70,16 @@ def select_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.withColumn(key, document_key()).join(listed, key, how).drop(key)
 
 
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. Many copies are dealt over many tasks."""
+    runs = rows.groupBy(*rows.columns).count()
+    runs = runs.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_RUN})) AS first")
+    many = F.col("count") > _COPIES_PER_RUN
+    dealt = runs.where(many).repartition(shuffle_partitions(rows), *runs.columns)
+    numbers = f"sequence(first, least(first + {_COPIES_PER_RUN}, count) - 1)"
+    return runs.where(~many).union(dealt).selectExpr(*rows.columns, f"explode({numbers}) AS copy")
+
+
 def hashed_sample(frame: DataFrame, size: int, *columns: str) -> DataFrame:
     """The ``size`` rows with the lowest hash of some columns: the same under any partitioning."""
     return frame.orderBy(F.xxhash64(*columns)).limit(size)

@@ -23,6 +23,7 @@ from dockclock.llm.frames import (
     shuffle_partitions,
     spare_name,
     stored,
+    with_copy_numbers,
 )
 from dockclock.llm.texts import WORD, whole_text, word_count
 from dockclock.operators.ordered import running_total_by_period
@@ -47,27 +48,26 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and target, and the words ``taken``.
-
-        Repeated input rows share one row here, which counts them as ``n_rows``.
-        """
-        identity = ("key", "source", "size")
-        offered = self.sizes.selectExpr(*identity, "1L AS n_rows", "0L AS taken")
-        used = self.pieces.selectExpr(*identity, "0L AS n_rows", "length AS taken")
-        totals = offered.union(used).groupBy(*identity)
-        totals = totals.agg(F.sum("n_rows").alias("n_rows"), F.sum("taken").alias("taken"))
+        """Per input row: its ``size``, its source's size and target, and the words ``taken``."""
+        identity = ("key", "source", "size", "copy")
+        offered = self.sizes.selectExpr(*identity, "0L AS taken")
+        used = self.pieces.selectExpr(*identity, "length AS taken")
+        totals = offered.union(used).groupBy(*identity).agg(F.sum("taken").alias("taken"))
         return _with_source(totals, self.sources).select(
-            "key", "key.doc_id", "source", "size", "n_rows", "source_size", "target", "taken"
+            "key", "key.doc_id", "source", "size", "source_size", "target", "taken"
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The planned documents, whole and unchanged, each as often as the mix takes it.
 
         The one document per source that the target cuts through counts if half of it is taken.
+        Equal rows cannot be told apart, so each is taken as often as they are on average.
         """
         copies = spare_name(docs, "copies")
-        by_source = "struct(struct(source), int(round(taken / (size * n_rows))))"
-        counts = self.usage().where("taken > 0").groupBy("key")
+        by_source = "struct(struct(source), times)"
+        counts = self.usage().where("size > 0").groupBy("key", "source")
+        counts = counts.agg(F.expr("int(round(sum(taken) / sum(size))) AS times"))
+        counts = counts.where("times > 0").groupBy("key")
         counts = counts.agg(F.expr(f"map_from_entries(collect_list({by_source})) AS {copies}"))
         own = F.try_element_at(copies, F.struct(F.col("source").cast("string").alias("source")))
         counted = attach(docs, counts, **{copies: F.lit(None)})
@@ -148,10 +148,10 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int, period_rows:
     shuffled = (
         rows.where("size > 0 AND quota > 0")
         .selectExpr("*", "explode(sequence(0, (quota - 1) div source_size)) AS epoch")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed:d}L, epoch, key), 11) AS draw")
+        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed:d}L, epoch, key, copy), 11) AS draw")
     )
     period = F.expr(f"struct(epoch, floor(draw / {2**53} * source_rows / {period_rows}) AS part)")
-    order = ["draw", "key"]
+    order = ["draw", "key", "copy"]
     laid = running_total_by_period(shuffled, ["source_no"], period, order, "size", "reach")
     blocks = f"sequence(origin div {block_words}, (stop - 1) div {block_words})"
     return (
@@ -160,7 +160,7 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int, period_rows:
         .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr("*", f"greatest(origin, block * {block_words}) AS begin")
         .selectExpr(
-            *("key", "source", "size", "source_no", "block", "epoch"),
+            *("key", "source", "size", "copy", "source_no", "block", "epoch"),
             f"begin - block * {block_words} AS offset",
             "begin - origin AS start",
             f"least(stop, (block + 1) * {block_words}) - begin AS length",
@@ -188,13 +188,12 @@ def plan_mix(
     with null ids each count. Order follows from hashes, so reruns agree. No rows give an empty mix.
     """
     spark = docs.sparkSession
-    sizes = stored(
-        docs.select(
-            document_key().alias("key"),
-            F.col("source").cast("string"),
-            word_count(whole_text()).alias("size"),
-        )
+    sizes = docs.select(
+        document_key().alias("key"),
+        F.col("source").cast("string"),
+        word_count(whole_text()).alias("size"),
     )
+    sizes = stored(with_copy_numbers(sizes))
     totals = sizes.groupBy("source").agg(F.sum("size"), F.count("*"))
     totals = totals.orderBy(F.asc_nulls_last("source")).limit(max_sources + 1).collect()
     if len(totals) > max_sources:

@@ -64,6 +64,20 @@ def test_awkward_rows(spark):
     assert all(text and text.split() for _, text in copies)
 
 
+def test_equal_rows_are_reported_one_by_one_and_shuffled_apart(spark):
+    ids = [0] * 1500 + list(range(1, 3001))
+    texts = [f"{doc} and more" for doc in ids]
+    docs = corpus(spark, texts, doc_id=ids, source=["a"] * 3000 + ["b"] * 1500)
+    mix = plan_mix(docs, {"a": 9, "b": 1}, block_words=30)
+    rows = records(mix.usage())
+    assert Counter(row["doc_id"] for row in rows) == Counter(ids)
+    assert {row["taken"] for row in rows if row["source"] == "a"} == {3, 6}
+    assert sum(row["taken"] for row in rows if row["source"] == "a") == 0.9 * 3 * len(ids)
+    pieces = records(mix.pieces.where("source = 'a'"))
+    with_a_copy = {piece["block"] for piece in pieces if piece["key"]["doc_id"] == 0}
+    assert len(with_a_copy) > 0.95 * len({piece["block"] for piece in pieces})
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_mix(spark, texts):
     usage = plan_mix(corpus(spark, texts), {"web": 1}).usage()
