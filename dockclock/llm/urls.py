@@ -3,28 +3,35 @@
 Two variable-order Markov models, smoothed after Witten and Bell (1991), describe accepted and
 rejected URLs. A URL's score is the difference of their log-likelihoods per character. Platt scaling
 on held-out URLs turns it into the probability that the URL would be rejected.
+
+That difference is a sum of one weight per n-gram of the URL, so the models are a table that grows
+with the examples and is never pruned. Its most frequent rows are broadcast; the others are joined.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
+from itertools import chain
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockclock.llm.frames import constant_array, stored, with_fields
+from dockclock.llm.frames import constant_array, spare_name, stored, with_fields
 from dockclock.llm.texts import lower_ascii, per_portion
+from dockclock.operators.skew import join_salted
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
+_WITHOUT_MARKS = str.maketrans(dict.fromkeys(_START + _END, "\N{REPLACEMENT CHARACTER}"))
 _ALPHABET = 256
 _HELD_OUT_FOLDS = 5
+# Weights are whole numbers, so a score is the same however its sum is split between tasks.
+_UNITS_PER_NAT = 2**24
 
 
 class Rule(NamedTuple):
@@ -35,38 +42,14 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-class MarkovModel:
-    """Character probabilities from n-gram counts, of which the rare ones may have been pruned."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        self.counts = {gram: count for gram, count in counts.items() if count}
-        followers, listed = Counter(), Counter()
-        for gram, count in self.counts.items():
-            followers[gram[:-1]] += 1
-            listed[gram[:-1]] += count
-        # Per context: its total, and the part of it that goes by the next shorter context. What
-        # followed a context but was pruned goes that way too.
-        self.contexts = {}
-        for context, count in listed.items():
-            total = max(self.counts.get(context, 0), count) + followers[context]
-            self.contexts[context] = (total, total - count)
-
-    def probability(self, gram: str) -> float:
-        """Of the last character after the others, from the longest context that is known."""
-        probability = 1 / _ALPHABET
-        for start in reversed(range(len(gram))):
-            if gram[start:-1] not in self.contexts:
-                break
-            total, escape = self.contexts[gram[start:-1]]
-            probability = (self.counts.get(gram[start:], 0) + escape * probability) / total
-        return probability
-
-
 class UrlModel(NamedTuple):
-    """Both models, their longest context, and the line that turns a score into log-odds."""
+    """The n-grams' weights, the longest context, and the line that turns a score into log-odds.
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    ``frequent`` also tells whether an n-gram has a continuation in ``rare``, the table of the rest.
+    """
+
+    frequent: dict[str, tuple[int, bool]]
+    rare: DataFrame | None
     order: int
     slope: float = 1.0
     intercept: float = 0.0
@@ -74,12 +57,16 @@ class UrlModel(NamedTuple):
 
 def _grams(url: str, order: int) -> list[str]:
     """Each character, and the end of the URL, with up to ``order`` characters before it."""
-    marked = _START + url.lower() + _END
+    marked = _START + url.lower().translate(_WITHOUT_MARKS) + _END
     return [marked[max(end - order - 1, 0) : end] for end in range(2, len(marked) + 1)]
 
 
-def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
-    """How often each ``gram`` of up to ``order + 1`` letters is ``accepted`` and ``rejected``."""
+def _context() -> Column:
+    return F.expr("left(gram, length(gram) - 1)")
+
+
+def _gram_counts(labelled: DataFrame, order: int, smoothing: float) -> DataFrame:
+    """Per label, each ``gram``'s count ``n``, and its context's ``total`` and ``escape`` count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,38 +76,117 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
             for label, grams in counts.items():
                 if grams:
                     columns = [list(grams), [label] * len(grams), list(grams.values())]
-                    yield pa.record_batch(columns, names=["longest", "label", "n"])
+                    yield pa.record_batch(columns, names=["longest", "rejected", "n"])
 
+    # A context has at most one row per character.
+    siblings = Window.partitionBy("rejected", _context())
+    followers = F.count("*").over(siblings)
     return (
-        labelled.mapInArrow(count, "longest string, label boolean, n long")
+        labelled.mapInArrow(count, "longest string, rejected boolean, n long")
         .selectExpr("*", "explode(sequence(1, length(longest))) AS size")
-        .groupBy(F.expr("right(longest, size) AS gram"))
-        .agg(F.expr("sum(if(label, 0, n)) AS accepted"), F.expr("sum(if(label, n, 0)) AS rejected"))
+        .groupBy("rejected", F.expr("right(longest, size) AS gram"))
+        .agg(F.sum("n").alias("n"))
+        .withColumns({"total": F.sum("n").over(siblings), "escape": smoothing * followers})
+    )
+
+
+def _gram_weights(counts: DataFrame, order: int) -> DataFrame:
+    """Each ``gram``'s ``weight`` in the log-likelihood difference, and its frequency ``level``.
+
+    If a character has probability ``shorter`` after the next shorter context, it now has
+    ``(n + escape * shorter) / (total + escape)``. That is ``shorter`` times a factor for the
+    context and one for the n-gram, each of which is 1 where the model has not seen it.
+    """
+    sizes = [counts.where("length(gram) = 1").withColumn("shorter", F.lit(1 / _ALPHABET))]
+    for size in range(2, order + 2):
+        known = sizes[-1].selectExpr(
+            "rejected", "gram AS suffix", "(n + escape * shorter) / (total + escape) AS shorter"
+        )
+        grams = counts.where(F.length("gram") == size).selectExpr("*", "substr(gram, 2) AS suffix")
+        sizes.append(stored(grams.join(known, ["rejected", "suffix"]).drop("suffix")))
+    as_gram = reduce(DataFrame.unionByName, sizes).selectExpr(
+        "rejected", "gram", "n", "log1p(n / (escape * shorter)) AS factor"
+    )
+    as_context = (
+        counts.select("rejected", _context().alias("gram"), "total", "escape")
+        .distinct()
+        .selectExpr("rejected", "gram", "total", "ln(escape / (total + escape))")
+    )
+    return (
+        as_gram.union(as_context)
+        .groupBy("gram")
+        .agg(
+            F.expr(f"sum(bigint(if(rejected, factor, -factor) * {_UNITS_PER_NAT})) AS weight"),
+            F.expr("floor(8 * log2(max(n))) AS level"),
+        )
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The n-grams above the lowest frequency level that leaves at most ``max_grams`` of them."""
-    levelled = stored(counts).withColumn("level", F.expr("floor(8 * log2(accepted + rejected))"))
-    room = max_grams
-    for level, grams in sorted(levelled.groupBy("level").count().collect(), reverse=True):
+def _split_by_frequency(weights: DataFrame, order: int, broadcast_grams: int) -> UrlModel:
+    """Collect the highest levels that together hold at most ``broadcast_grams`` n-grams."""
+    room, frequent, rare = broadcast_grams, weights.withColumn("continued", F.lit(False)), None
+    for level, grams in sorted(weights.groupBy("level").count().collect(), reverse=True):
         room -= grams
         if room < 0:
-            return levelled.where(F.col("level") > level)
-    return levelled
+            rare = weights.where(F.col("level") <= level).drop("level")
+            contexts = rare.select(_context().alias("gram"), F.lit(True).alias("continued"))
+            frequent = weights.where(F.col("level") > level)
+            frequent = frequent.join(contexts.distinct(), "gram", "left")
+            break
+    table = frequent.fillna({"continued": False}).toArrow().to_pydict()
+    entries = zip(table["weight"], table["continued"], strict=True)
+    return UrlModel(dict(zip(table["gram"], entries, strict=True)), rare, order)
+
+
+def _frequent_sums(frequent: Mapping, order: int, urls: list[str]) -> list[tuple]:
+    """Per URL: its length, the weight of its frequent n-grams, and those that may be rare ones."""
+
+    @cache
+    def may_be_rare(gram: str) -> bool:
+        if gram in frequent or not gram:
+            return gram not in frequent
+        context = gram[:-1]
+        return frequent[context][1] if context in frequent else may_be_rare(context)
 
+    def look_up(grams: list[str]) -> tuple[int, list[str]]:
+        weight = sum(frequent[gram][0] for gram in grams if gram in frequent)
+        return weight, list(filter(may_be_rare, grams))
 
-def _scores(model: UrlModel, urls: list[str]) -> list[float]:
     @cache
-    def log_ratio(gram: str) -> float:
-        return math.log(model.rejected.probability(gram) / model.accepted.probability(gram))
+    def with_suffixes(gram: str) -> tuple[int, list[str]]:
+        return look_up([gram[start:] for start in range(len(gram) + 1)])
+
+    def add_up(url: str) -> tuple[int, int, list[str]]:
+        grams = _grams(url, order)
+        weights, unknown = zip(look_up([_START]), *map(with_suffixes, grams), strict=True)
+        return len(grams), sum(weights), list(chain(*unknown))
 
-    spelled = (_grams(url, model.order) for url in urls)
-    return [sum(map(log_ratio, grams)) / len(grams) for grams in spelled]
+    return list(map(add_up, urls))
 
 
-def _score(model: UrlModel) -> Column:
-    return per_portion(partial(_scores, model), "double")("url")
+def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
+    """Add ``url_score``: by how many nats per character the rejected URLs' model fits better."""
+    add_up = per_portion(
+        partial(_frequent_sums, model.frequent, model.order),
+        "length bigint, weight bigint, unknown array<string>",
+    )
+    if model.rare is None:
+        sums = add_up("url")
+        return pages.withColumn("url_score", sums.weight / sums["length"] / _UNITS_PER_NAT)
+    key = spare_name(pages, "key")
+    url = F.coalesce("url", F.lit(""))
+    digest = F.unhex(F.md5(url)).alias(key)
+    distinct = pages.select(url.alias("url")).distinct()
+    sums = stored(distinct.select(digest, add_up("url").alias("sums")).select(key, "sums.*"))
+    found = join_salted(sums.select(key, F.explode("unknown").alias("gram")), model.rare, ["gram"])
+    scores = (
+        sums.select(key, "length", "weight")
+        .union(found.select(key, F.lit(0), "weight"))
+        .groupBy(key)
+        .agg((F.sum("weight") / F.sum("length") / _UNITS_PER_NAT).alias("url_score"))
+    )
+    keyed = pages.drop("url_score").withColumn(key, digest)
+    return join_salted(keyed, scores, [key], "left").drop(key)
 
 
 def _platt_scaling(histogram: np.ndarray) -> tuple[float, float]:
@@ -147,33 +213,35 @@ def _platt_scaling(histogram: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def train_url_model(labelled: DataFrame, order: int = 5, max_grams: int = 200_000) -> UrlModel:
+def train_url_model(
+    labelled: DataFrame, order: int = 5, smoothing: float = 64, broadcast_grams: int = 200_000
+) -> UrlModel:
     """Learn from all rows of ``url`` and ``rejected``: four fifths count, one fifth calibrates.
 
-    The models keep at most ``max_grams`` n-grams, which bounds their broadcast; the rarest
-    contexts fall back to shorter ones. Rows with a null are ignored, and repeated rows each count.
-    Unless both labels occur there is nothing to compare, and every URL gets probability one half.
+    Each distinct character after a context leaves ``smoothing`` counts to the next shorter context.
+    With 1, the original method, the models learn the ids in wrongly labelled URLs by heart. At most
+    ``broadcast_grams`` n-grams are broadcast, which changes the cost but no score.
+
+    Rows with a null are ignored, and repeated rows each count. Unless both labels occur there is
+    nothing to compare, and every URL gets probability one half.
     """
-    labelled = labelled.selectExpr("url", "boolean(rejected)").dropna()
+    if order < 1 or smoothing <= 0:
+        raise ValueError("need order >= 1 and smoothing > 0")
+    labelled = labelled.selectExpr("make_valid_utf8(url) AS url", "boolean(rejected)").dropna()
     held_out = F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_FOLDS)) == 0
-    counts = _gram_counts(labelled.where(~held_out), order)
-    counts = _most_frequent(counts, max_grams).drop("level").toArrow().to_pydict()
-    accepted, rejected = (
-        MarkovModel(dict(zip(counts["gram"], counts[label], strict=True)))
-        for label in ("accepted", "rejected")
-    )
-    if not accepted.counts or not rejected.counts:
-        return UrlModel(MarkovModel({}), MarkovModel({}), order)
-    model = UrlModel(accepted, rejected, order)
+    counts = stored(_gram_counts(labelled.where(~held_out), order, smoothing))
+    if counts.select("rejected").distinct().count() < 2:
+        return UrlModel({"": (0, False)}, None, order)
+    model = _split_by_frequency(stored(_gram_weights(counts, order)), order, broadcast_grams)
     # Scores are averages of bounded terms, so their rounded values are few.
     histogram = (
-        labelled.where(held_out)
-        .select(F.round(_score(model), 3).alias("score"), "rejected")
-        .groupBy("score")
+        score_urls(labelled.where(held_out), model)
+        .groupBy(F.round("url_score", 3))
         .agg(F.count_if("rejected"), F.count("*"))
         .collect()
     )
-    return UrlModel(accepted, rejected, order, *_platt_scaling(np.array(sorted(histogram), float)))
+    slope, intercept = _platt_scaling(np.array(sorted(histogram), float))
+    return model._replace(slope=slope, intercept=intercept)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -203,16 +271,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """Add the columns of :func:`apply_rules` and ``block_probability``, and fill in every verdict.
+    """Add the columns of :func:`apply_rules` and :func:`score_urls`, and ``block_probability``.
 
     Where no rule fits, a URL is blocked if its probability is above ``threshold``; a tie allows it.
     Each whole URL is judged alone, so other nulls and repeated rows make no difference. A null URL
     is scored as an empty one. No rows give no rows.
     """
-    odds = model.slope * _score(model) + model.intercept
+    odds = model.slope * F.col("url_score") + model.intercept
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        apply_rules(pages, rules)
+        apply_rules(score_urls(pages, model), rules)
         .withColumn("block_probability", 1 / (1 + F.exp(-odds)))
         .withColumn("verdict", F.coalesce("verdict", by_model))
     )

@@ -1,15 +1,16 @@
 """Rules against plain matching, and the language models on URLs they have not seen."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
 from dockclock.llm.jobs import URL_RULES, url_verdicts
-from dockclock.llm.urls import MarkovModel, Rule, apply_rules, judge_urls, train_url_model
+from dockclock.llm.urls import Rule, apply_rules, judge_urls, score_urls, train_url_model
 from tests.llm import samples
-from tests.llm.samples import by_id, corpus
+from tests.llm.samples import by_id, corpus, records
 from tests.support import sample_folder
 
 
@@ -40,9 +41,35 @@ def labelled_urls(spark, numbers: range):
     return pages(spark, urls, rejected=rejected)
 
 
+class PlainModel:
+    """Generalised Witten-Bell smoothing, by its recursion. "^" and "$" stand for a URL's ends."""
+
+    def __init__(self, urls: list[str], order: int, smoothing: float):
+        self.order, self.smoothing, self.after = order, smoothing, defaultdict(Counter)
+        for url in urls:
+            for context, character in self.steps(url):
+                for start in range(len(context) + 1):
+                    self.after[context[start:]][character] += 1
+
+    def steps(self, url: str | None) -> list[tuple[str, str]]:
+        text = f"^{(url or '').lower()}$"
+        return [(text[max(at - self.order, 0) : at], text[at]) for at in range(1, len(text))]
+
+    def probability(self, context: str, character: str) -> float:
+        shorter = self.probability(context[1:], character) if context else 1 / 256
+        if not (seen := self.after[context]):
+            return shorter
+        escape = self.smoothing * len(seen)
+        return (seen[character] + escape * shorter) / (seen.total() + escape)
+
+    def per_character(self, url: str | None) -> float:
+        steps = self.steps(url)
+        return sum(math.log(self.probability(*step)) for step in steps) / len(steps)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_url_model(labelled_urls(spark, range(3000)), max_grams=400)
+    return train_url_model(labelled_urls(spark, range(3000)), broadcast_grams=400)
 
 
 def test_rules_on_odd_urls(spark):
@@ -59,13 +86,28 @@ def test_the_first_of_two_equally_long_rules_wins(spark):
     assert apply_rules(pages(spark, ["http://a.org/x/"]), rules).first().verdict == "allow"
 
 
-@pytest.mark.parametrize("least_count", [1, 2])
 @pytest.mark.parametrize("context", ["", "a", "ab", "zz", "za"])
-def test_probabilities_add_up_also_after_pruning(least_count, context):
-    text = "abracadabra$"
-    grams = Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1))
-    markov = MarkovModel({gram: count for gram, count in grams.items() if count >= least_count})
-    assert sum(markov.probability(context + chr(code)) for code in range(256)) == pytest.approx(1)
+def test_probabilities_add_up(context):
+    markov = PlainModel(["abracadabra"], order=2, smoothing=2.5)
+    assert sum(markov.probability(context, chr(code)) for code in range(256)) == pytest.approx(1)
+
+
+def test_scores_are_those_of_the_whole_models_however_little_is_broadcast(spark):
+    labelled = labelled_urls(spark, range(200))
+    counted = records(labelled.where("pmod(xxhash64(url), 5) != 0"))
+    accepted, rejected = (
+        PlainModel([row["url"] for row in counted if row["rejected"] == label], 3, 2.5)
+        for label in (False, True)
+    )
+    urls = [row["url"] for row in records(labelled_urls(spark, range(150, 250)))]
+    urls += [None, "", "HTTP://É.example/😀", "1" * 50, *[urls[0]] * 1200]
+    expected = [rejected.per_character(url) - accepted.per_character(url) for url in urls]
+    scores = []
+    for bound in (0, 300, 10**6):
+        trained = train_url_model(labelled, order=3, smoothing=2.5, broadcast_grams=bound)
+        assert len(trained.frequent) <= bound and (trained.rare is None) == (bound == 10**6)
+        scores.append([row["url_score"] for row in by_id(score_urls(pages(spark, urls), trained))])
+    assert scores[0] == scores[1] == scores[2] == pytest.approx(expected, abs=1e-5)
 
 
 def test_held_out_urls_get_calibrated_probabilities(spark, model):
@@ -77,9 +119,9 @@ def test_held_out_urls_get_calibrated_probabilities(spark, model):
 
 
 def test_awkward_rows(spark):
-    docs = samples.awkward_corpus(spark, "host", "verdict", "rule")
+    docs = samples.awkward_corpus(spark, "host", "verdict", "rule", "url_score")
     docs = docs.selectExpr("*", "text AS url", "doc_id > 4 AS rejected")
-    judged = judge_urls(docs, URL_RULES, train_url_model(docs, max_grams=2000))
+    judged = judge_urls(docs, URL_RULES, train_url_model(docs, broadcast_grams=2000))
     found = samples.awkward_results(judged)
     assert_ruled(list(found.values()), [text for _, text in found])
     assert all(row["verdict"] in ("allow", "block") for row in found.values())
