@@ -5,11 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockclock.operators.keyed import broadcast_if_small
 from dockclock.session import pinned
 
 Order = Sequence[Column | str]
 
 
+def _pinned_slices(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Checkpoint range-partitioned rows, each with its ``_slice`` and ``_group``."""
+    packed = f"struct({', '.join(group) or 0}) AS _group"
+    return pinned(ranged.selectExpr("*", "spark_partition_id() AS _slice", packed))
+
+
+def _sum_of_earlier_slices(column: str) -> Column:
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    return F.sum(column).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def running_total(
     frame: DataFrame, group: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
@@ -22,19 +34,11 @@ def running_total(
 
     The cuts come from a sample, so the sliced rows are checkpointed when this is called.
     """
-    ranged = frame.repartitionByRange(*group, *order)
-    sliced = pinned(
-        ranged.selectExpr(
-            "*", "spark_partition_id() AS _slice", f"struct({', '.join(group) or 0}) AS _group"
-        )
-    )
-    earlier_slices = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    sliced = _pinned_slices(frame.repartitionByRange(*group, *order), group)
     carried = (
         sliced.groupBy("_group", "_slice")
         .agg(F.expr(f"sum({value}) AS _subtotal"))
-        .select("_group", "_slice", F.sum("_subtotal").over(earlier_slices).alias("_carried"))
+        .select("_group", "_slice", _sum_of_earlier_slices("_subtotal").alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     so_far = (
@@ -92,8 +96,24 @@ def running_total_by_period(
 def number_rows(
     frame: DataFrame, group: Sequence[str], order: Order, name: str = "row_no"
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``; with no group, all rows."""
-    return running_total(frame, group, order, "1", name)
+    """Number each group's rows from 1 in ``order``; with no group, all rows.
+
+    The rows are sliced and checkpointed as in :func:`running_total`. A row's number is its place in
+    its sorted slice plus an offset per group and slice. So the rows are shuffled only once, unless
+    the groups are too many for their offsets to be broadcast.
+    """
+    ranged = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    sliced = _pinned_slices(ranged.withColumn("_place", F.monotonically_increasing_id()), group)
+    offset = F.coalesce(_sum_of_earlier_slices("_rows"), F.lit(0)) - F.col("_first") + 1
+    offsets = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .select("_group", "_slice", offset.alias("_offset"))
+    )
+    offsets = broadcast_if_small(offsets) if group else F.broadcast(offsets)
+    return sliced.join(offsets, ["_group", "_slice"]).selectExpr(
+        "* EXCEPT (_group, _slice, _place, _offset)", f"_place + _offset AS {name}"
+    )
 
 
 def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:

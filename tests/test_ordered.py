@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dockclock.operators import keyed
 from dockclock.operators.ordered import number_rows, running_total, top_rows_per_group
 from tests.support import column, settings_changed
 
@@ -55,6 +56,18 @@ def test_all_rows_can_be_numbered_without_a_group(frame, best_first):
     assert column(numbered, "row_no", by="id") == _running(lambda _: 1, group=lambda _: 0)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, keyed.BROADCAST_BYTES])
+def test_numbered_rows_stay_in_their_slices_if_the_offsets_fit(
+    spark, frame, best_first, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", broadcast_bytes)
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = number_rows(frame, ["owner"], best_first).collect()
+    assert {row.id: row.row_no for row in numbered} == _running(lambda _: 1)
+    as_returned = [row.row_no for row in numbered if row.owner == "hot"]
+    assert (as_returned == sorted(as_returned)) == bool(broadcast_bytes)
+
+
 def test_a_dominant_group_is_spread_over_tasks(frame, best_first):
     numbered = number_rows(frame, ["owner"], best_first).withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in numbered.collect() if row.owner == "hot")
