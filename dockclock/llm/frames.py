@@ -72,7 +72,7 @@ def select_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def with_copy_numbers(rows: DataFrame) -> DataFrame:
     """Add ``copy``, which numbers equal rows from 0. Many copies are dealt over many tasks."""
-    runs = rows.groupBy(*rows.columns).count()
+    runs = stored(rows.groupBy(*rows.columns).count())
     runs = runs.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_RUN})) AS first")
     many = F.col("count") > _COPIES_PER_RUN
     dealt = runs.where(many).repartition(shuffle_partitions(rows), *runs.columns)
