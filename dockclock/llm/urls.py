@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockclock.llm.frames import constant_array, spare_name, stored, with_fields
+from dockclock.llm.frames import constant_array, shuffle_partitions, spare_name, stored, with_fields
 from dockclock.llm.texts import lower_ascii, per_portion
 from dockclock.operators.skew import join_salted
 
@@ -176,7 +176,9 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     key = spare_name(pages, "key")
     url = F.coalesce("url", F.lit(""))
     digest = F.unhex(F.md5(url)).alias(key)
+    # URLs are small but slow to score, so sizing the tasks by bytes would leave too few of them.
     distinct = pages.select(url.alias("url")).distinct()
+    distinct = distinct.repartition(shuffle_partitions(pages), F.xxhash64("url"))
     sums = stored(distinct.select(digest, add_up("url").alias("sums")).select(key, "sums.*"))
     found = join_salted(sums.select(key, F.explode("unknown").alias("gram")), model.rare, ["gram"])
     scores = (
