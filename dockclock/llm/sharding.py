@@ -2,7 +2,8 @@
 
 The splitters are found on a narrow table of keys and sizes: each pass counts the exact bytes
 between candidate boundaries, and the next one probes only where a splitter is still too far off.
-The texts then take a single exchange. Everything is a Spark expression.
+The texts then take a single exchange. Only equal rows that a splitter has to part are numbered
+beforehand. Everything is a Spark expression.
 """
 
 import bisect
@@ -22,10 +23,13 @@ from dockclock.llm.frames import (
     stored,
 )
 from dockclock.llm.texts import whole_text
+from dockclock.operators.ordered import number_rows
+from dockclock.session import pinned
 
 RECORD_OVERHEAD = 16
 
-# A position is the key followed by 60 bits of a hash, so that a frequent key can be split too.
+# A position is the key followed by 60 bits, so that a frequent key can be split too. A hash takes
+# 59 of them, which leaves room to move equal rows apart.
 _POSITION = "decimal(38, 0)"
 _TIES = 2**60
 _PROBES = 4096
@@ -43,6 +47,12 @@ class _Splitter(NamedTuple):
     rows_below: int
 
 
+class _Layout(NamedTuple):
+    between_shards: list[_Splitter]
+    between_pieces: list[_Splitter]
+    crowds: set[int]
+
+
 def record_size() -> Column:
     """The bytes that a document takes in a shard: its UTF-8 text and a fixed overhead."""
     return F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD
@@ -50,7 +60,7 @@ def record_size() -> Column:
 
 def _position(key: Column) -> Column:
     leading = F.coalesce(key.cast("bigint"), F.lit(-(2**63))).cast("decimal(19, 0)")
-    tie = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_TIES))
+    tie = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_TIES // 2))
     return (leading * F.lit(_TIES).cast("decimal(19, 0)") + tie).cast(_POSITION)
 
 
@@ -68,15 +78,16 @@ def _histogram(sizes: DataFrame, boundaries: set[int]) -> list[_Bin]:
 
 def _splitters(
     sizes: DataFrame, bins: list[_Bin], goals: list[float], tolerance: float
-) -> list[_Splitter]:
+) -> tuple[list[_Splitter], set[int]]:
     """For each goal, a position with that many bytes below it. Refines ``bins`` as needed.
 
-    A splitter is final when it is within ``tolerance`` bytes or next to rows that cannot be split.
+    A splitter is final when it is within ``tolerance`` bytes or its goal lies inside one position.
+    Where several rows share that position, it is returned too, as a *crowd*.
     """
     while bins:
         below = list(accumulate((bin_.size for bin_ in bins), initial=0))
         rows_below = list(accumulate((bin_.rows for bin_ in bins), initial=0))
-        splitters, boundaries, unmet = [], set(), Counter()
+        splitters, crowds, boundaries, unmet = [], set(), set(), Counter()
         for goal in goals:
             at = bisect.bisect_right(below, goal) - 1
             first, last = bins[at].first, bins[at].last
@@ -84,14 +95,44 @@ def _splitters(
             nearer = (first, rows_below[at]) if short <= over else (last + 1, rows_below[at + 1])
             splitters.append(_Splitter(*nearer))
             boundaries |= {first, last + 1}
-            if min(short, over) > tolerance and first < last:
+            if min(short, over) <= tolerance:
+                continue
+            if first < last:
                 unmet[first, last] += 1
+            elif bins[at].rows > 1:
+                crowds.add(first)
         if not unmet:
-            return splitters
+            return splitters, crowds
         for (first, last), count in unmet.items():
             boundaries |= _probes(first, last, max(_PROBES // len(unmet), 3 * count))
         bins = _histogram(sizes, boundaries)
-    return []
+    return [], set()
+
+
+def _layout(sizes: DataFrame, shards: int, tolerance: float, task_bytes: int) -> _Layout:
+    """The splitters between the shards, and between the pieces in which they are sorted."""
+    bins = _histogram(sizes, _probes(-(2**63) * _TIES, 2**63 * _TIES, _PROBES))
+    shard_size = sum(bin_.size for bin_ in bins) / shards
+    goals = [number * shard_size for number in range(1, shards)]
+    between_shards, crowds = _splitters(sizes, bins, goals, tolerance * shard_size)
+
+    # Pieces are searched apart from the shards, which thus do not depend on the session's settings.
+    pieces = math.ceil(max(shard_size / task_bytes, shuffle_partitions(sizes) / shards))
+    goals = [number * shard_size / pieces for number in range(shards * pieces) if number % pieces]
+    inside_shards, inner_crowds = _splitters(sizes, bins, goals, shard_size / pieces / 4)
+    return _Layout(between_shards, sorted({*between_shards, *inside_shards}), crowds | inner_crowds)
+
+
+def _moved_apart(rows: DataFrame, place: str) -> DataFrame:
+    """Give rows that share a position consecutive ones. Many tasks number a large crowd."""
+    packed = rows.select(
+        F.col(place).alias("position"),
+        F.monotonically_increasing_id().alias("arrival"),
+        F.struct("*").alias("row"),
+    )
+    numbered = number_rows(pinned(packed), ["position"], ["arrival"], "copy")
+    moved = F.col("row").withField(place, F.expr("position + copy").cast(_POSITION))
+    return numbered.select(moved.alias("row")).select("row.*")
 
 
 def _part_number(splitters: list[_Splitter], position: str) -> Column:
@@ -118,29 +159,29 @@ def assign_shards(
     first slots the histogram already knows, so no shard has to fit into one task.
 
     A null text has no bytes, and null keys come first. Rows with equal keys are ordered by a hash
-    and may be split; only rows equal in key, id and text always stay together. With fewer rows
-    than shards, or a text longer than a shard, some shards are empty. No rows give no rows.
+    of id and text. Rows equal in all three are neighbours in any order, and run over as many shards
+    and tasks as their bytes need. With fewer rows than shards, or a text longer than a shard, some
+    shards are empty. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("need at least one shard")
-    position = _position(F.xxhash64("doc_id") if key is None else key)
-    sizes = stored(docs.select(position.alias("position"), record_size().alias("size")))
-    bins = _histogram(sizes, _probes(-(2**63) * _TIES, 2**63 * _TIES, _PROBES))
-    shard_size = sum(bin_.size for bin_ in bins) / shards
-    goals = [number * shard_size for number in range(1, shards)]
-    between_shards = _splitters(sizes, bins, goals, tolerance * shard_size)
-
-    # Pieces are searched apart from the shards, which thus do not depend on the session's settings.
-    pieces = math.ceil(max(shard_size / task_bytes, shuffle_partitions(docs) / shards))
-    goals = [number * shard_size / pieces for number in range(shards * pieces) if number % pieces]
-    inside_shards = _splitters(sizes, bins, goals, shard_size / pieces / 4)
-    between_pieces = sorted({*between_shards, *inside_shards})
-
     place, piece, rank = (spare_name(docs, stem) for stem in ("position", "piece", "rank"))
+    placed = docs.withColumn(place, _position(F.xxhash64("doc_id") if key is None else key))
+    narrow = F.col(place).alias("position"), record_size().alias("size")
+    sizes = stored(placed.select(*narrow))
+    between_shards, between_pieces, crowds = _layout(sizes, shards, tolerance, task_bytes)
+    if crowds:
+        listed = constant_array(sorted(crowds), _POSITION)
+        crowded = F.array_contains(listed, F.col(place))
+        moved = _moved_apart(placed.where(crowded), place)
+        placed = placed.where(~crowded).union(moved)
+        sizes = sizes.where(~F.array_contains(listed, F.col("position")))
+        sizes = stored(sizes.union(moved.select(*narrow)))
+        between_shards, between_pieces, _ = _layout(sizes, shards, tolerance, task_bytes)
+
     earlier = _rows_before(between_pieces, piece) - _rows_before(between_shards, "shard")
     return (
-        docs.withColumn(place, position)
-        .withColumn(piece, _part_number(between_pieces, place))
+        placed.withColumn(piece, _part_number(between_pieces, place))
         .repartitionById(len(between_pieces) + 1, piece)
         .withColumn(rank, F.row_number().over(Window.partitionBy(piece).orderBy(place)))
         .withColumns({"size": record_size(), "shard": _part_number(between_shards, place)})

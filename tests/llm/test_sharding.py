@@ -48,6 +48,26 @@ def test_a_large_shard_is_sorted_in_pieces_with_the_same_result(spark, tmp_path)
     assert written == [row["text"] for row in rows]
 
 
+def test_equal_rows_that_fill_a_third_of_the_corpus_are_split(spark):
+    ids = [None if number % 3 == 0 else number for number in range(900)]
+    texts = [samples.prose(number, 10) for number in ids]
+    extra = {name: ["mine"] * len(ids) for name in (*samples.CLASHING, "position", "row", "copy")}
+    docs = corpus(spark, texts, doc_id=ids, **extra)
+    sharded = assign_shards(docs, 12).withColumn("task", F.spark_partition_id())
+    rows = assert_balanced(records(sharded), 12)
+    assert samples.identities(rows) == Counter(zip(ids, texts, strict=True))
+    assert max(Counter(row["task"] for row in rows).values()) < 100
+    again = assert_balanced(records(assign_shards(docs.repartition(7), 12)), 12)
+    assert [(r["doc_id"], r["shard"]) for r in again] == [(r["doc_id"], r["shard"]) for r in rows]
+
+
+def test_equal_rows_inside_one_shard_are_sorted_by_many_tasks(spark):
+    docs = corpus(spark, [None] * 400, doc_id=[None] * 400)
+    sharded = assign_shards(docs, 1, task_bytes=640).withColumn("task", F.spark_partition_id())
+    rows = assert_balanced(records(sharded), 1)
+    assert len(rows) == 400 and max(Counter(row["task"] for row in rows).values()) <= 60
+
+
 def test_texts_take_one_exchange_and_no_python(spark):
     docs = spark.read.parquet(f"{sample_folder('sf0.001')}/documents.parquet")
     plan = assign_shards(docs, 4)._jdf.queryExecution().executedPlan().toString()
