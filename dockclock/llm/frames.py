@@ -81,8 +81,21 @@ def with_copy_numbers(rows: DataFrame) -> DataFrame:
 
 
 def hashed_sample(frame: DataFrame, size: int, *columns: str) -> DataFrame:
-    """The ``size`` rows with the lowest hash of some columns: the same under any partitioning."""
-    return frame.orderBy(F.xxhash64(*columns)).limit(size)
+    """The ``size`` rows with the lowest hash of some columns: the same under any partitioning.
+
+    A plain top list would gather ``size`` rows from every task. So the hashes are first counted by
+    magnitude, and only the lowest magnitudes that fill the sample leave the scan.
+    """
+    draw = F.xxhash64(*columns)
+    magnitude = F.floor(F.log2(F.shiftright(draw, 2) + 2**61 + 1))
+    counts = frame.groupBy(magnitude).agg(F.count("*"), F.max(draw)).collect()
+    missing = size
+    for _, rows, highest in sorted(counts):
+        missing -= rows
+        if missing <= 0:
+            frame = frame.where(draw <= highest)
+            break
+    return frame.orderBy(draw).limit(size)
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
