@@ -22,7 +22,10 @@ class Graph(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """``unary[label, feature]`` and ``pair[kind of link, earlier label, later label]``."""
+    """``unary[label, feature]`` and ``pair[kind of link, earlier label, later label]``.
+
+    The kinds of link may span several axes; a graph then lists them in row-major order.
+    """
 
     unary: np.ndarray
     pair: np.ndarray
@@ -34,8 +37,11 @@ def node_scores(weights: Weights, features: np.ndarray) -> np.ndarray:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    """Turn scores into probabilities, in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores
 
 
 def _summed_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -49,10 +55,10 @@ def propagate(weights: Weights, graph: Graph, sweeps: int) -> tuple[np.ndarray,
     They approach the exact values on chains, and are the usual loopy estimate otherwise.
     """
     local = node_scores(weights, graph.features)
-    labels, nodes = local.shape
-    potentials = np.exp(weights.pair)
-    # Per kind of link, the logarithms of the messages to the earlier and to the later nodes.
-    messages = [np.zeros((2, labels, len(earlier))) for earlier, _ in graph.links]
+    labels = len(local)
+    potentials = np.exp(weights.pair).reshape(-1, labels, labels)
+    # Per kind of link, the messages to the earlier and to the later nodes, as log odds to label 0.
+    messages = [np.zeros((2, labels, len(earlier)), local.dtype) for earlier, _ in graph.links]
 
     def without_own_message(kind: int) -> list[np.ndarray]:
         ends = zip(graph.links[kind], messages[kind], strict=True)
@@ -63,10 +69,12 @@ def propagate(weights: Weights, graph: Graph, sweeps: int) -> tuple[np.ndarray,
         updated = local.copy()
         for kind, potential in enumerate(potentials):
             earlier, later = without_own_message(kind)
-            sent = np.log([potential @ later, potential.T @ earlier])
-            messages[kind] += (1 - _DAMPING) * (sent - sent[:, :1] - messages[kind])
-            for end, message in zip(graph.links[kind], messages[kind], strict=True):
-                updated += _summed_by(end, message, nodes)
+            odds = (potential @ later, potential.T @ earlier)
+            for end, message, sent in zip(graph.links[kind], messages[kind], odds, strict=True):
+                np.log(sent, out=sent)
+                for label in range(1, labels):
+                    message[label] += (1 - _DAMPING) * (sent[label] - sent[0] - message[label])
+                    np.add.at(updated[label], end, message[label])
         change, scores = np.abs(updated - scores).max(initial=0), updated
         if change < _SETTLED:
             break
@@ -75,7 +83,7 @@ def propagate(weights: Weights, graph: Graph, sweeps: int) -> tuple[np.ndarray,
         earlier, later = without_own_message(kind)
         totals = (earlier * (potential @ later)).sum(axis=0)
         expected[kind] = potential * ((earlier / totals) @ later.T)
-    return _softmax(scores), expected
+    return _softmax(scores), expected.reshape(weights.pair.shape)
 
 
 def fit(
@@ -98,7 +106,7 @@ def fit(
         beliefs, expected = propagate(weights, graph, sweeps)
         errors = truth - beliefs
         unary = sum(_summed_by(row, errors, prior.unary.shape[1]) for row in graph.features)
-        slopes = (unary, observed - expected)
+        slopes = (unary, observed.reshape(expected.shape) - expected)
         for array, start, slope, square in zip(weights, prior, slopes, squares, strict=True):
             slope = slope - penalty * (array - start)
             square += slope**2

@@ -4,6 +4,7 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Th
 kinds that its examples show, such as names. Besides neighbouring tokens it links distant mentions
 of the same token, so that "Dr Okafor" in the first line also marks a bare "OKAFOR" pages later.
 These links close loops, so labels come from loopy belief propagation over the whole document.
+Every token gets a label, whatever its case or script and however often it is repeated.
 """
 
 import re
@@ -34,8 +35,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _TOKEN = re.compile(r"\w+(?:-\w+)*|\S|\n")
-# Token shapes, as RE2 patterns; the first that fits counts. Only the first seven can be personal
-# data, so all other tokens are context and need no node.
+# Token shapes, as RE2 patterns; the first that fits counts. Those after the first seven are plain:
+# lower-case words, scripts without case, and punctuation. Their features and links have weights of
+# their own, or their sheer number would drown what the other tokens teach.
 _SHAPES = (
     r"^\p{Lu}$",
     r"^\d{1,5}$",
@@ -48,10 +50,13 @@ _SHAPES = (
     r"^[.!?\n]?$",
     r"",
 )
-_OPEN_SHAPES = 7
+_FIRST_PLAIN_SHAPE = 7
 _CONTEXT = (-3, -2, -1, 0, 1, 2)
 _PADDING = [""] * 3
 _SWEEPS = 8
+# What the last feature, being over two tokens into a stutter, says for label 0 until examples
+# say otherwise. Without it a long stutter would talk itself into a label.
+_STUTTER_PRIOR = 6.0
 
 
 class Tagger(NamedTuple):
@@ -101,8 +106,36 @@ def _skip_links(mention: np.ndarray) -> crf.Links:
     return order[np.append(again - 1, first[often])], order[np.append(again, often)]
 
 
-def _graph(texts: list[str], vocabulary: list[str]) -> tuple[crf.Graph, np.ndarray, np.ndarray]:
-    """The graph of some texts, and for each node the number of its text and of its token there."""
+def _origins(spelling: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each node the first node of its stutter ("No No", "No, No"), or else the node itself."""
+    back = np.select([spelling[nodes - step] == spelling[nodes] for step in (1, 2)], (1, 2))
+    origin = np.arange(len(nodes)) - back
+    while (origin != origin[origin]).any():
+        origin = origin[origin]
+    return origin
+
+
+def _mention_links(mention: np.ndarray, plain: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The two ends of the links among a word's plain mentions, and among its other ones.
+
+    For a rare word one more link joins the two groups. A common "will" says nothing of "Dr Will".
+    """
+    alike = 2 * mention + plain
+    _, firsts = np.unique(alike, return_index=True)
+    firsts = firsts[rare[firsts]]
+    return np.hstack([_skip_links(alike), firsts.take(_skip_links(mention[firsts]))])
+
+
+def _by_plain_ends(plain: np.ndarray, *links: np.ndarray) -> list[crf.Links]:
+    """Of each of ``links`` those with no plain end, then those with one, then those with two."""
+    counted = [(ends, plain[ends].sum(axis=0)) for ends in links]
+    return [tuple(ends.compress(count == n, axis=1)) for n in range(3) for ends, count in counted]
+
+
+def _graph(
+    texts: list[str], vocabulary: list[str]
+) -> tuple[crf.Graph, np.ndarray, np.ndarray, np.ndarray]:
+    """A graph with a node for every token, and each node's text number, token number and origin."""
     tokenised = [_PADDING + _TOKEN.findall(text) for text in texts]
     text_starts = np.cumsum([0, *map(len, tokenised)])
     tokens = pa.array(list(chain(*tokenised, _PADDING)), pa.string()).dictionary_encode()
@@ -112,26 +145,31 @@ def _graph(texts: list[str], vocabulary: list[str]) -> tuple[crf.Graph, np.ndarr
     known = pc.index_in(folded, pa.array(vocabulary, pa.string())).fill_null(len(vocabulary))
     words = known.to_numpy()[spelling]
 
-    nodes = np.flatnonzero(shapes < _OPEN_SHAPES)
-    # A stutter is no further mention; its echoes would only talk each other into a label.
-    echo = (spelling[nodes] == spelling[nodes - 1]) | (spelling[nodes] == spelling[nodes - 2])
-    nodes = nodes[~echo]
+    # Spelling 0 is the padding, which comes first.
+    nodes = np.flatnonzero(spelling)
+    plain, rare = shapes[nodes] >= _FIRST_PLAIN_SHAPE, words[nodes] == len(vocabulary)
+    origin = _origins(spelling, nodes)
     around = [shapes[nodes + step] for step in (-1, 0, 1)]
     templates = [np.ravel_multi_index(around, [len(_SHAPES)] * 3)]
     templates += [values[nodes + step] for values in (shapes, words) for step in _CONTEXT]
-    features = np.array(templates) + _template_starts(vocabulary)[:-1, None]
+    templates.append(nodes - nodes[origin] > 2)
+    features = 2 * (np.array(templates) + _template_starts(vocabulary)[:-1, None]) + plain
 
     text_no = np.searchsorted(text_starts, nodes, side="right") - 1
     adjacent = np.flatnonzero(np.diff(nodes) == 1)
     similar = pc.replace_substring(folded, "-", "").dictionary_encode().indices.to_numpy()
-    skips = _skip_links(text_no * len(similar) + similar[spelling[nodes]])
+    mention = text_no * len(similar) + similar[spelling[nodes]]
+    # A stutter has one vote, lest it outvote a cue. Its origin hands the outcome on to the rest.
+    voters = np.flatnonzero(nodes == nodes[origin])
+    skips = voters[_mention_links(mention[voters], plain[voters], rare[voters])]
+    links = _by_plain_ends(plain, np.stack([adjacent, adjacent + 1]), skips)
     token_no = nodes - text_starts[text_no] - len(_PADDING)
-    return crf.Graph(features, [(adjacent, adjacent + 1), skips]), text_no, token_no
+    return crf.Graph(features, links), text_no, token_no, origin
 
 
 def _template_starts(vocabulary: list[str]) -> np.ndarray:
     sizes = [size for size in (len(_SHAPES), len(vocabulary) + 1) for _ in _CONTEXT]
-    return np.cumsum([0, len(_SHAPES) ** 3, *sizes])
+    return np.cumsum([0, len(_SHAPES) ** 3, *sizes, 2])
 
 
 def _token_spans(text: str) -> list[tuple[int, int]]:
@@ -154,7 +192,7 @@ def train_tagger(
     kinds = sorted({span.kind for span in chain(*spans)})
     counts = Counter(chain(*({token.lower() for token in _TOKEN.findall(t)} for t in texts)))
     vocabulary = sorted(word for word, count in counts.items() if count >= min_texts)
-    graph, text_no, token_no = _graph(texts, vocabulary)
+    graph, text_no, token_no, _ = _graph(texts, vocabulary)
     offsets = list(map(_token_spans, texts))
 
     def label(text: int, token: int) -> int:
@@ -162,18 +200,22 @@ def train_tagger(
         return next((kinds.index(s.kind) + 1 for s in spans[text] if s.start <= start < s.end), 0)
 
     labels = len(kinds) + 1
-    blank = crf.Weights(
-        np.zeros((labels, _template_starts(vocabulary)[-1])), np.zeros((2, labels, labels))
+    # Single precision is enough here, and speeds up the messages between all tokens.
+    prior = crf.Weights(
+        np.zeros((labels, 2 * _template_starts(vocabulary)[-1]), np.float32),
+        np.zeros((3, 2, labels, labels), np.float32),
     )
+    prior.unary[0, -2:] = _STUTTER_PRIOR
     truth = np.fromiter(map(label, text_no, token_no), int)
-    return Tagger(kinds, vocabulary, crf.fit(blank, graph, truth, sweeps=_SWEEPS // 2, penalty=0.3))
+    return Tagger(kinds, vocabulary, crf.fit(prior, graph, truth, sweeps=_SWEEPS // 2, penalty=0.3))
 
 
 def _learned_spans(tagger: Tagger, confidence: float, texts: list[str]) -> list[list[Span]]:
     """Per text, the runs of neighbouring tokens that share a label other than 0."""
-    graph, text_no, token_no = _graph(texts, tagger.vocabulary)
+    graph, text_no, token_no, origin = _graph(texts, tagger.vocabulary)
     beliefs, _ = crf.propagate(tagger.weights, graph, _SWEEPS)
     labels = np.where(beliefs[0] < 1 - confidence, beliefs.argmax(axis=0), 0)
+    labels = np.where(labels, labels, labels[origin])
     marked = np.flatnonzero(labels)
     offsets = {text: _token_spans(texts[text]) for text in set(text_no[marked].tolist())}
     found: list[list[Span]] = [[] for _ in texts]

@@ -86,6 +86,59 @@ def test_held_out_stories(spark, tagger):
     assert sum(a == b for a, b in zip(marked(spark, texts, tagger), expected, strict=True)) >= 95
 
 
+def test_a_name_is_marked_each_time_in_a_row(spark, tagger):
+    texts = [story("new", "doctor", "Quorvex", f"Quorvex{gap}Quorvex") for gap in (" ", " or ")]
+    found = [" ".join(spans).split() for spans in marked(spark, texts, tagger)]
+    assert found == [["Quorvex"] * 3] * 2
+
+
+def caseless(name: str) -> str:
+    return "".join(chr(0x4E00 + ord(letter)) for letter in name)
+
+
+@pytest.mark.parametrize(
+    ("first", "again"),
+    [
+        pytest.param(str.lower, str.lower, id="lower case"),
+        pytest.param(str.title, str.lower, id="lower case later"),
+        pytest.param(caseless, caseless, id="script without case"),
+        pytest.param("van {}".format, "van {}".format, id="particle"),
+        pytest.param("O'{}".format, "O'{}".format, id="apostrophe"),
+    ],
+)
+def test_names_are_learned_whole_however_they_are_written(spark, first, again):
+    rows = []
+    for number in range(300):
+        name = "".join(samples.words(("name", number), 4)).title()
+        cue = Random(number).choice(("doctor", "near"))
+        text = story(number, cue, first(name), again(name))
+        mentions = re.finditer(f"{first(name)}|{again(name)}", text) if cue == "doctor" else ()
+        rows.append((text, [("person", *mention.span()) for mention in mentions]))
+    trained = train_tagger(spark.createDataFrame(rows, EXAMPLES))
+    names = [first("Quorvex"), again("Quorvex")]
+    texts = [story("new", cue, *names) for cue in ("doctor", "near")]
+    assert marked(spark, texts, trained) == [names, []]
+
+
+def test_every_token_of_a_long_text_can_be_marked(spark):
+    notes = [f"{prose(number, 8)} No No No, 12 €\n{caseless('note')}" for number in range(50)]
+    rows = [(note, [("note", 0, len(note))]) for note in notes]
+    trained = train_tagger(spark.createDataFrame(rows, EXAMPLES))
+    texts = [f"so {samples.LONG_TEXT} Ha Ha Ha Ha, 7 7 {caseless('end')}!", "ok"]
+    found = by_id(find_personal_data(corpus(spark, texts), trained))
+    spans = [[(span["start"], span["end"]) for span in row["personal_spans"]] for row in found]
+    assert spans == [[(0, len(text))] for text in texts]
+
+
+def test_a_long_stutter_neither_outvotes_the_cue_nor_escapes_it(spark, tagger):
+    texts = [story("new", "doctor", "Quorvex", ", ".join(["Quorvex"] * 200))]
+    assert marked(spark, texts, tagger) == [["Quorvex"] * 201]
+
+
+def test_a_stutter_without_a_cue_is_left_alone(spark, tagger):
+    assert marked(spark, ["Quorvex " * 200, "Quorvex Blorp " * 200], tagger) == [[], []]
+
+
 def test_the_report_keeps_pattern_spans_apart_from_learned_ones(spark, examples):
     text = "10.0.0.1 a@b.example " + story("report", "doctor", "Quorvex", "Quorvex")
     row, nothing = by_id(personal_data_report(corpus(spark, [text, None]), examples))
