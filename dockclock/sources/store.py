fulfilment_feed_to_report: skip the stored copy when ranking messages

Symptom: The first micro-batch went three times over its header, line and pick messages, and broadcast their keys for nothing.
Evidence: On 0.08 GB, 12 of 75 stages measured and gathered those keys to search the copied tables for earlier messages, which a copy cannot hold.
Fix: The ERP sinks note which commit copied a stored table, and look for earlier messages only in the files written after it.
Effect: at 1 GB of input CPU 1231 -> 1169 s, shuffle 1.57 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 12.69 -> 8.51 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4061 -> 4155 s, shuffle 10.51 -> 10.40 GB, spill 0.08 -> 0.08 GB, read 76.19 -> 51.07 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1166 -> 1157 s, shuffle 1.57 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 8.47 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,13 +9,14 @@ read. So a micro-batch writes what it brings, not what the table holds. When a p
 gathered many small writes, they are merged into one.
 """
 
+import copy
 import itertools
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,12 @@ class Piece(NamedTuple):
     partition: str
     is_change: bool
 
+    @property
+    def commit_number(self) -> int:
+        """The commit that wrote it."""
+        write = self.path.split("/")[-2]
+        return int(write.removeprefix("write_id=").partition("-")[0])
+
 
 def _removals(table: Table, keys: DataFrame) -> DataFrame:
     return keys.selectExpr(*table.keys, "true AS _removed")
@@ -111,6 +118,16 @@ class Snapshot:
         touched = [piece for piece in pieces if piece.partition in sizes]
         return self._current(table, touched, lambda rows: matching(rows, keys))
 
+    def written_after(self, table: Table, number: int) -> Self:
+        """A view of one table without the files of commit ``number`` and earlier ones.
+
+        Older rows show in it once they have been merged into a later write.
+        """
+        pieces = self._pieces.get(table.name, [])
+        view = copy.copy(self)
+        view._pieces = {table.name: [piece for piece in pieces if piece.commit_number > number]}
+        return view
+
     def unused_paths(self) -> list[str]:
         """Superseded commits, and writes that are superseded or failed, for a retention policy.
 

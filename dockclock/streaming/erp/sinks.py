@@ -46,6 +46,10 @@ _ORDER_COLUMNS = {
 }
 
 
+def _copy_mark(table: Table) -> str:
+    return f"{table.name} copied in commit"
+
+
 def touched_orders(accepted: dict[str, DataFrame], commit: Commit) -> DataFrame:
     """The keys of the orders that a micro-batch's messages name."""
     named = (
@@ -133,6 +137,7 @@ class TableSinks(ErpJob):
         tables = (TOPIC_TABLES[topic] for topic in self.topics)
         absent = [table for table in tables if table not in LOOKUP_COLUMNS and table not in commit]
         side_by_side(self.spark, lambda: self.registry, *(partial(copy, t) for t in absent))
+        commit.marks |= {_copy_mark(table): commit.number + 1 for table in absent}
 
     def decode(self, topic: str, messages: DataFrame) -> DataFrame:
         schema = self.registry.feed(topic)
@@ -148,7 +153,8 @@ class TableSinks(ErpJob):
                 commit.append(table, rows)
                 return
             # Only another message can outrank a message, so the first copy's files are skipped.
-            rivals = stored_rows(commit, table, rows).where("from_feed")
+            since_copy = commit.written_after(table, commit.marks.get(_copy_mark(table), 0))
+            rivals = stored_rows(since_copy, table, rows).where("from_feed")
             commit.upsert(table, last_per_key(stack(rivals, rows), table.keys, _BUS_POSITION))
 
         side_by_side(self.spark, *(partial(land, topic) for topic in accepted))
