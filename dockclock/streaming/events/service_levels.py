@@ -35,11 +35,9 @@ def update_alerts(commit: Commit, orders: Revision, clock: datetime) -> None:
         timers = stack(timers, not_matching(commit.read(TIMERS), outdated, ALERTS.keys))
     timers = commit.hold(timers)
     is_due = f"due_ts <= {instant(clock)}"
-    side_by_side(
-        commit.spark,
-        partial(commit.upsert, ALERTS, timers.where(is_due), removing=outdated),
-        partial(commit.replace, TIMERS, timers.where(f"NOT {is_due}")),
-    )
+    # The first write fills the cache. Side by side, each would compute the timers for itself.
+    commit.upsert(ALERTS, timers.where(is_due), removing=outdated)
+    commit.replace(TIMERS, timers.where(f"NOT {is_due}"))
 
 
 class _EvaluatingJob(StreamJob):

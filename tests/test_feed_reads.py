@@ -6,10 +6,12 @@ import pytest
 
 from dockclock.sources import store as store_module
 from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES, PICKS
-from dockclock.sources.store import Snapshot
+from dockclock.sources.store import Commit, Snapshot
 from dockclock.sources.tables import Tables
+from dockclock.streaming.erp.alerts import AlertFeed
 from dockclock.streaming.erp.fulfilment import ReportFeed
 from dockclock.streaming.erp.sinks import HeaderSink
+from dockclock.streaming.events.service_levels import ALERTS, TIMERS
 from tests import builders as b
 from tests.support import rows_of
 
@@ -106,3 +108,27 @@ def test_the_first_report_scans_each_copied_table_once(spark, hot_shots, scans):
         (4, "BO", None),
     ]
     assert (job.store.read(EVENT_LOG).count(), job.dead_letters().count()) == (8, 1)
+
+
+def test_timers_are_written_once_the_alerts_have_filled_their_cache(spark, hot_shots, monkeypatch):
+    # Only separate executors compute a cached block twice, so the order of the writes is checked.
+    finished, finished_before, write = [], {}, Commit._write
+
+    def recorded(commit, table, rows, is_change):
+        finished_before[table] = list(finished)
+        pieces = write(commit, table, rows, is_change)
+        finished.append(table)
+        return pieces
+
+    monkeypatch.setattr(Commit, "_write", recorded)
+    job = AlertFeed(Tables(spark, hot_shots), clock=lambda: b.CLOCK).drain()
+    assert Counter(rows_of(job.result().select("order_id", "stage", "sla_status"))) == {
+        (1, "pick", "Moving Slow"): 2,
+        (1, "pick", "Delayed"): 2,
+        (1, "stage_started", "Moving Slow"): 2,
+        (1, "stage_started", "Delayed"): 2,
+        (2, "pick", "Moving Slow"): 1,
+    }
+    timers = job.store.read(TIMERS).select("order_id", "sla_status", "due_ts")
+    assert rows_of(timers) == [(2, "Delayed", b.ago(minutes=-3))]
+    assert ALERTS in finished_before[TIMERS]
