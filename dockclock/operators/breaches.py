sla_feed_to_dashboard: count settled and running orders in one pass

Symptom: The first refresh wrote the settled counts and the running orders, read both back, and shuffled all counts a second time.
Evidence: On 0.08 GB, 136,381 settled counts were read and shuffled again only to add 259 partial counts of 2,168 running orders.
Fix: One aggregation counts all orders and the running ones among them. The first refresh writes the four tables from it; later ones add the stored settled counts as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 988 s, shuffle 1.25 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.96 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3606 -> 3045 s, shuffle 7.63 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 43.35 -> 29.58 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 342 -> 342 MB; with hot keys, at 1 GB of input CPU 1049 -> 1060 s, shuffle 1.22 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.92 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -113,9 +113,10 @@ def breached_stages(evaluation: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def five_minute_counts(evaluation: DataFrame, clock: datetime) -> DataFrame:
+def five_minute_counts(evaluation: DataFrame, clock: datetime, *further_measures: str) -> DataFrame:
     """Slow and delayed orders per stage, type, scope and five minutes of creation time."""
-    return aggregate(breached_stages(evaluation, clock), COUNT_KEY, "count(*) AS order_count")
+    stages = breached_stages(evaluation, clock)
+    return aggregate(stages, COUNT_KEY, "count(*) AS order_count", *further_measures)
 
 
 def _chosen(rows: DataFrame, scopes: Sequence[str] | None, type_pattern: str | None) -> DataFrame:

@@ -21,6 +21,11 @@ RUNNING_ORDERS = Table("running_orders")
 SETTLED_COUNTS = Table("settled_counts", tuple(breaches.COUNT_KEY))
 
 
+def _share(counts: DataFrame, orders: str) -> DataFrame:
+    """The groups that have some of these ``orders``, with their number as ``order_count``."""
+    return counts.where(f"{orders} > 0").selectExpr(*breaches.COUNT_KEY, f"{orders} AS order_count")
+
+
 class BreachTableFeed(EvaluationFeed):
     """Lands headers, lines and events and refreshes the four breach tables in the same commit.
 
@@ -31,21 +36,25 @@ class BreachTableFeed(EvaluationFeed):
 
     def update(self, orders: Revision, earlier: datetime, clock: datetime, commit: Commit) -> None:
         outdated, uncounted = orders
-        if RUNNING_ORDERS in commit:
+        counted_before = RUNNING_ORDERS in commit
+        if counted_before:
             running = commit.read(RUNNING_ORDERS)
             uncounted = stack(uncounted, running.join(outdated, ORDER_KEY, "left_anti"))
         was_running, is_running = (breaches.can_worsen(moment) for moment in (earlier, clock))
         withdrawn = breaches.five_minute_counts(outdated.where(f"NOT {was_running}"), clock)
-        added = breaches.five_minute_counts(uncounted.where(f"NOT {is_running}"), clock)
+        running_count = f"count_if({is_running}) AS running_count"
+        counts = commit.hold(breaches.five_minute_counts(uncounted, clock, running_count))
+        added = _share(counts, "order_count - running_count")
         side_by_side(
             self.spark,
             partial(commit.replace, RUNNING_ORDERS, uncounted.where(is_running)),
             partial(adjust_totals, commit, SETTLED_COUNTS, withdrawn, added),
         )
-        running = breaches.five_minute_counts(commit.read(RUNNING_ORDERS), clock)
-        parts = stack(commit.read(SETTLED_COUNTS), running)
-        counts = aggregate(parts, SETTLED_COUNTS.keys, "sum(order_count) AS order_count")
-        write_breach_tables(commit, counts)
+        # The first batch has just counted every order. Later ones lack those that settled earlier.
+        if counted_before:
+            parts = stack(commit.read(SETTLED_COUNTS), _share(counts, "running_count"))
+            counts = aggregate(parts, SETTLED_COUNTS.keys, "sum(order_count) AS order_count")
+        write_breach_tables(commit, counts.drop("running_count"))
 
     def result(self) -> DataFrame:
         return read_breach_tables(self.store.snapshot())

@@ -9,6 +9,7 @@ from dockclock.sources.landed import EVENT_LOG, HEADERS, LINES, PICKS
 from dockclock.sources.store import Commit, Snapshot
 from dockclock.sources.tables import Tables
 from dockclock.streaming.erp.alerts import AlertFeed
+from dockclock.streaming.erp.breach_tables import RUNNING_ORDERS, SETTLED_COUNTS, BreachTableFeed
 from dockclock.streaming.erp.fulfilment import ReportFeed
 from dockclock.streaming.erp.sinks import HeaderSink
 from dockclock.streaming.events.service_levels import ALERTS, TIMERS
@@ -132,3 +133,26 @@ def test_timers_are_written_once_the_alerts_have_filled_their_cache(spark, hot_s
     timers = job.store.read(TIMERS).select("order_id", "sla_status", "due_ts")
     assert rows_of(timers) == [(2, "Delayed", b.ago(minutes=-3))]
     assert ALERTS in finished_before[TIMERS]
+
+
+def test_the_first_breach_tables_come_from_one_count_of_all_orders(spark, hot_shots, scans):
+    # Order 5 is settled, and shares its group of delayed picks with order 6, which is running.
+    b.add_rows(hot_shots, "raw_oeordh", [b.header(order, dlvrcd="A") for order in (5, 6)])
+    starts = [b.event(order, "RLS", b.ago(hours=1)) for order in (5, 6)]
+    ends = [b.event(5, "PCK", b.ago(minutes=30)), b.event(6, "PCK", b.ago(minutes=1))]
+    shipped = [b.event(order, "SHV", b.CLOCK) for order in (5, 6)]
+    b.add_rows(hot_shots, "raw_otslog", starts + ends + shipped)
+    now = b.CLOCK
+    job = BreachTableFeed(Tables(spark, hot_shots), clock=lambda: now).drain()
+    assert not {table for table, _, _ in scans} & {RUNNING_ORDERS, SETTLED_COUNTS}
+
+    def statuses(counts) -> list[tuple]:
+        return rows_of(counts.select("stage", "breach_scope", "sla_status", "order_count"))
+
+    picked, waiting = ("pick", "HISTORICAL", "Delayed"), ("stage_started", "REALTIME", "Delayed")
+    slow, delayed = (("pick", "REALTIME", status, 1) for status in ("Moving Slow", "Delayed"))
+    assert statuses(job.result()) == [(*picked, 2), slow, (*waiting, 3)]
+    assert statuses(job.store.read(SETTLED_COUNTS)) == [(*picked, 1), (*waiting, 3)]
+
+    now = b.ago(minutes=-3)
+    assert statuses(job.drain().result()) == [(*picked, 2), delayed, (*waiting, 3)]
